@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import parse_answers
-from tenantry.functions import documents
+from tenantry.companies.profiles import with_profile
 from tenantry.functions.text import blank_to_null
 from tenantry.operators.graphs import connected_components, follow_pointers
+from tenantry.operators.joins import with_group_values
 from tenantry.sources.storage import materialize
 
 
@@ -20,8 +20,8 @@ def _memberships(accounts: DataFrame, overrides: DataFrame, payloads: DataFrame)
 
     A domain has at most one organization, so it is replaced by it right away.
     """
-    owners = parse_answers(payloads).select(
-        _node("domain", "domain").alias("parent"), _node("organization", documents.text_at("id")).alias("owner")
+    owners = with_profile(payloads, "company_id").select(
+        _node("domain", "domain").alias("parent"), _node("organization", "profile.company_id").alias("owner")
     )
     organization = _node("organization", "organization_uuid")
     assigned = (
@@ -39,21 +39,20 @@ def corporate_families(accounts: DataFrame, overrides: DataFrame, payloads: Data
     those with several hubs add links, so an organization with millions of accounts is one node.
     """
     memberships = materialize(_memberships(accounts, overrides, payloads))
-    homes = materialize(
-        memberships.groupBy("account_uuid").agg(F.coalesce(F.min("hub"), _node("account", "account_uuid")).alias("node"))
-    )
-    links = memberships.join(homes, "account_uuid").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    home = F.coalesce(F.min("hub"), _node("account", "account_uuid"))
+    homes = materialize(memberships.groupBy("account_uuid").agg(home.alias("node"), F.max("hub").alias("last_hub")))
+    bridges = homes.where(F.col("last_hub") != F.col("node"))
+    links = memberships.join(bridges, "account_uuid").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     hubs = (
         homes.groupBy("node")
         .agg(F.min("account_uuid").alias("smallest"), F.count("*").alias("accounts"))
         .join(connected_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    hubs = materialize(hubs)
-    families = materialize(
-        hubs.groupBy("component").agg(F.min("smallest").alias("family_uuid"), F.sum("accounts").alias("family_accounts"))
+    families = with_group_values(
+        materialize(hubs), "component", F.min("smallest").alias("family_uuid"), F.sum("accounts").alias("family_accounts")
     )
-    return homes.join(hubs.join(families, "component"), "node").select("account_uuid", "family_uuid", "family_accounts")
+    return homes.join(families, "node").select("account_uuid", "family_uuid", "family_accounts")
 
 
 def canonical_domains(payloads: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def canonical_domains(payloads: DataFrame) -> DataFrame:
     An answer that names another domain than the one asked for points to it. Domains that lead
     into a circle get the smallest domain on it.
     """
-    named = F.nullif(blank_to_null(documents.string_at("domain")), F.col("domain"))
-    domains = materialize(parse_answers(payloads).select(F.col("domain").alias("node"), named.alias("target")))
+    target = F.nullif(blank_to_null("profile.domain"), F.col("domain")).alias("target")
+    domains = materialize(with_profile(payloads, "domain").select(F.col("domain").alias("node"), target))
     points_nowhere = F.col("target").isNull()
     parents = domains.where(points_nowhere).select(
         "node", F.col("node").alias("root"), F.lit(0).alias("hops"), F.lit(False).alias("circular")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import company_profiles, newest_profiles, parse_answers
+from tenantry.companies.profiles import company_profiles, newest_profiles, with_profile
 from tenantry.functions.measures import or_zero, ratio, total
 from tenantry.functions.text import hash_keys
 from tenantry.operators.joins import not_null
@@ -75,7 +75,8 @@ def occupancy_by_sector(
     occupied: DataFrame, overrides: DataFrame, payloads: DataFrame, enterprise_from: int = ENTERPRISE_EMPLOYEES
 ) -> DataFrame:
     """Rented desks per month by the sector and size class in the member company's newest profile."""
-    profiles = newest_profiles(company_profiles(parse_answers(payloads), "indexed_at", "sector", "employees"))
+    parsed = with_profile(payloads, "company_id", "indexed_at", "sector", "employees")
+    profiles = newest_profiles(company_profiles(parsed))
     employees = F.col("employees")
     size_class = F.when(employees >= enterprise_from, "enterprise").when(employees.isNotNull(), "smaller")
     classes = (

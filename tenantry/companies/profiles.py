@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,10 +16,11 @@ _TEXT = T.StringType()
 _TEXTS = T.ArrayType(_TEXT)
 _COUNT = T.LongType()
 _NUMBER = T.DoubleType()
+_ANY = T.VariantType()
 
 # The keys of a lookup answer that the company history keeps, in the order of its columns.
 PROFILE_SCHEMA = struct_of(
-    id=_TEXT,
+    id=_ANY,
     name=_TEXT,
     legalName=_TEXT,
     domain=_TEXT,
@@ -62,7 +63,7 @@ PROFILE_SCHEMA = struct_of(
     metrics=struct_of(
         alexaUsRank=_COUNT,
         alexaGlobalRank=_COUNT,
-        employees=_COUNT,
+        employees=_ANY,
         employeesRange=_TEXT,
         marketCap=_COUNT,
         raised=_COUNT,
@@ -81,33 +82,12 @@ _RENAMED = {
 }
 
 
-def parse_answers(payloads: DataFrame) -> DataFrame:
-    """Parse each ``payload`` into the ``document`` that the expressions of this module read."""
-    return documents.with_document(payloads, "payload")
-
-
-def is_valid() -> Column:
-    """Whether the answer is an object whose ``metrics`` has the key ``employees``, even if null."""
-    return documents.has("metrics.employees")
-
-
-def failure_reason() -> Column:
-    """The first reason for which the answer is not valid; null if it is."""
-    return (
-        F.when(is_valid(), None)
-        .when(F.col("payload").isNull(), "no_payload")
-        .when(~documents.is_object(), "not_an_object")
-        .when(~documents.is_object("metrics"), "no_metrics")
-        .otherwise("no_employees")
-    )
-
-
-def _leaves(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, T.DataType]]:
+def _paths(schema: T.StructType, prefix: str = "") -> Iterator[str]:
     for field in schema:
         if isinstance(field.dataType, T.StructType):
-            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
+            yield from _paths(field.dataType, f"{prefix}{field.name}.")
         else:
-            yield prefix + field.name, field.dataType
+            yield prefix + field.name
 
 
 def _column_name(path: str) -> str:
@@ -115,20 +95,55 @@ def _column_name(path: str) -> str:
     return _RENAMED.get(path) or re.sub(r"(?=[A-Z])", "_", joined).lower()
 
 
-_FIELDS = {_column_name(path): (path, declared) for path, declared in _leaves(PROFILE_SCHEMA)}
+_PATHS = {_column_name(path): path for path in _paths(PROFILE_SCHEMA)}
 
 
-def profile_columns(*names: str) -> list[Column]:
-    """The named columns of the flat profile, or all of them. An unfit value nulls only its column."""
-    return [documents.value_at(*_FIELDS[name]).alias(name) for name in names or _FIELDS]
+def _pruned(schema: T.StructType, paths: set[str], prefix: str = "") -> T.StructType:
+    kept = T.StructType()
+    for field in schema:
+        path = prefix + field.name
+        if path in paths:
+            kept.add(field)
+        elif any(wanted.startswith(f"{path}.") for wanted in paths):
+            kept.add(field.name, _pruned(field.dataType, paths, f"{path}."))
+    return kept
 
 
-def company_profiles(answers: DataFrame, *names: str) -> DataFrame:
-    """``company_id``, ``lookup_domain`` and the named columns of every parsed answer that has an id."""
-    profiles = answers.select(
-        *profile_columns("company_id"), F.col("domain").alias("lookup_domain"), *profile_columns(*names)
+def with_profile(answers: DataFrame, *names: str) -> DataFrame:
+    """Parse each ``payload``, reading only what the named profile columns need (by default all).
+
+    Adds ``profile``, a flat struct whose values are null unless the payload is a JSON object;
+    ``has_text_id``, whether its id is a JSON string; and ``reason``, why the answer is not valid.
+    A valid answer has a ``metrics`` object with the key ``employees``, even if that is null.
+    """
+    names = names or tuple(_PATHS)
+    declared = _pruned(PROFILE_SCHEMA, {"id", "metrics.employees", *(_PATHS[name] for name in names)})
+    company_id, employees = F.col("_parsed.id"), F.col("_parsed.metrics.employees")
+    typed = {"company_id": company_id.cast("string"), "employees": documents.as_integer(employees)}
+    reason = (
+        F.when(F.col("payload").isNull(), "no_payload")
+        .when(F.col("_parsed").isNull(), "not_an_object")
+        .when(F.col("_parsed.metrics").isNull(), "no_metrics")
+        .when(employees.isNull(), "no_employees")
     )
-    return not_null(profiles, "company_id")
+    # A generator's output is computed once; a plain column would be parsed again by every filter.
+    parsed = answers.withColumn("_parsed", F.explode(F.array(documents.parse_object("payload", declared))))
+    return parsed.select(
+        *answers.columns,
+        F.struct(*(typed.get(name, F.col(f"_parsed.{_PATHS[name]}")).alias(name) for name in names)).alias("profile"),
+        documents.json_type(company_id).eqNullSafe("string").alias("has_text_id"),
+        reason.alias("reason"),
+    )
+
+
+def valid_answers(answers: DataFrame, *names: str) -> DataFrame:
+    """The valid answers, each with the ``profile`` of :func:`with_profile`."""
+    return with_profile(answers, *names).where(F.col("reason").isNull()).drop("reason")
+
+
+def company_profiles(parsed: DataFrame) -> DataFrame:
+    """The profiles that have an id, as columns beside the ``lookup_domain`` that was asked for."""
+    return not_null(parsed.select(F.col("domain").alias("lookup_domain"), "profile.*"), "company_id")
 
 
 def newest_profiles(profiles: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ The statements favour being obvious over being fast, and the tests hold the Spar
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
@@ -15,9 +16,11 @@ def expand_sql(text: str) -> str:
     return _INCLUDE.sub(lambda match: f"(\n{load_sql(match[1])})", text)
 
 
+def has_sql(name: str) -> bool:
+    """Whether a statement is called ``name``."""
+    return name in _FILES
+
+
 def load_sql(name: str) -> str:
     """The self-contained statement called ``name``, over views named after the input tables."""
-    found = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if found is None:
-        raise KeyError(f"no SQL statement is called {name!r}")
-    return expand_sql(found.read_text(encoding="utf-8"))
+    return expand_sql(_FILES[name].read_text(encoding="utf-8"))

@@ -1,110 +1,66 @@
-"""Strict, typed access to JSON text, on Spark's ``VARIANT`` type.
+"""Strict reading of JSON text.
 
-Spark's JSON functions are lenient: they ignore whatever follows the first value and turn
-``"5"``, ``5.5`` or ``true`` into integers. Deciding whether a lookup answer can be trusted
-needs the opposite. :func:`with_document` parses the text once; the other functions read
-dotted paths such as ``metrics.employees`` from the parsed column.
+Spark's JSON functions are lenient: they ignore whatever follows the first value, salvage broken
+documents and pass objects off as text. Deciding whether a lookup answer can be trusted needs
+the opposite.
 """
 
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DOCUMENT = "document"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The text is parsed as the first of two list items. Only if it is exactly one JSON value does
-# this marker come out as the second.
-_END_MARKER = "end of the parsed text"
+# JSON types by the start of Spark's name for them; all others are numbers.
+_JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add the column ``document``: the parsed ``text``, null unless it is well-formed JSON.
+def is_object(text: Column | str) -> Column:
+    """Whether ``text`` is one well-formed JSON object and nothing more.
 
-    JSON allows a key to be repeated, the last value counting. Spark has only a session
-    setting for that, which is switched on here.
+    The text is skimmed as the first item of a list. Only if it is whole does a marker put behind
+    it come out as the second.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    whole = F.try_variant_get(DOCUMENT, "$[1]", "string") == _END_MARKER
-    # A generator's output is computed once; a plain column would be parsed again in every filter.
-    once = rows.withColumn(DOCUMENT, F.explode(F.array(parsed)))
-    return once.withColumn(DOCUMENT, F.when(whole, F.col(DOCUMENT)))
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
+    items = F.from_json(framed, "array<struct<_end_of_text: boolean>>", _STANDARD_JSON)
+    return items.eqNullSafe(F.array(*(F.struct(F.lit(mark).alias("_end_of_text")) for mark in (None, True))))
 
 
-def _get(path: str, as_type: str = "variant") -> Column:
-    return F.try_variant_get(DOCUMENT, f"$[0].{path}" if path else "$[0]", as_type)
+def parse_object(text: Column | str, declared: T.StructType) -> Column:
+    """The ``declared`` keys of a JSON object; null if ``text`` is anything else.
 
-
-def json_type(value: Column) -> Column:
-    """A variant's JSON type: object, array, string, number, boolean or null."""
-    first = F.substring(F.to_json(value), 1, 1)
-    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(by_first, first), F.lit("number")))
-
-
-def has(path: str) -> Column:
-    """Whether the key exists, even if its value is null."""
-    return _get(path).isNotNull()
-
-
-def members(path: str = "") -> Column:
-    """The object at ``path`` as a map of variants; null for anything else."""
-    return _get(path, "map<string,variant>")
-
-
-def is_object(path: str = "") -> Column:
-    """Whether an object stands at ``path``; without a path, whether the document is one."""
-    return _get(path, "struct<>").isNotNull()
-
-
-def string_at(path: str) -> Column:
-    """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(_get(path)) == "STRING", _get(path, "string"))
-
-
-def text_at(path: str) -> Column:
-    """A string, or the spelling of a number or boolean; null for objects and lists."""
-    return F.when(~F.schema_of_variant(_get(path)).contains("<"), _get(path, "string"))
-
-
-def integer_at(path: str, as_type: str = "bigint") -> Column:
-    """The value if it is a JSON integer that fits ``as_type``."""
-    return F.when(F.schema_of_variant(_get(path)) == "BIGINT", _get(path, as_type))
-
-
-def number_at(path: str) -> Column:
-    """The value if it is a JSON number."""
-    return F.when(~F.schema_of_variant(_get(path)).isin("STRING", "BOOLEAN"), _get(path, "double"))
+    A value of another JSON type than declared nulls only its own field. A field declared as a
+    variant takes any value, and is SQL null only if its key is missing.
+    """
+    parsed = F.from_json(text, _with_text_as(declared, T.VariantType()), _STANDARD_JSON)
+    # Of all JSON values, only strings can be cast to binary.
+    return F.when(is_object(text), parsed.try_cast(_with_text_as(declared, T.BinaryType())).cast(declared))
 
 
-def boolean_at(path: str) -> Column:
-    """The value if it is ``true`` or ``false``."""
-    return F.when(F.schema_of_variant(_get(path)) == "BOOLEAN", _get(path, "boolean"))
+def _with_text_as(kind: T.DataType, stand_in: T.DataType) -> T.DataType:
+    match kind:
+        case T.StringType():
+            return stand_in
+        case T.ArrayType():
+            return T.ArrayType(_with_text_as(kind.elementType, stand_in))
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, _with_text_as(field.dataType, stand_in)) for field in kind])
+    return kind
 
 
-def texts_at(path: str) -> Column:
-    """The items of a JSON list as text; null for anything but a list."""
-    return _get(path, "array<string>")
+def json_type(value: Column) -> Column:
+    """A variant's JSON type: object, array, string, number, boolean or null."""
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    name = F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
 
 
-def value_at(path: str, declared: T.DataType) -> Column:
-    """The value as the ``declared`` type, null if it is missing or does not fit."""
-    match declared:
-        case T.StringType():
-            return text_at(path)
-        case T.IntegerType() | T.LongType():
-            return integer_at(path, declared.simpleString())
-        case T.DoubleType():
-            return number_at(path)
-        case T.BooleanType():
-            return boolean_at(path)
-        case T.ArrayType(elementType=T.StringType()):
-            return texts_at(path)
-    raise TypeError(f"cannot read {path} as {declared.simpleString()}")
+def as_integer(value: Column) -> Column:
+    """A variant's value if it is a JSON integer; null for ``"5"``, ``5.5`` and ``true``."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
 def indented(text: Column | str) -> Column:

@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tenantry.functions.measures import or_zero, ratio
+
 # Legal forms that may end a company's name.
 LEGAL_FORMS = ("inc", "llc", "ltd", "gmbh", "sa", "kk")
 
@@ -52,6 +54,17 @@ def name_key(name: Column | str) -> Column:
     return F.replace(plain_name(name), F.lit(" "))
 
 
+def trigrams(text: Column | str) -> Column:
+    """The distinct stretches of three characters in ``text``."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?=(...))"), 1))
+
+
+def overlap(first: str, second: str) -> Column:
+    """The share of the smaller of two sets that is in the other; zero if either is empty or null."""
+    shared = F.array_size(F.array_intersect(first, second))
+    return or_zero(ratio(shared, F.least(F.array_size(first), F.array_size(second))))
+
+
 def hash_keys(text: Column | str) -> tuple[Column, Column]:
     """Two 60-bit integers: the first and the last 15 hexadecimal digits of the MD5 digest."""
     digest, digits = F.md5(text), F.lit(_HASH_DIGITS)
@@ -59,3 +72,10 @@ def hash_keys(text: Column | str) -> tuple[Column, Column]:
         F.conv(F.left(digest, digits), 16, 10).cast("bigint"),
         F.conv(F.right(digest, digits), 16, 10).cast("bigint"),
     )
+
+
+def fingerprint(*columns: str) -> tuple[Column, Column]:
+    """A 128-bit hash of a row, in two halves. Among a trillion rows, any clash has odds of 1 in 10**14."""
+    # The hash passes over nulls, so their positions go in separately.
+    values = [*columns, *(F.isnull(name) for name in columns)]
+    return F.xxhash64(*values), F.xxhash64(F.lit(1), *reversed(values))

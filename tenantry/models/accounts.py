@@ -1,5 +1,7 @@
 """Models of accounts: who is about to leave, and which kinds of account there are."""
 
+from datetime import date
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -7,9 +9,13 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.measures import ratio
 from tenantry.models.fitting import features_of, fit_chances, predict, with_vector
+from tenantry.occupancy.facts import in_month, opening_rows
 from tenantry.operators.timelines import next_month, previous_month, with_month_bounds
 from tenantry.retention.activity import account_series, active_months
-from tenantry.sources.storage import materialize
+from tenantry.sources.storage import materialize, materialize_observing
+
+# No row that k-means sees stands for more than one in this many accounts.
+_PROFILE_ROWS = 5000
 
 
 def account_churn_scores(occupancy: DataFrame, model_path: str) -> DataFrame:
@@ -58,23 +64,47 @@ def account_segments(occupancy: DataFrame, segments: int = 5, seed: int = 1) ->
     K-means runs on the distinct profiles, weighted by their number of accounts, which gives the
     same objective as clustering every account at a fraction of the size.
     """
-    members = with_month_bounds(
-        active_months(occupancy, F.count_distinct("location_uuid").alias("locations"))
-        .groupBy("account_uuid")
-        .agg(
-            F.max("month").alias("month"),
-            F.max_by("desks", "month").alias("desks"),
-            F.max_by("locations", "month").alias("locations"),
-            F.count("*").alias("active_months"),
-        )
-    )
-    profile = ["desks", "locations", "active_months"]
-    current = members.where(F.col("month") == F.col("latest_month")).select("account_uuid", *profile)
     axes = [F.log("desks"), F.log1p("locations"), F.col("active_months")]
-    means, spreads = current.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
-    if None in means:
+    current, found = materialize_observing(
+        _current_accounts(occupancy),
+        accounts=F.count("*"),
+        means=F.array(*map(F.avg, axes)),
+        spreads=F.array(*map(F.stddev_pop, axes)),
+    )
+    if not found["accounts"]:
         return current.withColumn("segment", F.lit(0))
-    point = features_of(ratio(axis - mean, F.lit(spread)) for axis, mean, spread in zip(axes, means, spreads, strict=True))
-    profiles = materialize(current.groupBy(profile).count().orderBy(profile).withColumn("features", point))
-    model = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment").fit(with_vector(profiles))
+    scales = zip(axes, found["means"], found["spreads"], strict=True)
+    point = features_of(ratio(axis - mean, F.lit(spread)) for axis, mean, spread in scales)
+    profiles = _weighted_profiles(current, found["accounts"]).withColumn("features", point)
+    model = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment").fit(with_vector(profiles))
     return model.transform(with_vector(current.withColumn("features", point))).drop("features")
+
+
+def _weighted_profiles(current: DataFrame, accounts: int) -> DataFrame:
+    """The distinct profiles, common ones split into several rows that share their weight.
+
+    MLlib draws its starting centres without regard to weights. Unsplit, the many rare profiles
+    would get most of the centres and the bulk of the accounts a single one.
+    """
+    profile = ["desks", "locations", "active_months"]
+    parts = F.ceil(F.col("count") * _PROFILE_ROWS / accounts).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / parts, parts))
+    return materialize(current.groupBy(profile).count().orderBy(profile).withColumn("weight", weights))
+
+
+def _current_accounts(occupancy: DataFrame) -> DataFrame:
+    """The accounts active in the latest month, with their desks and locations then and all their months."""
+    members, found = materialize_observing(
+        active_months(occupancy)
+        .groupBy("account_uuid")
+        .agg(F.max("month").alias("month"), F.max_by("desks", "month").alias("desks"), F.count("*").alias("active_months")),
+        latest=F.max("month"),
+    )
+    latest = found["latest"] or date(1970, 1, 1)
+    spread = (
+        opening_rows(in_month(occupancy, latest))
+        .groupBy("account_uuid")
+        .agg(F.count_distinct("location_uuid").alias("locations"))
+    )
+    current = members.where(F.col("month") == latest).join(spread, "account_uuid")
+    return current.select("account_uuid", "desks", "locations", "active_months")

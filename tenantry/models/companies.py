@@ -5,8 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import is_valid, parse_answers, profile_columns
-from tenantry.functions import documents
+from tenantry.companies.profiles import valid_answers, with_profile
 from tenantry.models.fitting import features_of, fit_amounts, is_held_out, predict
 from tenantry.operators.joins import not_null
 from tenantry.settings import ENTERPRISE_EMPLOYEES
@@ -22,9 +21,9 @@ LARGEST_HEADCOUNT = 1e7
 WORD_SLOTS = 2**16
 
 
-def _identified(payloads: DataFrame) -> DataFrame:
-    """Parsed answers that have an id. Holding out by id keeps a company's aliases on one side."""
-    return not_null(parse_answers(payloads).withColumn("held_out", is_held_out(documents.string_at("id"))), "held_out")
+def _identified(parsed: DataFrame) -> DataFrame:
+    """The profiles that have an id. Holding out by id keeps a company's aliases on one side."""
+    return parsed.where("has_text_id").select("domain", "profile.*").withColumn("held_out", is_held_out("company_id"))
 
 
 def employee_count_estimates(payloads: DataFrame, enterprise_from: int = ENTERPRISE_EMPLOYEES) -> DataFrame:
@@ -32,18 +31,15 @@ def employee_count_estimates(payloads: DataFrame, enterprise_from: int = ENTERPR
 
     Revenue says far more than the rest, so profiles with and without it get separate coefficients.
     """
-    employees = documents.integer_at("metrics.employees")
-    companies = materialize(
-        _identified(payloads)
-        .where(is_valid())
-        .select("domain", F.when(employees > 0, employees).alias("employees"), "held_out", *profile_columns(*SIZE_SIGNALS))
-    )
+    companies = materialize(_identified(valid_answers(payloads, "company_id", "employees", *SIZE_SIGNALS)))
     logs = [F.log(name) for name in SIZE_SIGNALS]
     has_revenue = F.log("annual_revenue").isNotNull()
     terms = [
         F.when(case, term) for case in (has_revenue, ~has_revenue) for log in logs for term in (log, log.isNotNull())
     ]
-    companies = companies.withColumn("features", features_of(terms))
+    companies = companies.withColumns(
+        {"features": features_of(terms), "employees": F.when(F.col("employees") > 0, F.col("employees"))}
+    )
     examples = not_null(companies.where(~F.col("held_out")), "employees").select(
         "features", F.log("employees").alias("label"), F.lit(1.0).alias("weight")
     )
@@ -59,11 +55,11 @@ def employee_count_estimates(payloads: DataFrame, enterprise_from: int = ENTERPR
 
 def sector_predictions(payloads: DataFrame) -> DataFrame:
     """Predict every company's sector from the words of its description and tags, by naive Bayes."""
-    text = F.lower(F.concat_ws(" ", documents.text_at("description"), documents.texts_at("tags")))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    profiles = _identified(with_profile(payloads, "company_id", "sector", "description", "tags"))
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "description", "tags")), F.lit(r"[\p{L}\p{N}]+"), 0)
     is_training = ~F.col("held_out") & F.col("sector").isNotNull()
     companies, found = materialize_observing(
-        _identified(payloads).select("domain", *profile_columns("sector"), "held_out", words.alias("words")),
+        profiles.select("domain", "sector", "held_out", words.alias("words")),
         sectors=F.sort_array(F.collect_set(F.when(is_training, F.col("sector")))),
     )
     predicted = F.lit(None).cast("string")

@@ -8,9 +8,7 @@ kind of evidence is.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import profile_columns
-from tenantry.functions.measures import or_zero, ratio
-from tenantry.functions.text import ascii_lower, name_key
+from tenantry.functions.text import name_key, overlap, trigrams
 from tenantry.models.fitting import features_of, fit_chances, predict
 from tenantry.operators.joins import not_null
 from tenantry.overrides.decisions import valid_rows
@@ -25,78 +23,75 @@ def override_mistake_scores(
 
     ``mistake_rate`` is the share of rows thought to be wrong; it scales the scores, not their order.
     """
-    company = F.struct(F.col("domain").alias("asked_for"), *profile_columns("company_id", "name", "employees"))
-    entries = materialize(
-        valid_rows(sheet, payloads, company.alias("company"))
-        .join(accounts.withColumnRenamed("account_uuid", "uuid"), "uuid", "left")
-        .join(materialize(_peak_desks(occupied)), "uuid", "left")
+    entries = valid_rows(sheet, payloads, "company_id", "name", "employees").join(
+        _account_facts(sheet, accounts, occupied), F.col("uuid").eqNullSafe(F.col("account_uuid")), "left"
     )
     signs = _signs()
-    typed, swapped = (_with_evidence(rows).withColumn("features", features_of(signs)) for rows in (entries, _swap(entries)))
-    examples = typed.withColumn("label", F.lit(False)).unionByName(swapped.withColumn("label", F.lit(True)))
+    examples = materialize(_evidence(_typed_and_swapped(entries))).withColumn("features", features_of(signs))
     if_wrong, if_right = mistake_rate * F.col("prediction"), (1 - mistake_rate) * (1 - F.col("prediction"))
-    scores = predict(fit_chances(examples, len(signs)), typed).select(
-        "row_no",
-        "uuid",
-        "name",
-        "parent_domain",
-        "company.company_id",
-        F.col("company.name").alias("company_name"),
-        "company.employees",
-        "peak_desks",
-        "name_similarity",
-        "domain_similarity",
-        (if_wrong / (if_wrong + if_right)).alias("mistake_score"),
+    return (
+        predict(fit_chances(examples, len(signs)), examples.where(~F.col("label")))
+        .withColumn("mistake_score", if_wrong / (if_wrong + if_right))
+        .drop("label", "features", "prediction")
+        .orderBy(F.desc("mistake_score"), "row_no")
     )
-    return scores.orderBy(F.desc("mistake_score"), "row_no")
 
 
-def _peak_desks(occupied: DataFrame) -> DataFrame:
-    months = not_null(occupied, "account_uuid", "month").groupBy(F.col("account_uuid").alias("uuid"), "month")
-    return months.agg(F.sum("real_capacity").alias("desks")).groupBy("uuid").agg(F.max("desks").alias("peak_desks"))
+def _account_facts(sheet: DataFrame, accounts: DataFrame, occupied: DataFrame) -> DataFrame:
+    """The organization, and the most desks rented in any month, of each account in the sheet."""
+    listed = not_null(sheet, "uuid").select(F.col("uuid").alias("account_uuid")).distinct()
+    peaks = (
+        not_null(occupied, "account_uuid", "month")
+        .groupBy("account_uuid", "month")
+        .agg(F.sum("real_capacity").alias("desks"))
+        .groupBy("account_uuid")
+        .agg(F.max("desks").alias("peak_desks"))
+    )
+    return listed.join(accounts, "account_uuid", "left").join(peaks, "account_uuid", "left")
 
 
-def _swap(entries: DataFrame) -> DataFrame:
-    """Give every entry the company of its neighbour in a repeatable shuffle."""
+def _typed_and_swapped(entries: DataFrame) -> DataFrame:
+    """Each entry with its own ``company``, and labelled true with its neighbour's in a repeatable shuffle."""
     piles = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shuffled = Window.partitionBy(F.pmod(F.hash("row_no"), F.lit(piles))).orderBy(F.xxhash64("row_no"))
+    own = F.col("profile").withField("domain", F.col("parent_domain"))
     return (
-        entries.withColumn("other", F.lead("company").over(shuffled))
-        .where(F.col("other.company_id") != F.col("company.company_id"))
-        .withColumn("company", F.col("other"))
-        .drop("other")
+        entries.withColumn("companies", F.array(own, F.lead(own).over(shuffled)))
+        .select("*", F.posexplode("companies").alias("position", "company"))
+        .withColumn("label", F.col("position") == 1)
+        .where(~F.col("label") | (F.col("company.company_id") != F.col("profile.company_id")))
     )
 
 
-def _trigrams(column: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(column, F.lit("(?=(...))"), 1))
-
-
-def _overlap(first: str, second: str) -> Column:
-    """The share of the smaller set that the other one has too, so a long remark after a name does no harm."""
-    return or_zero(ratio(F.array_size(F.array_intersect(first, second)), F.least(F.array_size(first), F.array_size(second))))
-
-
-def _with_evidence(entries: DataFrame) -> DataFrame:
-    texts = {
-        "_account": name_key("name"),
-        "_company": name_key("company.name"),
-        "_domain": ascii_lower(F.substring_index("company.asked_for", ".", 1)),
+def _evidence(entries: DataFrame) -> DataFrame:
+    keys = {
+        "account_key": name_key("name"),
+        "company_key": name_key("company.name"),
+        "domain_key": name_key(F.substring_index("company.domain", ".", 1)),
     }
-    return (
-        entries.withColumns(texts)
-        .withColumns({column: _trigrams(column) for column in texts})
-        .withColumns({"name_similarity": _overlap("_account", "_company"), "domain_similarity": _overlap("_account", "_domain")})
+    return entries.withColumns({name: trigrams(key) for name, key in keys.items()}).select(
+        "row_no",
+        "uuid",
+        "name",
+        "parent_domain",
+        "company.company_id",
+        F.col("company.name").alias("company_name"),
+        "company.employees",
+        "peak_desks",
+        (F.col("organization_uuid") == F.col("company.company_id")).eqNullSafe(True).alias("same_organization"),
+        overlap("account_key", "company_key").alias("name_similarity"),
+        overlap("account_key", "domain_key").alias("domain_similarity"),
+        "label",
     )
 
 
 def _signs() -> list[Column]:
-    employees = F.col("company.employees")
+    employees = F.col("employees")
     return [
         F.col("name_similarity") >= 0.25,
         F.col("name_similarity") >= 0.75,
         F.col("domain_similarity") >= 0.5,
-        F.col("organization_uuid") == F.col("company.company_id"),
+        F.col("same_organization"),
         employees.isNull(),
         employees < ENTERPRISE_EMPLOYEES,
         employees < F.col("peak_desks"),

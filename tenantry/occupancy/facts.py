@@ -1,9 +1,11 @@
 """The slices of the monthly occupancy fact that reports start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.functions.months import month_start
+from tenantry.functions.months import month_start, shift_month
 from tenantry.operators.joins import not_null
 
 # The two sides of a month in the fact: its beginning and its end.
@@ -19,3 +21,8 @@ def opening_rows(occupancy: DataFrame) -> DataFrame:
 def monthly_openings(occupancy: DataFrame, *required: str) -> DataFrame:
     """The beginning-of-month rows that have a month and all ``required`` columns, dated the 1st."""
     return not_null(opening_rows(occupancy), "month", *required).withColumn("month", month_start("month"))
+
+
+def in_month(occupancy: DataFrame, month: date) -> DataFrame:
+    """The rows dated in one calendar month, as a plain range so that the scan can skip the others."""
+    return occupancy.where((F.col("month") >= shift_month(month, 0)) & (F.col("month") < shift_month(month, 1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.functions.measures import or_zero, total
-from tenantry.occupancy.facts import monthly_openings
+from tenantry.occupancy.facts import in_month, monthly_openings
 from tenantry.operators.joins import not_null
 from tenantry.operators.regions import in_regions
 from tenantry.operators.timelines import with_run
@@ -49,11 +49,11 @@ def held_months(occupancy: DataFrame) -> DataFrame:
     return rows.groupBy(*_TENANCY, "month").agg(F.max("desk_occ").alias("peak_desks"))
 
 
-def tenancies(held: DataFrame, through: date | None) -> DataFrame:
+def tenancies(occupancy: DataFrame, through: date | None) -> DataFrame:
     """Fold :func:`held_months` up to ``through`` into runs; those that reach it have no ``valid_to``."""
     last_month, through = F.max("month"), F.lit(through).cast("date")
     return (
-        with_run(held.where(F.col("month") <= through), _TENANCY)
+        with_run(held_months(occupancy).where(F.col("month") <= through), _TENANCY)
         .groupBy(*_TENANCY, "run")
         .agg(
             F.min("month").alias("valid_from"),
@@ -65,10 +65,9 @@ def tenancies(held: DataFrame, through: date | None) -> DataFrame:
     )
 
 
-def advance_tenancies(open_runs: DataFrame, held: DataFrame, month: date) -> DataFrame:
+def advance_tenancies(open_runs: DataFrame, occupancy: DataFrame, month: date) -> DataFrame:
     """Carry the open runs into the later ``month``: extend or close each, and open new ones."""
-    month = F.lit(month)
-    held_now = held.where(F.col("month") == month).select(
+    held_now = held_months(in_month(occupancy, month)).select(
         *_TENANCY, F.col("month").alias("valid_from"), F.lit(1).alias("months"), "peak_desks"
     )
     # A run that ended before this month stays apart from a new one of the same pair.

@@ -1,13 +1,14 @@
 """Connected components and chains of pointers, in logarithmically many passes.
 
 Every pass is stored in the shared checkpoint folder, so plans stay short and a lost executor
-costs one pass at most. Both sides of each join are stored tables, the shape in which adaptive
-execution splits the partition of a node with very many links.
+costs one pass at most. Neighbours are never gathered into lists, and every join has the shape in
+which adaptive execution splits the partition of a node with very many links.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantry.operators.joins import with_group_values
 from tenantry.sources.storage import materialize, materialize_observing
 
 
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = extremes.select("node", F.least("node", lowest).alias("component"))
         if not found["outside_stars"]:
             return labels
-        edges = _small_star(materialize(_large_star(edges, labels)))
+        edges = _small_star(_large_star(edges, labels))
 
 
 def _large_star(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def _large_star(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    lowest = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("lowest")))
     other_end = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
-    return edges.join(lowest, "node").select(other_end.alias("node"), F.col("lowest").alias("neighbour"))
+    linked = with_group_values(edges, "node", F.min("neighbour").alias("lowest"))
+    return linked.select(other_end.alias("node"), F.col("lowest").alias("neighbour"))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,9 +14,11 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
 def not_in(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
     """SQL's ``NOT IN`` against the same column of ``others``: one null there matches every row.
 
-    Spark broadcasts the distinct values, so use it for columns that have few, such as months.
+    For columns with few distinct values, such as months. They become one array in a plain filter,
+    which, unlike an anti join, lets the scan skip whole partitions.
     """
-    return rows.where(~F.col(column).isin(others.select(column).distinct()))
+    values = others.agg(F.collect_set(F.struct(column))[column]).scalar()
+    return rows.where(~F.array_contains(values, F.col(column)))
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
@@ -30,6 +32,16 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: dict[str, str], flag: s
     return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
 
 
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` of each row's group without moving the group into one task, as a window would.
+
+    The null-safe condition makes Spark exchange the aggregated side once more. Only between two
+    plain exchanges can adaptive execution split a hot key.
+    """
+    groups = rows.groupBy(F.col(key).alias("_key")).agg(*aggregates)
+    return rows.join(groups, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def spread_lookup(
     rows: DataFrame, table: DataFrame, key: str, row_id: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

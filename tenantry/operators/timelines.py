@@ -19,6 +19,19 @@ def months_later(value: Column | str, keys: Sequence[str], months: int) -> Colum
     return F.max(value).over(series.rangeBetween(months, months))
 
 
+def same_day_next_month(value: str, keys: Sequence[str]) -> Column:
+    """``value`` in the key's row one month later, for series whose dates may be any day.
+
+    Where the next month is too short, its last day stands in: 29 to 31 January all lead to
+    28 February. The rows are ordered so that a month is always 100 steps.
+    """
+    series = Window.partitionBy(*keys).orderBy(month_number("month") * 100 + F.dayofmonth("month"))
+    at_month_end = F.when(F.col("month") == F.last_day("month"), F.col(value))
+    return F.coalesce(
+        F.max(value).over(series.rangeBetween(100, 100)), F.max(at_month_end).over(series.rangeBetween(97, 99))
+    )
+
+
 def next_month(value: Column | str, keys: Sequence[str]) -> Column:
     """``value`` in the key's row for the next calendar month, else null."""
     return _adjacent(value, keys, 1)

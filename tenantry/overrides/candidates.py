@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import company_profiles, parse_answers
+from tenantry.companies.profiles import company_profiles, with_profile
 from tenantry.functions.text import name_key
 from tenantry.operators.joins import not_null
 from tenantry.operators.similarity import join_within_one_edit
@@ -26,7 +26,7 @@ def override_candidates(
         .withColumn("account_key", name_key("account_name"))
     )
     companies = (
-        company_profiles(parse_answers(payloads), "name")
+        company_profiles(with_profile(payloads, "company_id", "name"))
         .select("company_id", name_key("name").alias("company_key"))
         .distinct()
     )

@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import failure_reason, is_valid, parse_answers, profile_columns
+from tenantry.companies.profiles import valid_answers, with_profile
 from tenantry.functions.documents import indented
 from tenantry.functions.months import in_utc
 from tenantry.operators.joins import flag_matches, not_null, spread_lookup
@@ -33,12 +33,9 @@ def decide(rows: DataFrame, payloads: DataFrame) -> DataFrame:
     """
 
     def judge(answers: DataFrame) -> DataFrame:
-        verdict = {
-            "reason": failure_reason(),
-            "profile": F.when(is_valid(), F.struct(*profile_columns())),
-            "payload": F.when(~is_valid(), F.col("payload")),
-        }
-        return parse_answers(answers).withColumns(verdict).select(*answers.columns, "reason", "profile")
+        valid = F.col("reason").isNull()
+        kept = {"profile": F.when(valid, F.col("profile")), "payload": F.when(~valid, F.col("payload"))}
+        return with_profile(answers).withColumns(kept).drop("has_text_id")
 
     answers = payloads.withColumnRenamed("domain", "parent_domain")
     decided = spread_lookup(rows, answers, "parent_domain", "row_no", judge)
@@ -56,18 +53,14 @@ def history_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
-def _override_columns(organization: str) -> list[Column | str]:
-    return [
+def override_rows(decisions: DataFrame) -> DataFrame:
+    """One override per accepted decision."""
+    return _accepted(decisions).select(
         F.col("uuid").alias("company_uuid"),
-        F.col(organization).alias("organization_uuid"),
+        F.col("profile.company_id").alias("organization_uuid"),
         "parent_domain",
         "decided_by",
-    ]
-
-
-def override_rows(decisions: DataFrame) -> DataFrame:
-    """One override per accepted decision."""
-    return _accepted(decisions).select(_override_columns("profile.company_id"))
+    )
 
 
 def alert_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
@@ -83,9 +76,9 @@ def alert_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
-def valid_rows(sheet: DataFrame, payloads: DataFrame, *profile: Column) -> DataFrame:
-    """The sheet rows whose lookup answer is valid, with the ``profile`` columns read from it."""
-    companies = parse_answers(payloads).where(is_valid()).select(F.col("domain").alias("parent_domain"), *profile)
+def valid_rows(sheet: DataFrame, payloads: DataFrame, *names: str) -> DataFrame:
+    """The sheet rows whose lookup answer is valid, each with a ``profile`` of the named columns."""
+    companies = valid_answers(payloads, *names).select(F.col("domain").alias("parent_domain"), "profile")
     return sheet.join(companies, "parent_domain")
 
 
@@ -94,8 +87,8 @@ def merge_latest_decisions(sheet: DataFrame, overrides: DataFrame, payloads: Dat
 
     ``outcome`` tells whether a row was inserted, replaced others or was kept.
     """
-    valid = valid_rows(not_null(sheet, "uuid"), payloads, *profile_columns("company_id"))
-    winners = first_per_group(valid, ["uuid"], [F.desc("row_no")]).select(_override_columns("company_id"))
+    valid = valid_rows(not_null(sheet, "uuid"), payloads, "company_id")
+    winners = first_per_group(valid, ["uuid"], [F.desc("row_no")]).transform(override_rows)
     same_account = {"company_uuid": "company_uuid"}
     kept = flag_matches(overrides.select(winners.columns), winners, same_account, "matched").where(~F.col("matched"))
     merged = flag_matches(winners, overrides, same_account, "matched").withColumn(
@@ -110,9 +103,9 @@ def small_company_review(
     """Rows that pass validation although the company is not known to be an enterprise."""
     unknown = F.col("employees").isNull()
     doubtful = (
-        valid_rows(sheet, payloads, *profile_columns("company_id", "employees"))
+        valid_rows(sheet, payloads, "company_id", "employees")
+        .select("row_no", "uuid", "parent_domain", "decided_by", "profile.*")
         .where(unknown | (F.col("employees") < enterprise_from))
-        .select("row_no", "uuid", "parent_domain", "decided_by", "company_id", "employees")
         .withColumn("reason", F.when(unknown, "unknown_size").otherwise(f"under_{enterprise_from}"))
     )
     return flag_matches(doubtful, overrides, {"uuid": "company_uuid", "parent_domain": "parent_domain"}, "applied")

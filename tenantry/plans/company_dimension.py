@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import failure_reason, newest_profiles, parse_answers, profile_columns
-from tenantry.functions import documents
+from tenantry.companies.profiles import company_profiles, newest_profiles, with_profile
 from tenantry.operators.joins import not_null
 from tenantry.sources.deliveries import UNREADABLE_LINE, read_json_lines
 from tenantry.sources.schemas import SCHEMAS
 from tenantry.sources.storage import cached
 from tenantry.sources.tables import BUCKET, Table, with_bucket
 
+_ATTRIBUTES = ("name", "domain", "indexed_at", "sector", "country_code", "employees")
+
 
 def merge_company_answers(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Merge the JSON lines at ``delivery`` into the table ``companies`` and return it.
@@ -21,25 +22,19 @@ def merge_company_answers(spark: SparkSession, delivery: str, output: str) -> Da
     companies = Table(spark, f"{output}/companies", BUCKET)
     quarantine = Table(spark, f"{output}/companies_quarantine", BUCKET)
     with cached(_assess(read_json_lines(spark, delivery, SCHEMAS["company_payloads"]))) as answers:
-        unusable = not_null(answers, "reason").select("reason", "answer.*")
-        quarantine.merge(with_bucket(unusable, "domain"), lambda stored, new: stored.unionByName(new).distinct())
-        profiles = answers.where(F.col("reason").isNull()).select("profile.*")
-        companies.merge(with_bucket(profiles, "company_id"), lambda stored, new: newest_profiles(stored.unionByName(new)))
-    return companies.read().drop(BUCKET)
+        unusable = with_bucket(not_null(answers, "reason").drop("profile"), "domain")
+        quarantine.merge(unusable, lambda stored, new: stored.unionByName(new).distinct())
+        profiles = with_bucket(company_profiles(answers.where(F.col("reason").isNull())), "company_id")
+        companies.merge(profiles, lambda stored, new: newest_profiles(stored.unionByName(new)))
+    return companies.read().select("company_id", "lookup_domain", *_ATTRIBUTES)
 
 
 def _assess(answers: DataFrame) -> DataFrame:
-    """Each answer's ``profile``, or the ``reason`` why it is unusable together with the ``answer``."""
+    """Add each answer's ``profile`` and the ``reason`` why it is unusable; usable ones shed their payload."""
     reason = F.coalesce(
         F.when(F.col(UNREADABLE_LINE).isNotNull(), "unreadable_line"),
-        failure_reason(),
-        F.when(documents.text_at("id").isNull(), "no_id"),
-    )
-    profile = F.struct(
-        *profile_columns("company_id"),
-        F.col("domain").alias("lookup_domain"),
-        *profile_columns("name", "domain", "indexed_at", "sector", "country_code", "employees"),
+        "reason",
+        F.when(F.col("profile.company_id").isNull(), "no_id"),
     )
-    answer = F.when(F.col("reason").isNotNull(), F.struct(*answers.columns))
-    assessed = parse_answers(answers).withColumn("reason", reason)
-    return assessed.select("reason", profile.alias("profile"), answer.alias("answer"))
+    assessed = with_profile(answers, "company_id", *_ATTRIBUTES).drop("has_text_id").withColumn("reason", reason)
+    return assessed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))

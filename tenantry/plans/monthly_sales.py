@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tenantry.functions.months import utc_clock
 from tenantry.plans.rollups import MonthlyRollup
 from tenantry.sales.netting import movements, net, placed_bookings, sum_nets
-from tenantry.sources.storage import work_folder
+from tenantry.sources.storage import materialize_observing, work_folder
 from tenantry.sources.warehouse import Warehouse
 
 # Arrival times at which a catch-up from an empty table pauses, so that no one run takes everything.
@@ -39,20 +39,23 @@ def sales_incremental_merge(
 
 
 def _merge(tables: Warehouse, output: str, until: datetime | None) -> DataFrame:
-    sales = MonthlyRollup(
-        tables.spark,
-        f"{output}/monthly_sales",
-        combine=lambda moves: net(moves, _KEYS, F.max("loaded_at").alias("loaded_at")),
-        summarize=lambda nets: sum_nets(nets, _KEYS, F.max("loaded_at").alias("last_loaded_at")),
-    )
+    sales = MonthlyRollup(tables.spark, f"{output}/monthly_sales", _combine, _summarize)
     loaded_at, merged_through = F.col("loaded_at"), sales.details.mark
     arrived = tables.transactions
     if merged_through:
         arrived = arrived.where(loaded_at > utc_clock(datetime.fromisoformat(merged_through)))
     if until:
         arrived = arrived.where(loaded_at < utc_clock(until))
-    (latest,) = arrived.agg(F.max(loaded_at)).first()
+    moves = movements(placed_bookings(arrived, tables.locations), *_KEYS, loaded_at)
+    increment, found = materialize_observing(_combine(moves), latest=F.max(loaded_at).cast("string"))
     # The empty mark sorts before every time, so a run without rows only ever creates the tables.
-    mark = latest.isoformat(timespec="microseconds") if latest else ""
-    sales.absorb(movements(placed_bookings(arrived, tables.locations), *_KEYS, loaded_at), mark)
+    sales.absorb(increment, found["latest"] or "")
     return sales.summary.read()
+
+
+def _combine(moves: DataFrame) -> DataFrame:
+    return net(moves, _KEYS, F.max("loaded_at").alias("loaded_at"))
+
+
+def _summarize(nets: DataFrame) -> DataFrame:
+    return sum_nets(nets, _KEYS, F.max("loaded_at").alias("last_loaded_at"))

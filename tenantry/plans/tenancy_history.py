@@ -1,7 +1,11 @@
 """The history of who held each reservable from when to when, extended month by month."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tenantry.functions.months import shift_month
 from tenantry.occupancy.reservables import advance_tenancies, held_months, tenancies
 from tenantry.sources.storage import work_folder
 from tenantry.sources.tables import Table
@@ -16,14 +20,14 @@ def tenancy_history(spark: SparkSession, source: str, output: str | None = None)
     A month already merged is skipped.
     """
     history = Table(spark, f"{output or work_folder(spark, 'tenancies')}/tenancy_history", "valid_to")
-    held = held_months(Warehouse(spark, source, verify=True).occupancy)
-    months = sorted(month for (month,) in held.select("month").distinct().collect())
-    if not history.exists():
-        through = max(months[:-1], default=None)
-        history.replace(tenancies(held, through), through and through.isoformat())
-    merged_through = history.mark or ""
+    occupancy, merged_through = Warehouse(spark, source, verify=True).occupancy, history.mark
+    if merged_through:
+        occupancy = occupancy.where(F.col("month") >= shift_month(date.fromisoformat(merged_through), 1))
+    months = sorted(month for (month,) in held_months(occupancy).select("month").distinct().collect())
+    if not merged_through:
+        through, months = max(months[:-1], default=None), months[-1:]
+        history.replace(tenancies(occupancy, through), through.isoformat() if through else None)
     for month in months:
-        if month.isoformat() > merged_through:
-            advanced = advance_tenancies(history.read(partitions=[None]), held, month)
-            history.replace_partitions(advanced, month.isoformat())
+        advanced = advance_tenancies(history.read(partitions=[None]), occupancy, month)
+        history.replace_partitions(advanced, month.isoformat())
     return history.read()

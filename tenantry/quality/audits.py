@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.companies.profiles import parse_answers
 from tenantry.functions import documents
 from tenantry.functions.measures import ratio, total
+from tenantry.functions.text import fingerprint
 from tenantry.operators.joins import not_null
 from tenantry.sources.storage import materialize_observing
 
@@ -28,18 +28,19 @@ def input_audit(facts: Mapping[str, DataFrame], locations: DataFrame) -> DataFra
 
 
 def _audit(name: str, fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """One pass over the fact. Repeats are found by fingerprint, so the rows themselves are not shuffled."""
     date, measure = AUDITED_FACTS[name]
-    failures = {
-        "null_date": total("count", F.col(date).isNull()),
-        "null_measure": total("count", F.col(measure).isNull()),
-        "unknown_location": total("count", F.col("known").isNull()),
-        "null_region": total("count", F.col("known") & F.col("region").isNull()),
-        "repeated": total(F.col("count") - 1),
+    flaws = {
+        "null_date": F.col(date).isNull(),
+        "null_measure": F.col(measure).isNull(),
+        "unknown_location": F.col("known").isNull(),
+        "null_region": F.col("known") & F.col("region").isNull(),
     }
+    failures = {check: total("count", F.col(check)) for check in flaws} | {"repeated": total(F.col("count") - 1)}
     return (
-        fact.groupBy(fact.columns)
+        fact.join(locations.withColumn("known", F.lit(True)), "location_uuid", "left")
+        .groupBy(*fingerprint(*fact.columns), *(flaw.alias(check) for check, flaw in flaws.items()))
         .count()
-        .join(locations.withColumn("known", F.lit(True)), "location_uuid", "left")
         .agg(total("count").alias("total_rows"), *(rows.alias(check) for check, rows in failures.items()))
         .unpivot("total_rows", list(failures), "check_name", "failed_rows")
         .select(F.lit(name).alias("table_name"), "check_name", "failed_rows", "total_rows")
@@ -47,23 +48,36 @@ def _audit(name: str, fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def payload_field_coverage(payloads: DataFrame) -> DataFrame:
-    """How many lookup answers carry each key, down to the second level, with each JSON type."""
+    """How many lookup answers carry each key, down to the second level, with each JSON type.
 
-    def field(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), documents.json_type(value).alias("json_type"))
+    Of a repeated key the last value counts. Spark has only a session setting for that, which
+    is switched on here.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def entries(value: Column) -> Column:
+        return F.coalesce(F.map_entries(value.try_cast("map<string,variant>")), F.array())
+
+    def field(value: Column, *keys: Column) -> Column:
+        return F.concat(documents.json_type(value), F.lit(" "), F.concat_ws(".", *keys))
 
     def fields_under(outer: Column) -> Column:
-        inner = F.map_entries(F.try_variant_get(outer["value"], "$", "map<string,variant>"))
-        nested = F.transform(inner, lambda entry: field(F.concat_ws(".", outer["key"], entry["key"]), entry["value"]))
-        return F.array_append(F.coalesce(nested, F.array()), field(outer["key"], outer["value"]))
+        nested = F.transform(entries(outer["value"]), lambda inner: field(inner["value"], outer["key"], inner["key"]))
+        return F.array_append(nested, field(outer["value"], outer["key"]))
 
-    fields = F.array_distinct(F.flatten(F.transform(F.map_entries(documents.members()), fields_under)))
-    # Every object also adds one row without a path, so the same pass counts the objects.
-    counts = (
-        parse_answers(payloads)
-        .select(F.inline(F.array_append(fields, F.lit(None))))
-        .groupBy("path", "json_type")
-        .agg(F.count("*").alias("payloads"))
+    fields = F.array_distinct(F.flatten(F.transform(entries(F.try_parse_json("payload")), fields_under)))
+    # Every object also adds one null field, so the same pass counts the objects.
+    counts, found = materialize_observing(
+        payloads.where(documents.is_object("payload"))
+        .select(F.explode(F.array_append(fields, F.lit(None))).alias("field"))
+        .groupBy("field")
+        .agg(F.count("*").alias("payloads")),
+        objects=total("payloads", F.col("field").isNull()),
+    )
+    type_and_path = F.split("field", " ", 2)
+    return not_null(counts, "field").select(
+        type_and_path[1].alias("path"),
+        type_and_path[0].alias("json_type"),
+        "payloads",
+        ratio("payloads", F.lit(found["objects"])).alias("share"),
     )
-    counts, found = materialize_observing(counts, objects=total("payloads", F.col("path").isNull()))
-    return not_null(counts, "path").withColumn("share", ratio("payloads", F.lit(found["objects"])))

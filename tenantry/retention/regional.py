@@ -9,7 +9,7 @@ from tenantry.functions.measures import or_zero, positive_part, ratio, total
 from tenantry.functions.months import month_start
 from tenantry.occupancy.facts import monthly_openings, opening_rows
 from tenantry.operators.regions import in_regions
-from tenantry.operators.timelines import months_later, with_month_bounds
+from tenantry.operators.timelines import months_later, same_day_next_month, with_month_bounds
 from tenantry.settings import CHURN_TARGET
 
 HORIZONS = (1, 3, 12)
@@ -50,22 +50,18 @@ def next_month_retention(occupancy: DataFrame, locations: DataFrame) -> DataFram
     """What a month's accounts occupy in the same region a month later, over what they occupy now.
 
     Growth counts, so the ratio may exceed one. It is null where no account is seen again.
-    Each account looks up its next month in its own timeline, which holds one entry per date;
-    a self-join would read and shuffle the fact twice.
+    A window over each account's dates finds the next month; a self-join would read the fact twice.
     """
-    timelines = (
+    next_desks = F.when(
+        F.col("account_uuid").isNotNull() & F.col("month").isNotNull(),
+        same_day_next_month("desk_occ", ["account_uuid", "region"]),
+    )
+    return (
         account_occupancy(occupancy, locations)
-        .groupBy("account_uuid", "region")
-        .agg(F.collect_list(F.struct("month", "desk_occ")).alias("timeline"))
+        .withColumn("next_desks", next_desks)
+        .groupBy("month", "region")
+        .agg(ratio(F.sum("next_desks"), F.sum("desk_occ")).alias("retention_perc"))
     )
-    entries = timelines.select(
-        "region",
-        F.when(F.col("account_uuid").isNotNull(), F.col("timeline.month")).alias("dates"),
-        F.col("timeline.desk_occ").alias("desks"),
-        "timeline",
-    ).select("region", "dates", "desks", F.inline("timeline"))
-    next_desks = F.get("desks", (F.array_position("dates", F.add_months("month", 1)) - 1).cast("int"))
-    return entries.groupBy("month", "region").agg(ratio(F.sum(next_desks), F.sum("desk_occ")).alias("retention_perc"))
 
 
 def gross_and_logo_retention(

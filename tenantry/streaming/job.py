@@ -1,6 +1,8 @@
 """What all streaming jobs share: reading arrivals, checkpointing and exactly-once writes."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,8 @@ from tenantry.sources.storage import materialize
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
 
-FILES_PER_BATCH = 1000
-
 
+@dataclass
 class StreamJob(ABC):
     """Follows the folders ``<arrivals>/<table>`` and keeps tables under ``output``.
 
@@ -22,17 +23,17 @@ class StreamJob(ABC):
     tables, and the two must be kept or dropped together.
     """
 
-    name: str
-    output_mode = "append"
-
-    def __init__(
-        self, spark: SparkSession, source: str, arrivals: str, output: str, files_per_batch: int = FILES_PER_BATCH
-    ):
-        self.spark = spark
-        self.inputs = Warehouse(spark, source, verify=True)
-        self.arrivals = arrivals
-        self.output = output
-        self.files_per_batch = files_per_batch
+    name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
+
+    spark: SparkSession
+    source: str
+    arrivals: str
+    output: str
+    files_per_batch: int = 1000
+
+    def __post_init__(self) -> None:
+        self.inputs = Warehouse(self.spark, self.source, verify=True)
 
     @abstractmethod
     def stream(self) -> DataFrame:

@@ -1,5 +1,10 @@
 """Live tables on the booking ledger."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +20,19 @@ from tenantry.streaming.job import StatefulStreamJob, StreamJob
 _LEDGER = "desk_transactions"
 
 
-def _once_each(transactions: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however far apart. The state holds one id per transaction."""
-    return transactions.dropDuplicates(["transaction_id"])
+def once_each(transactions: DataFrame) -> DataFrame:
+    """Drop repeated deliveries from a stream, however far apart. The state holds one id per transaction.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies of one row would
+    all go to one task. Each task therefore thins its own rows first.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["transaction_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return transactions.mapInArrow(thin, transactions.schema).dropDuplicates(["transaction_id"])
 
 
 class TransactionIngest(StatefulStreamJob):
@@ -26,7 +41,7 @@ class TransactionIngest(StatefulStreamJob):
     name = "transactions"
 
     def stream(self) -> DataFrame:
-        return _once_each(self.arriving(_LEDGER))
+        return once_each(self.arriving(_LEDGER))
 
     def write(self, batch: DataFrame, number: int) -> None:
         outcome = (
@@ -56,8 +71,9 @@ class AccountBalances(StatefulStreamJob):
 
     def stream(self) -> DataFrame:
         latest = F.max(F.struct("date_reserved_local", "transaction_id", "account_name", "action_type"))
+        bookings = not_null(self.arriving(_LEDGER), "account_uuid", "date_reserved_local")
         return (
-            _once_each(not_null(self.arriving(_LEDGER), "account_uuid", "date_reserved_local"))
+            once_each(bookings.drop("location_uuid", "transfer_type", "loaded_at"))
             .groupBy("account_uuid")
             .agg(
                 latest["account_name"].alias("account_name"),
@@ -76,22 +92,21 @@ class AccountBalances(StatefulStreamJob):
         return self.table(self.name).read().drop(BUCKET)
 
 
+@dataclass
 class MoveOutAlerts(StatefulStreamJob):
     """Keeps an alert for every seven days in which a location lost at least ``desks`` desks."""
 
     name = "move_out_alerts"
     output_mode = "update"
 
-    def __init__(self, *args, desks: int = 20, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.desks = desks
+    desks: int = 20
 
     def stream(self) -> DataFrame:
         move_outs = not_null(self.arriving(_LEDGER), "location_uuid", "date_reserved_local").where(
             (F.col("action_type") == MOVE_OUT) & (F.col("desks_changed") < 0)
         )
         windows = (
-            _once_each(move_outs)
+            once_each(move_outs.select("transaction_id", "location_uuid", "date_reserved_local", "desks_changed"))
             .groupBy("location_uuid", F.window("date_reserved_local", "7 days", "1 day"))
             .agg(F.count("*").alias("move_outs"), (-F.sum("desks_changed")).alias("desks_lost"))
             .select("location_uuid", F.to_date("window.start").alias("window_start"), "move_outs", "desks_lost")
