@@ -49,9 +49,8 @@ def corporate_families(accounts: DataFrame, overrides: DataFrame, payloads: Data
         .join(connected_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    families = with_group_values(
-        materialize(hubs), "component", F.min("smallest").alias("family_uuid"), F.sum("accounts").alias("family_accounts")
-    )
+    totals = F.min("smallest").alias("family_uuid"), F.sum("accounts").alias("family_accounts")
+    families = with_group_values(materialize(hubs), "component", *totals)
     return homes.join(families, "node").select("account_uuid", "family_uuid", "family_accounts")
 
 

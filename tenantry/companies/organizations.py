@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tenantry.companies.profiles import company_profiles, newest_profiles, with_profile
 from tenantry.functions.measures import or_zero, ratio, total
 from tenantry.functions.text import hash_keys
-from tenantry.operators.joins import not_null
+from tenantry.operators.joins import lookup, not_null
 from tenantry.operators.ranking import top_per_group
 from tenantry.operators.regions import in_regions
 from tenantry.settings import ENTERPRISE_EMPLOYEES, UNKNOWN
 
+# The key of an organization. An account without one is an organization by itself.
+ORGANIZATION = ["organization_uuid", "lone_account"]
+
 
 def override_choices(overrides: DataFrame) -> DataFrame:
     """Per overridden account, how many organizations were named and the ``chosen`` one: the smallest."""
@@ -34,23 +37,47 @@ def resolve_accounts(accounts: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+def with_organization(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the :data:`ORGANIZATION` key to rows that have been reduced to a few per account."""
+    joined = rows.join(accounts.select("account_uuid", "organization_uuid"), "account_uuid", "left")
+    return joined.withColumn("lone_account", F.when(F.col("organization_uuid").isNull(), F.col("account_uuid")))
+
+
 def account_hash_keys(accounts: DataFrame) -> DataFrame:
     """Two stable integer keys per account, for tools that count an id once after a join repeats it."""
     left, right = hash_keys("account_uuid")
     return accounts.select("account_uuid", left.alias("hash_left"), right.alias("hash_right"))
 
 
-def organization_desks(occupied: DataFrame, overrides: DataFrame, keys: list[str]) -> DataFrame:
-    """Rented ``desks`` per ``keys`` and organization after overrides, which may be null.
+def _holdings(occupied: DataFrame, overrides: DataFrame, keys: list[str]) -> DataFrame:
+    """Rented ``desks`` per ``keys``, account and recorded organization, with the ``resolved`` one.
 
-    Rows are summed per account before the join, so a huge account reaches it as a few rows.
+    Rows are summed before the join, so a huge account reaches it as a few rows.
     """
+    held = occupied.groupBy(*keys, "account_uuid", "organization_uuid").agg(F.sum("real_capacity").alias("desks"))
+    overridden = lookup(held, override_choices(overrides), "account_uuid")
+    return overridden.withColumn("resolved", F.coalesce("chosen", "organization_uuid"))
+
+
+def organization_desks(occupied: DataFrame, overrides: DataFrame, keys: list[str]) -> DataFrame:
+    """Rented ``desks`` per ``keys`` and organization after overrides, which may be null."""
+    organization = F.col("resolved").alias("organization_uuid")
+    return _holdings(occupied, overrides, keys).groupBy(*keys, organization).agg(total("desks").alias("desks"))
+
+
+def override_impact(occupied: DataFrame, overrides: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per month and region, the organizations counted without and with overrides, and the desks reassigned."""
+    keys = ["month", "region"]
+    reassigned = ~F.col("resolved").eqNullSafe(F.col("organization_uuid"))
     return (
-        occupied.groupBy(*keys, "account_uuid", "organization_uuid")
-        .agg(F.sum("real_capacity").alias("desks"))
-        .join(override_choices(overrides), "account_uuid", "left")
-        .groupBy(*keys, F.coalesce("chosen", "organization_uuid").alias("organization_uuid"))
-        .agg(total("desks").alias("desks"))
+        _holdings(in_regions(not_null(occupied, "month"), locations), overrides, keys)
+        .groupBy(keys)
+        .agg(
+            F.count_distinct("organization_uuid").alias("orgs_recorded"),
+            F.count_distinct("resolved").alias("orgs_resolved"),
+            total("desks", reassigned).alias("reassigned_desks"),
+            ratio(total("desks", reassigned), total("desks")).alias("reassigned_share"),
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.companies import families, organizations
+from tenantry.operators.regions import reported
 from tenantry.sources.storage import work_folder
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
@@ -21,6 +22,12 @@ def account_hash_keys(spark: SparkSession, source: str) -> DataFrame:
     return organizations.account_hash_keys(Warehouse(spark, source).accounts)
 
 
+def override_impact(spark: SparkSession, source: str) -> DataFrame:
+    """How the growth table's organization counts would change with the overrides applied."""
+    tables = Warehouse(spark, source)
+    return organizations.override_impact(tables.occupied, tables.overrides, reported(tables.locations))
+
+
 def top_organizations(spark: SparkSession, source: str) -> DataFrame:
     """The ten largest organizations per region and month, and how much depends on them."""
     tables = Warehouse(spark, source)

@@ -97,7 +97,11 @@ def _current_accounts(occupancy: DataFrame) -> DataFrame:
     members, found = materialize_observing(
         active_months(occupancy)
         .groupBy("account_uuid")
-        .agg(F.max("month").alias("month"), F.max_by("desks", "month").alias("desks"), F.count("*").alias("active_months")),
+        .agg(
+            F.max("month").alias("month"),
+            F.max_by("desks", "month").alias("desks"),
+            F.count("*").alias("active_months"),
+        ),
         latest=F.max("month"),
     )
     latest = found["latest"] or date(1970, 1, 1)

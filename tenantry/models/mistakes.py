@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.text import name_key, overlap, trigrams
 from tenantry.models.fitting import features_of, fit_chances, predict
-from tenantry.operators.joins import not_null
+from tenantry.operators.joins import lookup, not_null, salt
 from tenantry.overrides.decisions import valid_rows
 from tenantry.settings import ENTERPRISE_EMPLOYEES
 from tenantry.sources.storage import materialize
@@ -23,9 +23,9 @@ def override_mistake_scores(
 
     ``mistake_rate`` is the share of rows thought to be wrong; it scales the scores, not their order.
     """
-    entries = valid_rows(sheet, payloads, "company_id", "name", "employees").join(
-        _account_facts(sheet, accounts, occupied), F.col("uuid").eqNullSafe(F.col("account_uuid")), "left"
-    )
+    valid = valid_rows(sheet, payloads, "company_id", "name", "employees")
+    assigned = accounts.withColumnRenamed("account_uuid", "uuid")
+    entries = lookup(valid, assigned.join(_peak_desks(occupied), "uuid", "full"), "uuid")
     signs = _signs()
     examples = materialize(_evidence(_typed_and_swapped(entries))).withColumn("features", features_of(signs))
     if_wrong, if_right = mistake_rate * F.col("prediction"), (1 - mistake_rate) * (1 - F.col("prediction"))
@@ -37,23 +37,20 @@ def override_mistake_scores(
     )
 
 
-def _account_facts(sheet: DataFrame, accounts: DataFrame, occupied: DataFrame) -> DataFrame:
-    """The organization, and the most desks rented in any month, of each account in the sheet."""
-    listed = not_null(sheet, "uuid").select(F.col("uuid").alias("account_uuid")).distinct()
-    peaks = (
+def _peak_desks(occupied: DataFrame) -> DataFrame:
+    """The most desks that each account rented in any month."""
+    return (
         not_null(occupied, "account_uuid", "month")
         .groupBy("account_uuid", "month")
         .agg(F.sum("real_capacity").alias("desks"))
-        .groupBy("account_uuid")
+        .groupBy(F.col("account_uuid").alias("uuid"))
         .agg(F.max("desks").alias("peak_desks"))
     )
-    return listed.join(accounts, "account_uuid", "left").join(peaks, "account_uuid", "left")
 
 
 def _typed_and_swapped(entries: DataFrame) -> DataFrame:
     """Each entry with its own ``company``, and labelled true with its neighbour's in a repeatable shuffle."""
-    piles = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shuffled = Window.partitionBy(F.pmod(F.hash("row_no"), F.lit(piles))).orderBy(F.xxhash64("row_no"))
+    shuffled = Window.partitionBy(salt(entries, "row_no")).orderBy(F.xxhash64("row_no"))
     own = F.col("profile").withField("domain", F.col("parent_domain"))
     return (
         entries.withColumn("companies", F.array(own, F.lead(own).over(shuffled)))

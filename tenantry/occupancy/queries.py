@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.occupancy import regional, reservables, sketches, trends
+from tenantry.occupancy import drilldown, regional, reservables, sketches, trends
 from tenantry.operators.regions import reported
 from tenantry.settings import GROWTH_RUN_AT
 from tenantry.sources.storage import work_folder
@@ -47,7 +47,7 @@ def occupancy_vs_target(spark: SparkSession, source: str, run_at: datetime = GRO
 def occupancy_drilldown(spark: SparkSession, source: str) -> DataFrame:
     """Occupancy per location, region and company, with members counted once at each level."""
     tables = Warehouse(spark, source)
-    return trends.occupancy_drilldown(tables.occupancy, tables.locations, tables.accounts)
+    return drilldown.occupancy_drilldown(tables.occupancy, tables.locations, tables.accounts)
 
 
 def net_absorption(spark: SparkSession, source: str) -> DataFrame:

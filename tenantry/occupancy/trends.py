@@ -11,61 +11,11 @@ from tenantry.occupancy.facts import BEGINNING, END, monthly_openings
 from tenantry.operators.joins import not_null
 from tenantry.operators.regions import at_locations, in_regions
 from tenantry.operators.timelines import months_later, with_month_bounds
-from tenantry.settings import ALL
 
 # A new location's occupancy is reported at these ages in months, and it is full at this rate.
 RAMP_UP_AGES = (3, 6, 12)
 FULL_RATE = 0.8
 
-# Levels of the drill-down, by how many of location and region they roll up.
-_LEVELS = ("location", "region", "all")
-
-
-def occupancy_drilldown(occupancy: DataFrame, locations: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Monthly occupancy per location, per region and in total, counting members once at each level.
-
-    Each member's first row in a region and in a month is marked, and the marks are summed.
-    Distinct counts under a rollup would instead shuffle every row once per level and count.
-    """
-    place = ["month", "region", "location_uuid"]
-    holdings = (
-        in_regions(monthly_openings(occupancy), locations)
-        .groupBy(*place, "account_uuid")
-        .agg(F.sum("capacity").alias("desk_cap"), F.sum("desk_occ").alias("desk_occ"))
-        .join(accounts, "account_uuid", "left")
-        .withColumns(_first_rows("account_uuid", "accounts"))
-    )
-    organizations = _sum_by(holdings.drop("account_uuid"), [*place, "organization_uuid"])
-    marked = organizations.withColumns(_first_rows("organization_uuid", "orgs")).drop("organization_uuid")
-
-    groupings = [place[:depth] for depth in (1, 2, 3)]
-    rolled_up = F.bit_count(F.grouping_id())
-    levels = _sum_by(marked, place).groupingSets(groupings, *place).agg(
-        F.lit(list(_LEVELS))[rolled_up].alias("level"),
-        total("desk_cap").alias("desk_cap"),
-        total("desk_occ").alias("desk_occ"),
-        ratio(total("desk_occ"), total("desk_cap")).alias("occ_perc"),
-        *(
-            F.array(*(F.sum(f"{members}_{level}") for level in _LEVELS))[rolled_up].alias(f"{members}_count")
-            for members in ("accounts", "orgs")
-        ),
-    )
-    return levels.fillna(ALL, ["region", "location_uuid"]).select("month", "level", *levels.drop("month", "level").columns)
-
-
-def _first_rows(member: str, prefix: str) -> dict[str, Column]:
-    """Per level, 1 in the row where a member is to be counted; it has one row per month and location."""
-    region_before = F.lag("region").over(Window.partitionBy(member, "month").orderBy("region"))
-    is_first = (F.lit(True), ~region_before.eqNullSafe(F.col("region")), region_before.isNull())
-    return {
-        f"{prefix}_{level}": (F.col(member).isNotNull() & first).cast("int")
-        for level, first in zip(_LEVELS, is_first, strict=True)
-    }
-
-
-def _sum_by(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
 
 def net_absorption(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
     """Desks taken up and released between the beginning and end of each month, per region."""

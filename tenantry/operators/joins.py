@@ -17,43 +17,54 @@ def not_in(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
     For columns with few distinct values, such as months. They become one array in a plain filter,
     which, unlike an anti join, lets the scan skip whole partitions.
     """
-    values = others.agg(F.collect_set(F.struct(column))[column]).scalar()
+    values = others.select(column).distinct().agg(F.collect_list(F.struct(column))[column]).scalar()
     return rows.where(~F.array_contains(values, F.col(column)))
 
 
-def flag_matches(rows: DataFrame, others: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
-    """Add ``flag``: whether some row of ``others`` has equal keys, null being equal to null.
+def lookup(rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows``, among which one key may be very common, to ``entries`` that are unique on it.
 
-    ``on`` maps columns of ``rows`` to columns of ``others``. The other side is reduced to its
-    distinct keys first, so its repeats neither multiply rows nor pile up in one task.
+    Adaptive execution splits a hot partition only if both sides come straight from an exchange,
+    and entries that were just grouped by the key do not. Null-safe equality, which Spark
+    partitions differently, gives them one. A null key thus matches a null entry.
     """
-    keys = others.select(F.struct(*(F.col(theirs).alias(ours) for ours, theirs in on.items())).alias("_key"))
-    joined = rows.join(keys.distinct(), F.struct(*on) == F.col("_key"), "left")
-    return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
+    joined = rows.join(entries.withColumnRenamed(key, "_entry"), F.col(key).eqNullSafe(F.col("_entry")), "left")
+    return joined.drop("_entry")
 
 
 def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Add ``aggregates`` of each row's group without moving the group into one task, as a window would.
+    """Add ``aggregates`` of each row's group without moving the group into one task, as a window would."""
+    return lookup(rows, rows.groupBy(key).agg(*aggregates), key)
+
+
+def flag_matches(rows: DataFrame, others: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
+    """Add ``flag``: whether some row of ``others`` has equal keys, null being equal to null.
 
-    The null-safe condition makes Spark exchange the aggregated side once more. Only between two
-    plain exchanges can adaptive execution split a hot key.
+    ``on`` maps columns of ``rows`` to columns of ``others``. The other side is reduced to its
+    distinct keys first, so its repeats neither multiply rows nor pile up in one task.
     """
-    groups = rows.groupBy(F.col(key).alias("_key")).agg(*aggregates)
-    return rows.join(groups, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    keys = others.select(*(F.col(theirs).alias(ours) for ours, theirs in on.items())).distinct()
+    entries = keys.select(F.struct(*on).alias("_key"), F.lit(True).alias(flag))
+    return lookup(rows.withColumn("_key", F.struct(*on)), entries, "_key").drop("_key").fillna({flag: False})
 
 
 def spread_lookup(
-    rows: DataFrame, table: DataFrame, key: str, row_id: str, prepare: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, entries: DataFrame, key: str, row_id: str, prepare: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Left-join ``rows`` to wide entries of ``table`` (unique on ``key``) that are costly to prepare.
+    """Left-join ``rows`` to wide ``entries`` (unique on ``key``) that are costly to prepare.
 
     ``prepare`` sees only the entries asked for, once each, and must keep columns it does not know.
     The rows are salted by ``row_id`` and an entry is copied to just the salts that ask for it, so
     a popular key is spread over all tasks. Adaptive execution would miss that skew: it looks at
     the size of the narrow rows going in, not at the wide ones coming out.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(salts)))
+    salted = rows.withColumn("_salt", salt(rows, row_id))
     requests = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
-    entries = prepare(table.join(requests, key)).withColumn("_salt", F.explode("_salt"))
-    return salted.join(entries, [key, "_salt"], "left").drop("_salt")
+    prepared = prepare(entries.join(requests, key)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(prepared, [key, "_salt"], "left").drop("_salt")
+
+
+def salt(rows: DataFrame, row_id: str) -> Column:
+    """A repeatable number that deals the rows evenly over as many groups as there are shuffle partitions."""
+    groups = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(row_id), F.lit(groups))

@@ -50,11 +50,8 @@ def load_occupancy(spark: SparkSession, source: str, delivery: str, output: str)
         months=F.collect_set("calendar_month"),
     )
     sound = F.col("flaw").isNull()
-    rejected = (
-        rows.withColumns({"outcome": F.coalesce("flaw", F.lit("repeat")), "copies": F.col("copies") - sound.cast("int")})
-        .where(F.col("copies") > 0)
-        .drop("flaw")
-    )
+    surplus = {"outcome": F.coalesce("flaw", F.lit("repeat")), "copies": F.col("copies") - sound.cast("int")}
+    rejected = rows.withColumns(surplus).where(F.col("copies") > 0).drop("flaw")
     if quarantine.exists():
         both = rejected.unionByName(quarantine.read(partitions=[None]))
         rejected = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT *, month - to_months((dense_rank() OVER (PARTITION BY reservable_uuid, account_uuid ORDER BY month))::INT) AS run
+    SELECT *,
+        month - to_months((dense_rank() OVER (PARTITION BY reservable_uuid, account_uuid ORDER BY month))::INT) AS run
     FROM {{monthly_openings}}
     WHERE desk_occ > 0 AND account_uuid IS NOT NULL AND reservable_uuid IS NOT NULL
 )

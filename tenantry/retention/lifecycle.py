@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantry.companies.organizations import ORGANIZATION, with_organization
 from tenantry.functions.measures import or_zero, positive_part, ratio, total
 from tenantry.functions.months import month_range, months_apart
 from tenantry.operators.timelines import next_month, previous_month, with_month_bounds
@@ -115,15 +116,12 @@ def organization_retention(occupancy: DataFrame, accounts: DataFrame) -> DataFra
 
     ``accounts`` gives each account's organization; one without is an organization by itself.
     """
-    organization = ["organization_uuid", "lone_account"]
     desks, later = F.col("desks"), F.col("later")
     series = (
-        active_months(occupancy)
-        .join(accounts.select("account_uuid", "organization_uuid"), "account_uuid", "left")
-        .withColumn("lone_account", F.when(F.col("organization_uuid").isNull(), F.col("account_uuid")))
-        .groupBy(*organization, "month")
+        with_organization(active_months(occupancy), accounts)
+        .groupBy(*ORGANIZATION, "month")
         .agg(F.sum(desks).alias("desks"))
-        .withColumn("later", or_zero(next_month("desks", organization)))
+        .withColumn("later", or_zero(next_month("desks", ORGANIZATION)))
     )
     months = series.groupBy("month").agg(
         F.count("*").alias("organizations"),

@@ -14,6 +14,12 @@ def churn_rate(spark: SparkSession, source: str) -> DataFrame:
     return regional.churn_rate(tables.churn, tables.occupancy, reported(tables.locations))
 
 
+def churn_vs_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Each region's monthly churn against what its previous year would lead one to expect."""
+    tables = Warehouse(spark, source)
+    return regional.churn_vs_trend(tables.churn, tables.occupancy, reported(tables.locations))
+
+
 def account_occupancy(spark: SparkSession, source: str) -> DataFrame:
     """Each account's desks per region and month: the detail behind retention."""
     tables = Warehouse(spark, source)

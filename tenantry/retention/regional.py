@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.functions.measures import or_zero, positive_part, ratio, total
-from tenantry.functions.months import month_start
+from tenantry.functions.months import month_number, month_start
 from tenantry.occupancy.facts import monthly_openings, opening_rows
 from tenantry.operators.regions import in_regions
 from tenantry.operators.timelines import months_later, same_day_next_month, with_month_bounds
@@ -15,19 +15,20 @@ from tenantry.settings import CHURN_TARGET
 HORIZONS = (1, 3, 12)
 
 
+def _lost_desks(churn: DataFrame, locations: DataFrame) -> DataFrame:
+    months = in_regions(churn, locations).groupBy(month_start("month").alias("month"), "region")
+    return months.agg(F.sum("real_capacity").alias("desk_churn"))
+
+
+def _opening_desks(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
+    months = in_regions(monthly_openings(occupancy), locations).groupBy("month", "region")
+    return months.agg(F.sum("desk_occ").alias("opening_desks"))
+
+
 def churn_rate(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, target: int = CHURN_TARGET) -> DataFrame:
     """Desks lost per month and region, and their share of the desks occupied when the month began."""
-    lost = (
-        in_regions(churn, locations)
-        .groupBy(month_start("month").alias("month"), "region")
-        .agg(F.sum("real_capacity").alias("desk_churn"))
-    )
-    opening = (
-        in_regions(monthly_openings(occupancy), locations)
-        .groupBy("month", "region")
-        .agg(F.sum("desk_occ").alias("opening_desks"))
-    )
-    return lost.join(opening, ["month", "region"]).select(
+    losses = _lost_desks(churn, locations).join(_opening_desks(occupancy, locations), ["month", "region"])
+    return losses.select(
         "month",
         "region",
         "desk_churn",
@@ -37,6 +38,22 @@ def churn_rate(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, tar
     )
 
 
+def churn_vs_trend(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, months: int = 12) -> DataFrame:
+    """Desks lost against those that the region would have lost at its rate of the ``months`` before.
+
+    This gives every region a yardstick of its own size, which the flat churn target is not.
+    """
+    before = Window.partitionBy("region").orderBy(month_number("month")).rangeBetween(-months, -1)
+    usual_rate = ratio(F.sum("desk_churn").over(before), F.sum("opening_desks").over(before))
+    return (
+        _opening_desks(occupancy, locations)
+        .join(_lost_desks(churn, locations), ["month", "region"], "left")
+        .fillna(0)
+        .withColumn("expected_churn", usual_rate * F.col("opening_desks"))
+        .withColumn("churn_to_expected", ratio("desk_churn", "expected_churn"))
+    )
+
+
 def account_occupancy(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
     """Desks per stored date, account and region; vacant reservables fall under a null account."""
     return (

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantry.companies.organizations import ORGANIZATION, with_organization
 from tenantry.functions.measures import positive_part, total
 from tenantry.functions.months import month_start
 from tenantry.occupancy.facts import monthly_openings
@@ -44,6 +45,35 @@ def sales_by_period(transactions: DataFrame, locations: DataFrame, periods: Sequ
     return sum_nets(net(combinations, keys), keys)
 
 
+def upgrade_overstatement(transactions: DataFrame, locations: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Regional upgrades as reported, and what is left of them when netted per account and per organization.
+
+    Reports net each spelling of an account's name by itself. A move between two spellings, or
+    between sister accounts, therefore passes for growth.
+    """
+    keys, desks = ["month", "region"], F.col("transferred")
+    transfers = not_null(placed_bookings(transactions, locations), "transfer_type")
+    per_account = (
+        net(movements(transfers, *keys), keys)
+        .groupBy(*keys, "account_uuid")
+        .agg(F.sum(desks).alias("transferred"), F.sum(positive_part(desks)).alias("reported"))
+    )
+    per_organization = (
+        with_organization(per_account, accounts)
+        .groupBy(*keys, *ORGANIZATION)
+        .agg(
+            F.sum(desks).alias("transferred"),
+            F.sum("reported").alias("reported"),
+            F.sum(positive_part(desks)).alias("by_account"),
+        )
+    )
+    return per_organization.groupBy(keys).agg(
+        F.sum("reported").alias("reported_upgrades"),
+        F.sum("by_account").alias("account_upgrades"),
+        F.sum(positive_part(desks)).alias("organization_upgrades"),
+    )
+
+
 def transfer_flows(transactions: DataFrame, locations: DataFrame) -> DataFrame:
     """Desks that accounts moved from one region to another in each month.
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.companies.organizations import resolve_accounts
 from tenantry.operators.ranking import number_rows
 from tenantry.sales import breakdowns, goals, history, netting
 from tenantry.settings import GROWTH_RUN_AT
@@ -53,6 +54,13 @@ def sales_by_period(spark: SparkSession, source: str) -> DataFrame:
     return breakdowns.sales_by_period(tables.transactions, tables.locations)
 
 
+def upgrade_overstatement(spark: SparkSession, source: str) -> DataFrame:
+    """How much of the reported upgrades is only movement between spellings or sister accounts."""
+    tables = Warehouse(spark, source)
+    accounts = resolve_accounts(tables.accounts, tables.overrides)
+    return breakdowns.upgrade_overstatement(tables.transactions, tables.locations, accounts)
+
+
 def transfer_flows(spark: SparkSession, source: str) -> DataFrame:
     """Desks moved between regions: regional upgrades that are no growth for the company."""
     tables = Warehouse(spark, source)

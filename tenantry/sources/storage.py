@@ -21,9 +21,13 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder of that name exists."""
+        return self._files.exists(self._at(name))
+
     def names(self, under: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
-        if not self._files.exists(self._at(under)):
+        if not self.has(under):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(under)))
 

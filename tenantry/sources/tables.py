@@ -38,6 +38,10 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
 
 
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -151,8 +155,14 @@ class Table:
         return [f"{self._root.path}/{name}" for name in writes if name not in used]
 
     def _current(self) -> _Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """The latest version. Numbers have no gaps, so a few probes find it among very many."""
+        number, step = 0, 1
+        while step:
+            if self._versions.has(_file_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return _Version(**json.loads(self._versions.read_text(_file_name(number)))) if number else _Version()
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
         if version.schema is None:
@@ -194,4 +204,4 @@ class Table:
             written=written,
             mark=previous.mark if mark is None else mark,
         )
-        self._versions.create_text(f"{version.number:012d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))

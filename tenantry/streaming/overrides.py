@@ -47,4 +47,5 @@ class OverrideEnrichment(StreamJob):
     def result(self) -> DataFrame:
         outcome = F.when(F.col("known"), "known").when(F.col("reason").isNull(), "added").otherwise("rejected")
         organization = F.col("profile.company_id").alias("organization_uuid")
-        return self.table(self.name).read().select("row_no", "uuid", "parent_domain", outcome.alias("outcome"), organization)
+        log = self.table(self.name).read()
+        return log.select("row_no", "uuid", "parent_domain", outcome.alias("outcome"), organization)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
+from os.path import commonprefix
 
 
 def components(links: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, frozenset]:
@@ -34,6 +35,6 @@ def edits_up_to_one(first: str, second: str) -> int | None:
     """The edit distance if it is 0 or 1."""
     if first == second:
         return 0
-    same = next((i for i, (a, b) in enumerate(zip(first, second, strict=False)) if a != b), min(len(first), len(second)))
+    same = len(commonprefix([first, second]))
     first, second = first[same:], second[same:]
     return 1 if first[1:] in (second, second[1:]) or first == second[1:] else None

@@ -37,7 +37,8 @@ def test_the_first_reason_that_applies_is_given(spark):
 
 
 def test_corporate_families(spark, source):
-    links = [(("domain", domain), ("organization", value.get("id"))) for domain, value in objects_by_domain(source).items()]
+    objects = objects_by_domain(source)
+    links = [(("domain", domain), ("organization", value.get("id"))) for domain, value in objects.items()]
     for row in read_rows(source, "dim_account") + read_rows(source, "organization_overrides"):
         account = ("account", row.get("account_uuid", row.get("company_uuid")))
         others = [account, ("organization", row["organization_uuid"]), ("domain", row.get("parent_domain"))]
@@ -52,7 +53,8 @@ def test_corporate_families(spark, source):
 
 def test_override_candidates(spark, source):
     def key(name):
-        words = [word for word in name.translate(str.maketrans(ascii_uppercase, ascii_lowercase, ".,")).split(" ") if word]
+        plain = name.translate(str.maketrans(ascii_uppercase, ascii_lowercase, ".,"))
+        words = [word for word in plain.split(" ") if word]
         return "".join(words[:-1] if words[-1:] in (["inc"], ["llc"], ["ltd"], ["gmbh"], ["sa"], ["kk"]) else words)
 
     ledger = sorted(read_rows(source, "desk_transactions"), key=lambda row: row["transaction_id"])
@@ -64,7 +66,8 @@ def test_override_candidates(spark, source):
     for account in names.keys() - skipped:
         account_key = key(names[account])
         for company, company_key in companies:
-            if company is not None and min(len(account_key), len(company_key)) >= 6 and (account, company) not in assigned:
+            long_enough = min(len(account_key), len(company_key)) >= 6
+            if company is not None and long_enough and (account, company) not in assigned:
                 distance = brute_force.edits_up_to_one(account_key, company_key)
                 if distance is not None:
                     nearest[account, company] = min(distance, nearest.get((account, company), 1))
@@ -76,7 +79,9 @@ def expected_coverage(objects):
     counts = Counter()
     for one in objects:
         values = list(one.items())
-        values += [(f"{key}.{inner}", outer[inner]) for key, outer in values if isinstance(outer, dict) for inner in outer]
+        for key, outer in one.items():
+            if isinstance(outer, dict):
+                values += [(f"{key}.{inner}", value) for inner, value in outer.items()]
         counts.update({(path, JSON_TYPES.get(type(value), "null")) for path, value in values})
     return [(*field, count, count / len(objects)) for field, count in counts.items()]
 

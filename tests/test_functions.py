@@ -42,7 +42,7 @@ def test_floored_total_floors_each_value(spark):
 
 
 def test_tidy_domain_strips_one_of_each_prefix(spark):
-    typed = [" HTTPS://WWW.Ab.example/x/y ", "www.www.ab.example", "www.http://ab.example", "http://", "É.example", None]
+    typed = [" HTTPS://WWW.Ab.example/x/ ", "www.www.ab.example", "www.http://ab.example", "http://", "É.example", None]
     tidied = ["ab.example", "www.ab.example", "http:", None, "É.example", None]
     assert evaluate(spark, text.tidy_domain("x"), typed) == tidied
 
@@ -58,13 +58,15 @@ def test_name_key_drops_one_closing_legal_form(spark):
 
 
 def test_fingerprint_tells_shifted_values_apart(spark):
-    rows = spark.createDataFrame(pa.table({"a": [None, "1", "", "1", "12", "1"], "b": ["1", None, "1", "23", "3", None]}))
+    columns = {"a": [None, "1", "", "1", "12", "1"], "b": ["1", None, "1", "23", "3", None]}
+    rows = spark.createDataFrame(pa.table(columns))
     assert rows.select(*text.fingerprint("a", "b")).distinct().count() == 5
 
 
 def test_is_object_agrees_with_a_strict_parser(spark):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "tab\there"}', '{"a": tru, "b": 1}', "{} }", "{}{}", "5", '""']
+    broken = ['{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "tab\there"}', '{"a": tru, "b": 1}']
+    broken += ["{} }", "{}{}", "5", '""']
     texts = BAD_ANSWERS + broken + [' {"a": 1, "a": {"b": 1, "b": 2}}\n', '{"a": 1e999}']
     assert evaluate(spark, documents.is_object("x"), texts) == [parse_object(one) is not None for one in texts]
 

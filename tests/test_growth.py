@@ -20,7 +20,13 @@ from tests.stopping import stopped_at
 from tests.warehouses import as_arrow, frame, write_warehouse
 
 MAY, JUNE, JULY = date(2019, 5, 1), date(2019, 6, 1), date(2019, 7, 1)
-LOCATIONS = [("e", "East", False), ("w", "West", False), ("i", "India", False), ("jv", "East", True), ("?", "East", None)]
+LOCATIONS = [
+    ("e", "East", False),
+    ("w", "West", False),
+    ("i", "India", False),
+    ("jv", "East", True),
+    ("?", "East", None),
+]
 
 
 def held(month, location, account, desks, capacity=10):
@@ -66,7 +72,9 @@ def growth(spark, warehouse):
 
 
 def test_a_regional_row_brings_all_measures_together(growth):
-    assert growth[MAY, "East"][3:] == (20, 10, 0.5, 1, 20, 10, 0.5, 40, 0.25, 1000, 0, 0, 4, 4, 8, 0.5, 2, 1, 2, 0.2, 1.2)
+    occupancy, targets, sales = (20, 10, 0.5, 1, 20, 10, 0.5), (40, 0.25, 1000, 0), (0, 4, 4, 8, 0.5)
+    members, churn, retention = (2, 1), (2, 0.2), (1.2,)
+    assert growth[MAY, "East"][3:] == occupancy + targets + sales + members + churn + retention
 
 
 def test_one_snapshot_row_claims_its_month_for_all_regions(growth):
@@ -100,7 +108,8 @@ def test_fillers_do_not_count_towards_the_company(growth):
 
 
 def test_run_time_excluded_regions_and_fillers_are_parameters(spark, warehouse):
-    model = GrowthModel(Warehouse(spark, warehouse), datetime(2019, 8, 2, tzinfo=UTC), excluded_regions=(), pre_opening=())
+    in_august = datetime(2019, 8, 2, tzinfo=UTC)
+    model = GrowthModel(Warehouse(spark, warehouse), in_august, excluded_regions=(), pre_opening=())
     rows = model.table().where("region NOT IN ('East', 'West')").select("region", "series_month", "upgrades")
     assert_rows(rows, [("India", 3, 0.0), ("(All)", 3, 1.0), ("(All)", 2, None), ("(All)", 1, 1.0)])
 
@@ -124,7 +133,8 @@ def test_a_missing_column_fails_the_refresh_before_it_writes(spark, tmp_path, ou
 def test_a_snapshot_row_without_a_month_empties_the_fallback(spark, warehouse):
     tables = Warehouse(spark, warehouse)
     offered = frame(spark, "snapshot_desks", [(None, "unknown", "unit", 1)])
-    assert regional.fallback_occupancy(tables.occupancy, offered, tables.locations, tables.accounts, GROWTH_RUN_AT).isEmpty()
+    fallback = regional.fallback_occupancy(tables.occupancy, offered, tables.locations, tables.accounts, GROWTH_RUN_AT)
+    assert fallback.isEmpty()
 
 
 def test_desks_without_an_account_are_never_retained(spark):
@@ -140,7 +150,7 @@ def test_goals_count_once_per_id_and_never_multiply_sales(spark):
         booked(MAY, "jv", "a", 100),
         booked(MAY, "?", "a", 100),
     ]
-    planned = [(1, "Region", "East", MAY, 10 / 3)] * 2 + [(2, "Region", "East", MAY, 10 / 3), (3, "Country", "East", MAY, 7.0)]
+    planned = [(goal_id, "Region", "East", MAY, 10 / 3) for goal_id in (1, 1, 2)] + [(3, "Country", "East", MAY, 7.0)]
     report = goals.sales_vs_goal_by_region(
         frame(spark, "desk_transactions", ledger),
         frame(spark, "dim_location", LOCATIONS),

@@ -45,7 +45,8 @@ def test_sheet_import_stages_tidy_rows_and_quarantines_raw_ones(spark, tmp_path,
             (3, uuid, "D", "localhost", "ben", "bad_domain"),
         ],
     )
-    assert_rows(Table(spark, f"{output}/override_sheet_quarantine").read().select("raw.uuid"), [(" Not-An-Id",), (uuid,)])
+    quarantine = Table(spark, f"{output}/override_sheet_quarantine").read()
+    assert_rows(quarantine.select("raw.uuid"), [(" Not-An-Id",), (uuid,)])
 
 
 @pytest.mark.parametrize("order", [("old", "new", "old"), ("new", "old")])
@@ -55,7 +56,7 @@ def test_an_older_profile_never_replaces_a_newer_one(spark, tmp_path, output, or
 
     batches = {
         # The last line is cut off on purpose.
-        "old": [line("a.example", answer("org", 5, indexedAt="2018")), line("x.example", answer(None)), '{"domain": "y'],
+        "old": [line("a.example", answer("org", 5, indexedAt="2018")), line("x.example", answer(None)), '{"domain": '],
         "new": [line(domain, answer("org", 9, indexedAt="2019")) for domain in ("c.example", "b.example")],
     }
     for name in order:
@@ -69,7 +70,8 @@ def test_a_reloaded_month_replaces_only_its_own_rows(spark, tmp_path, output):
     source = write_warehouse(tmp_path / "source", dim_location=[("e", "East", False)])
     header = ",".join(SCHEMAS["bom_eom_occ_cap"].names)
     undated = ",e,a,r,9,1,9,1,bom"
-    first = ["2019-01-01,e,a,r,9,2,9,2,bom"] * 3 + ["2019-02-01,e,a,r,9,3,9,-3,bom", "2019-02-28,e,a,r,9,4,9,4,eom", undated]
+    first = ["2019-01-01,e,a,r,9,2,9,2,bom"] * 3
+    first += ["2019-02-01,e,a,r,9,3,9,-3,bom", "2019-02-28,e,a,r,9,4,9,4,eom", undated]
     unchanged = [(JAN, "loaded", 1, 2), (JAN, "repeat", 2, 4), (None, "no_month", 1, 1)]
     assert_rows(
         load_occupancy(spark, source, deliver(tmp_path, "first.csv", header, *first), output),
@@ -83,7 +85,8 @@ def test_a_reloaded_month_replaces_only_its_own_rows(spark, tmp_path, output):
 
 def test_a_late_downgrade_rewrites_only_its_month(spark, tmp_path, output):
     def transfer(number, month, desks, loaded_in):
-        return number, datetime(2019, month, 9), "a", "A", "e", "Transfer In", "Resize", desks, datetime(2019, loaded_in, 9)
+        reserved, loaded = datetime(2019, month, 9), datetime(2019, loaded_in, 9)
+        return number, reserved, "a", "A", "e", "Transfer In", "Resize", desks, loaded
 
     ledger = [transfer(1, 1, 5, loaded_in=1), transfer(2, 2, 3, loaded_in=2), transfer(3, 1, -4, loaded_in=4)]
     source = write_warehouse(tmp_path / "source", dim_location=[("e", "East", False)], desk_transactions=ledger)

@@ -16,7 +16,10 @@ def locations(spark):
 
 
 def transfers(spark, *rows):
-    ledger = [(1, reserved, "a", "A", place, "Transfer In", "Resize", desks, loaded) for reserved, place, desks, loaded in rows]
+    ledger = [
+        (1, reserved, "a", "A", place, "Transfer In", "Resize", desks, loaded)
+        for reserved, place, desks, loaded in rows
+    ]
     return frame(spark, "desk_transactions", ledger)
 
 
@@ -38,13 +41,15 @@ def test_a_longer_period_is_netted_anew(spark, locations):
 def test_an_account_sends_no_more_than_it_loses(spark, locations):
     day = datetime(2019, 5, 2)
     ledger = transfers(spark, (day, "East", -4, day), (day, "North", 2, day), (day, "West", 6, day))
-    assert_rows(breakdowns.transfer_flows(ledger, locations), [(MAY, "East", "North", 1.0, 1), (MAY, "East", "West", 3.0, 1)])
+    flows = breakdowns.transfer_flows(ledger, locations)
+    assert_rows(flows, [(MAY, "East", "North", 1.0, 1), (MAY, "East", "West", 3.0, 1)])
 
 
 def test_a_replayed_run_sees_only_what_was_loaded_before_it(spark, locations):
-    booked = datetime(2018, 6, 15)
-    ledger = transfers(spark, (booked, "East", 5, datetime(2019, 5, 30, 2)), (booked, "West", -3, datetime(2019, 6, 1, 1, 59)))
+    booked, at_a_run, just_before_one = datetime(2018, 6, 15), datetime(2019, 5, 30, 2), datetime(2019, 6, 1, 1, 59)
+    ledger = transfers(spark, (booked, "East", 5, at_a_run), (booked, "West", -3, just_before_one))
     replay = history.trailing_sales_replay(ledger, locations, date(2019, 5, 30), date(2019, 6, 2))
-    assert [(row.window_start.month, row.upgrades) for row in sorted(replay.collect())] == [(6, 0), (6, 5), (6, 2), (7, 0)]
+    shown = [(row.window_start.month, row.upgrades) for row in sorted(replay.collect())]
+    assert shown == [(6, 0), (6, 5), (6, 2), (7, 0)]
     with pytest.raises(ValueError, match="before the first"):
         history.trailing_sales_replay(ledger, locations, date(2019, 6, 2), date(2019, 5, 30))

@@ -28,10 +28,10 @@ def test_member_counts(spark, source):
         groups[row["month"], row["region"]].append(row)
         groups[row["month"], "(All)"].append(row)
     ids = ("reservable_uuid", "account_uuid", "organization_uuid")
-    expected = {
-        key: (sum(row["real_capacity"] or 0 for row in rows), *(near(len({row[i] for row in rows} - {None})) for i in ids))
-        for key, rows in groups.items()
-    }
+    expected = {}
+    for key, rows in groups.items():
+        counts = [len({row[column] for row in rows} - {None}) for column in ids]
+        expected[key] = (sum(row["real_capacity"] or 0 for row in rows), *map(near, counts))
     assert {row[:2]: row[2:] for row in queries.approx_member_counts(spark, source).collect()} == expected
 
 

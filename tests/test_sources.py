@@ -108,16 +108,16 @@ def test_a_verified_warehouse_names_the_missing_column(spark, tmp_path):
 
 
 def test_a_warehouse_may_be_a_catalog_database(spark):
-    spark.sql("SELECT 'x' AS location_uuid, 2L AS real_capacity, DATE '2019-01-01' AS month, 1 AS spare").write.saveAsTable(
-        "default.monthly_churn"
-    )
+    rows = spark.sql("SELECT 'x' AS location_uuid, 2L AS real_capacity, DATE '2019-01-01' AS month, 1 AS spare")
+    rows.write.saveAsTable("default.monthly_churn")
     stored = Warehouse(spark, "catalog:default").churn
     assert stored.dtypes == churn(spark).dtypes
     assert_rows(stored, [(JAN, "x", 2)])
 
 
 def test_csv_round_trip_keeps_every_character(spark, output):
-    cells = [" a, b ", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r", "#1", "null", "Kō 😀", " ", None]
+    cells = [" a, b ", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\r"]
+    cells += ["#1", "null", "Kō 😀", " ", None]
     rows = [(number, cell, cell, cell, cell) for number, cell in enumerate(cells)]
     deliveries.write_csv(frame(spark, "override_sheet", rows), output)
     assert_rows(deliveries.read_csv(spark, output, SCHEMAS["override_sheet"]), rows)

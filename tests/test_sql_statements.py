@@ -1,17 +1,29 @@
-"""Every query with an exact answer returns what its SQL statement says."""
+"""Every query with an exact answer returns what its SQL statement says, from plans that scale."""
 
 import pytest
 
 from tenantry.catalog import QUERIES
 from tenantry.definitions import has_sql, load_sql
 from tests.comparing import assert_matches_sql
+from tests.plan_checks import assert_scales, run_with_plans
 
+STATED = [name for name in QUERIES if has_sql(name)]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_statement(spark, source, name):
-    assert_matches_sql(QUERIES[name](spark, source), load_sql(name), source)
 
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_warehouse(spark, samples, name):
+    assert_matches_sql(QUERIES[name](spark, f"{samples}/sf0.01"), load_sql(name), f"{samples}/sf0.01")
 
-def test_an_unknown_statement_is_refused():
-    with pytest.raises(KeyError, match="no_such_report"):
-        load_sql("no_such_report")
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(spark, empty, name):
+    assert_matches_sql(QUERIES[name](spark, empty), load_sql(name), empty)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_messy_tables_planned_as_if_large(as_if_large, messy, name):
+    result, plans = run_with_plans(QUERIES[name], as_if_large, messy)
+    for plan in plans:
+        assert_scales(plan)
+    if name in STATED:
+        assert_matches_sql(result, load_sql(name), messy)

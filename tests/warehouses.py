@@ -2,7 +2,7 @@
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -92,7 +92,14 @@ _LOCATIONS = [
 _ACCOUNTS = [f"acc{number}" for number in range(30)] + ["", "ACC1", "acç", "org1"]
 _ORGANIZATIONS = [f"org{number}" for number in range(14)] + ["", "acc2", "Org1"]
 _DOMAINS = [f"d{number}.example" for number in range(45)] + ["", "org4"]
-_NAMES = ["Borealis Labs", "borealis labs, Inc.", "Boralis Labs LLC", "Borealis Lbas", "Kō 😀 Tradin", "Kō 😀 Trading K.K."]
+_NAMES = [
+    "Borealis Labs",
+    "borealis labs, Inc.",
+    "Boralis Labs LLC",
+    "Borealis Lbas",
+    "Kō 😀 Tradin",
+    "Kō 😀 Trading K.K.",
+]
 
 
 def messy_tables(seed: int) -> dict[str, list]:
@@ -121,10 +128,13 @@ def messy_tables(seed: int) -> dict[str, list]:
     def desks():
         return pick([-3, 0, 0, 1, 1, 1, 2, 4, 9, 10, 50])
 
+    def rental(_):
+        return day_in(snapshot_months[1:]), place(), pick(units), pick(_ACCOUNTS), pick(_ORGANIZATIONS), desks()
+
     def booking(number):
         day = day_in(months[-15:])
-        reserved = day and datetime(day.year, day.month, day.day) + timedelta(seconds=generator.choice([0, 40000, 86399]))
-        close = datetime.combine(shift_month(day or months[0], generator.choice([0, 1, 1, 3])), datetime.min.time())
+        reserved = day and datetime.combine(day, generator.choice([time.min, time(11), time.max]))
+        close = datetime.combine(shift_month(day or months[0], generator.choice([0, 1, 1, 3])), time.min)
         loaded = close + timedelta(hours=2, microseconds=generator.choice([-1, 0, 1, 10**11]))
         action = pick(["Move In", "Move In", "Move Out", "Move Out", "Transfer In", "move in"])
         account, name = pick(_ACCOUNTS[-12:]), pick(_NAMES[: generator.choice([1, 6])] + [""])
@@ -166,10 +176,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         "dim_account": [(account, pick(_ORGANIZATIONS, 0.25)) for account in _ACCOUNTS if account != "acc29"],
         "bom_eom_occ_cap": fact,
         "snapshot_desks": rows(200, lambda _: (day_in(snapshot_months, 0), place(), pick(units), desks())),
-        "snapshot_occupied_desks": rows(
-            400,
-            lambda _: (day_in(snapshot_months[1:]), place(), pick(units), pick(_ACCOUNTS), pick(_ORGANIZATIONS), desks()),
-        ),
+        "snapshot_occupied_desks": rows(400, rental),
         "monthly_churn": rows(150, lambda _: (day_in(months), place(), desks())),
         "desk_transactions": rows(900, booking),
         "occupancy_targets": [
