@@ -11,7 +11,7 @@ from tenantry.sources.warehouse import Warehouse
 
 def account_organization_resolved(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The account dimension with overrides applied, stored as the table ``resolved_accounts``."""
-    tables = Warehouse(spark, source, verify=True)
+    tables = Warehouse(spark, source).verified("dim_account", "organization_overrides")
     resolved = Table(spark, f"{output or work_folder(spark, 'accounts')}/resolved_accounts")
     resolved.replace(organizations.resolve_accounts(tables.accounts, tables.overrides))
     return resolved.read()

@@ -34,3 +34,11 @@ def floored_total(value: Column) -> Column:
     Whole millionths are added up, so the result does not depend on the order of the rows.
     """
     return total(F.floor(value * _MILLION).cast("decimal(38,0)")).cast("double") / _MILLION
+
+
+def repeatable_sum(column: str) -> Column:
+    """Aggregate for groups of a few rows: the sum as a double, null if there is nothing to sum.
+
+    Values are added in ascending order, so that two runs agree to the last bit.
+    """
+    return F.expr(f"reduce(sort_array(collect_list({column})), double(NULL), (so_far, x) -> nvl(so_far, 0) + x)")

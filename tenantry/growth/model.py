@@ -6,15 +6,30 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantry.functions.measures import ratio
+from tenantry.functions.measures import ratio, repeatable_sum
 from tenantry.functions.months import series_month
-from tenantry.occupancy.regional import REGION_MONTH, occupancy_vs_target
+from tenantry.growth.accounts import account_summary
+from tenantry.occupancy import regional
+from tenantry.occupancy.regional import REGION_MONTH
 from tenantry.operators.regions import reported
-from tenantry.retention.regional import churn_rate, next_month_retention
+from tenantry.retention.regional import churn_rate
 from tenantry.sales.goals import regional_sales, sales_vs_goal_global
 from tenantry.settings import ALL, EXCLUDED_REGIONS, PRE_OPENING_MONTHS
+from tenantry.sources.storage import materialize
 from tenantry.sources.warehouse import Warehouse
 
+INPUTS = (
+    "bom_eom_occ_cap",
+    "snapshot_desks",
+    "snapshot_occupied_desks",
+    "monthly_churn",
+    "desk_transactions",
+    "dim_location",
+    "dim_account",
+    "occupancy_targets",
+    "desk_sales_goals",
+)
+
 # The table's columns and their types, in order.
 COLUMNS = {
     "report_month": "date",
@@ -105,10 +120,15 @@ class GrowthModel:
 
     def _desk_measures(self) -> DataFrame:
         tables, locations = self.tables, reported(self.tables.locations, self.excluded_regions)
+        # Stored, because Spark would compute it anew for each of its three uses. It is tiny.
+        summary = materialize(account_summary(tables.occupancy, locations, tables.accounts))
+        snapshots = regional.snapshot_occupancy(tables.offered, tables.occupied, locations, self.run_at)
+        uncovered = regional.fallback_rows(tables.occupancy, tables.offered, locations)
+        fallback = regional.fallback_occupancy(uncovered, summary, self.run_at)
         return (
-            occupancy_vs_target(tables, locations, self.run_at)
-            .join(churn_rate(tables.churn, tables.occupancy, locations), REGION_MONTH, "left")
-            .join(next_month_retention(tables.occupancy, locations), REGION_MONTH, "left")
+            regional.occupancy_vs_target(snapshots, fallback, tables.targets)
+            .join(churn_rate(tables.churn, summary, locations), REGION_MONTH, "left")
+            .join(summary.select(*REGION_MONTH, "retention_perc"), REGION_MONTH, "left")
         )
 
     def _regional_sales(self) -> DataFrame:
@@ -130,10 +150,11 @@ def pre_opening_rows(spark: SparkSession, months: Sequence[tuple[str, date]], ru
 
 
 def _roll_up(measures: DataFrame) -> DataFrame:
+    """Combine the rows of each month and ``region`` label, of which there is at most one per region."""
     return measures.groupBy(REGION_MONTH).agg(
         F.max("series_month").alias("series_month"),
-        *(F.sum(name).alias(name) for name in SUMMED),
-        *(F.avg(name).alias(name) for name in AVERAGED),
+        *(repeatable_sum(name).alias(name) for name in SUMMED),
+        *(ratio(repeatable_sum(name), F.count(name)).alias(name) for name in AVERAGED),
     )
 
 

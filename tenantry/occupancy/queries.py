@@ -33,15 +33,14 @@ def snapshot_occupancy(spark: SparkSession, source: str, run_at: datetime = GROW
 def fallback_occupancy(spark: SparkSession, source: str, run_at: datetime = GROWTH_RUN_AT) -> DataFrame:
     """Occupancy rates per region in the months that have no snapshot."""
     tables = Warehouse(spark, source)
-    return regional.fallback_occupancy(
-        tables.occupancy, tables.offered, reported(tables.locations), tables.accounts, run_at
-    )
+    rows = regional.fallback_rows(tables.occupancy, tables.offered, reported(tables.locations))
+    return regional.fallback_occupancy(rows, regional.member_counts(rows, tables.accounts), run_at)
 
 
 def occupancy_vs_target(spark: SparkSession, source: str, run_at: datetime = GROWTH_RUN_AT) -> DataFrame:
     """Each region's whole occupancy history beside its targets."""
-    tables = Warehouse(spark, source)
-    return regional.occupancy_vs_target(tables, reported(tables.locations), run_at)
+    snapshots, fallback = snapshot_occupancy(spark, source, run_at), fallback_occupancy(spark, source, run_at)
+    return regional.occupancy_vs_target(snapshots, fallback, Warehouse(spark, source).targets)
 
 
 def occupancy_drilldown(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,6 @@ from tenantry.functions.months import series_month
 from tenantry.occupancy.facts import monthly_openings
 from tenantry.operators.joins import not_in
 from tenantry.operators.regions import in_regions
-from tenantry.sources.warehouse import Warehouse
 
 REGION_MONTH = ["month", "region"]
 
@@ -67,19 +66,30 @@ def snapshot_occupancy(offered: DataFrame, occupied: DataFrame, locations: DataF
     return _as_history(levels.withColumns(measures), run_at)
 
 
-def fallback_occupancy(
-    occupancy: DataFrame, offered: DataFrame, locations: DataFrame, accounts: DataFrame, run_at: datetime
-) -> DataFrame:
-    """Occupancy from the monthly fact, for the months that no snapshot covers.
+def fallback_rows(occupancy: DataFrame, offered: DataFrame, locations: DataFrame) -> DataFrame:
+    """The monthly fact's opening rows, with their region, for the months that no snapshot covers.
 
     One snapshot row claims its month for all regions, and one without a month claims them all.
     """
-    rows = in_regions(not_in(monthly_openings(occupancy), "month", offered), locations)
-    return _as_history(_desk_levels(rows).join(_member_counts(rows, accounts), REGION_MONTH), run_at)
+    return in_regions(not_in(monthly_openings(occupancy), "month", offered), locations)
 
 
-def with_targets(history: DataFrame, targets: DataFrame) -> DataFrame:
-    """Put each month and region's target beside its occupancy, null where none was set."""
+def member_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct accounts and organizations per month and region. Even the largest account joins once for each."""
+    members = rows.select(*REGION_MONTH, "account_uuid").distinct().join(accounts, "account_uuid", "left")
+    return members.groupBy(REGION_MONTH).agg(
+        F.count("account_uuid").alias("accounts_count"), F.count_distinct("organization_uuid").alias("orgs_count")
+    )
+
+
+def fallback_occupancy(rows: DataFrame, members: DataFrame, run_at: datetime) -> DataFrame:
+    """Occupancy from the :func:`fallback_rows`, beside their :func:`member_counts`."""
+    return _as_history(_desk_levels(rows).join(members, REGION_MONTH), run_at)
+
+
+def occupancy_vs_target(snapshots: DataFrame, fallback: DataFrame, targets: DataFrame) -> DataFrame:
+    """The two kinds of occupancy, which never share a month, as one history beside its targets."""
+    history = snapshots.unionByName(fallback)
     planned = targets.select(
         F.col("month_start_date").alias("month"),
         F.col("region_name").alias("region"),
@@ -91,14 +101,6 @@ def with_targets(history: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def occupancy_vs_target(tables: Warehouse, locations: DataFrame, run_at: datetime) -> DataFrame:
-    """One history per region, from snapshots where they exist and the fact elsewhere, with targets."""
-    snapshots = snapshot_occupancy(tables.offered, tables.occupied, locations, run_at)
-    fallback = fallback_occupancy(tables.occupancy, tables.offered, locations, tables.accounts, run_at)
-    # The two never share a month, so the union needs no deduplication.
-    return with_targets(snapshots.unionByName(fallback), tables.targets)
-
-
 def _desk_levels(rows: DataFrame) -> DataFrame:
     """Summed desks and the share of reservables in use, from one shuffle by reservable."""
     sums = {
@@ -118,14 +120,6 @@ def _desk_levels(rows: DataFrame) -> DataFrame:
     )
 
 
-def _member_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct accounts and organizations. Even the largest account joins once per month and region."""
-    members = rows.select(*REGION_MONTH, "account_uuid").distinct().join(accounts, "account_uuid", "left")
-    return members.groupBy(REGION_MONTH).agg(
-        F.count("account_uuid").alias("accounts_count"), F.count_distinct("organization_uuid").alias("orgs_count")
-    )
-
-
 def _as_history(levels: DataFrame, run_at: datetime) -> DataFrame:
     return levels.withColumn("desk_occ_perc_bom", ratio("desk_occ_bom", "desk_cap_bom")).select(
         "month", series_month("month", run_at).alias("series_month"), "region", *_LEVELS, *_MEMBERS

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.operators.joins import with_group_values
-from tenantry.sources.storage import materialize, materialize_observing
+from tenantry.sources.storage import materialize_as_files, materialize_observing
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(F.col("a") != F.col("b"))
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("neighbour"))
     while True:
-        edges = materialize(edges.distinct())
+        edges = materialize_as_files(edges.distinct())
         both_ways = edges.union(edges.select("neighbour", "node"))
         lowest, highest = F.col("lowest"), F.col("highest")
         extremes, found = materialize_observing(
@@ -54,23 +54,22 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     Returns ``node``, ``root``, ``hops`` and ``circular``. The root is the first target that
     points nowhere. A chain that runs into a circle has no hop count, and its root is the
-    smallest node on the circle. Each pass doubles the stretch that a row covers.
+    smallest node on the circle. Each pass doubles the stretch that a row covers; the first
+    reads ``pointers`` twice.
     """
-    stretches = materialize(
-        pointers.select(
-            "node",
-            "target",
-            F.lit(1).cast("bigint").alias("hops"),
-            F.col("target").alias("smallest"),
-            F.col("target").alias("smallest_ahead"),
-            F.lit(False).alias("ended"),
-            F.lit(False).alias("steady"),
-        )
+    stretches = pointers.select(
+        "node",
+        "target",
+        F.lit(1).cast("bigint").alias("hops"),
+        F.col("target").alias("smallest"),
+        F.col("target").alias("smallest_ahead"),
+        F.lit(False).alias("ended"),
+        F.lit(False).alias("steady"),
     )
-    unsettled = True
-    while unsettled:
-        stretches, found = materialize_observing(_double(stretches), unsettled=F.count_if("unsettled"))
-        unsettled = found["unsettled"]
+    settled = False
+    while not settled:
+        stretches = materialize_as_files(_double(stretches))
+        settled = stretches.where("unsettled").isEmpty()
     ended = F.col("ended")
     return stretches.select(
         "node",

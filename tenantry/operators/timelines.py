@@ -6,10 +6,10 @@ no longer than the calendar, so a window over it is small.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenantry.functions.months import month_number
+from tenantry.functions.months import month_number, month_start
 from tenantry.sources.storage import materialize_observing
 
 
@@ -23,15 +23,25 @@ def same_day_next_month(value: str, keys: Sequence[str]) -> Column:
     """``value`` in the key's row one month later, for series whose dates may be any day.
 
     Where the next month is too short, its last day stands in: 29 to 31 January all lead to
-    28 February. The rows are ordered so that a month is always 100 steps.
+    28 February.
     """
-    series = Window.partitionBy(*keys).orderBy(month_number("month") * 100 + F.dayofmonth("month"))
+    series = _by_day(keys)
     at_month_end = F.when(F.col("month") == F.last_day("month"), F.col(value))
     return F.coalesce(
         F.max(value).over(series.rangeBetween(100, 100)), F.max(at_month_end).over(series.rangeBetween(97, 99))
     )
 
 
+def is_first_in_month(keys: Sequence[str]) -> Column:
+    """Whether the key has no earlier row in the same calendar month, for series whose dates may be any day."""
+    return ~month_start(F.lag("month").over(_by_day(keys))).eqNullSafe(month_start("month"))
+
+
+def _by_day(keys: Sequence[str]) -> WindowSpec:
+    """A key's rows by date, on a scale where every month has 100 steps."""
+    return Window.partitionBy(*keys).orderBy(month_number("month") * 100 + F.dayofmonth("month"))
+
+
 def next_month(value: Column | str, keys: Sequence[str]) -> Column:
     """``value`` in the key's row for the next calendar month, else null."""
     return _adjacent(value, keys, 1)

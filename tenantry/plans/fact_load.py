@@ -46,7 +46,7 @@ def load_occupancy(spark: SparkSession, source: str, delivery: str, output: str)
     quarantine = Table(spark, f"{output}/occupancy_quarantine", "calendar_month")
     extract = read_csv(spark, delivery, SCHEMAS["bom_eom_occ_cap"])
     rows, delivered = materialize_observing(
-        validate_extract(extract, Warehouse(spark, source, verify=True).locations),
+        validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations),
         months=F.collect_set("calendar_month"),
     )
     sound = F.col("flaw").isNull()

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.growth.model import GrowthModel
+from tenantry.growth.model import INPUTS, GrowthModel
 from tenantry.settings import GROWTH_RUN_AT
 from tenantry.sources.storage import work_folder
 from tenantry.sources.tables import Table
@@ -19,7 +19,7 @@ def regional_growth_refresh(
     A missing input column fails the job before it writes, and the previous table stays readable
     until the new one is complete. Returns the stored rows.
     """
-    growth = GrowthModel(Warehouse(spark, source, verify=True), run_at).table()
+    growth = GrowthModel(Warehouse(spark, source).verified(*INPUTS), run_at).table()
     table = Table(spark, f"{output or work_folder(spark, 'growth')}/regional_growth")
     # Months times regions fit one small file, which readers can broadcast.
     table.replace(growth.hint("rebalance"))

@@ -15,6 +15,7 @@ from tenantry.sources.warehouse import Warehouse
 # Arrival times at which a catch-up from an empty table pauses, so that no one run takes everything.
 CATCH_UP_STOPS = (datetime(2019, 1, 1, tzinfo=UTC), datetime(2019, 6, 1, tzinfo=UTC))
 
+_INPUTS = ("desk_transactions", "dim_location")
 _KEYS = ["month", "region"]
 
 
@@ -25,14 +26,15 @@ def merge_new_sales(spark: SparkSession, source: str, output: str, until: dateti
     published with the rows, so a stopped run can be repeated. While the ledger is being loaded,
     pass an ``until`` before which it is complete. Returns the table.
     """
-    return _merge(Warehouse(spark, source, verify=True), output, until)
+    return _merge(Warehouse(spark, source).verified(*_INPUTS), output, until)
 
 
 def sales_incremental_merge(
     spark: SparkSession, source: str, output: str | None = None, stops: Sequence[datetime] = CATCH_UP_STOPS
 ) -> DataFrame:
     """Bring ``monthly_sales`` up to date in stages: one run up to each of ``stops``, then the rest."""
-    tables, output = Warehouse(spark, source, verify=True), output or work_folder(spark, "sales")
+    tables = Warehouse(spark, source).verified(*_INPUTS)
+    output = output or work_folder(spark, "sales")
     for until in stops:
         _merge(tables, output, until)
     return _merge(tables, output, None)

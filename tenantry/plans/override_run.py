@@ -25,7 +25,7 @@ class OverrideJob:
 
     def __init__(self, spark: SparkSession, source: str, output: str | None = None):
         output = output or work_folder(spark, "overrides")
-        self.inputs = Warehouse(spark, source, verify=True)
+        self.inputs = Warehouse(spark, source).verified("override_sheet", "organization_overrides", "company_payloads")
         self.decisions = Table(spark, f"{output}/override_decisions")
         self.overrides = Table(spark, f"{output}/organization_overrides")
         self.history = Table(spark, f"{output}/company_history")

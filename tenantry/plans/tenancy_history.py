@@ -20,7 +20,8 @@ def tenancy_history(spark: SparkSession, source: str, output: str | None = None)
     A month already merged is skipped.
     """
     history = Table(spark, f"{output or work_folder(spark, 'tenancies')}/tenancy_history", "valid_to")
-    occupancy, merged_through = Warehouse(spark, source, verify=True).occupancy, history.mark
+    occupancy = Warehouse(spark, source).verified("bom_eom_occ_cap").occupancy
+    merged_through = history.mark
     if merged_through:
         occupancy = occupancy.where(F.col("month") >= shift_month(date.fromisoformat(merged_through), 1))
     months = sorted(month for (month,) in held_months(occupancy).select("month").distinct().collect())

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def growth_input_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Flawed rows in the growth table's facts, stored as the table ``growth_input_audit``."""
-    tables = Warehouse(spark, source, verify=True)
+    tables = Warehouse(spark, source).verified("dim_location", *audits.AUDITED_FACTS)
     facts = {name: tables.table(name) for name in audits.AUDITED_FACTS}
     stored = Table(spark, f"{output or work_folder(spark, 'audit')}/growth_input_audit")
     stored.replace(audits.input_audit(facts, tables.locations))

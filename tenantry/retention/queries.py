@@ -11,13 +11,15 @@ from tenantry.sources.warehouse import Warehouse
 def churn_rate(spark: SparkSession, source: str) -> DataFrame:
     """Desks lost per region and month, against the desks occupied when it began."""
     tables = Warehouse(spark, source)
-    return regional.churn_rate(tables.churn, tables.occupancy, reported(tables.locations))
+    locations = reported(tables.locations)
+    return regional.churn_rate(tables.churn, regional.opening_desks(tables.occupancy, locations), locations)
 
 
 def churn_vs_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each region's monthly churn against what its previous year would lead one to expect."""
     tables = Warehouse(spark, source)
-    return regional.churn_vs_trend(tables.churn, tables.occupancy, reported(tables.locations))
+    locations = reported(tables.locations)
+    return regional.churn_vs_trend(tables.churn, regional.opening_desks(tables.occupancy, locations), locations)
 
 
 def account_occupancy(spark: SparkSession, source: str) -> DataFrame:

@@ -20,14 +20,15 @@ def _lost_desks(churn: DataFrame, locations: DataFrame) -> DataFrame:
     return months.agg(F.sum("real_capacity").alias("desk_churn"))
 
 
-def _opening_desks(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
+def opening_desks(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
+    """The desks occupied when each month began, per region."""
     months = in_regions(monthly_openings(occupancy), locations).groupBy("month", "region")
     return months.agg(F.sum("desk_occ").alias("opening_desks"))
 
 
-def churn_rate(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, target: int = CHURN_TARGET) -> DataFrame:
-    """Desks lost per month and region, and their share of the desks occupied when the month began."""
-    losses = _lost_desks(churn, locations).join(_opening_desks(occupancy, locations), ["month", "region"])
+def churn_rate(churn: DataFrame, opening: DataFrame, locations: DataFrame, target: int = CHURN_TARGET) -> DataFrame:
+    """Desks lost per month and region, and their share of the :func:`opening_desks`."""
+    losses = _lost_desks(churn, locations).join(opening, ["month", "region"])
     return losses.select(
         "month",
         "region",
@@ -38,7 +39,7 @@ def churn_rate(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, tar
     )
 
 
-def churn_vs_trend(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, months: int = 12) -> DataFrame:
+def churn_vs_trend(churn: DataFrame, opening: DataFrame, locations: DataFrame, months: int = 12) -> DataFrame:
     """Desks lost against those that the region would have lost at its rate of the ``months`` before.
 
     This gives every region a yardstick of its own size, which the flat churn target is not.
@@ -46,8 +47,7 @@ def churn_vs_trend(churn: DataFrame, occupancy: DataFrame, locations: DataFrame,
     before = Window.partitionBy("region").orderBy(month_number("month")).rangeBetween(-months, -1)
     usual_rate = ratio(F.sum("desk_churn").over(before), F.sum("opening_desks").over(before))
     return (
-        _opening_desks(occupancy, locations)
-        .join(_lost_desks(churn, locations), ["month", "region"], "left")
+        opening.join(_lost_desks(churn, locations), ["month", "region"], "left")
         .fillna(0)
         .withColumn("expected_churn", usual_rate * F.col("opening_desks"))
         .withColumn("churn_to_expected", ratio("desk_churn", "expected_churn"))
@@ -63,19 +63,23 @@ def account_occupancy(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def next_months_desks() -> Column:
+    """For a row of :func:`account_occupancy`, the account's desks in that region a month later.
+
+    A window over the account's dates finds them; a self-join would read the fact twice.
+    """
+    can_be_followed = F.col("account_uuid").isNotNull() & F.col("month").isNotNull()
+    return F.when(can_be_followed, same_day_next_month("desk_occ", ["account_uuid", "region"]))
+
+
 def next_month_retention(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
     """What a month's accounts occupy in the same region a month later, over what they occupy now.
 
     Growth counts, so the ratio may exceed one. It is null where no account is seen again.
-    A window over each account's dates finds the next month; a self-join would read the fact twice.
     """
-    next_desks = F.when(
-        F.col("account_uuid").isNotNull() & F.col("month").isNotNull(),
-        same_day_next_month("desk_occ", ["account_uuid", "region"]),
-    )
     return (
         account_occupancy(occupancy, locations)
-        .withColumn("next_desks", next_desks)
+        .withColumn("next_desks", next_months_desks())
         .groupBy("month", "region")
         .agg(ratio(F.sum("next_desks"), F.sum("desk_occ")).alias("retention_perc"))
     )

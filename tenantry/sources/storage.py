@@ -85,6 +85,17 @@ def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_as_files(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for loops, through Parquet files.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies; after a dozen passes
+    Spark spends its time on that arithmetic. Files have their true size.
+    """
+    path = work_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several writes. Lost parts are computed again."""

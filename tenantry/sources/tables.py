@@ -46,6 +46,7 @@ def _file_name(version: int) -> str:
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
     mark: Mark | None = None
@@ -68,9 +69,12 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.partition_by = partition_by
         self._root = Folder(spark, path)
         self._versions = Folder(spark, f"{self._root.path}/_versions")
+        stored = self._current()
+        self.partition_by = stored.partition_by if stored.number else partition_by
+        if partition_by not in (None, self.partition_by):
+            raise SchemaError(f"{path} is not partitioned by {partition_by}")
 
     @property
     def mark(self) -> Mark | None:
@@ -200,6 +204,7 @@ class Table:
         version = _Version(
             number=previous.number + 1,
             schema=schema.toNullable().jsonValue(),
+            partition_by=self.partition_by,
             folders=kept + written,
             written=written,
             mark=previous.mark if mark is None else mark,

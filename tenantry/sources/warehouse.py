@@ -1,5 +1,7 @@
 """The input tables, read with their declared schemas."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,33 +15,33 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 class Warehouse:
-    """The tables at ``source``: a folder of ``<table>.parquet``, or ``catalog:<database>``.
-
-    Parquet reads a column that the files lack as null. With ``verify``, each table's stored
-    columns are checked first, so that a job fails before it writes anything.
-    """
+    """The tables at ``source``: a folder of ``<table>.parquet``, or ``catalog:<database>``."""
 
-    def __init__(self, spark: SparkSession, source: str, verify: bool = False):
+    def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = str(source).rstrip("/")
-        self._unverified = set(SCHEMAS) if verify else set()
+        self._in_catalog = self.source.startswith(CATALOG_PREFIX)
 
-    @property
-    def _in_catalog(self) -> bool:
-        return self.source.startswith(CATALOG_PREFIX)
+    def verified(self, *names: str) -> Self:
+        """This warehouse, after checking that the named tables have all their declared columns.
+
+        Parquet reads a column that the files lack as null, so a job calls this before it writes.
+        """
+        for name in names:
+            require_columns(name, [column.lower() for column in self._as_stored(name).columns], SCHEMAS[name])
+        return self
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of the table ``name``."""
         declared = SCHEMAS[name]
         if self._in_catalog:
-            stored = self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}")
-            require_columns(name, stored.columns, declared)
-            return stored.select([F.col(field.name).cast(field.dataType) for field in declared])
-        path = f"{self.source}/{name}.parquet"
-        if name in self._unverified:
-            require_columns(name, self.spark.read.parquet(path).columns, declared)
-            self._unverified.discard(name)
-        return self.spark.read.schema(declared).parquet(path)
+            return self._as_stored(name).select([F.col(field.name).cast(field.dataType) for field in declared])
+        return self.spark.read.schema(declared).parquet(f"{self.source}/{name}.parquet")
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if self._in_catalog:
+            return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}")
+        return self.spark.read.parquet(f"{self.source}/{name}.parquet")
 
     @property
     def locations(self) -> DataFrame:

@@ -24,6 +24,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    dimensions: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
     spark: SparkSession
@@ -33,7 +34,7 @@ class StreamJob(ABC):
     files_per_batch: int = 1000
 
     def __post_init__(self) -> None:
-        self.inputs = Warehouse(self.spark, self.source, verify=True)
+        self.inputs = Warehouse(self.spark, self.source).verified(*self.dimensions)
 
     @abstractmethod
     def stream(self) -> DataFrame:

@@ -39,6 +39,7 @@ class TransactionIngest(StatefulStreamJob):
     """Appends each transaction once, with its region, and quarantines incomplete ones."""
 
     name = "transactions"
+    dimensions = ("dim_location",)
 
     def stream(self) -> DataFrame:
         return once_each(self.arriving(_LEDGER))
@@ -126,6 +127,7 @@ class SalesVsGoal(StreamJob):
     """Keeps each region's monthly sales against its goal, corrected as late transactions arrive."""
 
     name = "sales_vs_goal"
+    dimensions = ("dim_location", "desk_sales_goals")
     _keys = ("region", "month")
 
     def stream(self) -> DataFrame:

@@ -20,6 +20,7 @@ class OverrideEnrichment(StreamJob):
     """
 
     name = "override_log"
+    dimensions = ("organization_overrides", "company_payloads")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         overrides, known = self.table("organization_overrides"), self.table("known_accounts")

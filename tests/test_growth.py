@@ -11,7 +11,6 @@ from tenantry.occupancy import regional
 from tenantry.plans.growth_refresh import regional_growth_refresh
 from tenantry.retention.regional import next_month_retention
 from tenantry.sales import goals
-from tenantry.settings import GROWTH_RUN_AT
 from tenantry.sources.schemas import SchemaError
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
@@ -119,7 +118,7 @@ def test_a_stopped_refresh_keeps_the_previous_table(spark, warehouse, empty, out
     with stopped_at("regional_growth"):
         regional_growth_refresh(spark, warehouse, output)
     assert_rows(Table(spark, f"{output}/regional_growth").read(), previous)
-    assert_rows(regional_growth_refresh(spark, warehouse, output), growth.values())
+    assert set(regional_growth_refresh(spark, warehouse, output).collect()) == set(growth.values())
 
 
 def test_a_missing_column_fails_the_refresh_before_it_writes(spark, tmp_path, output):
@@ -133,8 +132,7 @@ def test_a_missing_column_fails_the_refresh_before_it_writes(spark, tmp_path, ou
 def test_a_snapshot_row_without_a_month_empties_the_fallback(spark, warehouse):
     tables = Warehouse(spark, warehouse)
     offered = frame(spark, "snapshot_desks", [(None, "unknown", "unit", 1)])
-    fallback = regional.fallback_occupancy(tables.occupancy, offered, tables.locations, tables.accounts, GROWTH_RUN_AT)
-    assert fallback.isEmpty()
+    assert regional.fallback_rows(tables.occupancy, offered, tables.locations).isEmpty()
 
 
 def test_desks_without_an_account_are_never_retained(spark):

@@ -63,6 +63,11 @@ def test_connected_components_of_chains_stars_and_tangles(spark, seed):
     assert_rows(graphs.connected_components(table(spark, a=a, b=b)), expected)
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(20_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert_rows(graphs.connected_components(chain).groupBy("component").count(), [(0, 20_001)])
+
+
 @pytest.mark.parametrize(("chain", "tail", "circle"), [(130, 3, 2), (2, 70, 3), (2, 1, 67), (2, 33, 31)])
 def test_follow_pointers_through_chains_and_circles(spark, chain, tail, circle):
     # The tail's nodes are the smallest, so a search that stops early would report one of them.

@@ -69,6 +69,14 @@ def test_replacing_partitions_leaves_the_files_of_others_alone(spark, output):
     assert table.read(partitions=[JAN]).inputFiles() == january
 
 
+def test_a_table_remembers_how_it_is_partitioned(spark, output):
+    Table(spark, output, "month").replace(churn(spark, (JAN, "a", 1), (FEB, "a", 2)))
+    Table(spark, output).compact()
+    assert_rows(Table(spark, output).read(partitions=[FEB]), [(FEB, "a", 2)])
+    with pytest.raises(SchemaError, match="not partitioned by real_capacity"):
+        Table(spark, output, "real_capacity")
+
+
 def test_upsert_replaces_by_key(spark, output):
     table = Table(spark, output, "month")
     table.upsert(churn(spark, (JAN, "a", 1), (JAN, "b", 2), (FEB, "a", 3)), ["month", "location_uuid"])
@@ -104,7 +112,7 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder():
 def test_a_verified_warehouse_names_the_missing_column(spark, tmp_path):
     pq.write_table(as_arrow("monthly_churn", []).drop_columns("real_capacity"), tmp_path / "monthly_churn.parquet")
     with pytest.raises(SchemaError, match="monthly_churn lacks the columns: real_capacity"):
-        Warehouse(spark, tmp_path, verify=True).table("monthly_churn")
+        Warehouse(spark, tmp_path).verified("monthly_churn")
 
 
 def test_a_warehouse_may_be_a_catalog_database(spark):
