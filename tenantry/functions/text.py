@@ -43,15 +43,10 @@ def is_domain(text: Column) -> Column:
     return text.isNotNull() & text.rlike(r"^[a-z0-9-]++(?:\.[a-z0-9-]++)++\z")
 
 
-def plain_name(name: Column | str) -> Column:
-    """A company's name without capitals, dots, commas and its closing legal form."""
-    words = F.translate(ascii_lower(name), ".,", "")
-    return F.trim(F.regexp_replace(words, rf"(^| )({'|'.join(LEGAL_FORMS)}) *\z", ""))
-
-
 def name_key(name: Column | str) -> Column:
-    """The form in which company names are compared: :func:`plain_name` without spaces."""
-    return F.replace(plain_name(name), F.lit(" "))
+    """The form in which company names are compared: no capitals, dots, commas, spaces or closing legal form."""
+    words = F.translate(name, ascii_uppercase + ".,", ascii_lowercase)
+    return F.replace(F.regexp_replace(words, rf"(^| )({'|'.join(LEGAL_FORMS)}) *\z", ""), F.lit(" "))
 
 
 def trigrams(text: Column | str) -> Column:

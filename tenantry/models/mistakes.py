@@ -51,9 +51,14 @@ def _peak_desks(occupied: DataFrame) -> DataFrame:
 def _typed_and_swapped(entries: DataFrame) -> DataFrame:
     """Each entry with its own ``company``, and labelled true with its neighbour's in a repeatable shuffle."""
     shuffled = Window.partitionBy(salt(entries, "row_no")).orderBy(F.xxhash64("row_no"))
-    own = F.col("profile").withField("domain", F.col("parent_domain"))
+    own = F.struct(
+        "profile.*",
+        trigrams(name_key("profile.name")).alias("name_trigrams"),
+        trigrams(name_key(F.substring_index("parent_domain", ".", 1))).alias("domain_trigrams"),
+    )
     return (
-        entries.withColumn("companies", F.array(own, F.lead(own).over(shuffled)))
+        entries.withColumns({"own": own, "trigrams": trigrams(name_key("name"))})
+        .withColumn("companies", F.array("own", F.lead("own").over(shuffled)))
         .select("*", F.posexplode("companies").alias("position", "company"))
         .withColumn("label", F.col("position") == 1)
         .where(~F.col("label") | (F.col("company.company_id") != F.col("profile.company_id")))
@@ -61,12 +66,7 @@ def _typed_and_swapped(entries: DataFrame) -> DataFrame:
 
 
 def _evidence(entries: DataFrame) -> DataFrame:
-    keys = {
-        "account_key": name_key("name"),
-        "company_key": name_key("company.name"),
-        "domain_key": name_key(F.substring_index("company.domain", ".", 1)),
-    }
-    return entries.withColumns({name: trigrams(key) for name, key in keys.items()}).select(
+    return entries.select(
         "row_no",
         "uuid",
         "name",
@@ -76,8 +76,8 @@ def _evidence(entries: DataFrame) -> DataFrame:
         "company.employees",
         "peak_desks",
         (F.col("organization_uuid") == F.col("company.company_id")).eqNullSafe(True).alias("same_organization"),
-        overlap("account_key", "company_key").alias("name_similarity"),
-        overlap("account_key", "domain_key").alias("domain_similarity"),
+        overlap("trigrams", "company.name_trigrams").alias("name_similarity"),
+        overlap("trigrams", "company.domain_trigrams").alias("domain_similarity"),
         "label",
     )
 

@@ -54,30 +54,34 @@ def payload_field_coverage(payloads: DataFrame) -> DataFrame:
     is switched on here.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # A dotted key can spell the same path as a nested one. Only then is the answer's domain kept,
+    # so that the path counts once for it.
+    has_dotted_key = F.array_join(F.map_keys("members"), "").contains(".")
+    fields = (
+        payloads.where(documents.is_object("payload"))
+        .withColumn("members", _members(F.try_parse_json("payload")))
+        .select("members", F.when(has_dotted_key, F.col("domain")).alias("domain"))
+        .withColumn("outer", _each_and_itself(F.col("members")))
+        .withColumn("inner", _each_and_itself(_members(F.col("outer.value"))))
+        .groupBy(
+            F.when(F.col("outer").isNotNull(), F.concat_ws(".", "outer.key", "inner.key")).alias("path"),
+            documents.json_type(F.coalesce("inner.value", "outer.value")).alias("json_type"),
+            "domain",
+        )
+        .count()
+    )
+    answers = F.sum(F.when(F.col("domain").isNull(), F.col("count")).otherwise(1))
+    counts, found = materialize_observing(
+        fields.groupBy("path", "json_type").agg(answers.alias("payloads")),
+        objects=total("payloads", F.col("path").isNull()),
+    )
+    return not_null(counts, "path").withColumn("share", ratio("payloads", F.lit(found["objects"])))
 
-    def entries(value: Column) -> Column:
-        return F.coalesce(F.map_entries(value.try_cast("map<string,variant>")), F.array())
 
-    def field(value: Column, *keys: Column) -> Column:
-        return F.concat(documents.json_type(value), F.lit(" "), F.concat_ws(".", *keys))
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
 
-    def fields_under(outer: Column) -> Column:
-        nested = F.transform(entries(outer["value"]), lambda inner: field(inner["value"], outer["key"], inner["key"]))
-        return F.array_append(nested, field(outer["value"], outer["key"]))
 
-    fields = F.array_distinct(F.flatten(F.transform(entries(F.try_parse_json("payload")), fields_under)))
-    # Every object also adds one null field, so the same pass counts the objects.
-    counts, found = materialize_observing(
-        payloads.where(documents.is_object("payload"))
-        .select(F.explode(F.array_append(fields, F.lit(None))).alias("field"))
-        .groupBy("field")
-        .agg(F.count("*").alias("payloads")),
-        objects=total("payloads", F.col("field").isNull()),
-    )
-    type_and_path = F.split("field", " ", 2)
-    return not_null(counts, "field").select(
-        type_and_path[1].alias("path"),
-        type_and_path[0].alias("json_type"),
-        "payloads",
-        ratio("payloads", F.lit(found["objects"])).alias("share"),
-    )
+def _each_and_itself(members: Column) -> Column:
+    """Generator: a row per key and value, if there are any, and a null row that stands for their parent."""
+    return F.explode(F.array_append(F.coalesce(F.map_entries(members), F.array()), F.lit(None)))

@@ -96,5 +96,7 @@ def test_field_coverage_of_repeated_escaped_and_dotted_keys(spark):
         '{"": {"": null}, "two words": "{\\"a\\": 1}", "list": [{"a": 1}], "A": false}',
         "{}",
     ]
-    coverage = audits.payload_field_coverage(frame(spark, "company_payloads", [("d", one) for one in payloads]))
+    payloads *= 2
+    rows = [(f"d{number}.example", payload) for number, payload in enumerate(payloads)]
+    coverage = audits.payload_field_coverage(frame(spark, "company_payloads", rows))
     assert_rows(coverage, expected_coverage([json.loads(one) for one in payloads]))
