@@ -20,6 +20,13 @@ _HELP = {
     "output": "folder in which the job keeps its tables",
     "delivery": "delivered file or folder",
     "arrivals": "folder with one subfolder of arriving Parquet files per table",
+    "files_per_batch": "most files that one batch takes",
+    "desks": "desks lost within seven days that raise an alert",
+    "first_run": "first day to replay",
+    "last_run": "last day to replay",
+    "until": "merge only what was loaded before this time",
+    "stops": "arrival times at which to end one stage and begin the next",
+    "model_path": "new folder in which to save the model",
     "run_at": "run time in ISO 8601, UTC unless it names an offset (default: now)",
 }
 

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tenantry.functions.measures import or_zero, ratio
+from tenantry.functions.measures import ratio
 
 # Legal forms that may end a company's name.
 LEGAL_FORMS = ("inc", "llc", "ltd", "gmbh", "sa", "kk")
@@ -55,9 +55,9 @@ def trigrams(text: Column | str) -> Column:
 
 
 def overlap(first: str, second: str) -> Column:
-    """The share of the smaller of two sets that is in the other; zero if either is empty or null."""
+    """The share of the smaller of two sets that is in the other; null if either is empty or null."""
     shared = F.array_size(F.array_intersect(first, second))
-    return or_zero(ratio(shared, F.least(F.array_size(first), F.array_size(second))))
+    return ratio(shared, F.least(F.array_size(first), F.array_size(second)))
 
 
 def hash_keys(text: Column | str) -> tuple[Column, Column]:

@@ -1,7 +1,8 @@
 """Filling the gaps in company profiles: headcount and sector."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ SIZE_SIGNALS = ("annual_revenue", "raised", "market_cap", "twitter_followers", "
 # No estimate exceeds this, however wild a profile's figures are.
 LARGEST_HEADCOUNT = 1e7
 
-# Words are hashed into this many slots, which bounds the sector model whatever the vocabulary.
-WORD_SLOTS = 2**16
+# The sector model knows at most this many words, the commonest, which bounds its size.
+VOCABULARY = 2**16
 
 
 def _identified(parsed: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def employee_count_estimates(payloads: DataFrame, enterprise_from: int = ENTERPR
 def sector_predictions(payloads: DataFrame) -> DataFrame:
     """Predict every company's sector from the words of its description and tags, by naive Bayes."""
     profiles = _identified(with_profile(payloads, "company_id", "sector", "description", "tags"))
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "description", "tags")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    text = F.lower(F.concat_ws(" ", "description", "tags"))
+    # Splitting an empty text gives one empty word, so there is always a vocabulary.
+    words = F.split(text, r"[^\p{L}\p{N}]+")
     is_training = ~F.col("held_out") & F.col("sector").isNotNull()
     companies, found = materialize_observing(
         profiles.select("domain", "sector", "held_out", words.alias("words")),
@@ -65,9 +68,8 @@ def sector_predictions(payloads: DataFrame) -> DataFrame:
     predicted = F.lit(None).cast("string")
     if found["sectors"]:
         sectors = F.lit(list(found["sectors"]))
-        companies = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS).transform(companies)
         examples = companies.where(is_training).withColumn("label", F.array_position(sectors, F.col("sector")) - 1)
-        # Most slots stay empty, and full add-one smoothing of them would drown the rarer sectors.
-        companies = NaiveBayes(smoothing=0.1).fit(examples).transform(companies)
+        counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY)
+        companies = Pipeline(stages=[counts, NaiveBayes()]).fit(examples).transform(companies)
         predicted = F.get(sectors, F.col("prediction").cast("int"))
     return companies.select("domain", "sector", "held_out", predicted.alias("predicted_sector"))

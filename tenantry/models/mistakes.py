@@ -1,17 +1,17 @@
 """Ranking sheet rows by how likely their domain names the wrong company.
 
-Nobody labels mistakes, but they are easy to imitate: give a row another row's company. A model
-that tells such swaps from the entries as typed learns how much more typical of a mistake each
-kind of evidence is.
+Nobody labels mistakes, but they are easy to imitate: give a row some other company that the
+lookup knows. A model that tells such imitations from the entries as typed learns how much more
+typical of a mistake each kind of evidence is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantry.companies.profiles import valid_answers
 from tenantry.functions.text import name_key, overlap, trigrams
 from tenantry.models.fitting import features_of, fit_chances, predict
 from tenantry.operators.joins import lookup, not_null, salt
-from tenantry.overrides.decisions import valid_rows
 from tenantry.settings import ENTERPRISE_EMPLOYEES
 from tenantry.sources.storage import materialize
 
@@ -23,11 +23,11 @@ def override_mistake_scores(
 
     ``mistake_rate`` is the share of rows thought to be wrong; it scales the scores, not their order.
     """
-    valid = valid_rows(sheet, payloads, "company_id", "name", "employees")
-    assigned = accounts.withColumnRenamed("account_uuid", "uuid")
-    entries = lookup(valid, assigned.join(_peak_desks(occupied), "uuid", "full"), "uuid")
+    companies = materialize(_companies(payloads))
+    members = accounts.withColumnRenamed("account_uuid", "uuid").join(_peak_desks(occupied), "uuid", "full")
+    entries = lookup(sheet.join(companies, "parent_domain"), members, "uuid")
     signs = _signs()
-    examples = materialize(_evidence(_typed_and_swapped(entries))).withColumn("features", features_of(signs))
+    examples = materialize(_evidence(_with_imitations(entries, companies))).withColumn("features", features_of(signs))
     if_wrong, if_right = mistake_rate * F.col("prediction"), (1 - mistake_rate) * (1 - F.col("prediction"))
     return (
         predict(fit_chances(examples, len(signs)), examples.where(~F.col("label")))
@@ -37,6 +37,17 @@ def override_mistake_scores(
     )
 
 
+def _companies(payloads: DataFrame) -> DataFrame:
+    """The ``company`` behind each valid domain, with its name and that domain ready for comparing."""
+    company = F.struct(
+        "profile.*",
+        trigrams(name_key("profile.name")).alias("name_trigrams"),
+        trigrams(name_key(F.substring_index("domain", ".", 1))).alias("domain_trigrams"),
+    )
+    valid = valid_answers(payloads, "company_id", "name", "employees")
+    return valid.select(F.col("domain").alias("parent_domain"), company.alias("company"))
+
+
 def _peak_desks(occupied: DataFrame) -> DataFrame:
     """The most desks that each account rented in any month."""
     return (
@@ -48,20 +59,23 @@ def _peak_desks(occupied: DataFrame) -> DataFrame:
     )
 
 
-def _typed_and_swapped(entries: DataFrame) -> DataFrame:
-    """Each entry with its own ``company``, and labelled true with its neighbour's in a repeatable shuffle."""
-    shuffled = Window.partitionBy(salt(entries, "row_no")).orderBy(F.xxhash64("row_no"))
-    own = F.struct(
-        "profile.*",
-        trigrams(name_key("profile.name")).alias("name_trigrams"),
-        trigrams(name_key(F.substring_index("parent_domain", ".", 1))).alias("domain_trigrams"),
+def _with_imitations(entries: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each entry with its own ``company`` and, labelled true, with an arbitrary other one.
+
+    Entries and companies are shuffled together by hash, and an entry takes the company before it.
+    """
+    both = entries.withColumns({"place": F.xxhash64("row_no"), "trigrams": trigrams(name_key("name"))}).unionByName(
+        companies.select(F.xxhash64("parent_domain").alias("place"), F.col("company").alias("other")),
+        allowMissingColumns=True,
     )
+    other = F.last("other", ignorenulls=True).over(Window.partitionBy(salt(both, "place")).orderBy("place"))
     return (
-        entries.withColumns({"own": own, "trigrams": trigrams(name_key("name"))})
-        .withColumn("companies", F.array("own", F.lead("own").over(shuffled)))
-        .select("*", F.posexplode("companies").alias("position", "company"))
+        not_null(both.withColumn("other", other), "row_no")
+        .withColumn("choices", F.array("company", "other"))
+        .drop("company")
+        .select("*", F.posexplode("choices").alias("position", "company"))
         .withColumn("label", F.col("position") == 1)
-        .where(~F.col("label") | (F.col("company.company_id") != F.col("profile.company_id")))
+        .where(~F.col("label") | (F.col("company.company_id") != F.col("choices")[0]["company_id"]))
     )
 
 
@@ -83,13 +97,13 @@ def _evidence(entries: DataFrame) -> DataFrame:
 
 
 def _signs() -> list[Column]:
-    employees = F.col("employees")
+    employees, likeness = F.col("employees"), F.greatest("name_similarity", "domain_similarity")
     return [
-        F.col("name_similarity") >= 0.25,
-        F.col("name_similarity") >= 0.75,
-        F.col("domain_similarity") >= 0.5,
+        # A missing name is no evidence either way.
+        likeness.isNull(),
+        *(likeness >= share for share in (0.25, 0.5, 0.75)),
         F.col("same_organization"),
         employees.isNull(),
-        employees < ENTERPRISE_EMPLOYEES,
+        *(employees >= ENTERPRISE_EMPLOYEES * factor for factor in (0.1, 1, 10)),
         employees < F.col("peak_desks"),
     ]

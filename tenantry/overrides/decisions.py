@@ -76,7 +76,7 @@ def alert_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
-def valid_rows(sheet: DataFrame, payloads: DataFrame, *names: str) -> DataFrame:
+def _valid_rows(sheet: DataFrame, payloads: DataFrame, *names: str) -> DataFrame:
     """The sheet rows whose lookup answer is valid, each with a ``profile`` of the named columns."""
     companies = valid_answers(payloads, *names).select(F.col("domain").alias("parent_domain"), "profile")
     return sheet.join(companies, "parent_domain")
@@ -87,7 +87,7 @@ def merge_latest_decisions(sheet: DataFrame, overrides: DataFrame, payloads: Dat
 
     ``outcome`` tells whether a row was inserted, replaced others or was kept.
     """
-    valid = valid_rows(not_null(sheet, "uuid"), payloads, "company_id")
+    valid = _valid_rows(not_null(sheet, "uuid"), payloads, "company_id")
     winners = first_per_group(valid, ["uuid"], [F.desc("row_no")]).transform(override_rows)
     same_account = {"company_uuid": "company_uuid"}
     kept = flag_matches(overrides.select(winners.columns), winners, same_account, "matched").where(~F.col("matched"))
@@ -103,7 +103,7 @@ def small_company_review(
     """Rows that pass validation although the company is not known to be an enterprise."""
     unknown = F.col("employees").isNull()
     doubtful = (
-        valid_rows(sheet, payloads, "company_id", "employees")
+        _valid_rows(sheet, payloads, "company_id", "employees")
         .select("row_no", "uuid", "parent_domain", "decided_by", "profile.*")
         .where(unknown | (F.col("employees") < enterprise_from))
         .withColumn("reason", F.when(unknown, "unknown_size").otherwise(f"under_{enterprise_from}"))

@@ -50,8 +50,8 @@ def _merge(tables: Warehouse, output: str, until: datetime | None) -> DataFrame:
         arrived = arrived.where(loaded_at < utc_clock(until))
     moves = movements(placed_bookings(arrived, tables.locations), *_KEYS, loaded_at)
     increment, found = materialize_observing(_combine(moves), latest=F.max(loaded_at).cast("string"))
-    # The empty mark sorts before every time, so a run without rows only ever creates the tables.
-    sales.absorb(increment, found["latest"] or "")
+    # Without new rows the mark stays as it is; the empty one sorts before every time.
+    sales.absorb(increment, found["latest"] or merged_through or "")
     return sales.summary.read()
 
 

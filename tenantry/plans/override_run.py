@@ -39,12 +39,9 @@ class OverrideJob:
     def decide(self, run_at: datetime) -> None:
         """Store the decisions on all new sheet rows, unless this run has stored them already."""
         mark = in_utc(run_at).isoformat(timespec="microseconds")
-        if self.decisions.mark == mark:
-            return
-        if self.decisions.has_reached(mark):
-            raise ValueError(f"the run time {mark} is before that of the last run, {self.decisions.mark}")
-        pending = new_rows(self.inputs.sheet, self._settled_overrides())
-        self.decisions.replace(decisions.decide(pending, self.inputs.payloads), mark)
+        if not self.decisions.has_reached(mark):
+            pending = new_rows(self.inputs.sheet, self._settled_overrides())
+            self.decisions.replace(decisions.decide(pending, self.inputs.payloads), mark)
 
     def complete(self) -> None:
         """Make whichever writes the stored decisions still lack."""

@@ -52,7 +52,11 @@ class _Version:
     mark: Mark | None = None
 
     def has_reached(self, mark: Mark | None) -> bool:
-        return mark is not None and self.mark is not None and self.mark >= mark
+        if mark is None or self.mark is None:
+            return False
+        if mark < self.mark:
+            raise ValueError(f"the table has been written up to {self.mark} and cannot go back to {mark}")
+        return mark == self.mark
 
     def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
         values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
@@ -63,8 +67,8 @@ class Table:
     """A Parquet table at ``path``, optionally partitioned by one date or integer column.
 
     A write may carry a *mark* that says how far its job has come: a batch number, a run time
-    or a month. The mark is published together with the rows, and a write whose mark the table
-    has reached already is skipped. That makes repeating a stopped job safe.
+    or a month. The mark is published together with the rows, and a write with the same mark is
+    skipped. That makes repeating a stopped job safe. A write with an earlier mark is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -86,7 +90,7 @@ class Table:
         return self._current().number > 0
 
     def has_reached(self, mark: Mark) -> bool:
-        """Whether a write with this mark or a later one has been published."""
+        """Whether the write with this mark has been published."""
         return self._current().has_reached(mark)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantry.sources.schemas import SCHEMAS, require_columns
 from tenantry.sources.storage import Folder
+from tenantry.sources.tables import Table
 
 CATALOG_PREFIX = "catalog:"
 
@@ -15,12 +16,16 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 class Warehouse:
-    """The tables at ``source``: a folder of ``<table>.parquet``, or ``catalog:<database>``."""
+    """The tables at ``source``: a folder of ``<table>.parquet``, or ``catalog:<database>``.
+
+    If a job keeps a table of the same name in that folder, it takes the place of the Parquet
+    file. That is how one job feeds the next.
+    """
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
         self.source = str(source).rstrip("/")
-        self._in_catalog = self.source.startswith(CATALOG_PREFIX)
+        self._folder = None if self.source.startswith(CATALOG_PREFIX) else Folder(spark, self.source)
 
     def verified(self, *names: str) -> Self:
         """This warehouse, after checking that the named tables have all their declared columns.
@@ -34,26 +39,32 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The declared columns of the table ``name``."""
         declared = SCHEMAS[name]
-        if self._in_catalog:
-            return self._as_stored(name).select([F.col(field.name).cast(field.dataType) for field in declared])
-        return self.spark.read.schema(declared).parquet(f"{self.source}/{name}.parquet")
+        if self._is_plain_parquet(name):
+            return self.spark.read.schema(declared).parquet(f"{self.source}/{name}.parquet")
+        return self._as_stored(name).select([F.col(field.name).cast(field.dataType) for field in declared])
+
+    def _is_plain_parquet(self, name: str) -> bool:
+        if self._folder is None:
+            return False
+        return not (self._folder.has(name) and Table(self.spark, f"{self.source}/{name}").exists())
 
     def _as_stored(self, name: str) -> DataFrame:
-        if self._in_catalog:
+        if self._is_plain_parquet(name):
+            return self.spark.read.parquet(f"{self.source}/{name}.parquet")
+        if self._folder is None:
             return self.spark.table(f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}")
-        return self.spark.read.parquet(f"{self.source}/{name}.parquet")
+        return Table(self.spark, f"{self.source}/{name}").read()
 
     @property
     def locations(self) -> DataFrame:
         """Buildings with their region and joint-venture flag.
 
-        Nearly every fact joins them, so they are broadcast while their files are small.
-        Beyond that size Spark chooses the join.
+        Nearly every fact joins them, so they are broadcast while their files are known to be
+        small. Otherwise Spark chooses the join.
         """
-        locations = self.table("dim_location")
-        if self._in_catalog or Folder(self.spark, self.source).size("dim_location.parquet") > BROADCAST_BYTES:
-            return locations
-        return F.broadcast(locations)
+        name = "dim_location"
+        is_small = self._is_plain_parquet(name) and self._folder.size(f"{name}.parquet") <= BROADCAST_BYTES
+        return F.broadcast(self.table(name)) if is_small else self.table(name)
 
     @property
     def accounts(self) -> DataFrame:

@@ -67,8 +67,9 @@ class StreamJob(ABC):
 
     def arriving(self, table: str) -> DataFrame:
         """The stream of new files for an input table, with its declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{self.arrivals}/{table}")
+        # By default Spark ignores a file dated a week before the newest, as one copied in late may be.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.schema(SCHEMAS[table]).parquet(f"{self.arrivals}/{table}")
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """An output table of this job."""

@@ -95,7 +95,7 @@ class AccountBalances(StatefulStreamJob):
 
 @dataclass
 class MoveOutAlerts(StatefulStreamJob):
-    """Keeps an alert for every seven days in which a location lost at least ``desks`` desks."""
+    """Keeps an alert for every seven days in which a location lost many desks: ``desks`` or more."""
 
     name = "move_out_alerts"
     output_mode = "update"

@@ -6,10 +6,12 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from tenantry.companies.queries import account_organization_resolved
 from tenantry.definitions import load_sql
 from tenantry.plans.company_dimension import merge_company_answers
 from tenantry.plans.fact_load import load_occupancy
 from tenantry.plans.monthly_sales import merge_new_sales
+from tenantry.plans.override_run import override_enrichment_run
 from tenantry.plans.sheet_import import import_sheet
 from tenantry.plans.tenancy_history import tenancy_history
 from tenantry.quality.queries import growth_input_audit
@@ -49,6 +51,15 @@ def test_sheet_import_stages_tidy_rows_and_quarantines_raw_ones(spark, tmp_path,
     assert_rows(quarantine.select("raw.uuid"), [(" Not-An-Id",), (uuid,)])
 
 
+def test_jobs_that_write_into_the_warehouse_feed_each_other(spark, tmp_path):
+    uuid = "0a1b2c3d-0000-4000-8000-00000000000f"
+    source = write_warehouse(tmp_path / "source", company_payloads=[("ab.example", answer("org"))])
+    header = ",".join(SCHEMAS["override_sheet"].names)
+    import_sheet(spark, deliver(tmp_path, "sheet.csv", header, f"1,{uuid},A,www.AB.example,ana"), source)
+    override_enrichment_run(spark, source, source)
+    assert_rows(account_organization_resolved(spark, source), [(uuid, "org", None, "override", 1)])
+
+
 @pytest.mark.parametrize("order", [("old", "new", "old"), ("new", "old")])
 def test_an_older_profile_never_replaces_a_newer_one(spark, tmp_path, output, order):
     def line(domain, payload):
@@ -78,7 +89,7 @@ def test_a_reloaded_month_replaces_only_its_own_rows(spark, tmp_path, output):
         [*unchanged, (FEB, "negative", 1, 3), (FEB, "loaded", 1, 4)],
     )
     again = deliver(tmp_path, "again.csv", header, "2019-02-01,gone,a,r,9,5,9,5,bom", undated)
-    with stopped_at("occupancy_fact"):
+    with stopped_at("bom_eom_occ_cap"):
         load_occupancy(spark, source, again, output)
     assert_rows(load_occupancy(spark, source, again, output), [*unchanged, (FEB, "no_location", 1, 5)])
 

@@ -82,7 +82,7 @@ def test_a_rejected_row_is_tried_again_once_corrected(spark, tmp_path, output):
     history = records(job.history.read().select("company_id", "_run_at").toArrow())
     assert_rows(history, [("org-big", TODAY), ("org-unsized", TODAY), ("org-big", TOMORROW)])
     assert job.rejects.read().count() == 1
-    with pytest.raises(ValueError, match="before that of the last run"):
+    with pytest.raises(ValueError, match="cannot go back"):
         job.run(TODAY)
 
 

@@ -41,12 +41,14 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, output):
     assert len(table.unused_folders()) == 1
 
 
-def test_a_write_whose_mark_was_reached_is_skipped(spark, output):
+def test_a_repeated_write_is_skipped_and_an_older_one_refused(spark, output):
     table = Table(spark, output)
-    for mark in (0, 0, 1, 0):
+    for mark in (0, 0, 1):
         table.append(spark.range(mark, mark + 1), mark)
     table.compact()
     table.append(spark.range(1), mark=1)
+    with pytest.raises(ValueError, match="cannot go back to 0"):
+        table.append(spark.range(1), mark=0)
     assert_rows(table.read(), [(0,), (1,)])
     assert len(table.read().inputFiles()) == 1
 

@@ -1,5 +1,6 @@
 """Streams fed by hand, stopped in the middle of a batch and resumed."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -32,7 +33,9 @@ def make(spark, tmp_path, output):
 def arrive(job, *rows, table="desk_transactions"):
     folder = Path(job.arrivals) / table
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(table, list(rows)), folder / f"{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(as_arrow(table, list(rows)), path)
+    return path
 
 
 def booking(number, reserved, desks, action="Move In", transfer=None, name="A", location="e"):
@@ -94,6 +97,24 @@ def test_upgrades_are_netted_across_batches(make, table):
     assert_rows(job.catch_up(), [("East", JAN, 0, 2, 4.0, 0.5), ("East", JUNE, 1, 0, 0.0, None)])
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(make):
+    job = make(SalesVsGoal)
+    arrive(job, booking(1, LATE, 1))
+    job.catch_up()
+    os.utime(arrive(job, booking(2, LATE, 2)), (LATE.timestamp(), LATE.timestamp()))
+    assert_rows(job.catch_up().select("new_sales"), [(3,)])
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(make):
+    job = make(TransactionIngest)
+    arrive(job, *[booking(1, LATE, 1)] * 30_000, booking(2, LATE, 1))
+    query = job.start()
+    query.awaitTermination()
+    (state,) = query.recentProgress[0]["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert_rows(job.result().select("transaction_id"), [(1,), (2,)])
+
+
 def test_either_snapshot_feed_may_be_ahead(make):
     job = make(LocationOccupancy)
     arrive(job, (JUNE, "e", "r1", 7), table="snapshot_desks")
