@@ -21,6 +21,8 @@ _HELP = {
     "delivery": "delivered file or folder",
     "arrivals": "folder with one subfolder of arriving Parquet files per table",
     "files_per_batch": "most files that one batch takes",
+    "buckets": "parts that the table is split into; fixed by its first write",
+    "line_breaks": "quoted cells may hold line breaks",
     "desks": "desks lost within seven days that raise an alert",
     "first_run": "first day to replay",
     "last_run": "last day to replay",
@@ -50,9 +52,13 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         if name == "spark":
             continue
+        option = f"--{name.replace('_', '-')}"
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        if kind is bool:
+            command.add_argument(option, action="store_true", help=_HELP.get(name))
+            continue
         command.add_argument(
-            f"--{name.replace('_', '-')}",
+            option,
             type=_CONVERTERS[kind],
             nargs="*" if get_origin(parameter.annotation) is Sequence else None,
             required=parameter.default is parameter.empty or name == "output",

@@ -13,7 +13,7 @@ from tenantry.occupancy import regional
 from tenantry.occupancy.regional import REGION_MONTH
 from tenantry.operators.regions import reported
 from tenantry.retention.regional import churn_rate
-from tenantry.sales.goals import regional_sales, sales_vs_goal_global
+from tenantry.sales.goals import regional_and_company_sales
 from tenantry.settings import ALL, EXCLUDED_REGIONS, PRE_OPENING_MONTHS
 from tenantry.sources.storage import materialize
 from tenantry.sources.warehouse import Warehouse
@@ -102,11 +102,11 @@ class GrowthModel:
 
     def regional_rows(self) -> DataFrame:
         """A row for every region and month that has occupancy."""
-        return _with_sales(self._desk_measures(), self._regional_sales())
+        return self._with_sales(self._desk_measures())
 
     def company_rows(self) -> DataFrame:
         """A row per month over all regions. Its sales are netted company-wide, not rolled up."""
-        return _with_sales(_roll_up(self._desk_measures().withColumn("region", F.lit(ALL))), self._company_sales())
+        return self._with_sales(_roll_up(self._desk_measures().withColumn("region", F.lit(ALL))))
 
     def table(self) -> DataFrame:
         """Regional rows, company rows and fillers together.
@@ -115,8 +115,8 @@ class GrowthModel:
         way the facts are read once for the two kinds of row.
         """
         twice = self._desk_measures().withColumn("region", F.explode(F.array("region", F.lit(ALL))))
-        measured = _with_sales(_roll_up(twice), self._regional_sales().unionByName(self._company_sales()))
-        return measured.unionByName(pre_opening_rows(self.tables.spark, self.pre_opening, self.run_at))
+        fillers = pre_opening_rows(self.tables.spark, self.pre_opening, self.run_at)
+        return self._with_sales(_roll_up(twice)).unionByName(fillers)
 
     def _desk_measures(self) -> DataFrame:
         tables, locations = self.tables, reported(self.tables.locations, self.excluded_regions)
@@ -131,12 +131,11 @@ class GrowthModel:
             .join(summary.select(*REGION_MONTH, "retention_perc"), REGION_MONTH, "left")
         )
 
-    def _regional_sales(self) -> DataFrame:
-        return regional_sales(self.tables.transactions, self.tables.locations, self.tables.goals)
-
-    def _company_sales(self) -> DataFrame:
-        sales = sales_vs_goal_global(self.tables.transactions, self.tables.locations, self.tables.goals, self.run_at)
-        return sales.withColumnRenamed("report_month", "month")
+    def _with_sales(self, measures: DataFrame) -> DataFrame:
+        tables = self.tables
+        sales = regional_and_company_sales(tables.transactions, tables.locations, tables.goals, self.run_at)
+        derived = {"report_month": F.col("month"), "sales_perc_to_goal": ratio("total_desk_sales", "sales_goal")}
+        return _in_table_form(measures.join(sales, REGION_MONTH, "left").withColumns(derived))
 
 
 def pre_opening_rows(spark: SparkSession, months: Sequence[tuple[str, date]], run_at: datetime) -> DataFrame:
@@ -158,10 +157,5 @@ def _roll_up(measures: DataFrame) -> DataFrame:
     )
 
 
-def _with_sales(measures: DataFrame, sales: DataFrame) -> DataFrame:
-    derived = {"report_month": F.col("month"), "sales_perc_to_goal": ratio("total_desk_sales", "sales_goal")}
-    return _in_table_form(measures.join(sales, REGION_MONTH, "left").withColumns(derived))
-
-
 def _in_table_form(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS.items()))

@@ -25,7 +25,7 @@ def is_held_out(key: Column | str) -> Column:
 
 def fit_amounts(examples: DataFrame, width: int) -> GeneralizedLinearRegressionModel:
     """Weighted least squares on ``features`` (``width`` long), ``label`` and ``weight``, in one pass."""
-    return _fit("gaussian", examples.unionByName(_neutral_example(examples, width, label=0.0)))
+    return _fit("gaussian", examples.unionByName(_neutral_examples(examples, width, label=0.0, count=1)))
 
 
 def fit_chances(examples: DataFrame, width: int) -> GeneralizedLinearRegressionModel:
@@ -37,7 +37,7 @@ def fit_chances(examples: DataFrame, width: int) -> GeneralizedLinearRegressionM
     # A sliver of both outcomes in every combination keeps the coefficients finite.
     share = (F.count_if("label") + 0.01) / (F.count("*") + 0.02)
     combinations = examples.groupBy("features").agg(share.alias("label"), F.count("*").alias("weight"))
-    combinations = combinations.unionByName(_neutral_example(examples, width, label=0.5))
+    combinations = combinations.unionByName(_neutral_examples(examples, width, label=0.5, count=2))
     return _fit("binomial", materialize(combinations.repartition(1).sortWithinPartitions("features", "weight")))
 
 
@@ -51,10 +51,14 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _neutral_example(like: DataFrame, width: int, label: float) -> DataFrame:
-    """A nearly weightless example, which decides the prediction only if there is no other."""
-    return like.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), width).alias("features"), F.lit(label).alias("label"), F.lit(1e-6).alias("weight")
+def _neutral_examples(like: DataFrame, width: int, label: float, count: int) -> DataFrame:
+    """Nearly weightless examples, which decide the prediction only if there are no others.
+
+    The first has all features 0. A second has all 1, so that no feature is constant.
+    """
+    features = F.array_repeat(F.col("id").cast("double"), width)
+    return like.sparkSession.range(count, numPartitions=1).select(
+        features.alias("features"), F.lit(label).alias("label"), F.lit(1e-6).alias("weight")
     )
 
 

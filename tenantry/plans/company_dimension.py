@@ -8,23 +8,23 @@ from tenantry.operators.joins import not_null
 from tenantry.sources.deliveries import UNREADABLE_LINE, read_json_lines
 from tenantry.sources.schemas import SCHEMAS
 from tenantry.sources.storage import cached
-from tenantry.sources.tables import BUCKET, Table, with_bucket
+from tenantry.sources.tables import DEFAULT_BUCKETS, BucketedTable
 
 _ATTRIBUTES = ("name", "domain", "indexed_at", "sector", "country_code", "employees")
 
 
-def merge_company_answers(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+def merge_company_answers(spark: SparkSession, delivery: str, output: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge the JSON lines at ``delivery`` into the table ``companies`` and return it.
 
     The newest profile of a company wins whenever it arrives, so deliveries may come in any order
     or twice. Unusable answers go to ``companies_quarantine`` with their reason, once each.
     """
-    companies = Table(spark, f"{output}/companies", BUCKET)
-    quarantine = Table(spark, f"{output}/companies_quarantine", BUCKET)
+    companies = BucketedTable(spark, f"{output}/companies", "company_id", buckets)
+    quarantine = BucketedTable(spark, f"{output}/companies_quarantine", "domain", buckets)
     with cached(_assess(read_json_lines(spark, delivery, SCHEMAS["company_payloads"]))) as answers:
-        unusable = with_bucket(not_null(answers, "reason").drop("profile"), "domain")
+        unusable = not_null(answers, "reason").drop("profile")
         quarantine.merge(unusable, lambda stored, new: stored.unionByName(new).distinct())
-        profiles = with_bucket(company_profiles(answers.where(F.col("reason").isNull())), "company_id")
+        profiles = company_profiles(answers.where(F.col("reason").isNull()))
         companies.merge(profiles, lambda stored, new: newest_profiles(stored.unionByName(new)))
     return companies.read().select("company_id", "lookup_domain", *_ATTRIBUTES)
 

@@ -35,16 +35,20 @@ def validate_extract(extract: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def load_occupancy(spark: SparkSession, source: str, delivery: str, output: str) -> DataFrame:
+def load_occupancy(
+    spark: SparkSession, source: str, delivery: str, output: str, line_breaks: bool = False
+) -> DataFrame:
     """Load the CSV extract at ``delivery`` into ``bom_eom_occ_cap`` and its quarantine.
 
     Each month in the extract replaces that month in both tables, and no other. Rows without a
     month replace nothing and are added unless they are in quarantine already. Returns the rows
     and desks now stored per month and outcome.
+
+    Large files are split over tasks unless their cells may hold ``line_breaks``.
     """
     fact = Table(spark, f"{output}/bom_eom_occ_cap", "calendar_month")
     quarantine = Table(spark, f"{output}/bom_eom_occ_cap_quarantine", "calendar_month")
-    extract = read_csv(spark, delivery, SCHEMAS["bom_eom_occ_cap"])
+    extract = read_csv(spark, delivery, SCHEMAS["bom_eom_occ_cap"], line_breaks)
     rows, delivered = materialize_observing(
         validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations),
         months=F.collect_set("calendar_month"),

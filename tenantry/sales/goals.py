@@ -6,7 +6,7 @@ neither can multiply the other.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.functions.measures import floored_total, or_zero, ratio, total
@@ -44,9 +44,21 @@ def with_regional_goal(sales: DataFrame, goals: DataFrame) -> DataFrame:
     return joined.withColumn("sales_goal", or_zero("sales_goal"))
 
 
-def regional_sales(transactions: DataFrame, locations: DataFrame, goals: DataFrame) -> DataFrame:
-    """Sales and goal of every region and month that has transactions."""
-    return with_regional_goal(sales_totals(placed_bookings(transactions, locations), ["month", "region"]), goals)
+def regional_and_company_sales(
+    transactions: DataFrame, locations: DataFrame, goals: DataFrame, run_at: datetime
+) -> DataFrame:
+    """Sales and goal of every region and month, together with the rows of :func:`sales_vs_goal_global`.
+
+    The company is treated as one more region, to which every recent booking also belongs, so
+    the ledger is read once for both.
+    """
+    recent = _in_trailing_window(run_at, HEAD_OFFICE_ZONE, TRAILING_MONTHS)
+    labels = F.explode(F.array("region", F.when(recent, ALL)))
+    bookings = not_null(owned_bookings(transactions, locations).withColumn("region", labels), "month", "region")
+    company_goals = goals.where(_is_company_goal()).withColumns(
+        {"select_grouping": F.lit(REGION), "user_selection": F.lit(ALL)}
+    )
+    return with_regional_goal(sales_totals(bookings, ["month", "region"]), goals.unionByName(company_goals))
 
 
 def sales_vs_goal_by_region(transactions: DataFrame, locations: DataFrame, goals: DataFrame) -> DataFrame:
@@ -81,10 +93,8 @@ def sales_vs_goal_global(
 
     Transfers are netted across regions, so a move between two regions is no upgrade here.
     """
-    start, end = (F.lit(day).cast("timestamp_ntz") for day in trailing_window(run_at, zone, months))
-    reserved = F.col("date_reserved_local")
-    recent = transactions.where((reserved >= start) & (reserved < end))
-    planned = goal_totals(goals).where((F.col("select_grouping") == GLOBAL) & (F.col("user_selection") == GLOBAL))
+    recent = transactions.where(_in_trailing_window(run_at, zone, months))
+    planned = goal_totals(goals).where(_is_company_goal())
     return (
         sales_totals(owned_bookings(recent, locations), ["month"])
         .join(planned, "month", "left")
@@ -97,6 +107,15 @@ def sales_vs_goal_global(
     )
 
 
+def _in_trailing_window(run_at: datetime, zone: str, months: int) -> Column:
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in trailing_window(run_at, zone, months))
+    return (F.col("date_reserved_local") >= start) & (F.col("date_reserved_local") < end)
+
+
+def _is_company_goal() -> Column:
+    return (F.col("select_grouping") == GLOBAL) & (F.col("user_selection") == GLOBAL)
+
+
 def goal_coverage(transactions: DataFrame, locations: DataFrame, goals: DataFrame) -> DataFrame:
     """Every region and month with bookings or a goal, and which of the two it lacks."""
     booked = placed_bookings(transactions, locations).groupBy("region", "month").agg(F.count("*").alias("transactions"))

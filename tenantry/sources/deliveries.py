@@ -8,8 +8,8 @@ from tenantry.sources.schemas import require_columns
 # Holds the text of a JSON line that could not be read.
 UNREADABLE_LINE = "unreadable_line"
 
-# CSV as spreadsheets write it: a header, quotes doubled, line breaks allowed inside quotes.
-_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True}
+# CSV as spreadsheets write it: a header, and quotes doubled inside quotes.
+_CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -17,18 +17,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, declared: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Read the declared columns from CSV files; empty cells are null.
 
     The files may order the columns differently and have more, but must share one header.
     A missing column fails at once, and a cell that does not fit its type fails the read.
+    If cells may hold ``line_breaks``, Spark cannot split a file and reads each in one task.
     """
-    header = spark.read.options(**_CSV).csv(path).columns
+    options = {**_CSV, "multiLine": line_breaks}
+    header = spark.read.options(**options).csv(path).columns
     require_columns(path, header, declared)
     in_file_order = T.StructType(
         [declared[name] if name in declared.names else T.StructField(name, T.StringType()) for name in header]
     )
-    reader = spark.read.options(**_CSV, enforceSchema=False, mode="FAILFAST").schema(in_file_order)
+    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(in_file_order)
     return reader.csv(path).select(declared.names)
 
 

@@ -25,19 +25,13 @@ from tenantry.sources.storage import Folder
 
 Mark = int | str
 Partition = date | int | None
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Tables keyed by an id are partitioned by its hash. Stored tables depend on the number of buckets.
-BUCKET = "bucket"
-BUCKETS = 8
+DEFAULT_BUCKETS = 8
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column of a table keyed by ``key``."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)))
-
-
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -130,9 +124,7 @@ class Table:
             kept = [folder for folder in version.folders if folder not in replaced]
             self._publish(version, rows.schema, kept, written, mark)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, mark: Mark | None = None) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(their stored rows, rows)``.
 
         Other partitions are neither read nor written. ``rows`` is read twice.
@@ -214,3 +206,19 @@ class Table:
             mark=previous.mark if mark is None else mark,
         )
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
+
+
+class BucketedTable(Table):
+    """A table without a natural partition column, split by the hash of ``key``.
+
+    A merge rewrites the buckets that it touches, so small merges into a large table are cheaper
+    with more ``buckets``. Their number is fixed by the first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, path, f"bucket_of_{buckets}")
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+
+    def merge(self, rows: DataFrame, combine: Combine, mark: Mark | None = None) -> None:
+        """:meth:`Table.merge` for rows that lack the bucket column."""
+        super().merge(rows.withColumn(self.partition_by, self._bucket), combine, mark)

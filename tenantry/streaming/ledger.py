@@ -14,7 +14,7 @@ from tenantry.operators.joins import not_null
 from tenantry.plans.rollups import MonthlyRollup
 from tenantry.sales.goals import with_regional_goal
 from tenantry.sales.netting import MOVE_OUT, movements, net, placed_bookings, sum_nets
-from tenantry.sources.tables import BUCKET, with_bucket
+from tenantry.sources.tables import DEFAULT_BUCKETS, BucketedTable
 from tenantry.streaming.job import StatefulStreamJob, StreamJob
 
 _LEDGER = "desk_transactions"
@@ -64,12 +64,20 @@ class TransactionIngest(StatefulStreamJob):
         return stored.select("transaction_id", "month", "account_uuid", "region", "desks_changed", "outcome")
 
 
+@dataclass
 class AccountBalances(StatefulStreamJob):
     """Keeps each account's net desks and latest action, whatever order its bookings arrive in."""
 
     name = "account_balances"
     output_mode = "update"
 
+    buckets: int = DEFAULT_BUCKETS
+
+    @property
+    def balances(self) -> BucketedTable:
+        """The stored record of each account."""
+        return BucketedTable(self.spark, f"{self.output}/{self.name}", "account_uuid", self.buckets)
+
     def stream(self) -> DataFrame:
         latest = F.max(F.struct("date_reserved_local", "transaction_id", "account_name", "action_type"))
         bookings = not_null(self.arriving(_LEDGER), "account_uuid", "date_reserved_local")
@@ -87,10 +95,10 @@ class AccountBalances(StatefulStreamJob):
         )
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.table(self.name, BUCKET).upsert(with_bucket(batch, "account_uuid"), ["account_uuid"], number)
+        self.balances.upsert(batch, ["account_uuid"], number)
 
     def result(self) -> DataFrame:
-        return self.table(self.name).read().drop(BUCKET)
+        return self.balances.read().drop(self.balances.partition_by)
 
 
 @dataclass

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on large, skewed tables."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from tenantry.companies.organizations import organization_desks
 from tenantry.occupancy.facts import monthly_openings
 from tenantry.operators import joins
 from tenantry.overrides.sheet import new_rows
-from tests.plan_checks import plan_of
+from tests.plan_checks import plan_of, run_with_plans
 from tests.warehouses import frame
 
 
@@ -31,6 +32,12 @@ def test_filters_and_columns_reach_the_scans(as_if_large, messy):
     assert "reservable_uuid" not in retention
 
 
+def test_the_growth_table_reads_the_fact_twice_and_the_ledger_once(as_if_large, messy):
+    _, plans = run_with_plans(QUERIES["regional_growth_refresh"], as_if_large, messy)
+    scanned = Counter(re.findall(r"FileScan .*/(\w+)\.parquet", "".join(plans)))
+    assert (scanned["bom_eom_occ_cap"], scanned["desk_transactions"], scanned["snapshot_occupied_desks"]) == (2, 1, 1)
+
+
 def test_the_top_ten_are_picked_before_the_shuffle(as_if_large, messy):
     assert re.search("WindowGroupLimit .* 10, Partial", plan_of(QUERIES["top_organizations"](as_if_large, messy)))
 
