@@ -10,7 +10,7 @@ from tenantry.retention.regional import account_occupancy, next_months_desks
 
 
 def account_summary(occupancy: DataFrame, locations: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``opening_desks``, ``accounts_count``, ``orgs_count`` and ``retention_perc`` per month and region.
+    """Opening desks, distinct accounts and organizations, and retention per month and region.
 
     Churn, occupancy and retention would each read the fact for their part. Here one shuffle by
     account serves both the join to organizations and the step to the next month. Retention goes
@@ -33,7 +33,7 @@ def account_summary(occupancy: DataFrame, locations: DataFrame, accounts: DataFr
     )
     return parts.groupBy(F.coalesce("month", "calendar_month").alias("month"), "region").agg(
         F.sum("desks").alias("opening_desks"),
-        F.sum("accounts").alias("accounts_count"),
-        F.count("organization_uuid").alias("orgs_count"),
+        F.sum("accounts").alias("fact_accounts_count"),
+        F.count("organization_uuid").alias("fact_orgs_count"),
         F.max("retention_perc").alias("retention_perc"),
     )

@@ -10,12 +10,11 @@ from tenantry.functions.measures import ratio, repeatable_sum
 from tenantry.functions.months import series_month
 from tenantry.growth.accounts import account_summary
 from tenantry.occupancy import regional
-from tenantry.occupancy.regional import REGION_MONTH
+from tenantry.occupancy.regional import MEMBER_COUNTS, REGION_MONTH
 from tenantry.operators.regions import reported
-from tenantry.retention.regional import churn_rate
+from tenantry.retention.regional import with_churn
 from tenantry.sales.goals import regional_and_company_sales
 from tenantry.settings import ALL, EXCLUDED_REGIONS, PRE_OPENING_MONTHS
-from tenantry.sources.storage import materialize
 from tenantry.sources.warehouse import Warehouse
 
 INPUTS = (
@@ -120,16 +119,15 @@ class GrowthModel:
 
     def _desk_measures(self) -> DataFrame:
         tables, locations = self.tables, reported(self.tables.locations, self.excluded_regions)
-        # Stored, because Spark would compute it anew for each of its three uses. It is tiny.
-        summary = materialize(account_summary(tables.occupancy, locations, tables.accounts))
         snapshots = regional.snapshot_occupancy(tables.offered, tables.occupied, locations, self.run_at)
         uncovered = regional.fallback_rows(tables.occupancy, tables.offered, locations)
-        fallback = regional.fallback_occupancy(uncovered, summary, self.run_at)
-        return (
-            regional.occupancy_vs_target(snapshots, fallback, tables.targets)
-            .join(churn_rate(tables.churn, summary, locations), REGION_MONTH, "left")
-            .join(summary.select(*REGION_MONTH, "retention_perc"), REGION_MONTH, "left")
-        )
+        fallback = regional.fallback_levels(uncovered, self.run_at).withColumn("from_fact", F.lit(True))
+        history = regional.with_targets(snapshots.unionByName(fallback, allowMissingColumns=True), tables.targets)
+        accounts = with_churn(account_summary(tables.occupancy, locations, tables.accounts), tables.churn, locations)
+        members = {
+            name: F.when(F.col("from_fact"), F.col(f"fact_{name}")).otherwise(F.col(name)) for name in MEMBER_COUNTS
+        }
+        return history.join(accounts, REGION_MONTH, "left").withColumns(members)
 
     def _with_sales(self, measures: DataFrame) -> DataFrame:
         tables = self.tables

@@ -34,13 +34,14 @@ def fallback_occupancy(spark: SparkSession, source: str, run_at: datetime = GROW
     """Occupancy rates per region in the months that have no snapshot."""
     tables = Warehouse(spark, source)
     rows = regional.fallback_rows(tables.occupancy, tables.offered, reported(tables.locations))
-    return regional.fallback_occupancy(rows, regional.member_counts(rows, tables.accounts), run_at)
+    return regional.fallback_occupancy(rows, tables.accounts, run_at)
 
 
 def occupancy_vs_target(spark: SparkSession, source: str, run_at: datetime = GROWTH_RUN_AT) -> DataFrame:
     """Each region's whole occupancy history beside its targets."""
     snapshots, fallback = snapshot_occupancy(spark, source, run_at), fallback_occupancy(spark, source, run_at)
-    return regional.occupancy_vs_target(snapshots, fallback, Warehouse(spark, source).targets)
+    # The two never share a month, so their union needs no deduplication.
+    return regional.with_targets(snapshots.unionByName(fallback), Warehouse(spark, source).targets)
 
 
 def occupancy_drilldown(spark: SparkSession, source: str) -> DataFrame:

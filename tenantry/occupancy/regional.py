@@ -15,6 +15,7 @@ from tenantry.operators.joins import not_in
 from tenantry.operators.regions import in_regions
 
 REGION_MONTH = ["month", "region"]
+MEMBER_COUNTS = ["accounts_count", "orgs_count"]
 
 _LEVELS = [
     "desk_cap_bom",
@@ -25,7 +26,6 @@ _LEVELS = [
     "nonhd_occ_bom",
     "nonhd_desk_occ_perc_bom",
 ]
-_MEMBERS = ["accounts_count", "orgs_count"]
 
 
 def capacity_by_region(offered: DataFrame, locations: DataFrame) -> DataFrame:
@@ -58,12 +58,13 @@ def snapshot_occupancy(offered: DataFrame, occupied: DataFrame, locations: DataF
     """
     levels = capacity_by_region(offered, locations).join(occupancy_by_region(occupied, locations), REGION_MONTH, "left")
     measures = {
+        "desk_occ_perc_bom": ratio("desk_occ_bom", "desk_cap_bom"),
         "res_occ_perc_bom": ratio("res_occ_bom", "res_cap_bom"),
         "nonhd_cap_bom": F.lit(0).cast("bigint"),
         "nonhd_occ_bom": F.lit(0).cast("bigint"),
         "nonhd_desk_occ_perc_bom": F.lit(0.0),
     }
-    return _as_history(levels.withColumns(measures), run_at)
+    return _as_history(levels.withColumns(measures), run_at, *MEMBER_COUNTS)
 
 
 def fallback_rows(occupancy: DataFrame, offered: DataFrame, locations: DataFrame) -> DataFrame:
@@ -74,35 +75,8 @@ def fallback_rows(occupancy: DataFrame, offered: DataFrame, locations: DataFrame
     return in_regions(not_in(monthly_openings(occupancy), "month", offered), locations)
 
 
-def member_counts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct accounts and organizations per month and region. Even the largest account joins once for each."""
-    members = rows.select(*REGION_MONTH, "account_uuid").distinct().join(accounts, "account_uuid", "left")
-    return members.groupBy(REGION_MONTH).agg(
-        F.count("account_uuid").alias("accounts_count"), F.count_distinct("organization_uuid").alias("orgs_count")
-    )
-
-
-def fallback_occupancy(rows: DataFrame, members: DataFrame, run_at: datetime) -> DataFrame:
-    """Occupancy from the :func:`fallback_rows`, beside their :func:`member_counts`."""
-    return _as_history(_desk_levels(rows).join(members, REGION_MONTH), run_at)
-
-
-def occupancy_vs_target(snapshots: DataFrame, fallback: DataFrame, targets: DataFrame) -> DataFrame:
-    """The two kinds of occupancy, which never share a month, as one history beside its targets."""
-    history = snapshots.unionByName(fallback)
-    planned = targets.select(
-        F.col("month_start_date").alias("month"),
-        F.col("region_name").alias("region"),
-        F.col("members_target_amt").alias("occ_target"),
-    )
-    attained = ratio("desk_occ_bom", "occ_target").alias("occ_perc_to_target")
-    return history.join(planned, REGION_MONTH, "left").select(
-        "month", "series_month", "region", *_LEVELS, "occ_target", attained, *_MEMBERS
-    )
-
-
-def _desk_levels(rows: DataFrame) -> DataFrame:
-    """Summed desks and the share of reservables in use, from one shuffle by reservable."""
+def fallback_levels(rows: DataFrame, run_at: datetime) -> DataFrame:
+    """Desks and occupancy rates of the :func:`fallback_rows`, from one shuffle by reservable."""
     sums = {
         "desk_cap_bom": "capacity",
         "desk_occ_bom": "desk_occ",
@@ -113,14 +87,39 @@ def _desk_levels(rows: DataFrame) -> DataFrame:
         *(F.sum(source).alias(name) for name, source in sums.items()), (F.max("desk_occ") > 0).alias("in_use")
     )
     in_use = F.count(F.when(F.col("in_use"), F.col("reservable_uuid")))
-    return reservables.groupBy(REGION_MONTH).agg(
+    levels = reservables.groupBy(REGION_MONTH).agg(
         *(F.sum(name).alias(name) for name in sums),
+        ratio(F.sum("desk_occ_bom"), F.sum("desk_cap_bom")).alias("desk_occ_perc_bom"),
         ratio(in_use, F.count("reservable_uuid")).alias("res_occ_perc_bom"),
         ratio(F.sum("nonhd_occ_bom"), F.sum("nonhd_cap_bom")).alias("nonhd_desk_occ_perc_bom"),
     )
+    return _as_history(levels, run_at)
+
 
+def fallback_occupancy(rows: DataFrame, accounts: DataFrame, run_at: datetime) -> DataFrame:
+    """The :func:`fallback_levels` with distinct accounts and organizations.
 
-def _as_history(levels: DataFrame, run_at: datetime) -> DataFrame:
-    return levels.withColumn("desk_occ_perc_bom", ratio("desk_occ_bom", "desk_cap_bom")).select(
-        "month", series_month("month", run_at).alias("series_month"), "region", *_LEVELS, *_MEMBERS
+    Even the largest account meets the account dimension only once per month and region.
+    """
+    members = rows.select(*REGION_MONTH, "account_uuid").distinct().join(accounts, "account_uuid", "left")
+    counts = members.groupBy(REGION_MONTH).agg(
+        F.count("account_uuid").alias("accounts_count"), F.count_distinct("organization_uuid").alias("orgs_count")
     )
+    levels = fallback_levels(rows, run_at)
+    return levels.join(counts, REGION_MONTH).select(*levels.columns, *MEMBER_COUNTS)
+
+
+def with_targets(history: DataFrame, targets: DataFrame) -> DataFrame:
+    """Put each month and region's target, null where none was set, between its levels and member counts."""
+    planned = targets.select(
+        F.col("month_start_date").alias("month"),
+        F.col("region_name").alias("region"),
+        F.col("members_target_amt").alias("occ_target"),
+    )
+    levels = [name for name in history.columns if name not in MEMBER_COUNTS]
+    attained = ratio("desk_occ_bom", "occ_target").alias("occ_perc_to_target")
+    return history.join(planned, REGION_MONTH, "left").select(*levels, "occ_target", attained, *MEMBER_COUNTS)
+
+
+def _as_history(levels: DataFrame, run_at: datetime, *more: str) -> DataFrame:
+    return levels.select("month", series_month("month", run_at).alias("series_month"), "region", *_LEVELS, *more)

@@ -32,13 +32,13 @@ def decide(rows: DataFrame, payloads: DataFrame) -> DataFrame:
     gains the ``reason`` and the raw ``payload``. Only the answers asked for are parsed, once each.
     """
 
-    def judge(answers: DataFrame) -> DataFrame:
+    def assess(answers: DataFrame) -> DataFrame:
         valid = F.col("reason").isNull()
         kept = {"profile": F.when(valid, F.col("profile")), "payload": F.when(~valid, F.col("payload"))}
         return with_profile(answers).withColumns(kept).drop("has_text_id")
 
     answers = payloads.withColumnRenamed("domain", "parent_domain")
-    decided = spread_lookup(rows, answers, "parent_domain", "row_no", judge)
+    decided = spread_lookup(rows, answers, "parent_domain", "row_no", assess)
     return decided.withColumn("reason", F.when(F.col("profile").isNull(), F.coalesce("reason", F.lit("no_payload"))))
 
 

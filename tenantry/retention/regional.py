@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantry.functions.measures import or_zero, positive_part, ratio, total
 from tenantry.functions.months import month_number, month_start
 from tenantry.occupancy.facts import monthly_openings, opening_rows
+from tenantry.operators.joins import not_null
 from tenantry.operators.regions import in_regions
 from tenantry.operators.timelines import months_later, same_day_next_month, with_month_bounds
 from tenantry.settings import CHURN_TARGET
@@ -15,31 +16,33 @@ from tenantry.settings import CHURN_TARGET
 HORIZONS = (1, 3, 12)
 
 
-def _lost_desks(churn: DataFrame, locations: DataFrame) -> DataFrame:
-    months = in_regions(churn, locations).groupBy(month_start("month").alias("month"), "region")
-    return months.agg(F.sum("real_capacity").alias("desk_churn"))
+def with_churn(opening: DataFrame, churn: DataFrame, locations: DataFrame, target: int = CHURN_TARGET) -> DataFrame:
+    """Add the churn measures to each month and region's ``opening_desks``; null where nothing was given up."""
+    lost = (
+        in_regions(churn, locations)
+        .groupBy(month_start("month").alias("month"), "region")
+        .agg(
+            F.sum("real_capacity").alias("desk_churn"),
+            F.lit(target).cast("bigint").alias("churn_target"),
+            F.lit(0.0).alias("churn_perc_to_target"),
+        )
+    )
+    losses = opening.join(lost, ["month", "region"], "left")
+    return losses.withColumn("churn_perc", ratio("desk_churn", "opening_desks"))
 
 
-def opening_desks(occupancy: DataFrame, locations: DataFrame) -> DataFrame:
-    """The desks occupied when each month began, per region."""
+def _monthly_losses(churn: DataFrame, occupancy: DataFrame, locations: DataFrame) -> DataFrame:
     months = in_regions(monthly_openings(occupancy), locations).groupBy("month", "region")
-    return months.agg(F.sum("desk_occ").alias("opening_desks"))
-
-
-def churn_rate(churn: DataFrame, opening: DataFrame, locations: DataFrame, target: int = CHURN_TARGET) -> DataFrame:
-    """Desks lost per month and region, and their share of the :func:`opening_desks`."""
-    losses = _lost_desks(churn, locations).join(opening, ["month", "region"])
-    return losses.select(
-        "month",
-        "region",
-        "desk_churn",
-        ratio("desk_churn", "opening_desks").alias("churn_perc"),
-        F.lit(target).cast("bigint").alias("churn_target"),
-        F.lit(0.0).alias("churn_perc_to_target"),
-    )
+    return with_churn(months.agg(F.sum("desk_occ").alias("opening_desks")), churn, locations)
+
+
+def churn_rate(churn: DataFrame, occupancy: DataFrame, locations: DataFrame) -> DataFrame:
+    """Desks lost per month and region, and their share of the desks occupied when the month began."""
+    losses = not_null(_monthly_losses(churn, occupancy, locations), "churn_target")
+    return losses.select("month", "region", "desk_churn", "churn_perc", "churn_target", "churn_perc_to_target")
 
 
-def churn_vs_trend(churn: DataFrame, opening: DataFrame, locations: DataFrame, months: int = 12) -> DataFrame:
+def churn_vs_trend(churn: DataFrame, occupancy: DataFrame, locations: DataFrame, months: int = 12) -> DataFrame:
     """Desks lost against those that the region would have lost at its rate of the ``months`` before.
 
     This gives every region a yardstick of its own size, which the flat churn target is not.
@@ -47,7 +50,8 @@ def churn_vs_trend(churn: DataFrame, opening: DataFrame, locations: DataFrame, m
     before = Window.partitionBy("region").orderBy(month_number("month")).rangeBetween(-months, -1)
     usual_rate = ratio(F.sum("desk_churn").over(before), F.sum("opening_desks").over(before))
     return (
-        opening.join(_lost_desks(churn, locations), ["month", "region"], "left")
+        _monthly_losses(churn, occupancy, locations)
+        .select("month", "region", "opening_desks", "desk_churn")
         .fillna(0)
         .withColumn("expected_churn", usual_rate * F.col("opening_desks"))
         .withColumn("churn_to_expected", ratio("desk_churn", "expected_churn"))

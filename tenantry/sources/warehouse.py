@@ -1,5 +1,6 @@
 """The input tables, read with their declared schemas."""
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,10 @@ class Warehouse:
 
         Parquet reads a column that the files lack as null, so a job calls this before it writes.
         """
-        for name in names:
-            require_columns(name, [column.lower() for column in self._as_stored(name).columns], SCHEMAS[name])
+        # Reading a table's stored schema is a small Spark job of its own.
+        with ThreadPoolExecutor() as pool:
+            for name, stored in zip(names, pool.map(self._as_stored, names), strict=True):
+                require_columns(name, [column.lower() for column in stored.columns], SCHEMAS[name])
         return self
 
     def table(self, name: str) -> DataFrame:

@@ -53,11 +53,11 @@ class TransactionIngest(StatefulStreamJob):
             .otherwise("ok")
         )
         regions = self.inputs.locations.select("location_uuid", "region", F.lit(True).alias("known"))
-        judged = batch.join(regions, "location_uuid", "left").select(
+        checked = batch.join(regions, "location_uuid", "left").select(
             *batch.columns, "region", month_start("date_reserved_local").alias("month"), outcome.alias("outcome")
         )
-        self.table(self.name, "month").append(judged.where(F.col("outcome") == "ok"), number)
-        self.table(f"{self.name}_quarantine").append(judged.where(F.col("outcome") != "ok"), number)
+        self.table(self.name, "month").append(checked.where(F.col("outcome") == "ok"), number)
+        self.table(f"{self.name}_quarantine").append(checked.where(F.col("outcome") != "ok"), number)
 
     def result(self) -> DataFrame:
         stored = self.table(self.name).read().unionByName(self.table(f"{self.name}_quarantine").read())

@@ -35,9 +35,9 @@ class OverrideEnrichment(StreamJob):
 
     def write(self, batch: DataFrame, number: int) -> None:
         rows = flag_known(batch, self.table("known_accounts").read())
-        judged = decisions.decide(rows.where(~F.col("known")), self.inputs.payloads)
+        decided = decisions.decide(rows.where(~F.col("known")), self.inputs.payloads)
         log = self.table(self.name)
-        log.append(judged.unionByName(rows.where("known"), allowMissingColumns=True), number)
+        log.append(decided.unionByName(rows.where("known"), allowMissingColumns=True), number)
 
         # A repeated batch follows the decisions logged the first time, not today's lookup answers.
         logged, now = log.read_last_write(), datetime.now(UTC)
