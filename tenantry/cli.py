@@ -23,6 +23,7 @@ _HELP = {
     "files_per_batch": "most files that one batch takes",
     "buckets": "parts that the table is split into; fixed by its first write",
     "line_breaks": "quoted cells may hold line breaks",
+    "view": "catalog view to point at the new table",
     "desks": "desks lost within seven days that raise an alert",
     "first_run": "first day to replay",
     "last_run": "last day to replay",

@@ -118,6 +118,7 @@ class GrowthModel:
         return self._with_sales(_roll_up(twice)).unionByName(fillers)
 
     def _desk_measures(self) -> DataFrame:
+        """Occupancy, targets, churn and retention of every region and month that has occupancy."""
         tables, locations = self.tables, reported(self.tables.locations, self.excluded_regions)
         snapshots = regional.snapshot_occupancy(tables.offered, tables.occupied, locations, self.run_at)
         uncovered = regional.fallback_rows(tables.occupancy, tables.offered, locations)
@@ -147,7 +148,7 @@ def pre_opening_rows(spark: SparkSession, months: Sequence[tuple[str, date]], ru
 
 
 def _roll_up(measures: DataFrame) -> DataFrame:
-    """Combine the rows of each month and ``region`` label, of which there is at most one per region."""
+    """Combine the rows that share a month and ``region`` label; no group has more rows than there are regions."""
     return measures.groupBy(REGION_MONTH).agg(
         F.max("series_month").alias("series_month"),
         *(repeatable_sum(name).alias(name) for name in SUMMED),

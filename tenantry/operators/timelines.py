@@ -1,6 +1,6 @@
 """Operators on monthly series.
 
-They expect at most one row per key and month. However many fact rows a key had, its series is
+They expect at most one row per key and date. However many fact rows a key had, its series is
 no longer than the calendar, so a window over it is small.
 """
 

@@ -59,8 +59,9 @@ def load_occupancy(
     if quarantine.exists():
         both = rejected.unionByName(quarantine.read(partitions=[None]))
         rejected = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
-    quarantine.replace_partitions(rejected, also=delivered["months"])
-    fact.replace_partitions(rows.where(sound).drop("copies", "flaw"), also=delivered["months"])
+    months = delivered["months"]
+    quarantine.replace_partitions(rejected, also=months)
+    fact.replace_partitions(rows.where(sound).drop("copies", "flaw"), also=months, rebalance=len(months) > 1)
     return _outcomes(fact.read(), quarantine.read())
 
 

@@ -12,15 +12,22 @@ from tenantry.sources.warehouse import Warehouse
 
 
 def regional_growth_refresh(
-    spark: SparkSession, source: str, output: str | None = None, run_at: datetime = GROWTH_RUN_AT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_at: datetime = GROWTH_RUN_AT,
+    view: str | None = None,
 ) -> DataFrame:
     """Replace the table ``regional_growth`` under ``output`` with the figures as of ``run_at``.
 
     A missing input column fails the job before it writes, and the previous table stays readable
-    until the new one is complete. Returns the stored rows.
+    until the new one is complete. Dashboards can read it through a catalog ``view``, which is
+    switched over last. Returns the stored rows.
     """
     growth = GrowthModel(Warehouse(spark, source).verified(*INPUTS), run_at).table()
     table = Table(spark, f"{output or work_folder(spark, 'growth')}/regional_growth")
     # Months times regions fit one small file, which readers can broadcast.
     table.replace(growth.hint("rebalance"))
+    if view:
+        table.expose_as(view)
     return table.read()

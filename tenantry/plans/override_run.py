@@ -100,7 +100,7 @@ def override_reject_alerts(
     job = OverrideJob(spark, source, output)
     job.decide(run_at)
     job.append_alerts()
-    return job.rejects.read_last_write().drop("_run_at")
+    return job.rejects.read().where(F.col("_run_at") == in_utc(run_at)).drop("_run_at")
 
 
 def override_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -30,5 +30,5 @@ def tenancy_history(spark: SparkSession, source: str, output: str | None = None)
         history.replace(tenancies(occupancy, through), through.isoformat() if through else None)
     for month in months:
         advanced = advance_tenancies(history.read(partitions=[None]), occupancy, month)
-        history.replace_partitions(advanced, month.isoformat())
+        history.replace_partitions(advanced, month.isoformat(), rebalance=False)
     return history.read()

@@ -10,6 +10,7 @@ from tenantry.functions import documents
 from tenantry.functions.measures import ratio, total
 from tenantry.functions.text import fingerprint
 from tenantry.operators.joins import not_null
+from tenantry.session import temporary_settings
 from tenantry.sources.storage import materialize_observing
 
 # The facts behind the growth table, each with its date and its measure.
@@ -50,10 +51,17 @@ def _audit(name: str, fact: DataFrame, locations: DataFrame) -> DataFrame:
 def payload_field_coverage(payloads: DataFrame) -> DataFrame:
     """How many lookup answers carry each key, down to the second level, with each JSON type.
 
-    Of a repeated key the last value counts. Spark has only a session setting for that, which
-    is switched on here.
+    Of a repeated key the last value counts.
     """
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with temporary_settings(payloads.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        counts, found = materialize_observing(
+            _count_fields(payloads), objects=total("payloads", F.col("path").isNull())
+        )
+    return not_null(counts, "path").withColumn("share", ratio("payloads", F.lit(found["objects"])))
+
+
+def _count_fields(payloads: DataFrame) -> DataFrame:
+    """The ``payloads`` that have each path and type; the row without a path counts all JSON objects."""
     # A dotted key can spell the same path as a nested one. Only then is the answer's domain kept,
     # so that the path counts once for it.
     has_dotted_key = F.array_join(F.map_keys("members"), "").contains(".")
@@ -71,11 +79,7 @@ def payload_field_coverage(payloads: DataFrame) -> DataFrame:
         .count()
     )
     answers = F.sum(F.when(F.col("domain").isNull(), F.col("count")).otherwise(1))
-    counts, found = materialize_observing(
-        fields.groupBy("path", "json_type").agg(answers.alias("payloads")),
-        objects=total("payloads", F.col("path").isNull()),
-    )
-    return not_null(counts, "path").withColumn("share", ratio("payloads", F.lit(found["objects"])))
+    return fields.groupBy("path", "json_type").agg(answers.alias("payloads"))
 
 
 def _members(value: Column) -> Column:

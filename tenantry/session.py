@@ -1,6 +1,7 @@
 """A Spark session tuned for the library. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,19 @@ TUNING = {
 def build_session(name: str = "tenantry", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with :data:`TUNING`; ``settings`` take precedence."""
     return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL ``settings`` for the length of a block, then put the caller's back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -21,6 +21,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self, name: str) -> str:
+        """The absolute URI of a file or subfolder, which other applications can resolve too."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._files.exists(self._at(name))

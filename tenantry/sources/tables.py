@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place destroys the old rows before the new ones
 cannot be done to a table that the same job reads. Here every write goes to a new folder and is
 then published by one small file that lists the folders making up the table::
 
-    <table>/write=<id>/[<partition>=<value>/]part-*.parquet
+    <table>/write=<tier>-<id>/[<partition>=<value>/]part-*.parquet
     <table>/_versions/<number>.json
 
 Nothing is deleted. A table has one writer at a time.
@@ -29,6 +29,9 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 8
 
+# So many appends are folded into one write of the next tier, and so many of those again.
+WRITES_PER_TIER = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -107,19 +110,23 @@ class Table:
         """Add ``rows``. Columns match by name, and one that either side lacks reads as null."""
         version = self._current()
         if not version.has_reached(mark):
+            version = self._fold_writes(version)
             rows = self._align(version, rows)
             self._publish(version, rows.schema, version.folders, self._write(rows), mark)
 
     def replace_partitions(
-        self, rows: DataFrame, mark: Mark | None = None, also: Iterable[Partition] = ()
+        self, rows: DataFrame, mark: Mark | None = None, also: Iterable[Partition] = (), rebalance: bool = True
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty those in ``also`` that they don't."""
+        """Replace the partitions that ``rows`` fall into, and empty those in ``also`` that they don't.
+
+        Rows that fall into only one or two partitions can do without the shuffle to ``rebalance`` them.
+        """
         if self.partition_by is None:
             raise ValueError(f"{self._root.path} is not partitioned")
         version = self._current()
         if not version.has_reached(mark):
             rows = self._align(version, rows)
-            written = self._write(rows)
+            written = self._write(rows, rebalance)
             replaced = set(version.folders_of([*also, *(folder.rpartition("=")[2] for folder in written)]))
             kept = [folder for folder in version.folders if folder not in replaced]
             self._publish(version, rows.schema, kept, written, mark)
@@ -144,10 +151,18 @@ class Table:
         self.merge(rows, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new), mark)
 
     def compact(self) -> None:
-        """Rewrite the table as one write, which many small appends make worthwhile."""
+        """Rewrite the whole table as one write."""
         rows = self.read()
         self.replace(rows if self.partition_by else rows.hint("rebalance"))
 
+    def expose_as(self, view: str) -> None:
+        """Point a catalog ``view`` at the present rows, for SQL tools. They must come from a single write."""
+        version = self._current()
+        if not version.folders or version.folders != version.written:
+            raise ValueError(f"{self._root.path} is empty or needs compacting before a view can show it")
+        write = self._root.address(version.folders[0].partition("/")[0])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{write}`")
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, for a retention policy to clear."""
         used = {folder.partition("/")[0] for folder in self._current().folders}
@@ -184,14 +199,25 @@ class Table:
             raise SchemaError(f"{self._root.path} stores other types for: {', '.join(clashes)}")
         return stored.unionByName(rows, allowMissingColumns=True)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write={uuid.uuid4().hex}"
+    def _fold_writes(self, version: _Version, tier: int = 0) -> _Version:
+        """Keep the writes of a much-appended table few, rewriting each row only once per tier."""
+        folders = [folder for folder in version.folders if folder.startswith(f"write={tier}-")]
+        if len({folder.partition("/")[0] for folder in folders}) < WRITES_PER_TIER:
+            return version
+        rows = self._scan(version, folders)
+        kept = [folder for folder in version.folders if folder not in folders]
+        self._publish(version, rows.schema, kept, self._write(rows, tier=tier + 1), None)
+        return self._fold_writes(self._current(), tier + 1)
+
+    def _write(self, rows: DataFrame, rebalance: bool = True, tier: int = 0) -> list[str]:
+        name = f"write={tier}-{uuid.uuid4().hex}"
         if self.partition_by is None:
             rows.write.parquet(f"{self._root.path}/{name}")
             return [name]
-        # Rebalancing gives few files per partition yet spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self._root.path}/{name}")
+        if rebalance:
+            # This gives few files per partition yet spreads a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(f"{self._root.path}/{name}")
         return [f"{name}/{entry}" for entry in self._root.names(name) if "=" in entry]
 
     def _publish(

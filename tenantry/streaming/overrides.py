@@ -37,10 +37,11 @@ class OverrideEnrichment(StreamJob):
         rows = flag_known(batch, self.table("known_accounts").read())
         decided = decisions.decide(rows.where(~F.col("known")), self.inputs.payloads)
         log = self.table(self.name)
-        log.append(decided.unionByName(rows.where("known"), allowMissingColumns=True), number)
+        entries = decided.unionByName(rows.where("known"), allowMissingColumns=True)
+        log.append(entries.withColumn("batch", F.lit(number).cast("bigint")), number)
 
         # A repeated batch follows the decisions logged the first time, not today's lookup answers.
-        logged, now = log.read_last_write(), datetime.now(UTC)
+        logged, now = log.read().where(F.col("batch") == number), datetime.now(UTC)
         self.table("company_history").append(decisions.history_rows(logged, now), number)
         self.table("override_rejects").append(decisions.alert_rows(logged, now), number)
         self.table("organization_overrides").append(decisions.override_rows(logged), number)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tenantry.session import build_session
+from tenantry.session import build_session, temporary_settings
 from tests.warehouses import messy_tables, write_warehouse
 
 
@@ -35,11 +35,8 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.maxMetadataStringLength": "2000",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in settings:
-        spark.conf.unset(key)
+    with temporary_settings(spark, settings):
+        yield spark
 
 
 @pytest.fixture(scope="session")

@@ -29,7 +29,7 @@ def run_with_plans(query: Callable, spark: SparkSession, source: str) -> tuple[D
 
     with (
         mock.patch.object(frames, "checkpoint", lambda rows: checkpoint(noted(rows))),
-        mock.patch.object(Table, "_write", lambda table, rows: write(table, noted(rows))),
+        mock.patch.object(Table, "_write", lambda table, rows, *more: write(table, noted(rows), *more)),
     ):
         return noted(query(spark, source)), plans
 

@@ -100,3 +100,4 @@ def test_field_coverage_of_repeated_escaped_and_dotted_keys(spark):
     rows = [(f"d{number}.example", payload) for number, payload in enumerate(payloads)]
     coverage = audits.payload_field_coverage(frame(spark, "company_payloads", rows))
     assert_rows(coverage, expected_coverage([json.loads(one) for one in payloads]))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

@@ -114,11 +114,13 @@ def test_run_time_excluded_regions_and_fillers_are_parameters(spark, warehouse):
 
 
 def test_a_stopped_refresh_keeps_the_previous_table(spark, warehouse, empty, output, growth):
-    previous = regional_growth_refresh(spark, empty, output).collect()
+    previous = regional_growth_refresh(spark, empty, output, view="default.growth").collect()
     with stopped_at("regional_growth"):
-        regional_growth_refresh(spark, warehouse, output)
+        regional_growth_refresh(spark, warehouse, output, view="default.growth")
     assert_rows(Table(spark, f"{output}/regional_growth").read(), previous)
-    assert set(regional_growth_refresh(spark, warehouse, output).collect()) == set(growth.values())
+    assert_rows(spark.table("default.growth"), previous)
+    rerun = regional_growth_refresh(spark, warehouse, output, view="default.growth")
+    assert set(rerun.collect()) == set(spark.table("default.growth").collect()) == set(growth.values())
 
 
 def test_a_missing_column_fails_the_refresh_before_it_writes(spark, tmp_path, output):

@@ -12,6 +12,7 @@ from tenantry.companies.organizations import organization_desks
 from tenantry.occupancy.facts import monthly_openings
 from tenantry.operators import joins
 from tenantry.overrides.sheet import new_rows
+from tests.comparing import assert_rows
 from tests.plan_checks import plan_of, run_with_plans
 from tests.warehouses import frame
 
@@ -70,3 +71,15 @@ def test_a_hot_key_of_a_wide_lookup_is_spread_over_tasks(skewed):
     joined = joins.spread_lookup(skewed, skewed.select("uuid").distinct(), "uuid", "row_no", lambda entries: entries)
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("uuid") == "hot")).collect()
     assert max(count for _, count in per_task) < 20_000 / 2
+
+
+@pytest.mark.parametrize("name", ["account_sales_global", "cohort_retention", "corporate_families"])
+def test_a_result_outlives_everything_that_executors_held(spark, messy, name):
+    result = QUERIES[name](spark, messy)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    blocks = environment.blockManager()
+    environment.mapOutputTracker().removeOutputsOnExecutor(blocks.blockManagerId().executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        blocks.removeRdd(rdd_id)
+    assert_rows(result, before)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tenantry.sources import deliveries
+from tenantry.sources import deliveries, tables
 from tenantry.sources.schemas import SCHEMAS, SchemaError
 from tenantry.sources.storage import Folder, work_folder
 from tenantry.sources.tables import Table
@@ -53,6 +53,16 @@ def test_a_repeated_write_is_skipped_and_an_older_one_refused(spark, output):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_many_appends_are_folded_into_few_writes(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_TIER", 2)
+    table, rows = Table(spark, output, "month"), [(JAN if number else FEB, "a", number) for number in range(5)]
+    for number, row in enumerate(rows):
+        table.append(churn(spark, row), mark=number)
+    assert_rows(table.read(), rows)
+    assert len(table.read(partitions=[JAN]).inputFiles()) == 2
+    assert table.mark == 4
+
+
 def test_append_matches_columns_by_name(spark, output):
     table = Table(spark, output)
     table.append(spark.sql("SELECT 1 AS a, 'x' AS b"))
@@ -87,6 +97,19 @@ def test_upsert_replaces_by_key(spark, output):
     assert_rows(table.read(), [(JAN, "a", 1), (JAN, "b", 4), (FEB, "a", 3), (MAR, "b", 5)])
 
 
+def test_a_view_shows_the_version_that_was_exposed(spark, output):
+    table = Table(spark, output)
+    table.replace(spark.range(1))
+    table.expose_as("default.numbers")
+    table.append(spark.range(1, 2))
+    assert_rows(spark.table("default.numbers"), [(0,)])
+    with pytest.raises(ValueError, match="needs compacting"):
+        table.expose_as("default.numbers")
+    table.compact()
+    table.expose_as("default.numbers")
+    assert_rows(spark.table("default.numbers"), [(0,), (1,)])
+
+
 def test_reading_a_table_never_written_fails(spark, output):
     with pytest.raises(FileNotFoundError):
         Table(spark, output).read()
@@ -111,6 +134,15 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder():
         work_folder(cluster, "job")
 
 
+def test_a_local_session_without_that_setting_gets_a_temporary_folder():
+    local = mock.Mock()
+    local.sparkContext.master = "local[2]"
+    local.conf.get.return_value = local.sparkContext.getCheckpointDir.return_value = None
+    folder = Path(work_folder(local, "job")).parent
+    assert folder.is_dir()
+    local.sparkContext.setCheckpointDir.assert_called_once_with(str(folder))
+
+
 def test_a_verified_warehouse_names_the_missing_column(spark, tmp_path):
     pq.write_table(as_arrow("monthly_churn", []).drop_columns("real_capacity"), tmp_path / "monthly_churn.parquet")
     with pytest.raises(SchemaError, match="monthly_churn lacks the columns: real_capacity"):
