@@ -75,7 +75,7 @@ def _decode(processor: SentencePieceProcessor, ids: pa.Array | None) -> str | No
     if ids is None or ids.null_count:
         return None
     ids = ids.to_numpy()
-    return processor.decode(ids.tolist()) if ((ids >= 0) & (ids < len(processor))).all() else None
+    return processor.decode(ids) if ((ids >= 0) & (ids < len(processor))).all() else None
 
 
 class _Encoder:
@@ -101,16 +101,16 @@ class _Encoder:
             "ends": lists(np.concatenate([row[1:] for row in edges], dtype=np.int32), bounds),
         }
         if self.decoder is not None:
-            fields["decoded"] = pa.array([self.decoder.decode(row.tolist()) for row in ids], pa.string())
+            fields["decoded"] = pa.array([self.decoder.decode(row) for row in ids], pa.string())
         return structs(**fields)
 
     def _encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text, and the source offsets before, between and after them."""
         text, origins = self.normalizer.normalize(source)
-        ids = np.array(self.cutter.encode(text), np.int32)
+        ids = self.cutter.encode(text, return_type="numpy")
         widths = self.widths[ids]
         if (ids == self.cutter.unk_id()).any():
             # Without byte pieces, one id stands for any run of unknown characters.
-            widths = [len(piece.encode()) for piece in self.cutter.encode(text, out_type=str)]
+            widths = [len(piece.encode()) for piece in self.cutter.encode(text, return_type=str)]
         padded = np.concatenate([np.zeros_like(self.before), widths, np.zeros_like(self.after)])
         return np.concatenate([self.before, ids, self.after]), origins[bounds_of(padded)]

@@ -3,16 +3,87 @@
 Texts and token lists are reported as SHA-256 digests, which are cheap to store and to compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.llm.corpus import read_table
 from tenantry.llm.decontamination import find_benchmark_items
+from tenantry.llm.extraction import extract_main_text, train_block_labeller
+from tenantry.llm.language import identify_languages, learn_languages
 from tenantry.llm.near_duplicates import near_duplicate_groups
 from tenantry.llm.pieces import PieceTokenizer, token_digests
+from tenantry.llm.pii import find_personal_data, train_pii_model
+from tenantry.llm.pii_candidates import KINDS
+from tenantry.llm.pii_examples import made_up_examples
+from tenantry.llm.quality import judge_quality, learn_quality_rules
+from tenantry.llm.sharding import hilbert_shards
+from tenantry.llm.staging import stored
 from tenantry.llm.substrings import remove_repeated_passages
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, source, "pages")
+    return extract_main_text(pages, train_block_labeller(pages))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents are ``held_out`` of learning."""
+    docs = read_table(spark, source, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics and verdict, under rules learned from the table ``labels``."""
+    docs = read_table(spark, source, "documents")
+    return judge_quality(docs, learn_quality_rules(docs, read_table(spark, source, "labels")))
+
+
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that are certain by their form."""
+    found = find_personal_data(read_table(spark, source, "documents"), train_pii_model(made_up_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` by kind and then position, joined by commas."""
+
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("text")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span["end"], text)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+
+def document_shards(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's place in eight shards of equally many rows, clustered by language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    described = stored(read_table(spark, source, "documents").select("doc_id", "lang", "source", *sizes))
+    return hilbert_shards(described, ["lang", "source", "size"], shards=8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
+    )
+
+
 def piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document's token count, digests of its ids and their decoded text, and the bytes that the pieces span."""
     encoded = PieceTokenizer(spark).encode(read_table(spark, source, "documents"), round_trip=True)
