@@ -142,7 +142,7 @@ def _located(found: Column) -> Column:
             end["bytes"].alias("byte_end"),
             values[at].alias("value"),
             F.regexp_replace(values[at], "[^0-9]+", "").alias("digits"),
-            F.substring(gaps[at], -_CHARACTERS_BEFORE, _CHARACTERS_BEFORE).alias("before"),
+            F.substring(F.concat(F.lit(" "), gaps[at]), -_CHARACTERS_BEFORE, _CHARACTERS_BEFORE).alias("before"),
             F.substring(gaps[at + 1], 1, _CHARACTERS_AFTER).alias("after"),
         )
 
@@ -165,7 +165,8 @@ def _features(span: Column) -> dict[str, Column]:
     kind, value, digits, before, after = (span[name] for name in ("kind", "value", "digits", "before", "after"))
 
     def follows(cues: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?!\p{{L}})")
+        # The context may begin in the middle of a word, whose end must not pass for a cue.
+        return before.rlike(rf"(?iu)\P{{L}}(?:{cues})(?!\p{{L}})")
 
     return {
         **{f"is_{name}": kind == name for name in KINDS},
