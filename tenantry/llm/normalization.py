@@ -8,6 +8,9 @@ from tenantry.llm.words import SPACE
 
 SPACE_MARK = "▁".encode()
 
+# By the source offset at which a rule applies: where its match ends, and its replacement.
+Matches = dict[int, tuple[int, bytes]]
+
 # Field numbers in a model file: of the model, its trainer settings and its normaliser settings.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _SPACE_AS_SUFFIX = 24
@@ -28,8 +31,8 @@ class CharacterMap:
         self.children = np.arange(len(self.units)) ^ (self.units >> 10 << ((self.units & 0x200) >> 6))
         self.replacements = compiled[4 + trie_bytes :]
 
-    def longest_matches(self, source: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """For each offset at which a rule applies, the end of the longest such rule and its replacement."""
+    def longest_matches(self, source: np.ndarray) -> Matches:
+        """The longest rule that applies at each offset, found by walking the trie from all offsets at once."""
         if not len(self.units):
             return {}
         matches = {}
@@ -68,18 +71,19 @@ class Normalizer:
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised UTF-8 text, and the source offset of each of its bytes and of its end."""
-        text, origins = self._rewrite(source)
-        end = len(source)
+        matches, first, end = self._matches(source), 0, len(source)
+        while self.squeezes and (step := matches.get(first, (first + 1, source[first : first + 1])))[1] == b" ":
+            first = step[0]
+        if first == end:
+            return b"", np.array([end])
+        text, origins = _rewrite(source, matches)
         if self.squeezes:
             data = np.frombuffer(text, np.uint8)
             kept = (data != SPACE) | (np.concatenate([[SPACE], data[:-1]]) != SPACE)
             text, origins = data[kept].tobytes(), origins[kept]
-        if not (text if self.squeezes else source):
-            return b"", np.array([end])
         origins = np.repeat(origins, np.where(np.frombuffer(text, np.uint8) == SPACE, len(self.space), 1))
         text = text.replace(b" ", self.space)
         if self.adds_space and not self.space_as_suffix:
-            first = origins[0] if text else end
             text, origins = self.space + text, np.concatenate([[first] * len(self.space), origins])
         length = len(text)
         while self.squeezes and text.endswith(self.space, 0, length):
@@ -88,24 +92,28 @@ class Normalizer:
         suffix = self.space if self.adds_space and self.space_as_suffix else b""
         return text[:length] + suffix, np.concatenate([origins[:length], [end] * (len(suffix) + 1)])
 
-    def _rewrite(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        """Apply the longest rule at each offset from left to right. Other characters stand for themselves."""
-        data = np.frombuffer(source, np.uint8)
-        character_starts = np.arange(len(data))
-        if not source.isascii():
-            character_starts = np.maximum.accumulate(np.where(data & 0xC0 == 0x80, 0, character_starts))
-        matches = self.rules.longest_matches(data)
+    def _matches(self, source: bytes) -> Matches:
+        matches = self.rules.longest_matches(np.frombuffer(source, np.uint8))
         for symbol in sorted(self.protected, key=len):
             start = -1
             while (start := source.find(symbol, start + 1)) >= 0:
                 matches[start] = start + len(symbol), symbol
-        parts, origins, done = [], [], 0
-        for start, (end, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [source[done:start], replacement]
-                origins += [character_starts[done:start], np.full(len(replacement), start)]
-                done = end
-        return b"".join([*parts, source[done:]]), np.concatenate([*origins, character_starts[done:]])
+        return matches
+
+
+def _rewrite(source: bytes, matches: Matches) -> tuple[bytes, np.ndarray]:
+    """Apply the matches from left to right, skipping those inside another. Other characters stand for themselves."""
+    character_starts = np.arange(len(source))
+    if not source.isascii():
+        continues = np.frombuffer(source, np.uint8) & 0xC0 == 0x80
+        character_starts = np.maximum.accumulate(np.where(continues, 0, character_starts))
+    parts, origins, done = [], [], 0
+    for start, (end, replacement) in sorted(matches.items()):
+        if start >= done:
+            parts += [source[done:start], replacement]
+            origins += [character_starts[done:start], np.full(len(replacement), start)]
+            done = end
+    return b"".join([*parts, source[done:]]), np.concatenate([*origins, character_starts[done:]])
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:
