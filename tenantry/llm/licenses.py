@@ -29,8 +29,8 @@ def scan_licenses(
     """A row per row of ``files`` (``doc_id``, ``path``, ``text``) with the licence that governs it.
 
     A licence file (``LICENSE``, ``COPYING`` and the like) is matched whole. In any file, the lines and
-    sentences that speak of licensing, wherever they stand, are matched together as its header and one
-    by one. The best cosine from ``least_cosine`` up wins, a tie going to the name that sorts first.
+    sentences that speak of licensing, wherever they stand, are matched together as its header and,
+    failing that, singly. The best cosine from ``least_cosine`` up wins; of equal ones, the first name.
     ``templates`` maps names to wordings; add the full texts of licences that you need to tell apart.
 
     Returns ``doc_id``, ``path``, ``license``, ``cosine``, ``basis`` and ``stated_in``, the path of the matched file.
@@ -67,11 +67,11 @@ def _directory(path: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared with the templates; null if the text does not speak of licensing."""
+    """The header, the whole of a licence file, then single sentences; null if the text does not speak of licensing."""
 
     def with_wholes(sentences: Column) -> Column:
-        wholes = F.array(F.array_join(sentences, " "), F.when(is_license_file, text))
-        return F.array_distinct(F.concat(F.filter(wholes, lambda whole: whole.isNotNull()), sentences))
+        header = F.array_join(sentences, " ")
+        return F.concat(F.array(header, F.when(is_license_file, text).otherwise("")), F.array_remove(sentences, header))
 
     sentences = F.array_distinct(F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL)))
     return F.when(text.rlike(_LEGAL), let(sentences, with_wholes))
@@ -110,7 +110,8 @@ def _best_matches(notices: DataFrame, templates: Mapping[str, Sequence[str]], le
     cosines = products.groupBy("notice", "number", "license", "wording").agg(
         F.round(F.sum(F.col("weight") * F.col("known_weight")), 9).alias("cosine")
     )
-    preference = F.struct(F.col("license") == RESERVED, -F.col("cosine"), "license", "cosine")
+    is_single_sentence = F.col("number") >= 2
+    preference = F.struct(F.col("license") == RESERVED, is_single_sentence, -F.col("cosine"), "license", "cosine")
     best = cosines.where(F.col("cosine") >= least_cosine).groupBy("notice").agg(F.min(preference).alias("best"))
     return best.select("notice", "best.license", "best.cosine")
 
