@@ -36,6 +36,14 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline_outer(F.array(F.struct(*fields))))
 
 
+def set_aside(rows: DataFrame, *working: Column | str) -> tuple[DataFrame, list[Column]]:
+    """The ``working`` columns beside all of ``rows`` under neutral names, and the columns that restore those."""
+    neutral = [f"_column_{at}" for at in range(len(rows.columns))]
+    widened = rows.select("*", *working)
+    restored = [F.col(name).alias(own) for name, own in zip(neutral, rows.columns, strict=True)]
+    return widened.toDF(*neutral, *widened.columns[len(neutral) :]), restored
+
+
 def count_matches(text: Column, pattern: str) -> Column:
     """How often a regular expression matches."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")

@@ -12,6 +12,7 @@ the joins have the shape in which adaptive execution splits a hot key.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenantry.llm.expressions import set_aside
 from tenantry.llm.minhash import shingle_set_udf, sketch_udf
 from tenantry.llm.staging import stored
 from tenantry.operators.graphs import connected_components
@@ -63,13 +64,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **parameters: int) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all their columns.
 
-    Of rows that share a ``doc_id``, the one whose text sorts first stays. Rows without one all stay.
+    Of rows that share a ``doc_id``, one stays, chosen by a hash of its text. Rows without one all stay.
     """
     copies = stored(near_duplicate_groups(docs, **parameters).where(~F.col("kept")).select("doc_id"))
-    named = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
-    position = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
+    named, columns = set_aside(docs.where(F.col("doc_id").isNotNull()), "doc_id", F.xxhash64("text").alias("version"))
+    position = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
     firsts = named.join(copies, "doc_id", "left_anti").withColumn("position", position).where("position = 1")
-    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    return firsts.select(columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def _stars(memberships: DataFrame) -> DataFrame:

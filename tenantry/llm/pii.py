@@ -6,15 +6,17 @@ and international phone numbers always count. The trees run as a Spark expressio
 scanned once with no shuffle and no Python in tasks.
 """
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.llm.boosting import BoostedTrees, fit_boosted_trees
-from tenantry.llm.expressions import let, scan, with_computed
+from tenantry.llm.expressions import let, scan, set_aside, with_computed
 from tenantry.llm.pii_candidates import KINDS, candidates
+from tenantry.llm.pii_examples import made_up_examples
 
 _SPAN_FIELDS = ("kind", "start", "end", "byte_start", "byte_end", "certain", "probability")
 
@@ -51,6 +53,12 @@ def train_pii_model(examples: DataFrame, sample_spans: int = 20_000, recall_weig
     return PiiModel(trees, thresholds)
 
 
+@lru_cache(maxsize=1)
+def default_pii_model(spark: SparkSession) -> PiiModel:
+    """The model of the built-in examples. It depends on no corpus, so a session trains it once."""
+    return train_pii_model(made_up_examples(spark))
+
+
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """A row per row of ``docs``: ``doc_id`` and the ``spans`` of personal data in its ``text``, by position.
 
@@ -67,11 +75,11 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Overlapping spans become one marker, that of the first. A null text and all other columns stay.
     """
-    found = _with_spans(docs.select(F.struct("*").alias("row"), "text"), model)
+    rows, columns = set_aside(docs, "text")
     text, spans = F.col("text"), F.col("spans")
     redacted = F.when(F.size(spans) > 0, let(text.cast("binary"), lambda data: _redacted(data, spans))).otherwise(text)
-    changed = with_computed(found, changed=F.col("row").withField("text", redacted))
-    return changed.select("changed.*")
+    columns[docs.columns.index("text")] = redacted.alias("text")
+    return _with_spans(rows, model).select(columns)
 
 
 def _best_threshold(probabilities: np.ndarray, labels: np.ndarray, recall_weight: float) -> float:

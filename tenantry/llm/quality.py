@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.llm.decision_lists import Rule, first_matching, learn_rules
-from tenantry.llm.expressions import count_matches, let, with_computed
+from tenantry.llm.expressions import count_matches, let, set_aside, with_computed
 from tenantry.llm.sampling import hash_sample
 from tenantry.operators.joins import not_null
 
@@ -64,8 +64,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def drop_poor_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
-    measured = _with_statistics(docs.select(F.struct("*").alias("row"), "text"))
-    return measured.where(_reason(rules).isNull()).select("row.*")
+    rows, columns = set_aside(docs, "text")
+    return _with_statistics(rows).where(_reason(rules).isNull()).select(columns)
 
 
 def _reason(rules: Sequence[Rule]) -> Column:

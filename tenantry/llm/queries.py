@@ -12,9 +12,8 @@ from tenantry.llm.extraction import extract_main_text, train_block_labeller
 from tenantry.llm.language import identify_languages, learn_languages
 from tenantry.llm.near_duplicates import near_duplicate_groups
 from tenantry.llm.pieces import PieceTokenizer, token_digests
-from tenantry.llm.pii import find_personal_data, train_pii_model
+from tenantry.llm.pii import default_pii_model, find_personal_data
 from tenantry.llm.pii_candidates import KINDS
-from tenantry.llm.pii_examples import made_up_examples
 from tenantry.llm.quality import judge_quality, learn_quality_rules
 from tenantry.llm.sharding import hilbert_shards
 from tenantry.llm.staging import stored
@@ -43,7 +42,7 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that are certain by their form."""
-    found = find_personal_data(read_table(spark, source, "documents"), train_pii_model(made_up_examples(spark)))
+    found = find_personal_data(read_table(spark, source, "documents"), default_pii_model(spark))
     certain = F.filter("spans", lambda span: span["certain"])
 
     def count(kind: str) -> Column:

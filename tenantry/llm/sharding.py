@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.llm.expressions import let
+from tenantry.llm.expressions import let, set_aside
 from tenantry.llm.ordering import with_running_totals
 
 
@@ -33,11 +33,11 @@ def hilbert_shards(
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 63:
         raise ValueError("at least one shard and from 1 to 62 bits in all dimensions together are needed")
-    placed = rows.select(
+    placed, columns = set_aside(
+        rows,
         hilbert_index([_level(rows, name, bits) for name in dimensions], bits).alias("curve"),
         F.col(tiebreak).alias("tiebreak"),
         (F.greatest(F.col(size), F.lit(0)) if size else F.lit(1)).cast("long").alias("weight"),
-        F.struct("*").alias("row"),
     )
     ordered, totals = with_running_totals(placed, ["curve", "tiebreak"], rank=F.lit(1), before=F.col("weight"))
     middle = "(2 * CAST(before AS DECIMAL(20)) + weight)"
@@ -45,10 +45,8 @@ def hilbert_shards(
     cut = ordered.withColumn("shard", shard.cast("int"))
     firsts = cut.groupBy("shard").agg(F.min("rank").alias("first"))
     added = {"curve": F.col("curve"), "shard": F.col("shard"), "slot": F.col("rank") - F.col("first")}
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(name, value)
-    return cut.join(F.broadcast(firsts), "shard").select(row.alias("row")).select("row.*")
+    kept = [column for name, column in zip(rows.columns, columns, strict=True) if name.lower() not in added]
+    return cut.join(F.broadcast(firsts), "shard").select(*kept, *(value.alias(name) for name, value in added.items()))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
