@@ -15,8 +15,7 @@ from tenantry.llm.corpus import read_table
 from tenantry.llm.decontamination import drop_contaminated
 from tenantry.llm.near_duplicates import drop_near_duplicates
 from tenantry.llm.pieces import PieceTokenizer, token_digests
-from tenantry.llm.pii import redact_personal_data, train_pii_model
-from tenantry.llm.pii_examples import made_up_examples
+from tenantry.llm.pii import default_pii_model, redact_personal_data
 from tenantry.llm.quality import drop_poor_documents, learn_quality_rules
 from tenantry.llm.staging import stored
 from tenantry.session import build_session
@@ -40,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and set ``n_chars`` to the new length. Every row stays; null stays null."""
-    redacted = redact_personal_data(docs, train_pii_model(made_up_examples(spark)))
+    redacted = redact_personal_data(docs, default_pii_model(spark))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
