@@ -49,9 +49,13 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: dict[str, str], flag: s
 
 
 def spread_lookup(
-    rows: DataFrame, entries: DataFrame, key: str, row_id: str, prepare: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    entries: DataFrame,
+    key: str,
+    row_id: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda entries: entries,
 ) -> DataFrame:
-    """Left-join ``rows`` to wide ``entries`` (unique on ``key``) that are costly to prepare.
+    """Left-join ``rows`` to ``entries`` that are wide, several per ``key`` or costly to prepare.
 
     ``prepare`` sees only the entries asked for, once each, and must keep columns it does not know.
     The rows are salted by ``row_id`` and an entry is copied to just the salts that ask for it, so

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.companies.profiles import valid_answers, with_profile
@@ -46,10 +46,14 @@ def _accepted(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("profile").isNotNull())
 
 
-def history_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
+def _stamp(run_at: datetime | Column) -> Column:
+    return F.lit(in_utc(run_at)) if isinstance(run_at, datetime) else run_at
+
+
+def history_rows(decisions: DataFrame, run_at: datetime | Column) -> DataFrame:
     """One company-history row per accepted decision, stamped with the run's time."""
     return _accepted(decisions).select(
-        "profile.*", F.lit(None).cast("array<string>").alias("tech"), F.lit(in_utc(run_at)).alias("_run_at")
+        "profile.*", F.lit(None).cast("array<string>").alias("tech"), _stamp(run_at).alias("_run_at")
     )
 
 
@@ -63,7 +67,7 @@ def override_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
-def alert_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
+def alert_rows(decisions: DataFrame, run_at: datetime | Column) -> DataFrame:
     """One alert for the sheet's keepers per rejected decision, showing what the lookup answered."""
     explanations = F.map_from_arrays(F.lit(list(_EXPLANATIONS)), F.lit(list(_EXPLANATIONS.values())))
     name, uuid, domain = (F.coalesce(cell, F.lit("left blank")) for cell in ("name", "uuid", "parent_domain"))
@@ -71,30 +75,33 @@ def alert_rows(decisions: DataFrame, run_at: datetime) -> DataFrame:
     return (
         not_null(decisions, "reason")
         .withColumn("company_data", F.coalesce(indented("payload"), F.lit("null")))
-        .select("row_no", "uuid", "name", "parent_domain", "reason", "company_data", message.alias("message"))
-        .withColumn("_run_at", F.lit(in_utc(run_at)))
+        .withColumns({"message": message, "_run_at": _stamp(run_at)})
+        .select("row_no", "uuid", "name", "parent_domain", "reason", "company_data", "message", "_run_at")
     )
 
 
 def _valid_rows(sheet: DataFrame, payloads: DataFrame, *names: str) -> DataFrame:
     """The sheet rows whose lookup answer is valid, each with a ``profile`` of the named columns."""
-    companies = valid_answers(payloads, *names).select(F.col("domain").alias("parent_domain"), "profile")
-    return sheet.join(companies, "parent_domain")
+    answers = payloads.withColumnRenamed("domain", "parent_domain")
 
+    def profiles(asked: DataFrame) -> DataFrame:
+        return valid_answers(asked, *names).drop("payload", "has_text_id")
 
-def merge_latest_decisions(sheet: DataFrame, overrides: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The overrides after each account's last valid sheet row has taken the place of its stored rows.
+    return not_null(spread_lookup(sheet, answers, "parent_domain", "row_no", profiles), "profile")
 
-    ``outcome`` tells whether a row was inserted, replaced others or was kept.
-    """
+
+def latest_decisions(sheet: DataFrame, overrides: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The override from each account's last valid sheet row, and whether its ``outcome`` is to replace others."""
     valid = _valid_rows(not_null(sheet, "uuid"), payloads, "company_id")
     winners = first_per_group(valid, ["uuid"], [F.desc("row_no")]).transform(override_rows)
-    same_account = {"company_uuid": "company_uuid"}
-    kept = flag_matches(overrides.select(winners.columns), winners, same_account, "matched").where(~F.col("matched"))
-    merged = flag_matches(winners, overrides, same_account, "matched").withColumn(
-        "outcome", F.when(F.col("matched"), "replaced").otherwise("inserted")
-    )
-    return merged.unionByName(kept.withColumn("outcome", F.lit("kept"))).drop("matched")
+    flagged = flag_matches(winners, overrides, {"company_uuid": "company_uuid"}, "stored")
+    return flagged.select(*winners.columns, F.when(F.col("stored"), "replaced").otherwise("inserted").alias("outcome"))
+
+
+def corrected_overrides(overrides: DataFrame, latest: DataFrame) -> DataFrame:
+    """The overrides after the :func:`latest_decisions` have taken the place of their accounts' stored rows."""
+    kept = flag_matches(overrides, latest, {"company_uuid": "company_uuid"}, "replaced").where(~F.col("replaced"))
+    return kept.drop("replaced").unionByName(latest.drop("outcome"))
 
 
 def small_company_review(

@@ -6,26 +6,33 @@ from pyspark.sql import functions as F
 from tenantry.companies.profiles import company_profiles, newest_profiles, with_profile
 from tenantry.operators.joins import not_null
 from tenantry.sources.deliveries import UNREADABLE_LINE, read_json_lines
+from tenantry.sources.merging import MergedTable
 from tenantry.sources.schemas import SCHEMAS
 from tenantry.sources.storage import cached
-from tenantry.sources.tables import DEFAULT_BUCKETS, BucketedTable
 
 _ATTRIBUTES = ("name", "domain", "indexed_at", "sector", "country_code", "employees")
 
 
-def merge_company_answers(spark: SparkSession, delivery: str, output: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def company_table(spark: SparkSession, output: str) -> MergedTable:
+    """The newest profile of every company."""
+    return MergedTable(spark, f"{output}/companies", newest_profiles)
+
+
+def quarantine_table(spark: SparkSession, output: str) -> MergedTable:
+    """Every unusable answer, once."""
+    return MergedTable(spark, f"{output}/companies_quarantine", lambda answers: answers.distinct())
+
+
+def merge_company_answers(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Merge the JSON lines at ``delivery`` into the table ``companies`` and return it.
 
     The newest profile of a company wins whenever it arrives, so deliveries may come in any order
     or twice. Unusable answers go to ``companies_quarantine`` with their reason, once each.
     """
-    companies = BucketedTable(spark, f"{output}/companies", "company_id", buckets)
-    quarantine = BucketedTable(spark, f"{output}/companies_quarantine", "domain", buckets)
+    companies = company_table(spark, output)
     with cached(_assess(read_json_lines(spark, delivery, SCHEMAS["company_payloads"]))) as answers:
-        unusable = not_null(answers, "reason").drop("profile")
-        quarantine.merge(unusable, lambda stored, new: stored.unionByName(new).distinct())
-        profiles = company_profiles(answers.where(F.col("reason").isNull()))
-        companies.merge(profiles, lambda stored, new: newest_profiles(stored.unionByName(new)))
+        quarantine_table(spark, output).merge(not_null(answers, "reason").drop("profile").distinct())
+        companies.merge(newest_profiles(company_profiles(answers.where(F.col("reason").isNull()))))
     return companies.read().select("company_id", "lookup_domain", *_ATTRIBUTES)
 
 

@@ -1,12 +1,15 @@
 """The daily override job: apply new sheet rows, keep their companies' profiles and flag the rest."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.functions.measures import total
 from tenantry.functions.months import in_utc
+from tenantry.functions.text import tidy_domain
+from tenantry.operators.joins import lookup
 from tenantry.overrides import decisions
 from tenantry.overrides.sheet import new_rows
 from tenantry.settings import OVERRIDE_RUN_AT
@@ -15,32 +18,46 @@ from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
 
 
+def _mark(run_at: datetime) -> str:
+    return in_utc(run_at).isoformat(timespec="microseconds")
+
+
 class OverrideJob:
     """Keeps the override table, the company history and the alerts under ``output``.
 
     The override table starts as a copy of the warehouse's. A run first stores its decisions and
     derives every other write from them, marked with its run time. Wherever it stops, the next
-    call completes it from what is stored, even if the sheet has changed since.
+    call completes it from what is stored, even if the sheet has changed since. ``views`` are
+    catalog names under which SQL tools see the three tables as the last finished run left them.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, output: str | None = None, views: Sequence[str] = ()):
+        if len(views) not in (0, 3):
+            raise ValueError("name a view each for the overrides, the history and the alerts, or none")
         output = output or work_folder(spark, "overrides")
+        self.views = views
         self.inputs = Warehouse(spark, source).verified("override_sheet", "organization_overrides", "company_payloads")
         self.decisions = Table(spark, f"{output}/override_decisions")
         self.overrides = Table(spark, f"{output}/organization_overrides")
         self.history = Table(spark, f"{output}/company_history")
         self.rejects = Table(spark, f"{output}/override_rejects")
+        self.corrections = Table(spark, f"{output}/override_corrections")
 
-    def run(self, run_at: datetime) -> None:
+    def run(self, run_at: datetime, tidy_domains: bool = False) -> None:
         """Do, or complete, the run of ``run_at``."""
-        self.decide(run_at)
+        self.decide(run_at, tidy_domains)
         self.complete()
 
-    def decide(self, run_at: datetime) -> None:
-        """Store the decisions on all new sheet rows, unless this run has stored them already."""
-        mark = in_utc(run_at).isoformat(timespec="microseconds")
+    def decide(self, run_at: datetime, tidy_domains: bool = False) -> None:
+        """Store the decisions on all new sheet rows, unless this run has stored them already.
+
+        ``tidy_domains`` reduces hand-typed addresses to bare domains first.
+        """
+        mark = _mark(run_at)
         if not self.decisions.has_reached(mark):
             pending = new_rows(self.inputs.sheet, self._settled_overrides())
+            if tidy_domains:
+                pending = pending.withColumn("parent_domain", tidy_domain("parent_domain"))
             self.decisions.replace(decisions.decide(pending, self.inputs.payloads), mark)
 
     def complete(self) -> None:
@@ -51,6 +68,9 @@ class OverrideJob:
             self.append_alerts()
             # The new version lists the stored files and the added ones, so nothing is rewritten.
             self.overrides.append(decisions.override_rows(self.decisions.read()), mark)
+        if mark is not None:
+            for table, view in zip((self.overrides, self.history, self.rejects), self.views, strict=False):
+                table.expose_as(view)
 
     def append_profiles(self) -> None:
         """Add a profile per accepted row to the company history, once per run."""
@@ -62,10 +82,19 @@ class OverrideJob:
         mark = self.decisions.mark
         self.rejects.append(decisions.alert_rows(self.decisions.read(), datetime.fromisoformat(mark)), mark)
 
-    def apply_corrections(self) -> None:
-        """Merge each account's last valid sheet row into the override table, stored already or not."""
+    def apply_corrections(self) -> DataFrame:
+        """Merge each account's last valid sheet row into the override table, stored already or not.
+
+        Returns the table with each row's ``outcome``. That is stored apart, so the table keeps its columns.
+        """
         stored = self._settled_overrides()
-        self.overrides.replace(decisions.merge_latest_decisions(self.inputs.sheet, stored, self.inputs.payloads))
+        self.corrections.replace(decisions.latest_decisions(self.inputs.sheet, stored, self.inputs.payloads))
+        latest = self.corrections.read()
+        self.overrides.replace(decisions.corrected_overrides(stored, latest))
+        if self.views:
+            self.overrides.expose_as(self.views[0])
+        merged = lookup(self.overrides.read(), latest.select("company_uuid", "outcome"), "company_uuid")
+        return merged.fillna({"outcome": "kept"})
 
     def _settled_overrides(self) -> DataFrame:
         if not self.overrides.exists():
@@ -75,14 +104,49 @@ class OverrideJob:
 
 
 def override_enrichment_run(
-    spark: SparkSession, source: str, output: str | None = None, run_at: datetime = OVERRIDE_RUN_AT
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_at: datetime = OVERRIDE_RUN_AT,
+    views: Sequence[str] = (),
+    tidy_domains: bool = False,
 ) -> DataFrame:
     """Run the daily override job and return the override table."""
-    job = OverrideJob(spark, source, output)
-    job.run(run_at)
+    job = OverrideJob(spark, source, output, views)
+    job.run(run_at, tidy_domains)
     return job.overrides.read()
 
 
+def override_tables_publish(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_at: datetime = OVERRIDE_RUN_AT,
+    overrides_name: str = "published_overrides",
+    history_name: str = "published_company_history",
+    rejects_name: str = "published_override_rejects",
+) -> DataFrame:
+    """Run the override job, then again a day later with tidied domains, keeping its tables readable by name.
+
+    Returns the rows that plain SQL finds under the three names, counted per run and account or company.
+    """
+    job = OverrideJob(spark, source, output, [overrides_name, history_name, rejects_name])
+    retry_at = run_at + timedelta(days=1)
+    if job.decisions.mark != _mark(retry_at):
+        job.run(run_at)
+    job.run(retry_at, tidy_domains=True)
+
+    def counted(label: str, name: str, entity: str, stamp: Column) -> DataFrame:
+        keys = F.lit(label).alias("table_name"), stamp.alias("run_at"), F.col(entity).alias("entity_id")
+        return spark.table(name).groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+    return (
+        counted("overrides", overrides_name, "company_uuid", F.lit(None).cast("timestamp"))
+        .union(counted("history", history_name, "company_id", F.col("_run_at")))
+        .union(counted("rejects", rejects_name, "uuid", F.col("_run_at")))
+    )
+
+
 def company_history_append(
     spark: SparkSession, source: str, output: str | None = None, run_at: datetime = OVERRIDE_RUN_AT
 ) -> DataFrame:
@@ -104,10 +168,8 @@ def override_reject_alerts(
 
 
 def override_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Apply the sheet's corrections as well as its new rows, and return the override table."""
-    job = OverrideJob(spark, source, output)
-    job.apply_corrections()
-    return job.overrides.read()
+    """Apply the sheet's corrections as well as its new rows, and return the overrides with their outcomes."""
+    return OverrideJob(spark, source, output).apply_corrections()
 
 
 def override_run_restart(spark: SparkSession, source: str, run_at: datetime = OVERRIDE_RUN_AT) -> DataFrame:

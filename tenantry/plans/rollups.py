@@ -1,13 +1,10 @@
 """Monthly summaries that are kept current from increments instead of being rebuilt."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.sources.merging import MergedTable, Step
 from tenantry.sources.tables import Mark, Table
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 class MonthlyRollup:
     """A ``summary`` table at ``path`` and the additive ``details`` behind it, both partitioned by month.
@@ -34,3 +31,29 @@ class MonthlyRollup:
         mark = self.details.mark
         if mark is not None and not self.summary.has_reached(mark):
             self.summary.replace_partitions(self._summarize(self.details.read_last_write()), mark)
+
+
+class LiveRollup:
+    """:class:`MonthlyRollup` for the many small batches of a stream, with a summary row per value of ``keys``.
+
+    A batch appends only its own details. The summary rows whose keys it touches are computed again
+    from their details; the summary, a row per month and place, is kept as one small file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], combine: Step, summarize: Step):
+        self.summary = Table(spark, path)
+        self.details = MergedTable(spark, f"{path}_details", combine, "month")
+        self._keys = keys
+        self._summarize = summarize
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        """Add the detail rows of a batch. After a stop, the same batch must come again."""
+        if self.summary.has_reached(number):
+            return
+        self.details.merge(self.details.combine(batch), number)
+        touched = self.details.changes.read_last_write().select(self._keys).distinct()
+        details = self.details.changes.read_written_partitions().join(touched, self._keys, "left_semi")
+        rows = self._summarize(self.details.combine(details))
+        if self.summary.exists():
+            rows = rows.unionByName(self.summary.read().join(touched, self._keys, "left_anti"))
+        self.summary.replace(rows.hint("rebalance"), number)

@@ -1,25 +1,33 @@
 """A Spark session tuned for the library. Results are the same in any other session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split the partitions of a hot join key even where that costs one more exchange.
+HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streams remember every transaction id, which must be able to spill to disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 TUNING = {
+    **HOT_KEYS,
+    **STATE_ON_DISK,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Split the partitions of a hot join key even where that costs one more exchange.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table of a few writes with some dozen months each is listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Skip the sorts of a join once every partition of one side has been measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per month and region: more groups than the default of 128, but few.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Streams remember every transaction id, which must be able to spill to disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The growth table's plan is large. Compile each of its stages once, and spend no time on
     # formatting it after every stage or on recording where each column expression was written.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -48,3 +56,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """:func:`temporary_settings` for those of ``settings`` on which the caller has made no choice."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return temporary_settings(spark, unset)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tenantry.session import HOT_KEYS, temporary_defaults
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -79,7 +81,8 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with temporary_defaults(rows.sparkSession, HOT_KEYS):
+        return rows.checkpoint()
 
 
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -96,7 +99,8 @@ def materialize_as_files(rows: DataFrame) -> DataFrame:
     Spark spends its time on that arithmetic. Files have their true size.
     """
     path = work_folder(rows.sparkSession, "pass")
-    rows.write.parquet(path)
+    with temporary_defaults(rows.sparkSession, HOT_KEYS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

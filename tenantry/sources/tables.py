@@ -17,9 +17,9 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantry.session import HOT_KEYS, temporary_defaults
 from tenantry.sources.schemas import SchemaError
 from tenantry.sources.storage import Folder
 
@@ -27,8 +27,6 @@ Mark = int | str
 Partition = date | int | None
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-DEFAULT_BUCKETS = 8
-
 # So many appends are folded into one write of the next tier, and so many of those again.
 WRITES_PER_TIER = 32
 
@@ -48,6 +46,10 @@ class _Version:
     written: list[str] = field(default_factory=list)
     mark: Mark | None = None
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
     def has_reached(self, mark: Mark | None) -> bool:
         if mark is None or self.mark is None:
             return False
@@ -100,6 +102,15 @@ class Table:
         version = self._current()
         return self._scan(version, version.written)
 
+    def read_written_partitions(self) -> DataFrame:
+        """All rows of the partitions that the latest write put rows into."""
+        version = self._current()
+        return self._scan(version, version.folders_of(folder.rpartition("=")[2] for folder in version.written))
+
+    def write_sizes(self) -> list[int]:
+        """The bytes of each write that the table is made of."""
+        return [self._root.size(write) for write in self._current().writes]
+
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         version = self._current()
@@ -156,16 +167,16 @@ class Table:
         self.replace(rows if self.partition_by else rows.hint("rebalance"))
 
     def expose_as(self, view: str) -> None:
-        """Point a catalog ``view`` at the present rows, for SQL tools. They must come from a single write."""
+        """Point a catalog ``view`` at the present rows, for SQL tools. A partitioned table must be a single write."""
         version = self._current()
-        if not version.folders or version.folders != version.written:
+        if not version.folders or self.partition_by and version.folders != version.written:
             raise ValueError(f"{self._root.path} is empty or needs compacting before a view can show it")
-        write = self._root.address(version.folders[0].partition("/")[0])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{write}`")
+        writes = self._root.address("{" + ",".join(sorted(version.writes)) + "}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{writes}` WITH (mergeSchema = true)")
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, for a retention policy to clear."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        used = self._current().writes
         writes = [name for name in self._root.names() if name.startswith("write=")]
         return [f"{self._root.path}/{name}" for name in writes if name not in used]
 
@@ -211,14 +222,12 @@ class Table:
 
     def _write(self, rows: DataFrame, rebalance: bool = True, tier: int = 0) -> list[str]:
         name = f"write={tier}-{uuid.uuid4().hex}"
-        if self.partition_by is None:
-            rows.write.parquet(f"{self._root.path}/{name}")
-            return [name]
-        if rebalance:
+        if self.partition_by and rebalance:
             # This gives few files per partition yet spreads a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(f"{self._root.path}/{name}")
-        return [f"{name}/{entry}" for entry in self._root.names(name) if "=" in entry]
+        with temporary_defaults(rows.sparkSession, HOT_KEYS):
+            rows.write.parquet(f"{self._root.path}/{name}", partitionBy=self.partition_by)
+        return [f"{name}/{entry}" for entry in self._root.names(name) if "=" in entry] if self.partition_by else [name]
 
     def _publish(
         self, previous: _Version, schema: T.StructType, kept: list[str], written: list[str], mark: Mark | None
@@ -232,19 +241,3 @@ class Table:
             mark=previous.mark if mark is None else mark,
         )
         self._versions.create_text(_file_name(version.number), json.dumps(asdict(version)))
-
-
-class BucketedTable(Table):
-    """A table without a natural partition column, split by the hash of ``key``.
-
-    A merge rewrites the buckets that it touches, so small merges into a large table are cheaper
-    with more ``buckets``. Their number is fixed by the first write.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, path, f"bucket_of_{buckets}")
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-
-    def merge(self, rows: DataFrame, combine: Combine, mark: Mark | None = None) -> None:
-        """:meth:`Table.merge` for rows that lack the bucket column."""
-        super().merge(rows.withColumn(self.partition_by, self._bucket), combine, mark)

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tenantry.session import STATE_ON_DISK, temporary_defaults
 from tenantry.sources.schemas import SCHEMAS
 from tenantry.sources.storage import materialize
 from tenantry.sources.tables import Table
@@ -49,16 +50,14 @@ class StreamJob(ABC):
         """What the tables hold now."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job: ``every`` so often, such as ``"1 minute"``, or until it has caught up."""
+        """Start or resume the job: ``every`` so often, such as ``"1 minute"``, or until it has caught up.
+
+        State is kept in RocksDB unless the session names another store.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/_checkpoints/{self.name}")
-            .trigger(**trigger)
-            .foreachBatch(self._handle)
-            .start()
-        )
+        writer = self.stream().writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._handle)
+        with temporary_defaults(self.spark, STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.output}/_checkpoints/{self.name}").start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the :meth:`result`."""

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tenantry.functions.measures import ratio, total
 from tenantry.functions.months import month_start
 from tenantry.operators.joins import not_null
-from tenantry.plans.rollups import MonthlyRollup
+from tenantry.operators.ranking import first_per_group
+from tenantry.plans.rollups import LiveRollup
 from tenantry.sales.goals import with_regional_goal
 from tenantry.sales.netting import MOVE_OUT, movements, net, placed_bookings, sum_nets
-from tenantry.sources.tables import DEFAULT_BUCKETS, BucketedTable
+from tenantry.sources.merging import MergedTable
 from tenantry.streaming.job import StatefulStreamJob, StreamJob
 
 _LEDGER = "desk_transactions"
@@ -64,19 +65,17 @@ class TransactionIngest(StatefulStreamJob):
         return stored.select("transaction_id", "month", "account_uuid", "region", "desks_changed", "outcome")
 
 
-@dataclass
 class AccountBalances(StatefulStreamJob):
     """Keeps each account's net desks and latest action, whatever order its bookings arrive in."""
 
     name = "account_balances"
     output_mode = "update"
 
-    buckets: int = DEFAULT_BUCKETS
-
     @property
-    def balances(self) -> BucketedTable:
-        """The stored record of each account."""
-        return BucketedTable(self.spark, f"{self.output}/{self.name}", "account_uuid", self.buckets)
+    def balances(self) -> MergedTable:
+        """The stored record of each account, with the ``batch`` that last changed it."""
+        path = f"{self.output}/{self.name}"
+        return MergedTable(self.spark, path, lambda rows: first_per_group(rows, ["account_uuid"], [F.desc("batch")]))
 
     def stream(self) -> DataFrame:
         latest = F.max(F.struct("date_reserved_local", "transaction_id", "account_name", "action_type"))
@@ -95,10 +94,10 @@ class AccountBalances(StatefulStreamJob):
         )
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.balances.upsert(batch, ["account_uuid"], number)
+        self.balances.merge(batch.withColumn("batch", F.lit(number).cast("bigint")).hint("rebalance"), number)
 
     def result(self) -> DataFrame:
-        return self.balances.read().drop(self.balances.partition_by)
+        return self.balances.read().drop("batch")
 
 
 @dataclass
@@ -142,8 +141,9 @@ class SalesVsGoal(StreamJob):
         return self.arriving(_LEDGER)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        sales = MonthlyRollup(
-            self.spark, f"{self.output}/{self.name}", lambda moves: net(moves, self._keys), self._against_goal
+        keys = list(self._keys)
+        sales = LiveRollup(
+            self.spark, f"{self.output}/{self.name}", keys, lambda moves: net(moves, keys), self._against_goal
         )
         sales.absorb(movements(placed_bookings(batch, self.inputs.locations), *self._keys), number)
 

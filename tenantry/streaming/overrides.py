@@ -1,13 +1,13 @@
 """Deciding on override sheet rows as they are entered."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantry.overrides import decisions
 from tenantry.overrides.sheet import flag_known
+from tenantry.sources.storage import materialize_observing
+from tenantry.sources.warehouse import BROADCAST_BYTES
 from tenantry.streaming.job import StreamJob
 
 
@@ -27,23 +27,25 @@ class OverrideEnrichment(StreamJob):
         if not overrides.exists():
             overrides.replace(self.inputs.overrides)
         if not known.exists():
-            known.replace(overrides.read().select("company_uuid"))
+            known.replace(overrides.read().select("company_uuid").distinct())
         return super().start(every)
 
     def stream(self) -> DataFrame:
         return self.arriving("override_sheet")
 
     def write(self, batch: DataFrame, number: int) -> None:
-        rows = flag_known(batch, self.table("known_accounts").read())
-        decided = decisions.decide(rows.where(~F.col("known")), self.inputs.payloads)
         log = self.table(self.name)
-        entries = decided.unionByName(rows.where("known"), allowMissingColumns=True)
-        log.append(entries.withColumn("batch", F.lit(number).cast("bigint")), number)
-
-        # A repeated batch follows the decisions logged the first time, not today's lookup answers.
-        logged, now = log.read().where(F.col("batch") == number), datetime.now(UTC)
-        self.table("company_history").append(decisions.history_rows(logged, now), number)
-        self.table("override_rejects").append(decisions.alert_rows(logged, now), number)
+        if not log.has_reached(number):
+            rows = flag_known(batch, self._known_among(batch))
+            decided = decisions.decide(rows.where(~F.col("known")), self.inputs.payloads)
+            entries = decided.unionByName(rows.where("known"), allowMissingColumns=True)
+            stamps = {"batch": F.lit(number).cast("bigint"), "decided_at": F.current_timestamp()}
+            log.append(entries.withColumns(stamps), number)
+
+        # A repeated batch follows the decisions and the time logged at first, not today's lookup answers.
+        logged, decided_at = log.read_last_write(), F.col("decided_at")
+        self.table("company_history").append(decisions.history_rows(logged, decided_at), number)
+        self.table("override_rejects").append(decisions.alert_rows(logged, decided_at), number)
         self.table("organization_overrides").append(decisions.override_rows(logged), number)
 
     def result(self) -> DataFrame:
@@ -51,3 +53,11 @@ class OverrideEnrichment(StreamJob):
         organization = F.col("profile.company_id").alias("organization_uuid")
         log = self.table(self.name).read()
         return log.select("row_no", "uuid", "parent_domain", outcome.alias("outcome"), organization)
+
+    def _known_among(self, batch: DataFrame) -> DataFrame:
+        """The known accounts that a batch asks about. For a small batch, the others are not shuffled."""
+        asked, found = materialize_observing(batch.select("uuid").distinct(), size=F.sum(F.octet_length("uuid")))
+        known = self.table("known_accounts").read()
+        if (found["size"] or 0) > BROADCAST_BYTES:
+            return known
+        return known.join(F.broadcast(asked), F.col("company_uuid").eqNullSafe(F.col("uuid")), "left_semi")

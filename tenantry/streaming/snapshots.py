@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.measures import ratio
 from tenantry.operators.joins import not_null
-from tenantry.plans.rollups import MonthlyRollup
+from tenantry.plans.rollups import LiveRollup
 from tenantry.streaming.job import StreamJob
 
-_KEYS = ("month", "location_uuid")
+_KEYS = ["month", "location_uuid"]
 
 
 class LocationOccupancy(StreamJob):
@@ -27,7 +27,7 @@ class LocationOccupancy(StreamJob):
         return not_null(offered.unionByName(occupied, allowMissingColumns=True), *_KEYS)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        MonthlyRollup(self.spark, f"{self.output}/{self.name}", _per_account, _per_location).absorb(batch, number)
+        LiveRollup(self.spark, f"{self.output}/{self.name}", _KEYS, _per_account, _per_location).absorb(batch, number)
 
     def result(self) -> DataFrame:
         return self.table(self.name).read()

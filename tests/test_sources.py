@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantry.sources import deliveries, tables
+from tenantry.sources.merging import MergedTable
 from tenantry.sources.schemas import SCHEMAS, SchemaError
 from tenantry.sources.storage import Folder, work_folder
 from tenantry.sources.tables import Table
@@ -103,13 +104,45 @@ def test_a_view_shows_the_version_that_was_exposed(spark, output):
     table.expose_as("default.numbers")
     table.append(spark.range(1, 2))
     assert_rows(spark.table("default.numbers"), [(0,)])
-    with pytest.raises(ValueError, match="needs compacting"):
-        table.expose_as("default.numbers")
-    table.compact()
     table.expose_as("default.numbers")
     assert_rows(spark.table("default.numbers"), [(0,), (1,)])
 
 
+def test_a_partitioned_table_must_be_one_write_for_a_view(spark, output):
+    table = Table(spark, output, "month")
+    for month in (JAN, FEB):
+        table.append(churn(spark, (month, "a", 1)))
+    with pytest.raises(ValueError, match="needs compacting"):
+        table.expose_as("default.losses")
+    table.compact()
+    table.expose_as("default.losses")
+    assert_rows(spark.table("default.losses"), [("a", 1, JAN), ("a", 1, FEB)])
+
+
+def summed(spark, path):
+    return MergedTable(spark, path, lambda rows: rows.groupBy("id").agg(F.sum("desks").alias("desks")))
+
+
+def test_one_row_merged_into_a_large_table_writes_one_row(spark, output):
+    table = summed(spark, output)
+    table.merge(spark.range(100_000).withColumn("desks", F.col("id")), mark=0)
+    for mark in (1, 2, 3, 4, 5, 5):
+        table.merge(spark.sql("SELECT 7L AS id, 1L AS desks"), mark)
+    assert sum(pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet")) == 100_005
+    assert_rows(table.read().where("id IN (7, 8)"), [(7, 12), (8, 8)])
+
+
+def test_changes_as_large_as_the_table_are_compacted_into_it(spark, output):
+    table = summed(spark, output)
+    for mark in range(4):
+        table.merge(spark.sql("SELECT 7L AS id, 1L AS desks"), mark)
+    with stopped_at("output", after=1):
+        table.merge(spark.sql("SELECT 7L AS id, 1L AS desks"), mark=4)
+    table.merge(spark.sql("SELECT 7L AS id, 1L AS desks"), mark=4)
+    assert_rows(table.changes.read(), [(7, 4), (7, 1)])
+    assert_rows(table.read(), [(7, 5)])
+
+
 def test_reading_a_table_never_written_fails(spark, output):
     with pytest.raises(FileNotFoundError):
         Table(spark, output).read()

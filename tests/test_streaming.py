@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tenantry.session import STATE_ON_DISK, temporary_settings
 from tenantry.streaming.ledger import AccountBalances, MoveOutAlerts, SalesVsGoal, TransactionIngest
 from tenantry.streaming.overrides import OverrideEnrichment
 from tenantry.streaming.snapshots import LocationOccupancy
@@ -97,6 +98,35 @@ def test_upgrades_are_netted_across_batches(make, table):
     assert_rows(job.catch_up(), [("East", JAN, 0, 2, 4.0, 0.5), ("East", JUNE, 1, 0, 0.0, None)])
 
 
+@pytest.mark.parametrize(("kind", "most_rows"), [(AccountBalances, 1), (SalesVsGoal, 2)])
+def test_a_late_row_writes_little_however_much_is_stored(make, output, kind, most_rows):
+    def transfer(number, account):
+        return number, EARLY, f"account {account}", "A", "e", "Transfer In", "Resize", 1, LATE
+
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet"))
+
+    job = make(kind)
+    arrive(job, *(transfer(number, number) for number in range(5000)))
+    job.catch_up()
+    before = rows_written()
+    arrive(job, transfer(5000, 7))
+    (total,) = job.catch_up().groupBy().sum("net_desks" if kind is AccountBalances else "upgrades").first()
+    assert (total, rows_written() - before) == (5001, most_rows)
+
+
+def test_state_is_kept_on_disk_in_a_session_that_names_no_store(spark, make):
+    job = make(TransactionIngest)
+    arrive(job, booking(1, LATE, 1))
+    with temporary_settings(spark, STATE_ON_DISK):
+        for setting in STATE_ON_DISK:
+            spark.conf.unset(setting)
+        query = job.start()
+        query.awaitTermination()
+        assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+    assert "rocksdbPutCount" in query.recentProgress[0]["stateOperators"][0]["customMetrics"]
+
+
 def test_a_file_with_an_old_date_is_still_taken_in(make):
     job = make(SalesVsGoal)
     arrive(job, booking(1, LATE, 1))
@@ -140,3 +170,13 @@ def test_sheet_rows_are_judged_alone_whatever_the_batches(make):
     assert_rows(overrides, [("old", "ana"), ("new", "ana"), ("new", "ben")])
     assert_rows(job.table("company_history").read().select("company_id"), [("org-big",)] * 2)
     assert_rows(job.table("override_rejects").read().select("row_no"), [(4,)])
+
+
+def test_a_resumed_batch_stamps_profiles_and_alerts_alike(make):
+    job = make(OverrideEnrichment)
+    arrive(job, (1, "new", "N", "big.example", "ana"), (2, "typo", "T", "bgi.example", "ben"), table="override_sheet")
+    with stopped_at("override_rejects"):
+        job.catch_up()
+    job.catch_up()
+    profile, alert = (job.table(name).read().first() for name in ("company_history", "override_rejects"))
+    assert profile["_run_at"] == alert["_run_at"]
