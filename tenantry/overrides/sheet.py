@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions.text import blank_to_null, is_domain, is_uuid, tidy_domain, tidy_id
-from tenantry.operators.joins import flag_matches
+from tenantry.operators.joins import flag_matches, not_null, spread_lookup
 
 
 def tidy_sheet(sheet: DataFrame) -> DataFrame:
@@ -32,11 +32,20 @@ def new_rows(sheet: DataFrame, overrides: DataFrame) -> DataFrame:
 
 
 def applied_rows(sheet: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Every sheet row beside each distinct override stored for its account."""
+    """Every sheet row that is not new, beside each distinct override stored for its account.
+
+    The join is salted, because an account with many rows on both sides puts out far more than it takes in.
+    """
     entered = sheet.select(
         "row_no", "uuid", F.col("parent_domain").alias("sheet_domain"), F.col("decided_by").alias("sheet_decided_by")
     )
-    return entered.join(overrides.distinct(), F.col("uuid") == F.col("company_uuid")).select(
+    # Inside a struct, a null id equals a null id.
+    entered = entered.withColumn("account", F.struct("uuid"))
+    stored = overrides.distinct().withColumns(
+        {"account": F.struct(F.col("company_uuid").alias("uuid")), "is_stored": F.lit(True)}
+    )
+    paired = spread_lookup(entered, stored, "account", "row_no").where("is_stored")
+    return paired.select(
         "row_no",
         "uuid",
         "organization_uuid",
@@ -52,4 +61,5 @@ def sheet_drift(sheet: DataFrame, overrides: DataFrame) -> DataFrame:
     domain_differs = ~F.col("sheet_domain").eqNullSafe(F.col("stored_domain"))
     author_differs = ~F.col("sheet_decided_by").eqNullSafe(F.col("stored_decided_by"))
     changed = F.when(~author_differs, "domain").when(~domain_differs, "decided_by").otherwise("both")
-    return applied_rows(sheet, overrides).where(domain_differs | author_differs).withColumn("changed", changed)
+    paired = applied_rows(not_null(sheet, "uuid"), overrides)
+    return paired.where(domain_differs | author_differs).withColumn("changed", changed)

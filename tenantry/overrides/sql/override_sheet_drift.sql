@@ -5,4 +5,4 @@ SELECT *, CASE
         WHEN sheet_decided_by IS DISTINCT FROM stored_decided_by THEN 'decided_by'
     END AS changed
 FROM {{applied_override_rows}}
-WHERE changed IS NOT NULL
+WHERE uuid IS NOT NULL AND changed IS NOT NULL

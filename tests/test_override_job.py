@@ -4,11 +4,12 @@ from datetime import timedelta
 import pytest
 
 from tenantry.definitions import load_sql
+from tenantry.overrides.queries import applied_override_rows, new_override_rows
 from tenantry.plans.override_run import OverrideJob, company_history_append, override_reject_alerts
 from tenantry.settings import OVERRIDE_RUN_AT
 from tests.comparing import assert_rows, records, run_sql
 from tests.stopping import stopped_at
-from tests.warehouses import answer, parse_object, write_warehouse
+from tests.warehouses import answer, parse_object, read_rows, write_warehouse
 
 TODAY, TOMORROW = OVERRIDE_RUN_AT, OVERRIDE_RUN_AT + timedelta(days=1)
 
@@ -103,8 +104,30 @@ def test_a_stopped_run_is_completed_even_if_the_sheet_has_changed(spark, tmp_pat
 def test_applying_corrections_twice_changes_only_the_outcome(spark, tmp_path, output):
     job = OverrideJob(spark, warehouse(tmp_path / "source"), output)
     corrected = ("old", "org-big", "big.example", "ben")
-    job.apply_corrections()
-    assert_rows(job.overrides.read(), [(*corrected, "replaced"), (*ADDED[1], "inserted")])
+    assert_rows(job.apply_corrections(), [(*corrected, "replaced"), (*ADDED[1], "inserted")])
     job.run(TODAY)
-    job.apply_corrections()
-    assert_rows(job.overrides.read(), [(*corrected, "replaced"), (*ADDED[1], "replaced")])
+    assert_rows(job.overrides.read(), [corrected, ADDED[1]])
+    assert_rows(job.apply_corrections(), [(*corrected, "replaced"), (*ADDED[1], "replaced")])
+
+
+def test_every_sheet_row_is_either_new_or_applied(spark, source):
+    new = {row.row_no for row in new_override_rows(spark, source).collect()}
+    applied = {row.row_no for row in applied_override_rows(spark, source).collect()}
+    assert not new & applied
+    assert new | applied == {row["row_no"] for row in read_rows(source, "override_sheet")}
+
+
+def test_plain_sql_sees_the_rows_of_all_finished_runs(spark, tmp_path, output):
+    def counts():
+        return [spark.sql(f"SELECT count(*) FROM {view}").first()[0] for view in views]
+
+    views = ["default.overrides", "default.history", "default.rejects"]
+    source = warehouse(tmp_path / "source", [*SHEET[:3], (4, "url", "Url", "https://www.Big.example/", "ana")])
+    job = OverrideJob(spark, source, output, views)
+    job.run(TODAY)
+    with stopped_at("organization_overrides"):
+        job.run(TOMORROW, tidy_domains=True)
+    assert counts() == [4, 2, 1]
+    job.run(TOMORROW, tidy_domains=True)
+    assert counts() == [5, 3, 1]
+    assert [len(spark.table(view).columns) for view in views[:2]] == [4, 58]

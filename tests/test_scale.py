@@ -11,7 +11,7 @@ from tenantry.catalog import QUERIES
 from tenantry.companies.organizations import organization_desks
 from tenantry.occupancy.facts import monthly_openings
 from tenantry.operators import joins
-from tenantry.overrides.sheet import new_rows
+from tenantry.overrides.sheet import applied_rows, new_rows
 from tests.comparing import assert_rows
 from tests.plan_checks import plan_of, run_with_plans
 from tests.warehouses import frame
@@ -73,6 +73,15 @@ def test_a_hot_key_of_a_wide_lookup_is_spread_over_tasks(skewed):
     assert max(count for _, count in per_task) < 20_000 / 2
 
 
+def test_the_pairs_of_a_hot_account_are_made_in_many_tasks(skewed):
+    cells = {"parent_domain": F.lit("a.example"), "decided_by": F.lit("ana")}
+    overrides = skewed.where("row_no < 30").selectExpr("uuid AS company_uuid", "string(row_no) AS organization_uuid")
+    pairs = applied_rows(skewed.withColumns(cells), overrides.withColumns(cells))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 * 10 + 20
+    assert max(per_task) < sum(per_task) / 2
+
+
 @pytest.mark.parametrize("name", ["account_sales_global", "cohort_retention", "corporate_families"])
 def test_a_result_outlives_everything_that_executors_held(spark, messy, name):
     result = QUERIES[name](spark, messy)
