@@ -119,12 +119,15 @@ def with_profile(answers: DataFrame, *names: str) -> DataFrame:
     names = names or tuple(_PATHS)
     declared = _pruned(PROFILE_SCHEMA, {"id", "metrics.employees", *(_PATHS[name] for name in names)})
     company_id, employees = F.col("_parsed.id"), F.col("_parsed.metrics.employees")
-    typed = {"company_id": company_id.cast("string"), "employees": documents.as_integer(employees)}
+    typed = {
+        "company_id": F.when(~documents.json_type(company_id).isin("object", "array"), company_id.cast("string")),
+        "employees": documents.as_integer(employees),
+    }
     reason = (
         F.when(F.col("payload").isNull(), "no_payload")
         .when(F.col("_parsed").isNull(), "not_an_object")
         .when(F.col("_parsed.metrics").isNull(), "no_metrics")
-        .when(employees.isNull(), "no_employees")
+        .when(employees.isNull() & ~documents.has_key("payload", "metrics", "employees"), "no_employees")
     )
     # A generator's output is computed once; a plain column would be parsed again by every filter.
     parsed = answers.withColumn("_parsed", F.explode(F.array(documents.parse_object("payload", declared))))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.companies import families, organizations
+from tenantry.companies import changes, families, organizations
 from tenantry.operators.regions import reported
 from tenantry.sources.storage import work_folder
 from tenantry.sources.tables import Table
@@ -49,3 +49,8 @@ def corporate_families(spark: SparkSession, source: str) -> DataFrame:
 def canonical_domains(spark: SparkSession, source: str) -> DataFrame:
     """The ultimate parent's domain for every looked-up domain."""
     return families.canonical_domains(Warehouse(spark, source).payloads)
+
+
+def company_profile_changes(spark: SparkSession, source: str) -> DataFrame:
+    """What each newer lookup answer changed in a company's profile, and whether it crossed 500 employees."""
+    return changes.profile_changes(Warehouse(spark, source).payloads)

@@ -4,7 +4,7 @@ WITH parsed AS (
 ), objects AS (
     SELECT domain, payload, CASE WHEN json_type(value) = 'OBJECT' THEN value END AS doc FROM parsed
 )
-SELECT *, doc ->> '$.id' AS company_id,
+SELECT *, CASE WHEN json_type(doc, '$.id') NOT IN ('OBJECT', 'ARRAY') THEN doc ->> '$.id' END AS company_id,
     json_type(doc, '$.metrics.employees') IS NOT NULL AS is_valid,
     CASE WHEN json_type(doc, '$.metrics.employees') LIKE '%BIGINT'
         THEN TRY_CAST(doc ->> '$.metrics.employees' AS BIGINT) END AS employees

@@ -6,6 +6,7 @@ the opposite.
 """
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,22 +23,49 @@ def is_object(text: Column | str) -> Column:
     """Whether ``text`` is one well-formed JSON object and nothing more.
 
     The text is skimmed as the first item of a list. Only if it is whole does a marker put behind
-    it come out as the second.
+    it come out as the second. The marker is the text's own digest, which it cannot contain.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    items = F.from_json(framed, "array<struct<_end_of_text: boolean>>", _STANDARD_JSON)
-    return items.eqNullSafe(F.array(*(F.struct(F.lit(mark).alias("_end_of_text")) for mark in (None, True))))
+    digest = F.md5(text)
+    framed = F.concat(F.lit("["), text, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+
+    def ends_in_marker(items: Column) -> Column:
+        return (F.array_size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["digest"] == digest)
+
+    skimmed = F.array(F.from_json(framed, "array<struct<digest: string>>", _STANDARD_JSON))
+    return F.exists(skimmed, ends_in_marker).eqNullSafe(True)
+
+
+def has_key(text: Column | str, holder: str, key: str) -> Column:
+    """Whether the object under the top-level key ``holder`` has ``key``, whatever its value."""
+    entries = F.from_json(text, f"`{holder}` map<string, string>", _STANDARD_JSON)[holder]
+    return F.map_contains_key(entries, key).eqNullSafe(True)
 
 
 def parse_object(text: Column | str, declared: T.StructType) -> Column:
     """The ``declared`` keys of a JSON object; null if ``text`` is anything else.
 
-    A value of another JSON type than declared nulls only its own field. A field declared as a
-    variant takes any value, and is SQL null only if its key is missing.
+    A value of another JSON type than declared nulls only its own field; so does a list of text with
+    an item that is neither text nor null. A field declared as a variant takes any value.
     """
+
+    def fitted(raw: Column) -> Column:
+        # Of all JSON values, only strings can be cast to binary.
+        fields = raw.try_cast(_with_text_as(declared, T.BinaryType())).cast(declared)
+        for path, items in _text_lists(raw, declared):
+            fits = F.forall(items, lambda item: item.isNull() | F.schema_of_variant(item).isin("STRING", "VOID"))
+            fields = fields.withField(path, F.when(fits, items.cast("array<string>")))
+        return fields
+
     parsed = F.from_json(text, _with_text_as(declared, T.VariantType()), _STANDARD_JSON)
-    # Of all JSON values, only strings can be cast to binary.
-    return F.when(is_object(text), parsed.try_cast(_with_text_as(declared, T.BinaryType())).cast(declared))
+    return F.when(is_object(text), F.transform(F.array(parsed), fitted)[0])
+
+
+def _text_lists(value: Column, declared: T.StructType, prefix: str = "") -> Iterator[tuple[str, Column]]:
+    for field in declared:
+        if isinstance(field.dataType, T.StructType):
+            yield from _text_lists(value[field.name], field.dataType, f"{prefix}{field.name}.")
+        elif field.dataType == T.ArrayType(T.StringType()):
+            yield prefix + field.name, value[field.name]
 
 
 def _with_text_as(kind: T.DataType, stand_in: T.DataType) -> T.DataType:

@@ -27,13 +27,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
-def number_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, numbering the rows from 1 without gaps, in no particular order.
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = ()) -> DataFrame:
+    """Add ``name``, numbering the rows from 1 without gaps: by ``order`` if given, else anyhow.
 
     Each partition numbers its own rows and starts where the one before it ends. The rows are
     stored first, so that a task run again hands out the same numbers.
     """
-    stored = materialize(rows).withColumns(
+    stored = materialize(rows.orderBy(*order) if order else rows).withColumns(
         {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
     )
     sizes = dict(stored.groupBy("_partition").count().collect())

@@ -83,7 +83,7 @@ def test_an_unfit_value_nulls_only_its_field(spark):
         (1, '{"a": 1}', (True, 2.0), ["é", None], "z"),
         (None, None, (None, None), None, "z"),
         (None, None, None, None, "z"),
-        (None, None, (None, 0.5), [None, "b"], "z"),
+        (None, None, (None, 0.5), None, "z"),
     ]
 
 

@@ -3,6 +3,7 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import types as T
 
 from tenantry.companies.profiles import PROFILE_SCHEMA, with_profile
@@ -39,14 +40,16 @@ def damaged(text, generator):
 
 def fitted(value, name, kind):
     if name == "id" and kind == T.VariantType():
-        return value if value is None or type(value) is str else json.dumps(value, separators=(",", ":"))
+        if value is None or type(value) in (list, dict):
+            return None
+        return value if type(value) is str else json.dumps(value)
     if kind == T.DoubleType():
         return float(value) if type(value) in (int, float) else None
     if type(value) is not type(FITTING[kind]):
         return None
     if type(value) is int:
         return value if abs(value) < 2 ** (31 if kind == T.IntegerType() else 63) else None
-    return [item if type(item) is str else None for item in value] if type(value) is list else value
+    return None if type(value) is list and any(item is not None and type(item) is not str for item in value) else value
 
 
 def flat_values(document, schema):
@@ -74,3 +77,18 @@ def test_damage_nulls_exactly_what_it_touches(spark):
         document = parse_object(row["payload"])
         assert row["reason"] == reason_for(document), row["payload"]
         assert list(row["profile"].values()) == list(flat_values(document, PROFILE_SCHEMA)), row["payload"]
+
+
+@pytest.mark.parametrize(
+    ("payload", "reason", "company_id", "tags"),
+    [
+        ('{"id":"a","tags":["x",1,{"k":2}],"metrics":{"employees":1}}', None, "a", None),
+        ('{"id":{"k":1},"tags":["x",null],"metrics":{"employees":1}}', None, None, ["x", None]),
+        ('{"id":"a","digest":true,"_end_of_text":true,"metrics":{"employees":1}}', None, "a", None),
+        ('{"id":"a","metrics":{"employees":{"k":1,"k":2}}}', None, "a", None),
+        ('{"id":"a","metrics":{"employees":1}},{"_end_of_text":true,"digest":""}] junk', "not_an_object", None, None),
+    ],
+)
+def test_contrived_answers(spark, payload, reason, company_id, tags):
+    row = with_profile(frame(spark, "company_payloads", [("d", payload)]), "company_id", "tags").first()
+    assert (row.reason, *row.profile) == (reason, company_id, tags)
