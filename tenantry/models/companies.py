@@ -1,25 +1,19 @@
 """Filling the gaps in company profiles: headcount and sector."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.companies.profiles import valid_answers, with_profile
 from tenantry.models.fitting import features_of, fit_amounts, is_held_out, predict
-from tenantry.operators.joins import not_null
+from tenantry.operators.joins import lookup, not_null
 from tenantry.settings import ENTERPRISE_EMPLOYEES
-from tenantry.sources.storage import materialize, materialize_observing
+from tenantry.sources.storage import materialize
 
 # Profile columns that rise or fall with a company's size.
 SIZE_SIGNALS = ("annual_revenue", "raised", "market_cap", "twitter_followers", "alexa_global_rank", "alexa_us_rank")
 
-# No estimate exceeds this, however wild a profile's figures are.
-LARGEST_HEADCOUNT = 1e7
-
-# The sector model knows at most this many words, the commonest, which bounds its size.
-VOCABULARY = 2**16
+# The exponential of anything much larger is no finite double.
+_LARGEST_EXPONENT = 700.0
 
 
 def _identified(parsed: DataFrame) -> DataFrame:
@@ -44,7 +38,7 @@ def employee_count_estimates(payloads: DataFrame, enterprise_from: int = ENTERPR
     examples = not_null(companies.where(~F.col("held_out")), "employees").select(
         "features", F.log("employees").alias("label"), F.lit(1.0).alias("weight")
     )
-    estimate = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(LARGEST_HEADCOUNT))
+    estimate = F.greatest(F.exp(F.least("prediction", F.lit(_LARGEST_EXPONENT))), F.lit(1.0))
     return predict(fit_amounts(examples, len(terms)), companies).select(
         "domain",
         "employees",
@@ -55,21 +49,32 @@ def employee_count_estimates(payloads: DataFrame, enterprise_from: int = ENTERPR
 
 
 def sector_predictions(payloads: DataFrame) -> DataFrame:
-    """Predict every company's sector from the words of its description and tags, by naive Bayes."""
+    """Predict every company's sector from the words of its description and tags, by naive Bayes.
+
+    The model is a table of counts that is joined to the words, so neither words nor sectors are
+    limited in number. A company chooses among the sectors that share a word with it; without any,
+    it gets the commonest.
+    """
     profiles = _identified(with_profile(payloads, "company_id", "sector", "description", "tags"))
-    text = F.lower(F.concat_ws(" ", "description", "tags"))
-    # Splitting an empty text gives one empty word, so there is always a vocabulary.
-    words = F.split(text, r"[^\p{L}\p{N}]+")
-    is_training = ~F.col("held_out") & F.col("sector").isNotNull()
-    companies, found = materialize_observing(
-        profiles.select("domain", "sector", "held_out", words.alias("words")),
-        sectors=F.sort_array(F.collect_set(F.when(is_training, F.col("sector")))),
-    )
-    predicted = F.lit(None).cast("string")
-    if found["sectors"]:
-        sectors = F.lit(list(found["sectors"]))
-        examples = companies.where(is_training).withColumn("label", F.array_position(sectors, F.col("sector")) - 1)
-        counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY)
-        companies = Pipeline(stages=[counts, NaiveBayes()]).fit(examples).transform(companies)
-        predicted = F.get(sectors, F.col("prediction").cast("int"))
-    return companies.select("domain", "sector", "held_out", predicted.alias("predicted_sector"))
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "description", "tags")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    companies = materialize(profiles.select("domain", "sector", "held_out", words.alias("words")))
+    training = not_null(companies.where(~F.col("held_out")), "sector")
+    uses = materialize(training.select("sector", F.explode("words").alias("word")).groupBy("word", "sector").count())
+    sectors = training.groupBy("sector").agg(F.count("*").alias("size"), F.sum(F.size("words")).alias("all_words"))
+    vocabulary = uses.agg(F.count_distinct("word")).scalar()
+
+    # With add-one smoothing, a word that a sector never used has a count of one and adds nothing here.
+    mentions = companies.select("domain", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    evidence = mentions.join(uses, "word").groupBy("domain", "n_words", "sector")
+    evidence = evidence.agg(F.sum(_whole_log(F.col("count") + 1)).alias("evidence"))
+    cost = F.col("n_words") * _whole_log(F.col("all_words") + vocabulary) - _whole_log("size") - F.col("evidence")
+    scored = lookup(evidence, sectors, "sector").select("domain", F.struct(cost, "sector").alias("choice"))
+    best = scored.groupBy("domain").agg(F.min("choice")["sector"].alias("best"))
+    commonest = sectors.agg(F.min(F.struct(-F.col("size"), "sector"))["sector"]).scalar()
+    predicted = F.coalesce("best", commonest).alias("predicted_sector")
+    return companies.join(best, "domain", "left").select("domain", "sector", "held_out", predicted)
+
+
+def _whole_log(value: Column | str) -> Column:
+    """A logarithm in millionths. Integers add up alike in any order, so equal texts get equal scores."""
+    return F.round(F.log(value) * 1e6).cast("bigint")

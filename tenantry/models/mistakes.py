@@ -1,17 +1,18 @@
 """Ranking sheet rows by how likely their domain names the wrong company.
 
-Nobody labels mistakes, but they are easy to imitate: give a row some other company that the
+Mistakes need no labels, since they are easy to imitate: give a row some other company that the
 lookup knows. A model that tells such imitations from the entries as typed learns how much more
 typical of a mistake each kind of evidence is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.companies.profiles import valid_answers
 from tenantry.functions.text import name_key, overlap, trigrams
 from tenantry.models.fitting import features_of, fit_chances, predict
-from tenantry.operators.joins import lookup, not_null, salt
+from tenantry.operators.joins import lookup, not_null, spread_lookup
+from tenantry.operators.ranking import number_rows
 from tenantry.settings import ENTERPRISE_EMPLOYEES
 from tenantry.sources.storage import materialize
 
@@ -23,9 +24,10 @@ def override_mistake_scores(
 
     ``mistake_rate`` is the share of rows thought to be wrong; it scales the scores, not their order.
     """
-    companies = materialize(_companies(payloads))
+    companies = number_rows(materialize(_companies(payloads)), "number", ["parent_domain"])
     members = accounts.withColumnRenamed("account_uuid", "uuid").join(_peak_desks(occupied), "uuid", "full")
-    entries = lookup(sheet.join(companies, "parent_domain"), members, "uuid")
+    entries = spread_lookup(lookup(sheet, members, "uuid"), companies.drop("number"), "parent_domain", "row_no")
+    entries = materialize(not_null(entries, "company"))
     signs = _signs()
     examples = materialize(_evidence(_with_imitations(entries, companies))).withColumn("features", features_of(signs))
     if_wrong, if_right = mistake_rate * F.col("prediction"), (1 - mistake_rate) * (1 - F.col("prediction"))
@@ -62,15 +64,12 @@ def _peak_desks(occupied: DataFrame) -> DataFrame:
 def _with_imitations(entries: DataFrame, companies: DataFrame) -> DataFrame:
     """Each entry with its own ``company`` and, labelled true, with an arbitrary other one.
 
-    Entries and companies are shuffled together by hash, and an entry takes the company before it.
+    The other is drawn from the numbered companies by a hash of the row, so the data alone decide.
     """
-    both = entries.withColumns({"place": F.xxhash64("row_no"), "trigrams": trigrams(name_key("name"))}).unionByName(
-        companies.select(F.xxhash64("parent_domain").alias("place"), F.col("company").alias("other")),
-        allowMissingColumns=True,
-    )
-    other = F.last("other", ignorenulls=True).over(Window.partitionBy(salt(both, "place")).orderBy("place"))
+    drawn = F.pmod(F.xxhash64("row_no"), F.lit(max(companies.count(), 1))) + 1
+    entries = entries.withColumns({"number": drawn, "trigrams": trigrams(name_key("name"))})
     return (
-        not_null(both.withColumn("other", other), "row_no")
+        spread_lookup(entries, companies.select("number", F.col("company").alias("other")), "number", "row_no")
         .withColumn("choices", F.array("company", "other"))
         .drop("company")
         .select("*", F.posexplode("choices").alias("position", "company"))

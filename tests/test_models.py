@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tenantry.definitions import load_sql
 from tenantry.models import accounts, companies, locations, mistakes, queries
+from tenantry.session import temporary_settings
 from tenantry.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.warehouses import answer, frame, parse_object, read_rows
@@ -126,6 +127,37 @@ def test_a_single_company_without_text_can_be_learned_from(spark, sector):
     assert companies.employee_count_estimates(payloads).first().estimate == pytest.approx(40, rel=0.01)
 
 
+def test_rare_words_count_however_many_commoner_ones_there_are(spark):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    texts = [*[("Mining", common)] * 2, ("Retail", common), ("Retail", f"{common} bazaar"), (None, "bazaar")]
+    payloads = [
+        (str(at), answer("b", description=text, category={"sector": sector})) for at, (sector, text) in enumerate(texts)
+    ]
+    predictions = companies.sector_predictions(frame(spark, "company_payloads", payloads))
+    assert predictions.where("sector IS NULL").first().predicted_sector == "Retail"
+
+
+def test_a_headcount_may_be_as_large_as_the_examples_say(spark):
+    payloads = frame(spark, "company_payloads", [("d", answer("b", 50_000_000))])
+    assert companies.employee_count_estimates(payloads).first().estimate == pytest.approx(5e7, rel=0.01)
+
+
+def test_mistake_scores_do_not_depend_on_the_number_of_partitions(spark, samples):
+    def scores(partitions):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return queries.override_mistake_scores(spark, f"{samples}/sf0.01").collect()
+
+    assert scores("4") == scores("2000")
+
+
+def test_rows_that_checkers_found_wrong_rank_high(spark, large):
+    reviews = sorted(read_rows(large, "override_reviews"), key=lambda review: review["review_id"])
+    verdicts = {review["row_no"]: review["verdict"] for review in reviews if review["verdict"] in ("right", "wrong")}
+    scores = queries.override_mistake_scores(spark, large).toPandas()
+    scores = scores[scores.row_no.isin(verdicts)]
+    assert area_under_curve(scores.mistake_score, scores.row_no.map(verdicts) == "wrong") >= 0.7
+
+
 def test_planted_mistakes_rank_high(spark, large):
     generator, sheet = random.Random(1), read_rows(large, "override_sheet")
     planted = {row["row_no"]: generator.choice(sheet)["parent_domain"] for row in generator.sample(sheet, 200)}
