@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions.months import month_start, shift_month
 from tenantry.operators.joins import not_null
+from tenantry.sources.schemas import CALENDAR_MONTH
 
 # The two sides of a month in the fact: its beginning and its end.
 BEGINNING = "bom"
@@ -20,9 +21,19 @@ def opening_rows(occupancy: DataFrame) -> DataFrame:
 
 def monthly_openings(occupancy: DataFrame, *required: str) -> DataFrame:
     """The beginning-of-month rows that have a month and all ``required`` columns, dated the 1st."""
-    return not_null(opening_rows(occupancy), "month", *required).withColumn("month", month_start("month"))
+    return not_null(opening_rows(occupancy), "month", *required).withColumn("month", month_start(_date(occupancy)))
+
+
+def since_month(occupancy: DataFrame, month: date) -> DataFrame:
+    """The rows dated in a calendar month or later, as a plain range so that the scan can skip the others."""
+    return occupancy.where(_date(occupancy) >= shift_month(month, 0))
 
 
 def in_month(occupancy: DataFrame, month: date) -> DataFrame:
-    """The rows dated in one calendar month, as a plain range so that the scan can skip the others."""
-    return occupancy.where((F.col("month") >= shift_month(month, 0)) & (F.col("month") < shift_month(month, 1)))
+    """The rows dated in one calendar month."""
+    return since_month(occupancy, month).where(_date(occupancy) < shift_month(month, 1))
+
+
+def _date(occupancy: DataFrame) -> Column:
+    """A day in each row's month: the partition column where there is one, so that filters skip partitions."""
+    return F.col(CALENDAR_MONTH if CALENDAR_MONTH in occupancy.columns else "month")

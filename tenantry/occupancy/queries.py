@@ -1,10 +1,10 @@
 """Occupancy reports on the warehouse at ``source``."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.occupancy import drilldown, regional, reservables, sketches, trends
+from tenantry.occupancy import commitments, drilldown, regional, reservables, sketches, trends
 from tenantry.operators.regions import reported
 from tenantry.settings import GROWTH_RUN_AT
 from tenantry.sources.storage import work_folder
@@ -74,6 +74,13 @@ def region_month_backfill(spark: SparkSession, source: str, run_at: datetime = G
     return trends.region_month_backfill(tables.occupancy, reported(tables.locations), run_at)
 
 
+def daily_committed_occupancy(spark: SparkSession, source: str, run_date: date = GROWTH_RUN_AT.date()) -> DataFrame:
+    """Each location's occupancy rolled forward day by day with the ledger, and what that leaves unexplained."""
+    tables = Warehouse(spark, source)
+    locations = reported(tables.locations)
+    return commitments.daily_committed_occupancy(tables.occupancy, tables.transactions, locations, run_date)
+
+
 def vacancy_spells(spark: SparkSession, source: str) -> DataFrame:
     """Each stretch that a reservable stood empty, its cost in desk-months and its ending."""
     return reservables.vacancy_spells(Warehouse(spark, source).occupancy)

@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantry.functions.months import shift_month
+from tenantry.occupancy.facts import since_month
 from tenantry.occupancy.reservables import advance_tenancies, held_months, tenancies
 from tenantry.sources.storage import work_folder
 from tenantry.sources.tables import Table
@@ -23,7 +23,7 @@ def tenancy_history(spark: SparkSession, source: str, output: str | None = None)
     occupancy = Warehouse(spark, source).verified("bom_eom_occ_cap").occupancy
     merged_through = history.mark
     if merged_through:
-        occupancy = occupancy.where(F.col("month") >= shift_month(date.fromisoformat(merged_through), 1))
+        occupancy = since_month(occupancy, shift_month(date.fromisoformat(merged_through), 1))
     months = sorted(month for (month,) in held_months(occupancy).select("month").distinct().collect())
     if not merged_through:
         through, months = max(months[:-1], default=None), months[-1:]

@@ -12,9 +12,13 @@ UNREADABLE_LINE = "unreadable_line"
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export ``rows`` to a new folder of CSV files, keeping every cell's white space."""
-    rows.write.options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Export ``rows`` to a new folder of CSV files, keeping every cell's white space.
+
+    A file whose cells may hold line breaks is read in one task, so none gets more than ``rows_per_file``.
+    """
+    writer = rows.write.options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType, line_breaks: bool = True) -> DataFrame:

@@ -10,6 +10,9 @@ _INT = T.IntegerType()
 _LOCAL_TIME = T.TimestampNTZType()
 _STRING = T.StringType()
 
+# The column by which the occupancy load partitions the fact: each row's month, cut to its first day.
+CALENDAR_MONTH = "calendar_month"
+
 
 class SchemaError(ValueError):
     """Data lacks a declared column or holds one with another type."""

@@ -1,12 +1,14 @@
 """The input tables, read with their declared schemas."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantry.sources.schemas import SCHEMAS, require_columns
+from tenantry.functions.months import in_utc, utc_clock
+from tenantry.sources.schemas import CALENDAR_MONTH, SCHEMAS, require_columns
 from tenantry.sources.storage import Folder
 from tenantry.sources.tables import Table
 
@@ -39,12 +41,14 @@ class Warehouse:
                 require_columns(name, [column.lower() for column in stored.columns], SCHEMAS[name])
         return self
 
-    def table(self, name: str) -> DataFrame:
-        """The declared columns of the table ``name``."""
+    def table(self, name: str, *optional: str) -> DataFrame:
+        """The declared columns of the table ``name``, and those ``optional`` ones that a job has stored with it."""
         declared = SCHEMAS[name]
         if self._is_plain_parquet(name):
             return self.spark.read.schema(declared).parquet(f"{self.source}/{name}.parquet")
-        return self._as_stored(name).select([F.col(field.name).cast(field.dataType) for field in declared])
+        stored = self._as_stored(name)
+        columns = [F.col(field.name).cast(field.dataType) for field in declared]
+        return stored.select(*columns, *(column for column in optional if column in stored.columns))
 
     def _is_plain_parquet(self, name: str) -> bool:
         if self._folder is None:
@@ -77,7 +81,7 @@ class Warehouse:
     @property
     def occupancy(self) -> DataFrame:
         """The monthly fact: every reservable at the beginning and the end of each month."""
-        return self.table("bom_eom_occ_cap")
+        return self.table("bom_eom_occ_cap", CALENDAR_MONTH)
 
     @property
     def offered(self) -> DataFrame:
@@ -123,3 +127,21 @@ class Warehouse:
     def payloads(self) -> DataFrame:
         """What the company lookup answers for each domain, as JSON text."""
         return self.table("company_payloads")
+
+
+class PastWarehouse(Warehouse):
+    """The warehouse as a job at ``moment`` saw it, without later arrivals in the ledger or later facts."""
+
+    _MONTHLY_FACTS = ("bom_eom_occ_cap", "snapshot_desks", "snapshot_occupied_desks", "monthly_churn")
+
+    def __init__(self, spark: SparkSession, source: str, moment: datetime):
+        super().__init__(spark, source)
+        self.moment = moment
+
+    def table(self, name: str, *optional: str) -> DataFrame:
+        rows = super().table(name, *optional)
+        if name == "desk_transactions":
+            return rows.where(F.col("loaded_at") < utc_clock(self.moment))
+        if name in self._MONTHLY_FACTS:
+            return rows.where(F.col("month").isNull() | (F.col("month") <= in_utc(self.moment).date()))
+        return rows

@@ -3,12 +3,14 @@
 import json
 import logging
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
 from tenantry.companies.queries import account_organization_resolved
 from tenantry.definitions import load_sql
-from tenantry.plans.company_dimension import merge_company_answers
+from tenantry.occupancy.queries import fallback_occupancy
+from tenantry.plans.company_dimension import merge_company_answers, quarantine_table
 from tenantry.plans.fact_load import load_occupancy
 from tenantry.plans.monthly_sales import merge_new_sales
 from tenantry.plans.override_run import override_enrichment_run
@@ -73,7 +75,7 @@ def test_an_older_profile_never_replaces_a_newer_one(spark, tmp_path, output, or
     for name in order:
         companies = merge_company_answers(spark, deliver(tmp_path, name, *batches[name]), output)
     assert_rows(companies.select("company_id", "lookup_domain", "employees"), [("org", "b.example", 9)])
-    quarantine = Table(spark, f"{output}/companies_quarantine").read()
+    quarantine = quarantine_table(spark, output).read()
     assert_rows(quarantine.select("reason"), [("no_id",), ("unreadable_line",)])
 
 
@@ -94,6 +96,21 @@ def test_a_reloaded_month_replaces_only_its_own_rows(spark, tmp_path, output):
     assert_rows(load_occupancy(spark, source, again, output), [*unchanged, (FEB, "no_location", 1, 5)])
 
 
+def test_readers_of_the_loaded_fact_open_only_the_months_that_they_need(spark, tmp_path, output):
+    source = write_warehouse(
+        tmp_path / "source", dim_location=[("e", "East", False)], snapshot_desks=[(JAN, "e", "r", 9)]
+    )
+    header = ",".join(SCHEMAS["bom_eom_occ_cap"].names)
+    load_occupancy(spark, source, deliver(tmp_path, "jan.csv", header, "2019-01-01,e,a,r,9,2,9,2,bom"), source)
+    tenancy_history(spark, source, output)
+    load_occupancy(spark, source, deliver(tmp_path, "feb.csv", header, "2019-02-02,e,a,r,9,3,9,3,bom"), source)
+    (january,) = Path(source, "bom_eom_occ_cap").glob("*/calendar_month=2019-01-01")
+    # Deliberately unreadable, so that opening the partition fails the test.
+    (january / "broken.parquet").write_text("not Parquet")
+    assert_rows(fallback_occupancy(spark, source).select("month", "desk_occ_bom"), [(FEB, 3)])
+    assert_rows(tenancy_history(spark, source, output).select("valid_from", "valid_to", "months"), [(JAN, None, 2)])
+
+
 def test_a_late_downgrade_rewrites_only_its_month(spark, tmp_path, output):
     def transfer(number, month, desks, loaded_in):
         reserved, loaded = datetime(2019, month, 9), datetime(2019, loaded_in, 9)
