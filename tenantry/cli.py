@@ -10,10 +10,17 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tenantry.catalog import LOADS, QUERIES, STREAMS
+from tenantry.growth.editions import Edition
 from tenantry.session import build_session
 from tenantry.sources.tables import Table
 
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_CONVERTERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Edition: Edition.from_json,
+}
 
 _HELP = {
     "source": "folder of <table>.parquet, or catalog:<database>",
@@ -21,9 +28,19 @@ _HELP = {
     "delivery": "delivered file or folder",
     "arrivals": "folder with one subfolder of arriving Parquet files per table",
     "files_per_batch": "most files that one batch takes",
-    "buckets": "parts that the table is split into; fixed by its first write",
     "line_breaks": "quoted cells may hold line breaks",
     "view": "catalog view to point at the new table",
+    "views": "three catalog views to point at the overrides, the company history and the alerts",
+    "tidy_domains": "reduce hand-typed addresses to bare domains before looking them up",
+    "excluded_regions": "regions that get no rows; name none to show all",
+    "joint_ventures": "count sales at joint ventures and unknown locations too",
+    "zone": "time zone in which the window of company-wide sales ends",
+    "window_months": "months of company-wide sales",
+    "filler_region": "region that gets empty rows for the filler months",
+    "filler_months": "first days of the months to fill",
+    "editions": 'one JSON object per edition, such as {"name": "board", "window_months": 24}',
+    "old_run_at": "time of the run to compare with",
+    "run_date": "last day to report",
     "desks": "desks lost within seven days that raise an alert",
     "first_run": "first day to replay",
     "last_run": "last day to replay",

@@ -60,8 +60,9 @@ def overlap(first: str, second: str) -> Column:
     return ratio(shared, F.least(F.array_size(first), F.array_size(second)))
 
 
-def hash_keys(text: Column | str) -> tuple[Column, Column]:
-    """Two 60-bit integers: the first and the last 15 hexadecimal digits of the MD5 digest."""
+def hash_keys(column: Column | str) -> tuple[Column, Column]:
+    """Two 60-bit integers: the first and the last 15 hexadecimal digits of the MD5 digest of an id's text."""
+    text = (F.col(column) if isinstance(column, str) else column).cast("string")
     digest, digits = F.md5(text), F.lit(_HASH_DIGITS)
     return (
         F.conv(F.left(digest, digits), 16, 10).cast("bigint"),

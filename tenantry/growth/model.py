@@ -1,7 +1,8 @@
 """The growth table: a row per region and month, a company-wide row per month, and pre-opening fillers."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from tenantry.functions.measures import ratio, repeatable_sum
 from tenantry.functions.months import series_month
 from tenantry.growth.accounts import account_summary
+from tenantry.growth.editions import DAILY, Edition
 from tenantry.occupancy import regional
 from tenantry.occupancy.regional import MEMBER_COUNTS, REGION_MONTH
 from tenantry.operators.regions import reported
 from tenantry.retention.regional import with_churn
 from tenantry.sales.goals import regional_and_company_sales
-from tenantry.settings import ALL, EXCLUDED_REGIONS, PRE_OPENING_MONTHS
+from tenantry.sales.netting import all_bookings, owned_bookings
+from tenantry.settings import ALL
+from tenantry.sources.storage import materialize
 from tenantry.sources.warehouse import Warehouse
 
 INPUTS = (
@@ -87,39 +91,38 @@ ZERO_BEFORE_OPENING = ("churn_target", "churn_perc_to_target", "desk_churn", "ch
 class GrowthModel:
     """The growth table of a warehouse as of ``run_at``, whole or in parts."""
 
-    def __init__(
-        self,
-        tables: Warehouse,
-        run_at: datetime,
-        excluded_regions: Sequence[str] = EXCLUDED_REGIONS,
-        pre_opening: Sequence[tuple[str, date]] = PRE_OPENING_MONTHS,
-    ):
+    def __init__(self, tables: Warehouse, run_at: datetime, edition: Edition = DAILY):
         self.tables = tables
         self.run_at = run_at
-        self.excluded_regions = excluded_regions
-        self.pre_opening = pre_opening
+        self.edition = edition
 
     def regional_rows(self) -> DataFrame:
         """A row for every region and month that has occupancy."""
-        return self._with_sales(self._desk_measures())
+        return _in_table_form(self._with_sales(self.desk_measures().withColumn("is_company", F.lit(False))))
 
     def company_rows(self) -> DataFrame:
         """A row per month over all regions. Its sales are netted company-wide, not rolled up."""
-        return self._with_sales(_roll_up(self._desk_measures().withColumn("region", F.lit(ALL))))
+        return _in_table_form(self._with_sales(_roll_up(self.desk_measures().withColumn("is_company", F.lit(True)))))
 
-    def table(self) -> DataFrame:
-        """Regional rows, company rows and fillers together.
+    def rows_by_kind(self, desk_measures: DataFrame | None = None) -> DataFrame:
+        """All rows with their ``row_kind``: ``region``, ``all`` or ``filler``.
 
         Every region's measures are rolled up both by themselves and into the company row. That
         way the facts are read once for the two kinds of row.
         """
-        twice = self._desk_measures().withColumn("region", F.explode(F.array("region", F.lit(ALL))))
-        fillers = pre_opening_rows(self.tables.spark, self.pre_opening, self.run_at)
-        return self._with_sales(_roll_up(twice)).unionByName(fillers)
+        measures = self.desk_measures() if desk_measures is None else desk_measures
+        rows = self._with_sales(_roll_up(measures.withColumn("is_company", F.explode(F.lit([False, True])))))
+        rows = rows.withColumn("row_kind", F.when(F.col("is_company"), "all").otherwise("region"))
+        fillers = filler_rows(self.tables.spark, self.edition, self.run_at).withColumn("row_kind", F.lit("filler"))
+        return _in_table_form(rows, "row_kind").unionByName(fillers)
 
-    def _desk_measures(self) -> DataFrame:
+    def table(self, desk_measures: DataFrame | None = None) -> DataFrame:
+        """The distinct regional rows, company rows and fillers, from ``desk_measures`` if they are at hand."""
+        return self.rows_by_kind(desk_measures).drop("row_kind").distinct()
+
+    def desk_measures(self) -> DataFrame:
         """Occupancy, targets, churn and retention of every region and month that has occupancy."""
-        tables, locations = self.tables, reported(self.tables.locations, self.excluded_regions)
+        tables, locations = self.tables, reported(self.tables.locations, self.edition.excluded_regions)
         snapshots = regional.snapshot_occupancy(tables.offered, tables.occupied, locations, self.run_at)
         uncovered = regional.fallback_rows(tables.occupancy, tables.offered, locations)
         fallback = regional.fallback_levels(uncovered, self.run_at).withColumn("from_fact", F.lit(True))
@@ -131,30 +134,49 @@ class GrowthModel:
         return history.join(accounts, REGION_MONTH, "left").withColumns(members)
 
     def _with_sales(self, measures: DataFrame) -> DataFrame:
-        tables = self.tables
-        sales = regional_and_company_sales(tables.transactions, tables.locations, tables.goals, self.run_at)
+        tables, edition = self.tables, self.edition
+        bookings = (all_bookings if edition.joint_ventures else owned_bookings)(tables.transactions, tables.locations)
+        sales = regional_and_company_sales(bookings, tables.goals, self.run_at, edition.zone, edition.window_months)
         derived = {"report_month": F.col("month"), "sales_perc_to_goal": ratio("total_desk_sales", "sales_goal")}
-        return _in_table_form(measures.join(sales, REGION_MONTH, "left").withColumns(derived))
+        return measures.join(sales, [*REGION_MONTH, "is_company"], "left").withColumns(derived)
+
+
+def growth_editions(tables: Warehouse, run_at: datetime, editions: Sequence[Edition]) -> DataFrame:
+    """The growth table once per edition, under its name.
+
+    A region's desk measures are the same in every edition, so the large facts are read once for all.
+    """
+    if not editions or len({edition.name for edition in editions}) < len(editions):
+        raise ValueError("give at least one edition, and each a name of its own")
+    shown_in_none = sorted(set.intersection(*(set(edition.excluded_regions) for edition in editions)))
+    measures = materialize(GrowthModel(tables, run_at, Edition(excluded_regions=shown_in_none)).desk_measures())
+
+    def rows_of(edition: Edition) -> DataFrame:
+        rows = GrowthModel(tables, run_at, edition).table(reported(measures, edition.excluded_regions))
+        return rows.select(F.lit(edition.name).alias("edition"), "*")
+
+    return reduce(lambda rows, more: rows.union(more), map(rows_of, editions))
 
 
-def pre_opening_rows(spark: SparkSession, months: Sequence[tuple[str, date]], run_at: datetime) -> DataFrame:
-    """A filler for each region and month given, so that a late region's charts start with the others'."""
-    pairs = [F.struct(F.lit(region), F.lit(month)) for region, month in dict.fromkeys(months)]
+def filler_rows(spark: SparkSession, edition: Edition, run_at: datetime) -> DataFrame:
+    """A row for each of the edition's filler months, so that a late region's charts start with the others'."""
+    months = F.array(*map(F.lit, dict.fromkeys(edition.filler_months))).cast("array<date>")
     fillers = spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*pairs).cast("array<struct<region: string, report_month: date>>"))
+        F.lit(edition.filler_region).alias("region"), F.explode(months).alias("report_month")
     )
     values = {name: F.lit(0 if name in ZERO_BEFORE_OPENING else None) for name in COLUMNS.keys() - fillers.columns}
     return _in_table_form(fillers.withColumns({**values, "series_month": series_month("report_month", run_at)}))
 
 
 def _roll_up(measures: DataFrame) -> DataFrame:
-    """Combine the rows that share a month and ``region`` label; no group has more rows than there are regions."""
-    return measures.groupBy(REGION_MONTH).agg(
+    """Combine each month's rows that are flagged ``is_company``; no group has more rows than there are regions."""
+    label = F.when(F.col("is_company"), ALL).otherwise(F.col("region"))
+    return measures.groupBy("month", label.alias("region"), "is_company").agg(
         F.max("series_month").alias("series_month"),
         *(repeatable_sum(name).alias(name) for name in SUMMED),
         *(ratio(repeatable_sum(name), F.count(name)).alias(name) for name in AVERAGED),
     )
 
 
-def _in_table_form(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS.items()))
+def _in_table_form(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS.items()), *more)

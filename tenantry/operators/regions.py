@@ -9,8 +9,8 @@ from tenantry.settings import EXCLUDED_REGIONS
 
 
 def reported(locations: DataFrame, excluded: Sequence[str] = EXCLUDED_REGIONS) -> DataFrame:
-    """The locations that executive figures cover: those outside the ``excluded`` regions."""
-    return locations.where(~F.col("region").isin(*excluded))
+    """The locations that executive figures cover: those in a region that is not ``excluded``."""
+    return locations.where(F.col("region").isNotNull() & ~F.col("region").isin(*excluded))
 
 
 def wholly_owned(locations: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""The daily rebuild of the growth table."""
+"""The daily rebuild of the growth table, its editions, and the comparison of two runs."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.growth.model import INPUTS, GrowthModel
-from tenantry.settings import GROWTH_RUN_AT
+from tenantry.growth.changes import changed_cells
+from tenantry.growth.editions import DAILY, EDITIONS, Edition
+from tenantry.growth.model import INPUTS, GrowthModel, growth_editions
+from tenantry.settings import EARLIER_GROWTH_RUN_AT, GROWTH_RUN_AT
 from tenantry.sources.storage import work_folder
 from tenantry.sources.tables import Table
-from tenantry.sources.warehouse import Warehouse
+from tenantry.sources.warehouse import PastWarehouse, Warehouse
 
 
 def regional_growth_refresh(
@@ -17,17 +20,64 @@ def regional_growth_refresh(
     output: str | None = None,
     run_at: datetime = GROWTH_RUN_AT,
     view: str | None = None,
+    excluded_regions: Sequence[str] = DAILY.excluded_regions,
+    joint_ventures: bool = DAILY.joint_ventures,
+    zone: str = DAILY.zone,
+    window_months: int = DAILY.window_months,
+    filler_region: str = DAILY.filler_region,
+    filler_months: Sequence[date] = DAILY.filler_months,
 ) -> DataFrame:
     """Replace the table ``regional_growth`` under ``output`` with the figures as of ``run_at``.
 
     A missing input column fails the job before it writes, and the previous table stays readable
     until the new one is complete. Dashboards can read it through a catalog ``view``, which is
-    switched over last. Returns the stored rows.
+    switched over last. The other parameters are those of an edition. Returns the stored rows.
     """
-    growth = GrowthModel(Warehouse(spark, source).verified(*INPUTS), run_at).table()
-    table = Table(spark, f"{output or work_folder(spark, 'growth')}/regional_growth")
+    edition = Edition(DAILY.name, excluded_regions, joint_ventures, zone, window_months, filler_region, filler_months)
+    growth = GrowthModel(Warehouse(spark, source).verified(*INPUTS), run_at, edition).table()
+    return _publish(growth, output, "regional_growth", view)
+
+
+def growth_editions_refresh(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_at: datetime = GROWTH_RUN_AT,
+    view: str | None = None,
+    editions: Sequence[Edition] = EDITIONS,
+) -> DataFrame:
+    """Replace the table ``growth_editions``, which holds the growth table once per audience.
+
+    All editions become visible together. Returns the stored rows.
+    """
+    growth = growth_editions(Warehouse(spark, source).verified(*INPUTS), run_at, editions)
+    return _publish(growth, output, "growth_editions", view)
+
+
+def growth_table_changes(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    old_run_at: datetime = EARLIER_GROWTH_RUN_AT,
+    run_at: datetime = GROWTH_RUN_AT,
+) -> DataFrame:
+    """List the cells of the growth table that differ between two run times.
+
+    Each run sees the facts that had arrived by its time. Its table is stored, as ``growth_before`` or
+    ``growth_after``, and the stored tables are compared.
+    """
+
+    def table_at(moment: datetime, name: str) -> DataFrame:
+        tables = PastWarehouse(spark, source, moment).verified(*INPUTS)
+        return _publish(GrowthModel(tables, moment).rows_by_kind(), output, name)
+
+    return changed_cells(table_at(old_run_at, "growth_before"), table_at(run_at, "growth_after"), old_run_at)
+
+
+def _publish(rows: DataFrame, output: str | None, name: str, view: str | None = None) -> DataFrame:
+    table = Table(rows.sparkSession, f"{output or work_folder(rows.sparkSession, 'growth')}/{name}")
     # Months times regions fit one small file, which readers can broadcast.
-    table.replace(growth.hint("rebalance"))
+    table.replace(rows.hint("rebalance"))
     if view:
         table.expose_as(view)
     return table.read()

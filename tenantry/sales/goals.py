@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.measures import floored_total, or_zero, ratio, total
 from tenantry.functions.months import trailing_window
+from tenantry.functions.text import hash_keys
 from tenantry.operators.joins import not_null
-from tenantry.sales.netting import owned_bookings, placed_bookings, sales_changes, sales_totals
+from tenantry.sales.netting import ACCOUNT, account_sales, owned_bookings, placed_bookings, sales_changes, sales_totals
 from tenantry.settings import ALL, HEAD_OFFICE_ZONE, TRAILING_MONTHS
 
 # Groupings for which goals are set; the company-wide one is also its only selection.
@@ -45,20 +46,25 @@ def with_regional_goal(sales: DataFrame, goals: DataFrame) -> DataFrame:
 
 
 def regional_and_company_sales(
-    transactions: DataFrame, locations: DataFrame, goals: DataFrame, run_at: datetime
+    bookings: DataFrame, goals: DataFrame, run_at: datetime, zone: str, months: int
 ) -> DataFrame:
-    """Sales and goal of every region and month, together with the rows of :func:`sales_vs_goal_global`.
+    """Sales and goal of every region and month and, flagged ``is_company``, as in :func:`sales_vs_goal_global`.
 
-    The company is treated as one more region, to which every recent booking also belongs, so
-    the ledger is read once for both.
+    Every recent booking counts once for its region and once for the company, so the ledger is read
+    once for both. The flag, not the label, tells them apart: a region or a goal may have any name.
     """
-    recent = _in_trailing_window(run_at, HEAD_OFFICE_ZONE, TRAILING_MONTHS)
-    labels = F.explode(F.array("region", F.when(recent, ALL)))
-    bookings = not_null(owned_bookings(transactions, locations).withColumn("region", labels), "month", "region")
-    company_goals = goals.where(_is_company_goal()).withColumns(
-        {"select_grouping": F.lit(REGION), "user_selection": F.lit(ALL)}
+    is_company = F.col("is_company")
+    counted = (
+        bookings.withColumn("is_company", F.explode(F.lit([False, True])))
+        .where(~is_company | _in_trailing_window(run_at, zone, months))
+        .withColumn("region", F.when(is_company, ALL).otherwise(F.col("region")))
     )
-    return with_regional_goal(sales_totals(bookings, ["month", "region"]), goals.unionByName(company_goals))
+    planned = goal_totals(goals).where((F.col("select_grouping") == REGION) | _is_company_goal())
+    selection = F.when(_is_company_goal(), ALL).otherwise(F.col("user_selection"))
+    planned = planned.select("month", selection.alias("region"), _is_company_goal().alias("is_company"), "sales_goal")
+    keys = ["month", "region", "is_company"]
+    sales = sales_totals(not_null(counted, "month", "region"), keys)
+    return sales.join(planned, keys, "left").withColumn("sales_goal", or_zero("sales_goal"))
 
 
 def sales_vs_goal_by_region(transactions: DataFrame, locations: DataFrame, goals: DataFrame) -> DataFrame:
@@ -116,6 +122,24 @@ def _is_company_goal() -> Column:
     return (F.col("select_grouping") == GLOBAL) & (F.col("user_selection") == GLOBAL)
 
 
+def sales_goal_extract(transactions: DataFrame, locations: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each account's regional and company-wide sales beside every goal set for them, and the goals without sales.
+
+    A goal is repeated on all its accounts' rows; ``hash_left`` and ``hash_right`` let a dashboard tool count
+    it once. Spark cannot split a hot key of a full outer join, so the unmatched goals are found apart.
+    """
+    keys = ["select_grouping", "user_selection", "month"]
+    selections = F.explode(F.create_map(F.lit(REGION), "region", F.lit(GLOBAL), F.lit(GLOBAL))).alias(*keys[:2])
+    bookings = owned_bookings(transactions, locations).select("*", selections)
+    left, right = hash_keys("id")
+    planned = goals.distinct().select(
+        *keys, F.col("id").alias("goal_id"), "goal", left.alias("hash_left"), right.alias("hash_right")
+    )
+    sales = account_sales(bookings, keys).select(*keys, *ACCOUNT, "new_sales", "upgrades")
+    unmet = planned.join(bookings.select(keys).distinct(), keys, "left_anti")
+    return sales.join(planned, keys, "left").unionByName(unmet, allowMissingColumns=True)
+
+
 def goal_coverage(transactions: DataFrame, locations: DataFrame, goals: DataFrame) -> DataFrame:
     """Every region and month with bookings or a goal, and which of the two it lacks."""
     booked = placed_bookings(transactions, locations).groupBy("region", "month").agg(F.count("*").alias("transactions"))

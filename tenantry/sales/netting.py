@@ -27,6 +27,12 @@ def owned_bookings(transactions: DataFrame, locations: DataFrame) -> DataFrame:
     return at_locations(transactions, wholly_owned(locations)).withColumn("month", month_start("date_reserved_local"))
 
 
+def all_bookings(transactions: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every transaction, with ``month`` and ``region``; an unknown location has no region."""
+    placed = transactions.join(locations.select("location_uuid", "region"), "location_uuid", "left")
+    return placed.withColumn("month", month_start("date_reserved_local"))
+
+
 def placed_bookings(transactions: DataFrame, locations: DataFrame) -> DataFrame:
     """The :func:`owned_bookings` that have both a month and a region."""
     return not_null(owned_bookings(transactions, locations), "date_reserved_local", "region")

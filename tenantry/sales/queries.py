@@ -8,6 +8,8 @@ from tenantry.companies.organizations import resolve_accounts
 from tenantry.operators.ranking import number_rows
 from tenantry.sales import breakdowns, goals, history, netting
 from tenantry.settings import GROWTH_RUN_AT
+from tenantry.sources.storage import work_folder
+from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
 
 
@@ -36,6 +38,14 @@ def account_sales_global(spark: SparkSession, source: str) -> DataFrame:
     return number_rows(netting.account_sales(bookings, ["month"]), "id")
 
 
+def sales_goal_extract(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Account-level sales joined to their goals for a dashboard tool, stored as the table ``sales_goal_extract``."""
+    tables = Warehouse(spark, source).verified("desk_transactions", "dim_location", "desk_sales_goals")
+    extract = Table(spark, f"{output or work_folder(spark, 'extract')}/sales_goal_extract")
+    extract.replace(goals.sales_goal_extract(tables.transactions, tables.locations, tables.goals))
+    return extract.read()
+
+
 def goal_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Regions that sold without a goal, and goals that nothing was booked against."""
     tables = Warehouse(spark, source)

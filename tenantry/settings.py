@@ -17,16 +17,13 @@ TRAILING_MONTHS = 12
 CHURN_TARGET = 1000
 
 # Months that dashboards show for a region although it had not opened yet.
-PRE_OPENING_MONTHS = (
-    ("Japan", date(2017, 10, 1)),
-    ("Japan", date(2017, 11, 1)),
-    ("Japan", date(2017, 12, 1)),
-    ("Japan", date(2018, 1, 1)),
-)
+FILLER_REGION = "Japan"
+FILLER_MONTHS = (date(2017, 10, 1), date(2017, 11, 1), date(2017, 12, 1), date(2018, 1, 1))
 
 # Headcount from which a company counts as an enterprise.
 ENTERPRISE_EMPLOYEES = 500
 
-# Run times of the named queries unless the caller gives one. No query reads the wall clock.
+# Run times of the named queries unless the caller gives one. No batch job reads the wall clock.
 GROWTH_RUN_AT = datetime(2019, 7, 1, 2, tzinfo=UTC)
+EARLIER_GROWTH_RUN_AT = datetime(2019, 6, 1, 2, tzinfo=UTC)
 OVERRIDE_RUN_AT = datetime(2019, 7, 1, 7, tzinfo=UTC)

@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tenantry import cli
+from tenantry.growth.editions import Edition
 from tenantry.sources.tables import Table
-from tests.warehouses import as_arrow
+from tests.comparing import assert_rows
+from tests.warehouses import as_arrow, write_warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +37,24 @@ def test_a_job_needs_an_output_folder_and_runs_now_by_default():
     started = datetime.now(UTC)
     options = cli.build_parser().parse_args(["regional_growth_refresh", "--source", "in", "--output", "out"])
     assert options.run_at >= started
+
+
+def test_the_growth_job_takes_its_switches(spark, tmp_path, output):
+    may, june = datetime(2019, 5, 1), datetime(2019, 6, 1)
+    source = write_warehouse(
+        tmp_path / "source",
+        dim_location=[("venture", "India", True)],
+        snapshot_desks=[(month.date(), "venture", "r", 1) for month in (may, june)],
+        desk_transactions=[(month.month, month, "a", "A", "venture", "Move In", None, 5, may) for month in (may, june)],
+    )
+    switches = ["--excluded-regions", "--joint-ventures", "--zone", "Asia/Tokyo", "--window-months", "1"]
+    switches += ["--filler-region", "Moon", "--filler-months", "2019-01-01", "--run-at", "2019-05-31T20:00"]
+    cli.main(["regional_growth_refresh", "--source", source, "--output", output, "--show", "0", *switches])
+    rows = Table(spark, f"{output}/regional_growth").read().selectExpr("month(report_month)", "region", "new_sales")
+    assert_rows(rows, [(5, "India", 5.0), (6, "India", 5.0), (5, "(All)", None), (6, "(All)", 5.0), (1, "Moon", None)])
+
+
+def test_editions_are_given_as_json():
+    edition = '{"name": "board", "filler_months": ["2019-01-01"]}'
+    arguments = ["growth_editions_refresh", "--source", "in", "--output", "out", "--editions", edition]
+    assert cli.build_parser().parse_args(arguments).editions == [Edition("board", filler_months=[date(2019, 1, 1)])]

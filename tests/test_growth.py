@@ -6,11 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tenantry.growth.editions import Edition
 from tenantry.growth.model import GrowthModel
 from tenantry.occupancy import regional
-from tenantry.plans.growth_refresh import regional_growth_refresh
+from tenantry.plans.growth_refresh import growth_editions_refresh, growth_table_changes, regional_growth_refresh
 from tenantry.retention.regional import next_month_retention
 from tenantry.sales import goals
+from tenantry.sales.queries import sales_vs_goal_global
+from tenantry.settings import GROWTH_RUN_AT
 from tenantry.sources.schemas import SchemaError
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
@@ -108,11 +111,94 @@ def test_fillers_do_not_count_towards_the_company(growth):
 
 def test_run_time_excluded_regions_and_fillers_are_parameters(spark, warehouse):
     in_august = datetime(2019, 8, 2, tzinfo=UTC)
-    model = GrowthModel(Warehouse(spark, warehouse), in_august, excluded_regions=(), pre_opening=())
+    model = GrowthModel(Warehouse(spark, warehouse), in_august, Edition(excluded_regions=(), filler_months=()))
     rows = model.table().where("region NOT IN ('East', 'West')").select("region", "series_month", "upgrades")
     assert_rows(rows, [("India", 3, 0.0), ("(All)", 3, 1.0), ("(All)", 2, None), ("(All)", 1, 1.0)])
 
 
+def test_only_global_goals_count_for_the_company_whatever_else_bears_its_label(spark, tmp_path):
+    source = write_warehouse(
+        tmp_path,
+        dim_location=[*LOCATIONS, ("odd", "(All)", False)],
+        bom_eom_occ_cap=[held(MAY, "e", "a", 8), held(MAY, "odd", "a", 1)],
+        desk_transactions=[booked(MAY, "e", "a", 4), booked(MAY, "odd", "b", 2)],
+        desk_sales_goals=[(1, "Global", "Global", MAY, 16.0), (2, "Region", "(All)", MAY, 100.0)],
+    )
+    rows = GrowthModel(Warehouse(spark, source), GROWTH_RUN_AT).rows_by_kind().where("region = '(All)'")
+    measures = rows.select("row_kind", "desk_occ_bom", "upgrades", "sales_goal")
+    assert_rows(measures, [("all", 9.0, 6.0, 16.0), ("region", 1.0, 2.0, 100.0)])
+
+
+def test_the_company_rows_sales_are_the_global_sales(spark, messy):
+    company = GrowthModel(Warehouse(spark, messy), GROWTH_RUN_AT).company_rows().where("new_sales IS NOT NULL")
+    sales = sales_vs_goal_global(spark, messy).join(company, "report_month", "left_semi")
+    assert {*map(tuple, company.select(sales.columns).collect())} == {*map(tuple, sales.collect())} != set()
+
+
+def test_each_edition_has_its_own_regions_sales_and_fillers(spark, tmp_path):
+    places = {"e": 1, "i": 2, "jv": 4, "?": 8, "unknown": 16}
+    source = write_warehouse(
+        tmp_path,
+        dim_location=[*LOCATIONS, ("nowhere", None, False)],
+        bom_eom_occ_cap=[held(JULY, "e", "a", 8), held(JULY, "i", "a", 5), held(JULY, "nowhere", "a", 1)],
+        desk_transactions=[booked(JULY, place, "a", desks, "Move In", None) for place, desks in places.items()],
+    )
+    rows = growth_editions_refresh(spark, source)
+    fillers = [("group", date(2017, month, 1), "India", None, None) for month in range(1, 6)]
+    assert_rows(
+        rows.select("edition", "report_month", "region", "desk_occ_bom", "new_sales"),
+        [
+            ("group", JULY, "East", 8.0, 13.0),
+            ("group", JULY, "India", 5.0, 2.0),
+            ("group", JULY, "(All)", 13.0, 31.0),
+            *fillers,
+            ("core", JULY, "East", 8.0, 1.0),
+            ("core", JULY, "(All)", 8.0, None),
+        ],
+    )
+
+
+def test_an_edition_without_settings_is_the_daily_table_whatever_is_beside_it(spark, warehouse, growth):
+    editions = [Edition("plain"), Edition("other", excluded_regions=["East"], joint_ventures=True)]
+    rows = growth_editions_refresh(spark, warehouse, editions=editions)
+    assert_rows(rows.where("edition = 'plain'").drop("edition"), growth.values())
+    with pytest.raises(ValueError, match="a name of its own"):
+        growth_editions_refresh(spark, warehouse, editions=[Edition(), Edition()])
+
+
+def test_late_bookings_show_as_restated_cells(spark, tmp_path):
+    def arrived_late(month, desks):
+        return (*booked(month, "e", "a", desks)[:-1], datetime(2019, 6, 1, 2))
+
+    source = write_warehouse(
+        tmp_path,
+        dim_location=LOCATIONS,
+        bom_eom_occ_cap=[held(month, "e", "a", 8) for month in (date(2018, 6, 1), MAY, JUNE, JULY)],
+        desk_transactions=[
+            *(booked(month, "e", "a", 4) for month in (date(2018, 6, 1), MAY, JUNE)),
+            arrived_late(MAY, -1),
+            arrived_late(JUNE, 2),
+        ],
+    )
+    changes = growth_table_changes(spark, source).where("column_name IN ('upgrades', 'desk_occ_bom')")
+    assert_rows(
+        changes,
+        [
+            (date(2018, 6, 1), "(All)", "all", "upgrades", 4.0, None, "removed"),
+            (MAY, "East", "region", "upgrades", 4.0, 3.0, "restated"),
+            (MAY, "(All)", "all", "upgrades", 4.0, 3.0, "restated"),
+            (JUNE, "East", "region", "upgrades", 4.0, 6.0, "updated"),
+            (JUNE, "(All)", "all", "upgrades", None, 6.0, "added"),
+            (JULY, "East", "region", "desk_occ_bom", None, 8.0, "added"),
+            (JULY, "(All)", "all", "desk_occ_bom", None, 8.0, "added"),
+        ],
+    )
+
+
+def test_equal_run_times_give_no_changes(spark, messy):
+    assert growth_table_changes(spark, messy, old_run_at=GROWTH_RUN_AT).isEmpty()
+
+
 def test_a_stopped_refresh_keeps_the_previous_table(spark, warehouse, empty, output, growth):
     previous = regional_growth_refresh(spark, empty, output, view="default.growth").collect()
     with stopped_at("regional_growth"):
