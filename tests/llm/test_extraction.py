@@ -27,7 +27,8 @@ LAYOUTS = {
         <div class="post-body">{STORY}<div class="ad-slot">{OTHER}</div></div><div id=sidebar><p>{OTHER}</div></div>""",
     "inside a form": f"<form><ul class='menu'>{LINKS}</ul><article>{STORY}<form><p>{OTHER}</form></article></form>",
     "no hints": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2">{STORY}</div>
-        <div class="x3"><h3>Most read</h3><ul>{LINKS}</ul></div><div class="x4">© 2019 Daily. All rights reserved.</div>""",
+        <div class="x3"><h3>Most read</h3><ul>{LINKS}</ul></div>
+        <div class="x4">© 2019 Daily. All rights reserved.</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Privacy</a> <a href=/>Terms</a></table>",
     "bare": STORY,
 }

@@ -19,7 +19,8 @@ def files(spark, *rows):
 
 def notice(name, margin=""):
     """The licence's longest wording, wrapped under a made-up copyright line."""
-    lines = ["Copyright (c) 2019 Example Works. All rights reserved.", "", *textwrap.wrap(max(TEMPLATES[name], key=len))]
+    wrapped = textwrap.wrap(max(TEMPLATES[name], key=len))
+    lines = ["Copyright (c) 2019 Example Works. All rights reserved.", "", *wrapped]
     return "".join(f"{margin}{line}\n" for line in lines)
 
 
