@@ -51,7 +51,7 @@ def learn_rules(features: Features, is_target: np.ndarray) -> list[Rule]:
         rule = _prune(grown, features, is_target, uncovered & held_out)
         covered = uncovered & _covers(rule, features)
         right, wrong = _tally(is_target, covered & held_out)
-        bits_to_state = len(rule) * np.log2(len(features) * uncovered.sum())
+        bits_to_state = len(rule) * _bits_per_condition(features, uncovered)
         if wrong > right or _gain(is_target[covered].sum(), covered.sum(), is_target[uncovered].mean()) < bits_to_state:
             break
         rules.append(rule)
@@ -72,13 +72,17 @@ def _gain(targets: np.ndarray, rows: np.ndarray, prior: float) -> np.ndarray:
     return targets * np.log2(np.maximum(targets, 1) / rows / prior)
 
 
+def _bits_per_condition(features: Features, rows: np.ndarray) -> float:
+    return np.log2(len(features) * rows.sum())
+
+
 def _grow(features: Features, is_target: np.ndarray, rows: np.ndarray) -> Rule:
-    """Add the most informative condition until only targets are covered or none helps."""
+    """Add the most informative condition until only targets are covered or no further one is worth stating."""
     rule = ()
     while all(_tally(is_target, rows)):
         cuts = [cut for name, values in features.items() for cut in _best_cuts(name, values[rows], is_target[rows])]
         gain, _, condition = max(cuts, default=(0, 0, None))
-        if gain <= 0:
+        if gain <= (_bits_per_condition(features, rows) if rule else 0):
             break
         rule += (condition,)
         rows = rows & condition.holds(features[condition.feature])
@@ -96,7 +100,7 @@ def _best_cuts(name: str, values: np.ndarray, is_target: np.ndarray) -> list[tup
     for above, (targets, rows) in sides.items():
         gains = _gain(targets, rows, prior)
         # One mislabelled row at the edge of the others must not pull the threshold out of a wide gap.
-        at = np.argmax(np.where(gains >= 0.95 * gains.max(), gaps, -1))
+        at = np.argmax(gains * (1 + 0.05 * np.minimum(gaps, 1)))
         cuts.append((gains[at], gaps[at], Condition(name, above, float(distinct[at : at + 2].mean()))))
     return cuts
 
