@@ -39,7 +39,8 @@ def hilbert_shards(
         F.col(tiebreak).alias("tiebreak"),
         (F.greatest(F.col(size), F.lit(0)) if size else F.lit(1)).cast("long").alias("weight"),
     )
-    ordered, totals = with_running_totals(placed, ["curve", "tiebreak"], rank=F.lit(1), before=F.col("weight"))
+    order = ["curve", "tiebreak", "weight"]
+    ordered, totals = with_running_totals(placed, order, rank=F.lit(1), before=F.col("weight"))
     middle = "(2 * CAST(before AS DECIMAL(20)) + weight)"
     shard = F.expr(f"least({middle} * {shards} DIV {2 * max(totals['before'], 1)}, {shards - 1})")
     cut = ordered.withColumn("shard", shard.cast("int"))
