@@ -23,7 +23,7 @@ _WORD_BUCKETS = 128
 
 
 def train_block_labeller(
-    pages: DataFrame, sample_pages: int = 300, sample_blocks: int = 64, made_up_pages: int = 2_000
+    pages: DataFrame, sample_pages: int = 300, sample_blocks: int = 64, made_up_pages: int = 3_000
 ) -> lstm.Weights:
     """Train on at most ``sample_pages`` of ``pages`` and on ``made_up_pages`` pages of random layout.
 
@@ -82,11 +82,13 @@ def block_vectors(parsed: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     _, family = np.unique(page << 32 | parents, return_inverse=True)
     is_surrounding = paths & SURROUNDINGS > 0
     is_content = (paths & PATH_BITS["content"] > 0) & ~is_surrounding
+    in_article = is_content & (paths & PATH_BITS["<article>"] > 0)
     prose = lengths * (1 - link_shares) * ~is_surrounding + 1e-3
     measures = [
         is_surrounding,
         is_content,
-        np.bincount(page, is_content)[page] > 0,
+        ~is_content & (np.bincount(page, is_content)[page] > 0),
+        ~in_article & (np.bincount(page, in_article)[page] > 0),
         np.log1p(lengths) / 3 - 1,
         link_shares,
         [text[-1] in ".!?。" for text in texts],
@@ -99,9 +101,17 @@ def block_vectors(parsed: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([path_vectors, bags, np.column_stack(measures)], axis=1, dtype=np.float32), bounds_of(counts)
 
 
-def _is_marked_main(block: Block) -> bool:
-    in_header = block.path & PATH_BITS["header"] and not block.path & PATH_BITS["<h1>"]
-    return bool(block.path & PATH_BITS["content"]) and not block.path & SURROUNDINGS and not in_header
+def _marked_as_main(blocks: list[Block]) -> list[bool]:
+    """The blocks of the page's articles or, if it has none, of whatever else is marked as content."""
+    for landmark in ("<article>", "content"):
+        labels = [bool(block.path & PATH_BITS[landmark]) and not _surrounds(block.path) for block in blocks]
+        if any(labels):
+            break
+    return labels
+
+
+def _surrounds(path: int) -> bool:
+    return bool(path & SURROUNDINGS or path & PATH_BITS["header"] and not path & PATH_BITS["<h1>"])
 
 
 def _marked_examples(most_blocks: int, htmls: pa.Array) -> pa.Array:
@@ -109,7 +119,7 @@ def _marked_examples(most_blocks: int, htmls: pa.Array) -> pa.Array:
     examples = []
     for html in htmls.to_pylist():
         blocks = text_blocks(html or "")
-        labels = [_is_marked_main(block) for block in blocks]
+        labels = _marked_as_main(blocks)
         table = np.column_stack([block_vectors([blocks])[0], labels])
         middle = np.s_[most_blocks // 2 : max(len(table) - most_blocks // 2, 0)]
         examples.append(np.delete(table, middle, axis=0).tolist() if any(labels) else None)

@@ -28,7 +28,8 @@ class MadeUpPage:
     def __init__(self, seed: int):
         self._random = random = Random(seed)
         self._vocabulary = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(60)]
-        self._telling = random.choice([0.0, 0.6, 1.0, 1.0])
+        # How often the markup names a region, and how often a region uses its typical wording.
+        self._telling, self._typical = random.choice([0.0, 0.0, 0.5, 1.0, 1.0]), random.choice([0.0, 0.8])
         self.main: set[str] = set()
         crowded = random.choice([0.0, 0.4, 0.7, 0.7, 0.9, 0.9])
         before = self._some(["notice", "header", "menu", "advert"], crowded) + self._some(["sidebar"], crowded / 3)
@@ -53,7 +54,7 @@ class MadeUpPage:
 
     def _wrapped(self, html: str) -> str:
         wrappers = ["{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>"]
-        if self._telling == 1:
+        if self._telling:
             wrappers += ["<main>{}</main>", '<div id="content">{}</div>']
         return self._random.choice(wrappers).format(html)
 
@@ -71,7 +72,8 @@ class MadeUpPage:
 
     def _region(self, region: str, telling: bool) -> str:
         random = self._random
-        stock = random.choice(_STOCK_PHRASES.get(region, [""]))
+        is_typical = region in _STOCK_PHRASES and random.random() < self._typical
+        stock = random.choice(_STOCK_PHRASES[region] if is_typical else ["", self._words(1, 3)])
         if region == "hidden" or telling and random.random() < 0.35:
             tags = random.choices(["p", "p", "div", "span", "h2", "li", "blockquote"], k=random.randint(1, 3))
             html = "".join(f"<{tag}>{self._prose(2, 150)}</{tag}>" for tag in tags)
@@ -84,13 +86,15 @@ class MadeUpPage:
         elif region == "form":
             html = f"<p>{stock}</p><label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
         elif region == "comments":
-            shapes = ["<div><b>{} says:</b><p>{}</p></div>", "<div><b>{}</b> wrote: {}</div>"]
+            shapes = ["<div><b>{}</b><p>{}</p></div>", "<div><b>{}</b> {}</div>", "<div><p>{} {}</p></div>"]
             shape = random.choice([*shapes, "<article><h4>{}</h4><p>{}</p></article>"] if telling else shapes)
-            posts = [shape.format(self._words(1, 2), self._prose(4, 60)) for _ in range(random.randint(1, 4))]
+            verb = random.choice([" says:", " wrote:"]) if is_typical else ""
+            posts = [shape.format(self._words(1, 2) + verb, self._prose(4, 60)) for _ in range(random.randint(1, 4))]
             html = f"<h3>{stock}</h3>{''.join(posts)}"
         else:
-            html = random.choice(["{} {}", "<p>{} {}</p>", '{} <a href="/">{}</a>']).format(stock, self._words(1, 12))
-            html += self._links(2) if region == "footer" and random.random() < 0.5 else ""
+            html = random.choice(["{} {}", "<p>{} {}</p>", '{} <a href="/">{}</a>']).format(stock, self._prose(2, 30))
+            extra = self._links(2) if region == "footer" else f"<button>{self._words(1, 2)}</button>"
+            html += random.choice(["", extra])
         return self._marked(region, html, telling)
 
     def _main(self, tag: str, text: str, link: str = "") -> str:
@@ -114,7 +118,7 @@ class MadeUpPage:
             headline = self._main("h1" if in_header else random.choice(["h1", "h1", "h2"]), self._prose(1, 14))
             byline = random.choice(["", f"<p>{self._words(2, 8)}</p>"])
             html = (self._marked("header", headline + byline, True) if in_header else headline) + html
-        return self._marked("content", html, telling) if telling or random.random() < 0.7 else html
+        return self._marked("content", html, telling) if telling or random.random() < 0.85 else html
 
     def _article_part(self, kind: int, paragraph: str, telling: bool) -> str:
         random = self._random

@@ -68,7 +68,7 @@ def gradients(weights: Weights, inputs: np.ndarray, bounds: np.ndarray, labels:
     }
 
 
-def fit(sequences: Sequence[tuple[np.ndarray, np.ndarray]], steps: int = 400, batch: int = 32) -> Weights:
+def fit(sequences: Sequence[tuple[np.ndarray, np.ndarray]], steps: int = 500, batch: int = 32) -> Weights:
     """Train on pairs of inputs and labels with Adam and a falling rate. Equal input gives equal weights."""
     random = np.random.default_rng(0)
     weights = initial_weights(sequences[0][0].shape[1], dense=32, hidden=16, random=random)

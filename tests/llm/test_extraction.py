@@ -43,10 +43,18 @@ def labeller(spark):
     return train_block_labeller(pages(spark, []))
 
 
-def test_the_sample_pages(spark, samples):
-    def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+def article(page):
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+
+
+def test_the_sample_pages_without_their_telling_tags_and_classes(samples, labeller):
+    marked = list(sample_column(samples, "pages", "page_id", "html").values())
+    stripped = [re.sub(r'<(/?)(?:nav|article|footer|div class="ad")>', r"<\1div>", page) for page in marked]
+    found = main_texts(labeller, pa.array(stripped)).to_pylist()
+    assert np.mean([text == article(page) for text, page in zip(found, marked, strict=True)]) >= 0.9
 
+
+def test_the_sample_pages(spark, samples):
     expected = {page_id: article(page) for page_id, page in sample_column(samples, "pages", "page_id", "html").items()}
     found = page_texts(spark, f"{samples}/sf0.01").drop("url")
     assert_rows(found, [(page_id, text, len(text)) for page_id, text in expected.items()])
