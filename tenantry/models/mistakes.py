@@ -2,7 +2,8 @@
 
 Mistakes need no labels, since they are easy to imitate: give a row some other company that the
 lookup knows. A model that tells such imitations from the entries as typed learns how much more
-typical of a mistake each kind of evidence is.
+typical of a mistake each kind of evidence is. Once rows have been checked by hand, the same evidence
+can be weighed by their verdicts instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tenantry.companies.profiles import valid_answers
 from tenantry.functions.text import name_key, overlap, trigrams
-from tenantry.models.fitting import features_of, fit_chances, predict
+from tenantry.models.fitting import features_of, fit_chances, is_held_out, predict
 from tenantry.operators.joins import lookup, not_null, spread_lookup
 from tenantry.operators.ranking import number_rows
+from tenantry.overrides.checks import standing_verdicts
 from tenantry.settings import ENTERPRISE_EMPLOYEES
 from tenantry.sources.storage import materialize
 
@@ -25,9 +27,7 @@ def override_mistake_scores(
     ``mistake_rate`` is the share of rows thought to be wrong; it scales the scores, not their order.
     """
     companies = number_rows(materialize(_companies(payloads)), "number", ["parent_domain"])
-    members = accounts.withColumnRenamed("account_uuid", "uuid").join(_peak_desks(occupied), "uuid", "full")
-    entries = spread_lookup(lookup(sheet, members, "uuid"), companies.drop("number"), "parent_domain", "row_no")
-    entries = materialize(not_null(entries, "company"))
+    entries = materialize(_entries(sheet, companies.drop("number"), accounts, occupied))
     signs = _signs()
     examples = materialize(_evidence(_with_imitations(entries, companies))).withColumn("features", features_of(signs))
     if_wrong, if_right = mistake_rate * F.col("prediction"), (1 - mistake_rate) * (1 - F.col("prediction"))
@@ -39,6 +39,30 @@ def override_mistake_scores(
     )
 
 
+def checked_mistake_scores(
+    sheet: DataFrame, reviews: DataFrame, payloads: DataFrame, accounts: DataFrame, occupied: DataFrame
+) -> DataFrame:
+    """Every valid sheet row with the chance that a checker would find it wrong, the most doubtful first.
+
+    ``found_wrong`` is null for rows not checked yet. A quarter of the accounts are ``held_out`` of learning.
+    """
+    entries = _entries(sheet, materialize(_companies(payloads)), accounts, occupied)
+    verdicts = standing_verdicts(reviews).select("row_no", F.col("found_wrong").alias("label"))
+    signs, held_out = _signs(), is_held_out(F.coalesce("uuid", F.lit("")))
+    rows = materialize(_evidence(entries.join(verdicts, "row_no", "left"))).withColumn("features", features_of(signs))
+    model = fit_chances(not_null(rows, "label").where(~held_out), len(signs))
+    scored = predict(model, rows.withColumn("held_out", held_out)).drop("features")
+    named = scored.withColumnsRenamed({"label": "found_wrong", "prediction": "mistake_score"})
+    return named.orderBy(F.desc("mistake_score"), "row_no")
+
+
+def _entries(sheet: DataFrame, companies: DataFrame, accounts: DataFrame, occupied: DataFrame) -> DataFrame:
+    """The valid sheet rows, each with its ``company`` and what is known about its account."""
+    members = accounts.withColumnRenamed("account_uuid", "uuid").join(_peak_desks(occupied), "uuid", "full")
+    entries = spread_lookup(lookup(sheet, members, "uuid"), companies, "parent_domain", "row_no")
+    return not_null(entries, "company").withColumn("trigrams", trigrams(name_key("name")))
+
+
 def _companies(payloads: DataFrame) -> DataFrame:
     """The ``company`` behind each valid domain, with its name and that domain ready for comparing."""
     company = F.struct(
@@ -67,9 +91,9 @@ def _with_imitations(entries: DataFrame, companies: DataFrame) -> DataFrame:
     The other is drawn from the numbered companies by a hash of the row, so the data alone decide.
     """
     drawn = F.pmod(F.xxhash64("row_no"), F.lit(max(companies.count(), 1))) + 1
-    entries = entries.withColumns({"number": drawn, "trigrams": trigrams(name_key("name"))})
+    others = companies.select("number", F.col("company").alias("other"))
     return (
-        spread_lookup(entries, companies.select("number", F.col("company").alias("other")), "number", "row_no")
+        spread_lookup(entries.withColumn("number", drawn), others, "number", "row_no")
         .withColumn("choices", F.array("company", "other"))
         .drop("company")
         .select("*", F.posexplode("choices").alias("position", "company"))

@@ -37,3 +37,11 @@ def override_mistake_scores(spark: SparkSession, source: str) -> DataFrame:
     """Accepted sheet rows, ranked by how likely they name the wrong company."""
     tables = Warehouse(spark, source)
     return mistakes.override_mistake_scores(tables.sheet, tables.payloads, tables.accounts, tables.occupied)
+
+
+def checked_mistake_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Accepted sheet rows, ranked by how often checkers found rows like them wrong."""
+    tables = Warehouse(spark, source)
+    return mistakes.checked_mistake_scores(
+        tables.sheet, tables.reviews, tables.payloads, tables.accounts, tables.occupied
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.overrides import candidates, decisions, sheet
+from tenantry.overrides import candidates, checks, decisions, sheet
 from tenantry.sources.warehouse import Warehouse
 
 
@@ -40,3 +40,9 @@ def override_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Accounts named almost like a known company to which they are not assigned."""
     tables = Warehouse(spark, source)
     return candidates.override_candidates(tables.transactions, tables.accounts, tables.overrides, tables.payloads)
+
+
+def sheet_keeper_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """How often each keeper's rows were found wrong when checked, and how many of those are in force."""
+    tables = Warehouse(spark, source)
+    return checks.keeper_accuracy(tables.sheet, tables.reviews, tables.overrides)

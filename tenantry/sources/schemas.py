@@ -76,4 +76,5 @@ SCHEMAS = {
         company_uuid=_STRING, organization_uuid=_STRING, parent_domain=_STRING, decided_by=_STRING
     ),
     "company_payloads": struct_of(domain=_STRING, payload=_STRING),
+    "override_reviews": struct_of(review_id=_BIGINT, row_no=_BIGINT, reviewed_by=_STRING, verdict=_STRING),
 }

@@ -128,6 +128,11 @@ class Warehouse:
         """What the company lookup answers for each domain, as JSON text."""
         return self.table("company_payloads")
 
+    @property
+    def reviews(self) -> DataFrame:
+        """What people said when they checked sheet rows by hand."""
+        return self.table("override_reviews")
+
 
 class PastWarehouse(Warehouse):
     """The warehouse as a job at ``moment`` saw it, without later arrivals in the ledger or later facts."""

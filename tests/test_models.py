@@ -169,8 +169,15 @@ def test_planted_mistakes_rank_high(spark, large):
     assert area_under_curve(scores.mistake_score, scores.row_no.isin(planted)) >= 0.8
 
 
-def test_every_valid_sheet_row_gets_one_mistake_score(spark, source):
-    scores = queries.override_mistake_scores(spark, source)
+def test_scores_learned_from_checks_predict_those_of_held_out_accounts(spark, large):
+    rows = queries.checked_mistake_scores(spark, large).where("held_out AND found_wrong IS NOT NULL").toPandas()
+    assert area_under_curve(rows.mistake_score, rows.found_wrong) >= 0.7
+    assert rows.mistake_score.mean() == pytest.approx(rows.found_wrong.mean(), rel=0.3)
+
+
+@pytest.mark.parametrize("query", [queries.override_mistake_scores, queries.checked_mistake_scores])
+def test_every_valid_sheet_row_gets_one_mistake_score(spark, source, query):
+    scores = query(spark, source)
     assert_matches_sql(scores.select("row_no", "company_id", "employees"), load_sql("valid_sheet_rows"), source)
     ranking = [row.mistake_score for row in scores.collect()]
     assert ranking == sorted(ranking, reverse=True) and all(0 <= score <= 1 for score in ranking)

@@ -324,3 +324,10 @@ def test_company_profile_changes(run):
             ("tie-2", "org", "2018", "2018", [], ["employees"], ["tags"], False),
         ],
     )
+
+
+def test_sheet_keeper_accuracy(run):
+    reviews = [(1, 1, "cy", "right"), (2, 1, "di", " Wrong"), (3, 1, "cy", "unsure"), (4, None, "cy", "wrong")]
+    reviews += [(5, 3, None, "right")] * 2
+    result = run("sheet_keeper_accuracy", override_reviews=reviews, **SHEET_AND_OVERRIDES)
+    assert_rows(result, [(None, 2, 2, 1, 1, 1, 0.5), ("ana", 1, 0, 0, 0, 0, None)])

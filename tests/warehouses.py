@@ -203,4 +203,13 @@ def messy_tables(seed: int) -> dict[str, list]:
             (domain, BAD_ANSWERS[number] if number < len(BAD_ANSWERS) else profile())
             for number, domain in enumerate(_DOMAINS)
         ],
+        "override_reviews": rows(
+            200,
+            lambda number: (
+                number,
+                pick(range(0, 480, 3)),
+                pick(["cy", "di"]),
+                pick(["right", "right", "wrong", "unsure", "Wrong", "right ", ""]),
+            ),
+        ),
     }
