@@ -58,6 +58,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Class names such as "has-sidebar" describe a layout or a topic, not the element's own part in the page.
 _DESCRIBES_LAYOUT = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_]\S*")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -88,7 +90,7 @@ def text_blocks(html: str) -> list[Block]:
 
     Scripts, styles, comments and the title hold no blocks. Missing and stray end tags are tolerated.
     """
-    reader, parts = _Reader(), _MARKUP.split(html)
+    reader, parts = _Reader(), _MARKUP.split(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.add_text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
         if slash:

@@ -66,6 +66,7 @@ def test_the_sample_pages(spark, samples):
         ("<p>a<b>b</b>\n c<br>d<p>e &amp;amp; &#x1F600;&nbsp;&lt;p&gt;", ["ab c d", "e &amp; 😀 <p>"]),
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>no --><?xml?>a < b', ["a < b"]),
         ('<div title="a>b">x</span></div>y<svg/>z<svg><text>no</text></svg>', ["x", "yz"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\N{REPLACEMENT CHARACTER}b"], id="absurd reference"),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><p>cut <a href='", ["a", "b", "c", "d", "cut"]),
     ],
 )
