@@ -2,7 +2,8 @@
 
 A short item in a long document has a Jaccard similarity near zero, so signatures cannot be compared
 with each other. Instead an item's MinHash values, the smallest hashes of its shingles, are looked
-for among all shingles of a document: each is there with a probability equal to the containment.
+for among all shingles of a document: each is there with a probability equal to the containment
+(Broder, 1997; Koslicki and Zabeti, 2019).
 
 Items are partitioned by size. A partition's largest size bounds how many shingles a contained item
 can lack, which fixes its sketch length and the hits that make a candidate, so that no contained item

@@ -30,7 +30,7 @@ def near_duplicate_groups(
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest
     ``doc_id``) and ``kept`` (whether that is the row's own). A null or blank text and a null ``doc_id``
-    are linked with nothing and kept. Repeated rows get the same result.
+    are linked with nothing and kept. Rows that share a ``doc_id`` are taken for repeats of one row.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
