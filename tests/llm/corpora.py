@@ -13,7 +13,7 @@ from tenantry.definitions import load_sql
 from tests.comparing import assert_rows, records
 
 # Texts without words, with unusual white space, and with characters of two to four bytes.
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a b c\x1fd \x00", "É é ß 東京 😀\r\nÉ é ß 東京 😀\n\n"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a\u00a0b\u2028c\x1fd \x00", "É é ß 東京 😀\r\nÉ é ß 東京 😀\n\n"]
 
 _SYLLABLES = "ka lo mi ren tu sha vo ni del qua ber fi zu pe gon".split()
 

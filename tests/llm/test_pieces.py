@@ -13,7 +13,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, sample_column, with_clashes
 
 # Characters that normalisation joins, expands, removes or turns into spaces, among plain ones.
-TRICKY = [*"ab A1  \t\n▁éÉßİ東😀ﬁ①㍿ｶﾞ́ ​　\x00\x07�´", "é", "<s>", "ﬁx①", "the"]
+TRICKY = [*"ab A1  \t\n▁éÉßİ東😀ﬁ①㍿ｶﾞ\u0301\u00a0\u200b\u3000\x00\x07\ufffd´", "e\u0301", "<s>", "ﬁx①", "the"]
 
 
 def field(number: int, value: int | bytes) -> bytes:

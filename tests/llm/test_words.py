@@ -7,7 +7,7 @@ from tenantry.llm.batches import slices
 from tenantry.llm.words import LOWER_CASE, Words, shingle_sets, window_hashes
 from tests.llm import brute_force
 
-PIECES = ["a", "B", "b", "é", "😀", "\x00", "abcdefgh", " ", " ", "\n", "\v", " "]
+PIECES = ["a", "B", "b", "é", "😀", "\x00", "abcdefgh", " ", " ", "\n", "\v", "\u00a0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join), max_size=6)
 
 
