@@ -4,7 +4,8 @@ Statistics and rules are plain Spark expressions over one row, so judging a corp
 scan with no shuffle and no Python in tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,6 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "symbols_per_word": ("n_symbols", "n_words"),
@@ -74,43 +74,59 @@ def _reason(rules: Sequence[Rule]) -> Column:
 
 
 def _with_statistics(rows: DataFrame) -> DataFrame:
-    text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
-    split = with_computed(
-        rows,
-        words=F.regexp_extract_all(text, F.lit(WORD), 0),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-    )
+    text, words, lines, marks = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines"), F.col("marks")
+    # Splitting at one plain character is several times faster than matching every word.
+    spaced = reduce(lambda so_far, other: F.replace(so_far, F.lit(other), F.lit(" ")), "\t\n\v\f\r", text)
+    parts = {
+        "words": F.array_remove(F.split(spaced, " "), ""),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        "marks": F.regexp_replace(text, r"[a-z\s]+", ""),
+    }
+    split = rows.withColumns(parts).withColumn("window_keys", _sorted_window_keys(words))
     counts = {
         "n_words": F.size(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_repeat_words": _words_in_repeats(words),
+        "n_repeat_words": _words_in_repeats(words, F.col("window_keys")),
         "word_chars": F.length(F.array_join(words, "")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_symbols": count_matches(text, r"[#*$%&|<>]"),
-        "n_stops": count_matches(text, r"[.,]"),
-        "n_other_marks": count_matches(text, r"[^.,\s\p{L}\p{M}\p{N}]"),
-        "n_upper_case": count_matches(text, r"\p{Lu}"),
-        "n_digits": count_matches(text, r"[0-9]"),
+        "n_symbols": count_matches(marks, r"[#*$%&|<>]"),
+        "n_stops": count_matches(marks, r"[.,]"),
+        "n_other_marks": count_matches(marks, r"[^.,\p{L}\p{M}\p{N}]"),
+        "n_upper_case": count_matches(marks, r"\p{Lu}"),
+        "n_digits": count_matches(marks, r"[0-9]"),
     }
     counted = with_computed(split, **{name: count.cast("long") for name, count in counts.items()})
     n_words = F.col("n_words")
     failed = (n_words < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n_words)
     features = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in FEATURES.items()}
-    return counted.drop("words", "lines").withColumns({**features, "base_failed": failed})
+    return counted.withColumns({**features, "base_failed": failed})
+
+
+def _sorted_window_keys(words: Column) -> Column:
+    """A number per three-word window, with a hash in its upper half and the position in its lower."""
+
+    def key(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], third), 32).bitwiseOR(at)
+
+    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), key))
+
+
+def _words_in_repeats(words: Column, window_keys: Column) -> Column:
+    """Count the words under repeated windows. Only windows with a repeated hash are spelled out and compared."""
 
+    def spelled_out(key: Column) -> Column:
+        at = key.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("text"), at.alias("at"))
 
-def _words_in_repeats(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count the words under those."""
+    suspects = F.transform(_like_a_neighbour(window_keys, lambda key: F.shiftright(key, 32)), spelled_out)
+    repeated = let(F.sort_array(suspects), lambda windows: _like_a_neighbour(windows, lambda window: window["text"]))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2)))))
 
-    def window(third: Column, at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], third).alias("text"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def is_repeated(one: Column, at: Column) -> Column:
-            return (one["text"] == F.get(ordered, at - 1)["text"]) | (one["text"] == F.get(ordered, at + 1)["text"])
+def _like_a_neighbour(items: Column, part: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that share ``part`` with another."""
 
-        under = F.transform(F.filter(ordered, is_repeated)["at"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(under)))
+    def is_shared(item: Column, at: Column) -> Column:
+        return (part(item) == part(F.get(items, at - 1))) | (part(item) == part(F.get(items, at + 1)))
 
-    return let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), covered)
+    return F.filter(items, is_shared)
