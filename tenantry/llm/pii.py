@@ -37,9 +37,8 @@ def train_pii_model(examples: DataFrame, sample_spans: int = 20_000, recall_weig
     held-out examples gets no threshold, so only its certain spans are found.
     """
     proposed = examples.select(F.xxhash64("text").alias("rank"), "spans", F.inline(candidates(F.col("text"))))
-    place = F.struct("kind", "start", "end")
-    is_true = F.exists("spans", lambda true: F.struct(true["kind"], true["start"], true["end"]) == place)
-    labelled = proposed.select("rank", "kind", "features", F.coalesce(is_true, F.lit(False)).alias("label"))
+    label = F.coalesce(F.exists("spans", _is_nearly), F.lit(False))
+    labelled = proposed.select("rank", "kind", "features", label.alias("label"))
     rows = labelled.orderBy(*labelled.columns).limit(sample_spans).collect()
     if not rows:
         return PiiModel(BoostedTrees(()), {})
@@ -82,6 +81,13 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     return _with_spans(rows, model).select(columns)
 
 
+def _is_nearly(true: Column) -> Column:
+    """Whether a row's candidate and a true span are of one kind and share four fifths of what either covers."""
+    shared = F.least("end", true["end"]) - F.greatest("start", true["start"])
+    covered = F.greatest("end", true["end"]) - F.least("start", true["start"])
+    return (true["kind"] == F.col("kind")) & (5 * shared >= 4 * covered)
+
+
 def _best_threshold(probabilities: np.ndarray, labels: np.ndarray, recall_weight: float) -> float:
     grid = np.arange(1, 20) / 20
     taken = probabilities >= grid[:, None]

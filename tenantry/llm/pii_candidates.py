@@ -89,6 +89,8 @@ GENERATORS = (
     Generator("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)", 10),
     Generator("secret", r"(?<![\w-])[\w-]{16,}+", 1),
+    Generator("secret", rf"(?<![\w-])(?:{_KEY_PREFIX})[\w-]{{16,}}+(?:\.[\w-]{{16,}}+)*+", needs="[0-9_-]|A[KS]IA"),
+    Generator("secret", r"""(?<=[:=] ?["']?)[^\s"',;=]{7,}[^\s"',;=.)]""", 1, needs="[:=]"),
 )
 
 
@@ -173,6 +175,7 @@ def _features(span: Column) -> dict[str, Column]:
         "length": F.length(value),
         "digits": F.length(digits),
         "letters": count_matches(value, r"\p{L}"),
+        "has_capitals": value.rlike("[A-Z]"),
         "spaces": count_matches(value, " "),
         "dashes": count_matches(value, "[_-]"),
         "dots": count_matches(value, r"\."),
@@ -183,12 +186,13 @@ def _features(span: Column) -> dict[str, Column]:
         "first_digit": F.ascii(digits),
         "passes_luhn": _passes_luhn(digits),
         "has_plus_or_bracket": value.rlike(r"[+(\[]"),
+        "ends_in_domain": value.rlike(r"(?i)(?:\.|dot[\])}]? ?)\p{L}{2,24}$"),
         "is_hexadecimal": value.rlike(r"^\p{XDigit}++$"),
         "has_year": value.rlike(r"^(?:19|20)[0-9]{2}[ ./-]|[./-](?:19|20)[0-9]{2}$"),
         "has_key_prefix": value.rlike(f"^(?:{_KEY_PREFIX})"),
         "follows_own_cue": F.coalesce(*(F.when(kind == name, follows(cues)) for name, cues in CUES.items())),
         "follows_harmless_cue": follows(HARMLESS_CUES),
         "is_assigned": before.rlike(r"""[:=] ?["']?\z"""),
-        "continues_a_word": before.rlike(r"(?:[\w/]|[0-9][.,-])\z"),
-        "is_continued": after.rlike(r"^(?:[\w/]|[.,-]\w)"),
+        "continues_a_word": before.rlike(r"(?:[\p{LC}\w/]|[0-9][.,-])\z"),
+        "is_continued": after.rlike(r"^(?:[\p{LC}\w/]|[.,-]\w)"),
     }

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tenantry.llm.expressions import let, with_computed
 
-# The characters that each placeholder of a mask stands for.
+# The characters that each placeholder of a mask stands for. A blank is taken out again, so lengths vary.
+_BLANK = "·"
 _ALPHABETS = {
     "#": digits,
     "!": "23456789",
@@ -18,7 +19,11 @@ _ALPHABETS = {
     "^": ascii_uppercase,
     "~": digits + "abcdef",
     "*": ascii_letters + digits,
-    "%": "äöüéèçñóß",
+    "%": "äöüéèçñóß" + ascii_lowercase + _BLANK * 30,
+    "&": ascii_lowercase + _BLANK * 26,
+    "$": digits + _BLANK * 10,
+    "<": digits + "abcdef" + _BLANK * 16,
+    ">": ascii_uppercase + digits,
 }
 
 _NOTHING = [""]
@@ -26,13 +31,15 @@ _THING_NUMBER = ["order ", "invoice no. ", "tracking number ", "serial: ", "part
 _CARDS = ["#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####", "3" + "#" * 14]
 _PHONES = ["(###) ###-####", "!##-###-####", "!##.###.####", "+# (###) ###-####", "0# ## ## ## ##", "0### #######"]
 _VAGUE_PHONES = ["!#########", "!##-####", "!## ### ###", "!### ####"]
-_KEYS = ["~" * 32, "~" * 40, "~" * 64, "#" + "*" * 17, "*" * 23 + "#", "*" * 20 + "#" + "*" * 19]
+_KEYS = [symbol * length + "<" * extra for symbol in "~*>" for length, extra in ((16, 0), (16, 8), (32, 16), (64, 0))]
+_PREFIXED_KEYS = [prefix + key for prefix in ("AKIA", "ghp_", "sk_test_") for key in [*_KEYS, "^" * 16]]
+_ASSIGNED = ['token = "', "API_KEY=", "secret: ", "password=", "PASSWORD: '", '"key": "']
 
 # The kind of personal data (None for harmless look-alikes), what may come before the value, and masks of values.
 TEMPLATES = [
-    ("email", ["", "", "mail: ", "write to "], ["????.##@?????#.example", "??%??.##@????.example.org", "%?@?%?.test"]),
-    ("email", ["", "contact "], ["????? [at] ????? [dot] test", "???.???(at)????.test", "???? at ????? dot example"]),
-    (None, ["", "ssh ", "install "], ["????@?????", "?????@#", "???@##"]),
+    ("email", ["", "", "mail: ", "write to "], ["%%%%%%%%.#$@?&&&&&$.example", "^%%%%%%%%%%%%$$@?%%%%%%%.example.org"]),
+    ("email", ["", "contact "], ["?&&&&$ [at] ?&&&& [dot] test", "?&&.?&&(at)?&&&.test", "?&&&& at ?&&&& dot example"]),
+    (None, ["", "ssh ", "install "], ["??&&&&&@??&&&&&&$", "??&&&@#$", "??&&&@#$.#.#$"]),
     ("ip", ["", "client ", "from host "], ["1##.##.1##.#", "2001:db8::~~~~:~~#", "fd##:~~~~:~~~:~~~~:~~:~~~~:~:~~~~"]),
     ("ip", ["", "MAC "], ["~#:~~:~~:~~:~~:~~"]),
     (None, ["", "at ", "version ", "build "], ["##:##:##", "#:##:##", "#.#.!###.##", "##.#.!####.###", "#:#:#"]),
@@ -48,9 +55,11 @@ TEMPLATES = [
     ("national_id", ["", "SSN "], ["###-##-####"]),
     ("national_id", ["SSN: ", "social security number ", "tax id "], ["#########", "### ## ####"]),
     ("iban", ["", "IBAN ", "Konto: "], ["DE" + "#" * 20, "FR##" + " ####" * 5 + " ###", "GB## ^^^^ #### #### #### ##"]),
-    ("secret", ['token = "', "API_KEY=", "secret: ", "password ", "Bearer ", '"key": "'], _KEYS),
-    ("secret", ["", "key "], ["AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk_test_#" + "*" * 23]),
-    (None, ["", "commit ", "sha256: ", 'checksum = "', "example.org/"], ["~" * 32, "~" * 40, "~" * 64]),
+    ("secret", [*_ASSIGNED, "password ", "Bearer "], _KEYS),
+    ("secret", _ASSIGNED, ["^????&&&##$$+", "#*******", "?????&&#???&&&"]),
+    ("secret", ["", "", "key ", "id="], _PREFIXED_KEYS),
+    (None, ["", "commit ", "sha256: ", 'checksum = "', "example.org/", "id=", "??????: "], _KEYS),
+    (None, ["name = ", "id=", "??????: ", "https:"], ["^????&&&####", "#*******", "//example.org/#$$", "20##-0#-1#"]),
     (None, ["", "see ", "name = "], ["?????-???-??????-20##", "????_??????_v#_????", "^?????^??????^????#"]),
     (None, ["", "id: "], ["~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "?" * 16 + "#", "^" * 18 + "##"]),
 ]
@@ -90,4 +99,5 @@ def _filled(mask: Column, draw: int) -> Column:
 
         return let(F.coalesce(F.try_element_at(alphabets, symbol), symbol), one_of)
 
-    return F.array_join(F.transform(F.array_remove(F.split(mask, ""), ""), fill), "")
+    symbols = F.array_remove(F.split(mask, ""), "")
+    return F.array_join(F.array_remove(F.transform(symbols, fill), _BLANK), "")
