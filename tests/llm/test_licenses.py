@@ -27,10 +27,10 @@ def notice(name, margin=""):
 def test_every_licence_is_recognised_as_a_file_and_as_a_header(spark):
     names = [name for name in TEMPLATES if name != RESERVED]
     rows = [(f"{name}/LICENSE", notice(name)) for name in names]
-    rows += [(f"src/{name}", notice(name, "# ") + "\n" + prose(1, 300)) for name in names]
+    rows += [(f"src/{name}.py", notice(name, "# ") + "\n" + prose(1, 300)) for name in names]
     found = scan_licenses(files(spark, *rows)).select("path", "license", "basis")
     expected = [(f"{name}/LICENSE", name, "license_file") for name in names]
-    assert_rows(found, expected + [(f"src/{name}", name, "header") for name in names])
+    assert_rows(found, expected + [(f"src/{name}.py", name, "header") for name in names])
 
 
 def test_the_nearest_recognised_licence_file_governs(spark):
