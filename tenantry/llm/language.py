@@ -16,7 +16,6 @@ from tenantry.llm.automata import Lanes, SuffixAutomaton, suffix_automaton
 from tenantry.llm.batches import lists, structs, text_udf
 from tenantry.llm.staging import stored
 from tenantry.llm.words import ALPHABETIC, fold_case
-from tenantry.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -35,10 +34,12 @@ def learn_languages(labelled: DataFrame, sample_rows: int = 400, excerpt_chars:
     copies count once.
     """
     rank = F.xxhash64("text")
-    start = F.pmod(rank, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    start = F.pmod(F.xxhash64(rank), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
     excerpts = labelled.select("lang", rank.alias("rank"), F.substring("text", start, excerpt_chars).alias("text"))
-    excerpts = excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).distinct()
-    sample = top_per_group(excerpts, ["lang"], ["rank"], sample_rows)
+    excerpts = excerpts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    # Each place in the sample goes to the smallest hash that falls on it, so no task ranks a whole language.
+    places = excerpts.groupBy("lang", F.pmod("rank", F.lit(sample_rows)))
+    sample = places.agg(F.min(F.struct("rank", "text")).alias("first")).select("lang", "first.*")
     return stored(sample.groupBy("lang").applyInArrow(_reference_automaton, _MODEL))
 
 
