@@ -34,7 +34,7 @@ def text_udf(prepare: Callable[[], TextFunction], returns: str, size: int = SLIC
     return F.arrow_udf(over_slices, returns)
 
 
-def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
+def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
     """The texts' bytes end to end, and the offsets between them. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if isinstance(texts, pa.ChunkedArray):

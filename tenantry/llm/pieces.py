@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tenantry.llm.batches import bounds_of, lists, structs, text_udf, utf8
+from tenantry.llm.batches import bounds_of, flat_bytes, lists, structs, text_udf
 from tenantry.llm.normalization import NO_NORMALIZATION, Normalizer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -92,7 +92,7 @@ class _Encoder:
         self.widths[cutter.is_byte(every_id)] = 1
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
-        data, offsets = utf8(texts)
+        data, offsets = flat_bytes(texts)
         ids, edges = zip(*(self._encode(data[start:end]) for start, end in pairwise(offsets.tolist())), strict=True)
         bounds = bounds_of([len(row) for row in ids])
         fields = {

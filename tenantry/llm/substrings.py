@@ -5,44 +5,41 @@ and only those found in two documents are extended to twice the length and count
 candidate survives or the length asked for is reached (Karp, Miller and Rosenberg, 1972). Longer
 repeats need no further level: they are runs of repeated windows.
 
-Documents are shuffled once, into blocks of a few megabytes. At each level a block sends the
-distinct hashes of its candidates to buckets, one packed row per bucket, and gets back one bit per
-hash. A passage that is in every document thus reaches its bucket once per block.
+Documents are shuffled once, into blocks of a few megabytes. At each level only the distinct hashes
+of a block's candidates travel, and a bit for each comes back (see ``tallies``).
 """
 
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tenantry.llm.batches import bounds_of, lists, ranks, run_starts, run_sums, structs
+from tenantry.llm.batches import lists, ranks, run_starts, run_sums, structs
+from tenantry.llm.tallies import NO_QUESTIONS, QUESTIONS, Hop, answered_bits, memo, memo_flags
 from tenantry.llm.words import Words, window_hashes
 
-_QUESTIONS = "block long, bucket long, payload binary, first_docs binary"
-_ANSWERS = "block long, bucket long, payload binary"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string, removed array<struct<start: long, end: long>>"
 _LAST_ID = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int = 4 << 20, fan_out_bits: int = 14
 ) -> DataFrame:
     """Remove each word under a run of ``window`` words that a document with a smaller ``doc_id`` has too.
 
     Words are split at ASCII white space and compared unchanged, by a 64-bit hash per window. Windows
     are judged on the input, not on what is left, and repeats within one document alone stay.
-    ``first_length`` is the length counted first and ``block_bytes`` the text that a task holds at
-    once; neither changes the result.
+    ``first_length`` is the length counted first, ``block_bytes`` the text that a task holds at once, and
+    ``2 ** fan_out_bits`` the most rows that it sends; none of them changes the result.
 
     Returns a row per input row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (joined by one
     space) and ``removed`` (word ranges from 0, end exclusive). A null or blank text has no words. Rows
     with one ``doc_id`` take nothing from each other, and a null ``doc_id`` comes after all others.
     """
-    if min(window, first_length) < 1:
-        raise ValueError("windows have at least one word")
+    if min(window, first_length, block_bytes, fan_out_bits) < 1:
+        raise ValueError("lengths and sizes must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(total_bytes // block_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -52,15 +49,14 @@ def remove_repeated_passages(
         return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
 
     def from_level(level: _Level, questions: DataFrame) -> DataFrame:
-        answers = questions.groupBy("bucket").applyInArrow(lambda asked: level.answer(asked), _ANSWERS)
-        answered = blocks().cogroup(answers.groupBy("block"))
+        answered = blocks().cogroup(level.hop.answers(questions).groupBy("sender"))
         if level.is_last:
             return answered.applyInArrow(lambda rows, bits: level.remove(rows, bits), _RESULT)
-        survivors = answered.applyInArrow(lambda rows, bits: level.extend(rows, bits), _QUESTIONS)
+        survivors = answered.applyInArrow(lambda rows, bits: level.extend(rows, bits), QUESTIONS)
         return from_level(level.doubled(), survivors)
 
-    first = _Level(min(first_length, window), window, bucket_bits=n_blocks.bit_length())
-    return from_level(first, blocks().applyInArrow(lambda rows: first.ask_about_all(rows), _QUESTIONS))
+    first = _Level(min(first_length, window), window, n_blocks.bit_length(), fan_out_bits)
+    return from_level(first, blocks().applyInArrow(lambda rows: first.ask_about_all(rows), QUESTIONS))
 
 
 class _Candidates:
@@ -100,7 +96,8 @@ class _Level:
 
     first_length: int
     window: int
-    bucket_bits: int
+    address_bits: int
+    fan_out_bits: int
     doublings: int = 0
 
     @property
@@ -112,40 +109,24 @@ class _Level:
         return self.length == self.window
 
     @property
-    def sent_type(self) -> type:
-        return np.uint64 if self.is_last else np.uint32
+    def hop(self) -> Hop:
+        return Hop(self.address_bits, self.fan_out_bits, exact=self.is_last)
 
     def doubled(self) -> "_Level":
-        return _Level(self.first_length, self.window, self.bucket_bits, self.doublings + 1)
+        return replace(self, doublings=self.doublings + 1)
 
     def ask_about_all(self, rows: pa.Table) -> pa.Table:
         """Questions about every window of a block."""
         block = _Block(rows)
         return self._ask(block, block.words.remaining() >= self.length, self._hashes(block))
 
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """A bit per hash in a bucket: whether another block has it; at the last level, in an earlier document."""
-        if questions["bucket"][0].as_py() < 0:
-            return questions.drop_columns("first_docs")
-        asked = [_unpack(payload, self.sent_type) for payload in questions["payload"].to_pylist()]
-        _, group, counts = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
-        if self.is_last:
-            first_docs = np.concatenate([_unpack(ids, np.int64) for ids in questions["first_docs"].to_pylist()])
-            earliest = np.full(len(counts), _LAST_ID)
-            np.minimum.at(earliest, group, first_docs)
-            bits = earliest[group] < first_docs
-        else:
-            bits = counts[group] > 1
-        payloads = [_pack_bits(bits[start:end]) for start, end in pairwise(bounds_of([*map(len, asked)]))]
-        return questions.select(["block", "bucket"]).append_column("payload", pa.array(payloads, pa.binary()))
-
     def extend(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """The next level's questions: about the windows whose two halves are both repeated."""
         if not answers.num_rows:
-            return _questions([])
+            return NO_QUESTIONS
         block, following = _Block(rows), self.doubled()
         hashes = self._hashes(block)
-        asked, elsewhere = _read_answers(block, hashes, answers)
+        asked, elsewhere = _Candidates(memo_flags(answers), hashes, block.doc_ids), answered_bits(answers)
         repeated = asked.narrowed(np.repeat(elsewhere | (asked.first_docs < asked.last_docs), asked.counts))
         fits = block.words.remaining() >= following.length
         flags = fits & repeated & np.roll(repeated, self.length - following.length)
@@ -156,9 +137,10 @@ class _Level:
         block = _Block(rows)
         covered = np.zeros(len(block.words), bool)
         if answers.num_rows:
-            asked, earlier_elsewhere = _read_answers(block, self._hashes(block), answers)
+            asked = _Candidates(memo_flags(answers), self._hashes(block), block.doc_ids)
+            earlier_elsewhere = np.repeat(answered_bits(answers), asked.counts)
             earlier_here = np.repeat(asked.first_docs, asked.counts) < asked.doc_ids
-            starts = np.flatnonzero(asked.narrowed(np.repeat(earlier_elsewhere, asked.counts) | earlier_here))
+            starts = np.flatnonzero(asked.narrowed(earlier_elsewhere | earlier_here))
             for offset in range(self.window):
                 covered[starts + offset] = True
         return _without(block, covered)
@@ -168,27 +150,9 @@ class _Level:
 
     def _ask(self, block: _Block, flags: np.ndarray, hashes: np.ndarray) -> pa.Table:
         if not flags.any():
-            return _questions([])
+            return NO_QUESTIONS
         number, asked = block.rows["block"][0].as_py(), _Candidates(flags, hashes, block.doc_ids)
-        buckets = asked.distinct >> 64 - self.bucket_bits
-        sent = asked.distinct if self.is_last else (asked.distinct << self.bucket_bits >> 32).astype(self.sent_type)
-        # The flags come back with the answers, by way of a negative bucket of the block's own.
-        questions = [(number, -1 - number, _pack_bits(flags), None)]
-        for start, end in pairwise([*np.flatnonzero(run_starts(buckets)), len(buckets)]):
-            first_docs = _pack(asked.first_docs[start:end]) if self.is_last else None
-            questions.append((number, int(buckets[start]), _pack(sent[start:end]), first_docs))
-        return _questions(questions)
-
-
-def _questions(rows: list[tuple]) -> pa.Table:
-    schema = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "payload": pa.binary(), "first_docs": pa.binary()})
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-
-
-def _read_answers(block: _Block, hashes: np.ndarray, answers: pa.Table) -> tuple[_Candidates, np.ndarray]:
-    """What a block asked about, and the bit that came back for each distinct hash."""
-    flags, *bits = map(_unpack_bits, answers.sort_by("bucket")["payload"].to_pylist())
-    return _Candidates(flags, hashes, block.doc_ids), np.concatenate(bits)
+        return pa.concat_tables([memo(number, flags), self.hop.ask(number, asked.distinct, asked.first_docs)])
 
 
 def _without(block: _Block, covered: np.ndarray) -> pa.Table:
@@ -206,21 +170,3 @@ def _without(block: _Block, covered: np.ndarray) -> pa.Table:
             "removed": lists(ranges, np.searchsorted(starts, words.bounds)),
         }
     )
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle's codec compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unpack(payload: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(payload, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
-
-
-def _pack_bits(bits: np.ndarray) -> bytes:
-    """Eight flags to a byte, after one byte that counts the unused bits at the end."""
-    return bytes([-len(bits) % 8]) + np.packbits(bits).tobytes()
-
-
-def _unpack_bits(payload: bytes) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(payload, np.uint8)[1:], count=8 * len(payload) - 8 - payload[0]).view(bool)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tenantry.llm.batches import bounds_of, ranks, run_starts, run_sums, utf8
+from tenantry.llm.batches import bounds_of, flat_bytes, ranks, run_starts, run_sums
 
 SPACE = 0x20
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -49,7 +49,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, spelling: bytes = VERBATIM):
-        raw, offsets = utf8(texts)
+        raw, offsets = flat_bytes(texts)
         # The padding lets eight bytes be read from the start of any word.
         self.data = np.frombuffer(raw.translate(spelling) + b" " * 8, np.uint8)
         inside = self.data != SPACE

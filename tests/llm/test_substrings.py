@@ -29,6 +29,12 @@ def test_texts_of_two_words_in_which_everything_nearly_repeats(spark, window, fi
     assert_as_brute_force(spark, texts, window, first_length=first_length, block_bytes=500)
 
 
+def test_hashes_passed_on_over_several_hops(spark):
+    random = Random(1)
+    texts = {at: " ".join(random.choices("ab", k=random.randrange(60))) + prose(at % 90, 30) for at in range(150)}
+    assert_as_brute_force(spark, texts, first_length=7, block_bytes=2000, fan_out_bits=2)
+
+
 def test_odd_and_very_long_texts(spark):
     long = prose(1, 150_000)
     assert_as_brute_force(spark, dict(enumerate([*ODD_TEXTS, long, edited(long, 1, 900), "x" * 10**6, "x " * 10**5])))
@@ -46,7 +52,10 @@ def test_an_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
 
-def test_texts_are_shuffled_once_for_all_levels(spark, samples):
-    result = repeated_passages(spark, f"{samples}/sf0.001")
+@pytest.mark.parametrize(("fan_out_bits", "python_steps"), [(14, 7), (2, 13)])
+def test_texts_are_shuffled_once_and_no_step_runs_twice(spark, samples, fan_out_bits, python_steps):
+    docs = spark.read.parquet(f"{samples}/sf0.001/documents.parquet")
+    result = remove_repeated_passages(docs, fan_out_bits=fan_out_bits)
     result.collect()
-    assert plan_of(result).partition("Initial Plan")[0].count("FileScan") == 1
+    plan = plan_of(result).partition("Initial Plan")[0]
+    assert (plan.count("FileScan"), plan.count("GroupsInArrow")) == (1, python_steps)
