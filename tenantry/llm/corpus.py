@@ -1,6 +1,7 @@
 """The tables of a corpus folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -11,5 +12,5 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of ``<folder>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    """The declared columns of ``<folder>/<name>.parquet``, cast to their types. One that it lacks is null."""
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))

@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tenantry.session import temporary_settings
+from tenantry.session import temporary_defaults
 from tenantry.sources.storage import materialize_as_files
 
-_STEP_SETTINGS = {
-    # Nothing reads a step's shuffle files once its result is stored.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Split the partitions of a hot join key in any session.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Nothing reads a step's shuffle files once its result is stored.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet files under ``spark.checkpoint.dir``, which outlive any executor."""
-    with temporary_settings(rows.sparkSession, _STEP_SETTINGS):
+    with temporary_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize_as_files(rows)
