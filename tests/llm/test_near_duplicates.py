@@ -67,3 +67,12 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
+
+
+def test_the_result_outlives_everything_that_executors_held(spark):
+    text = prose(1, 80)
+    groups = near_duplicate_groups(frame(spark, {1: text, 2: edited(text, 1, 1)}))
+    before = groups.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.blockManager().blockManagerId().executorId())
+    assert_rows(groups, before)
