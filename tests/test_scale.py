@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tenantry.catalog import QUERIES
 from tenantry.companies.organizations import organization_desks
+from tenantry.models import mistakes
 from tenantry.occupancy.facts import monthly_openings
 from tenantry.operators import joins
 from tenantry.overrides.sheet import applied_rows, new_rows
 from tests.comparing import assert_rows
 from tests.plan_checks import plan_of, run_with_plans
-from tests.warehouses import frame
+from tests.warehouses import answer, frame
 
 
 @pytest.fixture
@@ -82,6 +83,16 @@ def test_the_pairs_of_a_hot_account_are_made_in_many_tasks(skewed):
     assert max(per_task) < sum(per_task) / 2
 
 
+def test_the_rows_of_a_hot_domain_meet_their_company_in_many_tasks(spark, skewed):
+    sheet = skewed.selectExpr("row_no", "string(row_no) AS uuid", "'A' AS name", "uuid AS parent_domain")
+    companies = mistakes._companies(frame(spark, "company_payloads", [("hot", answer("org"))]))
+    members = (frame(spark, name, []) for name in ("dim_account", "snapshot_occupied_desks"))
+    entries = mistakes._entries(sheet, companies, *members)
+    per_task = [count for _, count in entries.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000
+    assert max(per_task) < sum(per_task) / 2
+
+
 @pytest.mark.parametrize("name", ["account_sales_global", "cohort_retention", "corporate_families"])
 def test_a_result_outlives_everything_that_executors_held(spark, messy, name):
     result = QUERIES[name](spark, messy)
