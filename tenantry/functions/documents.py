@@ -6,7 +6,7 @@ the opposite.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -31,8 +31,8 @@ def is_object(text: Column | str) -> Column:
     def ends_in_marker(items: Column) -> Column:
         return (F.array_size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["digest"] == digest)
 
-    skimmed = F.array(F.from_json(framed, "array<struct<digest: string>>", _STANDARD_JSON))
-    return F.exists(skimmed, ends_in_marker).eqNullSafe(True)
+    skimmed = F.from_json(framed, "array<struct<digest: string>>", _STANDARD_JSON)
+    return _once(skimmed, ends_in_marker).eqNullSafe(True)
 
 
 def has_key(text: Column | str, holder: str, key: str) -> Column:
@@ -49,15 +49,22 @@ def parse_object(text: Column | str, declared: T.StructType) -> Column:
     """
 
     def fitted(raw: Column) -> Column:
+        def with_whole_lists(fields: Column) -> Column:
+            for path, items in _text_lists(raw, declared):
+                fits = F.forall(items, lambda item: item.isNull() | F.schema_of_variant(item).isin("STRING", "VOID"))
+                fields = fields.withField(path, F.when(fits, items.cast("array<string>")))
+            return fields
+
         # Of all JSON values, only strings can be cast to binary.
-        fields = raw.try_cast(_with_text_as(declared, T.BinaryType())).cast(declared)
-        for path, items in _text_lists(raw, declared):
-            fits = F.forall(items, lambda item: item.isNull() | F.schema_of_variant(item).isin("STRING", "VOID"))
-            fields = fields.withField(path, F.when(fits, items.cast("array<string>")))
-        return fields
+        return _once(raw.try_cast(_with_text_as(declared, T.BinaryType())).cast(declared), with_whole_lists)
 
     parsed = F.from_json(text, _with_text_as(declared, T.VariantType()), _STANDARD_JSON)
-    return F.when(is_object(text), F.transform(F.array(parsed), fitted)[0])
+    return F.when(is_object(text), _once(parsed, fitted))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _text_lists(value: Column, declared: T.StructType, prefix: str = "") -> Iterator[tuple[str, Column]]:
