@@ -18,7 +18,7 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][\w.-]+|\.(?:tx
 # Words that mark a line or sentence as part of a notice.
 _LEGAL = (
     r"(?i)licen[sc]|copyright|rights|warrant|permission|redistribut|disclaimer|public domain|free software"
-    r"|creative commons|\bCC[ -]?(?:BY|0)\b"
+    r"|unencumbered|copy, modify|distribute this|creative commons|\bCC[ -]?(?:BY|0)\b"
 )
 _SENTENCE_END = r"\n|(?<=[^.\s]{2}[.!?])\s+"
 
