@@ -3,12 +3,16 @@
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Every bucket compares its members with one centre: as many pairs as members, not their square.
 3. A star misses links between members that are unlike its centre. Where a bucket is still split
-   between groups, an exact join on rare shingles finds the links across those groups.
+   between groups, an exact join on rare shingles finds the links across those groups. A shingle that
+   would give many pairs forms a star first, since one link is enough to merge two groups.
 
 Every link is confirmed on the full sets. Buckets are only counted and joined, never gathered, and
 the joins have the shape in which adaptive execution splits a hot key.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ from tenantry.llm.staging import stored
 from tenantry.operators.graphs import connected_components
 from tenantry.operators.joins import lookup, with_group_values
 
+# The number of pairs from which a shingle forms a star before it is joined. It changes no result.
+_CROWDED_PAIRS = 10_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 75, width: int = 5, bands: int = 48, rows_per_band: int = 5
@@ -49,11 +56,9 @@ def near_duplicate_groups(
     star_edges = spokes.select(F.col("node").alias("a"), F.col("centre").alias("b"))
     groups = connected_components(stored(_confirmed(star_edges, sets, percent)))
     open_sets = stored(sets.join(_in_split_buckets(spokes, groups), "node"))
-    bridges = stored(_confirmed(_candidates_across_groups(open_sets, percent), sets, percent))
-    mergers = connected_components(bridges.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
 
     labels = nodes.select("fingerprint", F.col("node").alias("group"))
-    labels = _relabelled(_relabelled(labels, groups), mergers)
+    labels = reduce(_relabelled, [groups, *_mergers(open_sets, percent)], labels)
     labelled = lookup(sketches.drop("buckets"), labels, "fingerprint")
     component = F.when(linkable, F.col("group")).otherwise(F.col("doc_id"))
     return labelled.select(
@@ -110,14 +115,33 @@ def _in_split_buckets(spokes: DataFrame, groups: DataFrame) -> DataFrame:
     return flagged.where("split").select("node", "group").distinct()
 
 
-def _candidates_across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different groups that include all their links, by prefix and position filters (Xiao et al., 2008).
+def _mergers(open_sets: DataFrame, percent: int) -> Iterator[DataFrame]:
+    """Components of groups which, applied in turn, join all groups that have a link among ``open_sets``."""
+    sets = open_sets.select("node", "shingles")
+
+    def group_links(pairs: DataFrame) -> DataFrame:
+        return stored(_confirmed(pairs, sets, percent).selectExpr("group_a AS a", "group_b AS b"))
+
+    while True:
+        prefixes = stored(_prefixes(open_sets, percent))
+        seekers = stored(_seekers(prefixes))
+        crowded = seekers.where("crowded")
+        spokes = crowded.selectExpr("node AS a", "hub AS b", "group AS group_a", "hub_group AS group_b")
+        if spokes.isEmpty() or (links := group_links(spokes)).isEmpty():
+            break
+        merged = connected_components(links)
+        yield merged
+        open_sets = stored(_relabelled(open_sets, merged))
+    yield connected_components(group_links(_pairs_across_groups(seekers, prefixes)))
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a link across groups can begin, by prefix and position filters (Xiao et al., 2008).
 
     With shingles ordered from rare to common, two sets share at most what each has left from their
     first common shingle on. That gives every shingle of a set a *reach*: the size of the largest
     partner it could still lead to. Shingles of one group alone count as unshared, so a set that has only
-    boilerplate in common with others reaches nothing. A shingle's largest group is looked up by the
-    others but never looks for partners itself, so its members are not paired with each other.
+    boilerplate in common with others reaches nothing.
     """
     entries = sets.select("node", "group", F.size("shingles").alias("size"), "shingles")
     entries = entries.select("node", "group", "size", F.explode("shingles").alias("shingle"))
@@ -127,15 +151,32 @@ def _candidates_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
     prefixes = crossing.withColumn("left", left).where(100 * F.col("left") >= percent * F.col("size").cast("long"))
     reach = F.expr(f"`left` * {100 + percent} DIV {percent} - size")
-    prefixes = stored(prefixes.select("shingle", "node", "group", "size", reach.alias("reach")))
+    return prefixes.select("shingle", "node", "group", "size", reach.alias("reach"))
 
-    per_group = prefixes.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+
+def _seekers(prefixes: DataFrame) -> DataFrame:
+    """The ``prefixes`` that look for partners, with their shingle's ``hub`` and whether it is ``crowded``.
+
+    A shingle's largest group, the ``hub_group``, is looked up by the others but never looks for partners
+    itself, so its members are not paired with each other. The hub is its member that links most easily.
+    """
+    easiest = F.max(F.struct(F.col("reach") - F.col("size"), "node"))["node"]
+    per_group = prefixes.groupBy("shingle", F.col("group").alias("hub_group")).agg(
+        F.count("*").alias("n"), F.min("size").alias("size"), easiest.alias("hub")
+    )
     per_shingle = per_group.groupBy("shingle").agg(
-        F.max(F.struct("n", "group"))["group"].alias("largest_group"), F.min("size").alias("smallest_size")
+        F.max(F.struct("n", "hub_group", "hub")).alias("largest"),
+        F.min("size").alias("smallest_size"),
+        (F.sum("n") - F.max("n") >= _CROWDED_PAIRS / F.sum("n")).alias("crowded"),
     )
-    seeking = (F.col("group") != F.col("largest_group")) & (F.col("reach") >= F.col("smallest_size"))
+    seeking = (F.col("group") != F.col("largest.hub_group")) & (F.col("reach") >= F.col("smallest_size"))
     seekers = lookup(prefixes, per_shingle, "shingle").where(seeking)
+    return seekers.select(*prefixes.columns, "largest.hub", "largest.hub_group", "crowded")
+
+
+def _pairs_across_groups(seekers: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pairs of nodes from different groups, among which are all links between groups."""
     pairs = seekers.alias("a").join(prefixes.alias("b"), "shingle")
     pairs = pairs.where("a.group != b.group AND a.size <= b.reach AND b.size <= a.reach")
-    pairs = pairs.where("b.group = largest_group OR a.node < b.node")
+    pairs = pairs.where("b.group = hub_group OR a.node < b.node")
     return pairs.selectExpr("a.node AS a", "b.node AS b", "a.group AS group_a", "b.group AS group_b")

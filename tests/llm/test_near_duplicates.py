@@ -39,14 +39,34 @@ def test_chains_ties_at_the_threshold_and_odd_texts(spark):
     assert_rows(near_duplicate_groups(frame(spark, texts)), brute_force.near_duplicate_groups(texts))
 
 
-def test_comparisons_grow_with_the_size_of_a_group_not_with_its_square(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each batch that is confirmed on full sets."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(candidates, *others):
-        compared.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return confirm(candidates, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_two_large_groups_that_no_star_joins_are_not_compared_pair_by_pair(spark, compared, monkeypatch):
+    def around_two_centres(memberships):
+        nodes = memberships.select("node").distinct()
+        spokes = nodes.selectExpr("node", "explode(array(0L, 1L)) AS centre").where("node != centre")
+        return spokes.withColumn("bucket", F.col("centre"))
+
+    # Each centre is too long to link with the other family, although the families' members link with each other.
+    monkeypatch.setattr(near_duplicates, "_stars", around_two_centres)
+    stems = [f"{prose(1, 200)} {prose(seed, 25)}" for seed in (2, 3)]
+    texts = {at: f"{stems[at % 2]} own{at} {prose(10 + at, 40 if at < 2 else 0)}" for at in range(400)}
+    assert_rows(near_duplicate_groups(frame(spark, texts)), brute_force.near_duplicate_groups(texts))
+    assert sum(compared) < 5 * len(texts)
+
+
+def test_comparisons_grow_with_the_size_of_a_group_not_with_its_square(spark, compared):
     original, boilerplate = prose(1, 150), prose(2, 100)
     texts = [original] * 1000 + [edited(original, seed, 1 + seed % 8) for seed in range(1000)]
     texts += [f"{boilerplate} {prose(seed, 30)}" for seed in range(10, 1010)]
