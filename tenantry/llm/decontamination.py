@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from tenantry.llm.words import ALPHANUMERIC, Words, fold_case, shingle_sets, win
 
 _MATCHES = "array<struct<item_id: long, n_shingles: long, n_shared: long>>"
 _SCREEN_BITS = 24
+# Soft hyphens, joiners and the like; and what separates words beyond ASCII.
+_INVISIBLE = r"\p{Cf}"
+_WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 
 def find_benchmark_items(
@@ -32,9 +36,9 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Every document and ``benchmark`` item (``item_id``, ``text``) with ``percent`` of its shingles in it.
 
-    Shingles are runs of ``width`` words, whatever their case and the ASCII punctuation between them;
-    a shorter item must occur whole. The benchmark is broadcast in blocks of ``block_shingles``
-    shingles plus at most one item, and the corpus is read once per block.
+    Shingles are runs of ``width`` words, whatever their case, their Unicode form, invisible characters
+    and the punctuation between them; a shorter item must occur whole. The benchmark is broadcast in
+    blocks of ``block_shingles`` shingles plus at most one item, and the corpus is read once per block.
 
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared`` and ``containment``. Null or
     wordless texts match nothing on either side, null ids are carried along, and repeated rows give
@@ -58,7 +62,9 @@ def drop_contaminated(
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words(fold_case(texts), ALPHANUMERIC)
+    """Words without their typesetting, which changes when an item is pasted into a page."""
+    visible = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), _INVISIBLE, "")
+    return Words(fold_case(pc.replace_substring_regex(visible, _WIDE_SEPARATOR, " ")), ALPHANUMERIC)
 
 
 def _sketched_items(benchmark: DataFrame, percent: int, width: int) -> DataFrame:

@@ -32,6 +32,19 @@ def test_no_contained_item_of_any_size_is_missed(spark, percent, block_shingles)
     assert_rows(found, brute_force.contained_items(texts, items, percent))
 
 
+def test_typesetting_does_not_hide_an_item(spark):
+    item = "Who wrote \"The first café\" - and why didn't it sell 100 copies?"
+    texts = {
+        1: "Who wrote “The first café”—and why didn’t it sell 100 copies…",
+        2: item.replace(" ", " "),
+        3: item.replace("fi", "ﬁ").replace("é", "é").replace("100", "１００"),
+        4: item.replace("copies", "cop­ies").replace("why", "w‍hy"),
+        5: "Who wrote “The last café”—and why did it sell 900 copies?",
+    }
+    found = find_benchmark_items(frame(spark, texts), frame(spark, {7: item}, "item_id"))
+    assert_rows(found.select("doc_id", "containment"), [(1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0)])
+
+
 @pytest.mark.parametrize("block_shingles", [10**6, 16])
 def test_dropping_judges_each_row_by_its_own_text(spark, block_shingles):
     first, second, clean = prose(1, 20), prose(2, 20), prose(3, 20)
