@@ -84,14 +84,19 @@ def override_impact(occupied: DataFrame, overrides: DataFrame, locations: DataFr
 def top_organizations(occupied: DataFrame, overrides: DataFrame, locations: DataFrame, count: int = 10) -> DataFrame:
     """The largest organizations of each month and region, with their share of all its rented desks."""
     keys = ["month", "region"]
-    rows = in_regions(not_null(occupied, "month"), locations)
-    organizations = not_null(organization_desks(rows, overrides, keys), "organization_uuid")
-    largest = top_per_group(organizations, keys, [F.desc("desks"), "organization_uuid"], count)
+    held = _holdings(in_regions(not_null(occupied, "month"), locations), overrides, keys)
+    # Each region's total travels as one more row, so the rentals are read once.
+    sums = held.groupingSets([[*keys, "resolved"], keys], *keys, "resolved").agg(
+        total("desks").alias("desks"), (F.grouping("resolved") == 1).alias("is_total")
+    )
+    contenders = sums.where("is_total OR resolved IS NOT NULL")
+    largest = top_per_group(contenders, [*keys, "is_total"], [F.desc("desks"), "resolved"], count)
+    all_desks = F.max(F.when(F.col("is_total"), F.col("desks"))).over(Window.partitionBy(keys))
     desks_so_far = F.sum("desks").over(Window.partitionBy(keys).orderBy("position"))
-    return largest.join(rows.groupBy(keys).agg(F.sum("real_capacity").alias("all_desks")), keys).select(
+    return largest.withColumn("all_desks", all_desks).where("NOT is_total").select(
         *keys,
         "position",
-        "organization_uuid",
+        F.col("resolved").alias("organization_uuid"),
         "desks",
         ratio("desks", "all_desks").alias("share"),
         ratio(desks_so_far, "all_desks").alias("cumulative_share"),

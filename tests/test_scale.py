@@ -44,6 +44,11 @@ def test_the_top_ten_are_picked_before_the_shuffle(as_if_large, messy):
     assert re.search("WindowGroupLimit .* 10, Partial", plan_of(QUERIES["top_organizations"](as_if_large, messy)))
 
 
+def test_the_top_ten_and_their_regions_totals_come_from_one_scan(as_if_large, messy):
+    plan = plan_of(QUERIES["top_organizations"](as_if_large, messy))
+    assert len(re.findall(r"FileScan .*/snapshot_occupied_desks\.parquet", plan)) == 1
+
+
 def test_months_that_have_a_snapshot_are_not_read_from_a_partitioned_fact(spark, tmp_path):
     months = [{"month": date(2019, number, 1), "bom_or_eom": "bom"} for number in (1, 2)]
     fact = frame(spark, "bom_eom_occ_cap", months)
