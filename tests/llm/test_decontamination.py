@@ -36,9 +36,9 @@ def test_typesetting_does_not_hide_an_item(spark):
     item = "Who wrote \"The first café\" - and why didn't it sell 100 copies?"
     texts = {
         1: "Who wrote “The first café”—and why didn’t it sell 100 copies…",
-        2: item.replace(" ", " "),
-        3: item.replace("fi", "ﬁ").replace("é", "é").replace("100", "１００"),
-        4: item.replace("copies", "cop­ies").replace("why", "w‍hy"),
+        2: item.replace(" ", "\u00a0"),
+        3: item.replace("fi", "\ufb01").replace("é", "e\u0301").replace("100", "１００"),
+        4: item.replace("copies", "cop\u00adies").replace("why", "w\u200dhy"),
         5: "Who wrote “The last café”—and why did it sell 900 copies?",
     }
     found = find_benchmark_items(frame(spark, texts), frame(spark, {7: item}, "item_id"))
