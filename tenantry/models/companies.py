@@ -1,13 +1,13 @@
 """Filling the gaps in company profiles: headcount and sector."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.companies.profiles import valid_answers, with_profile
 from tenantry.models.fitting import features_of, fit_amounts, is_held_out, predict
 from tenantry.operators.joins import lookup, not_null
 from tenantry.settings import ENTERPRISE_EMPLOYEES
-from tenantry.sources.storage import materialize
+from tenantry.sources.storage import materialize, materialize_as_files
 
 # Profile columns that rise or fall with a company's size.
 SIZE_SIGNALS = ("annual_revenue", "raised", "market_cap", "twitter_followers", "alexa_global_rank", "alexa_us_rank")
@@ -15,6 +15,9 @@ SIZE_SIGNALS = ("annual_revenue", "raised", "market_cap", "twitter_followers", "
 # The exponential of anything much larger is no finite double.
 _LARGEST_EXPONENT = 700.0
 
+# The common words have at most so many weights between them, few enough to send to every executor.
+_COMMON_WEIGHTS = 100_000
+
 
 def _identified(parsed: DataFrame) -> DataFrame:
     """The profiles that have an id. Holding out by id keeps a company's aliases on one side."""
@@ -60,21 +63,38 @@ def sector_predictions(payloads: DataFrame) -> DataFrame:
     companies = materialize(profiles.select("domain", "sector", "held_out", words.alias("words")))
     training = not_null(companies.where(~F.col("held_out")), "sector")
     uses = materialize(training.select("sector", F.explode("words").alias("word")).groupBy("word", "sector").count())
-    sectors = training.groupBy("sector").agg(F.count("*").alias("size"), F.sum(F.size("words")).alias("all_words"))
+    sectors = materialize_as_files(
+        training.groupBy("sector").agg(F.count("*").alias("size"), F.sum(F.size("words")).alias("all_words"))
+    )
     vocabulary = uses.agg(F.count_distinct("word")).scalar()
 
     # With add-one smoothing, a word that a sector never used has a count of one and adds nothing here.
     mentions = companies.select("domain", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-    evidence = mentions.join(uses, "word").groupBy("domain", "n_words", "sector")
-    evidence = evidence.agg(F.sum(_whole_log(F.col("count") + 1)).alias("evidence"))
+    evidence = _weighted(mentions, uses).groupBy("domain", "n_words", "sector").agg(F.sum("weight").alias("evidence"))
     cost = F.col("n_words") * _whole_log(F.col("all_words") + vocabulary) - _whole_log("size") - F.col("evidence")
-    scored = lookup(evidence, sectors, "sector").select("domain", F.struct(cost, "sector").alias("choice"))
+    choice = F.when(F.col("sector").isNotNull(), F.struct(cost, "sector"))
+    scored = lookup(evidence, sectors, "sector").select("domain", choice.alias("choice"))
     best = scored.groupBy("domain").agg(F.min("choice")["sector"].alias("best"))
     commonest = sectors.agg(F.min(F.struct(-F.col("size"), "sector"))["sector"]).scalar()
     predicted = F.coalesce("best", commonest).alias("predicted_sector")
     return companies.join(best, "domain", "left").select("domain", "sector", "held_out", predicted)
 
 
+def _weighted(mentions: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each mention with every ``sector`` that uses its word and its ``weight`` there. Rows without a sector are void.
+
+    Most mentions are of a few words. Their weights are stored apart, where Spark sees how small they
+    are and broadcasts them; only the mentions of the other words are shuffled. Spark takes exploded
+    words to be no larger than their arrays' rows, so neither join leaves it free to broadcast them.
+    """
+    weight = _whole_log(F.col("count") + 1).alias("weight")
+    averaged = uses.withColumn("mean", F.avg("count").over(Window.partitionBy("word")))
+    is_common = F.col("mean") * _COMMON_WEIGHTS >= uses.agg(F.sum("count")).scalar()
+    common = materialize_as_files(averaged.where(is_common).select("word", "sector", weight).hint("rebalance"))
+    rare = mentions.join(common, "word", "left_anti").join(uses.select("word", "sector", weight).hint("merge"), "word")
+    return mentions.join(common, "word", "left").unionByName(rare)
+
+
 def _whole_log(value: Column | str) -> Column:
     """A logarithm in millionths. Integers add up alike in any order, so equal texts get equal scores."""
     return F.round(F.log(value) * 1e6).cast("bigint")

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -13,6 +15,7 @@ from tenantry.models import accounts, companies, locations, mistakes, queries
 from tenantry.session import temporary_settings
 from tenantry.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.plan_checks import plan_of
 from tests.warehouses import answer, frame, parse_object, read_rows
 
 
@@ -137,6 +140,45 @@ def test_rare_words_count_however_many_commoner_ones_there_are(spark):
     assert predictions.where("sector IS NULL").first().predicted_sector == "Retail"
 
 
+def described(spark, texts):
+    payloads = [
+        (str(at), answer("b", description=text, category={"sector": sector})) for at, (sector, text) in enumerate(texts)
+    ]
+    return frame(spark, "company_payloads", payloads)
+
+
+def test_only_the_weights_of_common_words_are_broadcast(spark, output):
+    texts = [("Mining", f"{'ore ' * 1000} pit{at}") for at in range(100)] + [("Retail", "shop " * 1000)] * 100
+    described(spark, texts).write.parquet(output)
+    predictions = companies.sector_predictions(spark.read.parquet(output))
+    plan = plan_of(predictions)
+    assert set(re.findall(r"BroadcastHashJoin \[word.*(Build\w+)", plan)) == {"BuildRight"}
+    assert "SortMergeJoin [word" in plan
+    assert_rows(predictions.select("sector", "predicted_sector"), [(sector, sector) for sector, _ in texts])
+
+
+@pytest.mark.parametrize("common_weights", [0, 100, 100_000])
+def test_common_and_rare_words_add_up_to_naive_bayes(spark, monkeypatch, common_weights):
+    monkeypatch.setattr(companies, "_COMMON_WEIGHTS", common_weights)
+    draw, sectors = random.Random(1), ["Health", "Mining", "Retail"]
+    texts = [(draw.choice([*sectors, None]), [f"w{int(300 ** draw.random())}" for _ in range(6)]) for _ in range(80)]
+    texts += [(None, ["unheard"]), (None, [])]
+    sizes = Counter(sector for sector, _ in texts if sector)
+    uses = {one: Counter(word for sector, words in texts if sector == one for word in words) for one in sectors}
+    vocabulary = len(set().union(*uses.values()))
+
+    def likeliest(words):
+        def chance(one):
+            return sizes[one] * np.prod([(uses[one][word] + 1) / (uses[one].total() + vocabulary) for word in words])
+
+        sharing = [one for one in sectors if uses[one].keys() & set(words)]
+        return max(sharing, key=chance, default=max(sectors, key=sizes.get))
+
+    predictions = companies.sector_predictions(described(spark, [(one, " ".join(words)) for one, words in texts]))
+    expected = [(str(at), likeliest(words)) for at, (_, words) in enumerate(texts)]
+    assert_rows(predictions.select("domain", "predicted_sector"), expected)
+
+
 def test_a_headcount_may_be_as_large_as_the_examples_say(spark):
     payloads = frame(spark, "company_payloads", [("d", answer("b", 50_000_000))])
     assert companies.employee_count_estimates(payloads).first().estimate == pytest.approx(5e7, rel=0.01)
