@@ -6,20 +6,25 @@ from pyspark.sql import functions as F
 from tenantry.functions.measures import total
 from tenantry.functions.months import month_start
 from tenantry.occupancy.facts import BEGINNING, END
+from tenantry.operators.copies import count_copies
+from tenantry.session import temporary_defaults
 from tenantry.sources.deliveries import read_csv
 from tenantry.sources.schemas import SCHEMAS
-from tenantry.sources.storage import materialize_observing
+from tenantry.sources.storage import materialize_as_files
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
 
 _DESK_COUNTS = ("capacity", "desk_occ", "non_hotdesk_capacity", "non_hotdesk_occ")
 
+# Most of a row is three long ids. They soon overflow Parquet's 1 MiB dictionaries, and Snappy hardly shrinks them.
+_COMPACT_IDS = {"spark.sql.parquet.compression.codec": "zstd", "parquet.dictionary.page.size": str(16 * 1024 * 1024)}
+
 
 def validate_extract(extract: DataFrame, locations: DataFrame) -> DataFrame:
     """Each distinct row with its ``calendar_month``, its number of ``copies`` and its first ``flaw``, if any.
 
     Copies are counted rather than ranked, so a row repeated millions of times costs no more
-    than any other.
+    than any other. The extract is read once, into Parquet files in the shared folder.
     """
     flaw = (
         F.when(F.col("month").isNull(), "no_month")
@@ -27,12 +32,9 @@ def validate_extract(extract: DataFrame, locations: DataFrame) -> DataFrame:
         .when(F.col("known").isNull(), "no_location")
         .when(F.least(*_DESK_COUNTS) < 0, "negative")
     )
-    return (
-        extract.groupBy(extract.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(locations.select("location_uuid", F.lit(True).alias("known")), "location_uuid", "left")
-        .select(*extract.columns, month_start("month").alias("calendar_month"), "copies", flaw.alias("flaw"))
-    )
+    located = extract.join(locations.select("location_uuid", F.lit(True).alias("known")), "location_uuid", "left")
+    judged = materialize_as_files(located.select(*extract.columns, flaw.alias("flaw")))
+    return count_copies(judged).select(*extract.columns, month_start("month").alias("calendar_month"), "copies", "flaw")
 
 
 def load_occupancy(
@@ -49,19 +51,17 @@ def load_occupancy(
     fact = Table(spark, f"{output}/bom_eom_occ_cap", "calendar_month")
     quarantine = Table(spark, f"{output}/bom_eom_occ_cap_quarantine", "calendar_month")
     extract = read_csv(spark, delivery, SCHEMAS["bom_eom_occ_cap"], line_breaks)
-    rows, delivered = materialize_observing(
-        validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations),
-        months=F.collect_set("calendar_month"),
-    )
-    sound = F.col("flaw").isNull()
-    surplus = {"outcome": F.coalesce("flaw", F.lit("repeat")), "copies": F.col("copies") - sound.cast("int")}
-    rejected = rows.withColumns(surplus).where(F.col("copies") > 0).drop("flaw")
-    if quarantine.exists():
-        both = rejected.unionByName(quarantine.read(partitions=[None]))
-        rejected = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
-    months = delivered["months"]
-    quarantine.replace_partitions(rejected, also=months)
-    fact.replace_partitions(rows.where(sound).drop("copies", "flaw"), also=months, rebalance=len(months) > 1)
+    with temporary_defaults(spark, _COMPACT_IDS):
+        rows = validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations)
+        sound = F.col("flaw").isNull()
+        surplus = {"outcome": F.coalesce("flaw", F.lit("repeat")), "copies": F.col("copies") - sound.cast("int")}
+        rejected = rows.withColumns(surplus).where(F.col("copies") > 0).drop("flaw")
+        if quarantine.exists():
+            both = rejected.unionByName(quarantine.read(partitions=[None]))
+            rejected = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
+        months = rows.agg(F.collect_set("calendar_month")).first()[0]
+        quarantine.replace_partitions(rejected, also=months)
+        fact.replace_partitions(rows.where(sound).drop("copies", "flaw"), also=months, rebalance=len(months) > 1)
     return _outcomes(fact.read(), quarantine.read())
 
 

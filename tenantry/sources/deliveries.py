@@ -11,14 +11,17 @@ UNREADABLE_LINE = "unreadable_line"
 # CSV as spreadsheets write it: a header, and quotes doubled inside quotes.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 500_000, gzip: bool = False) -> None:
     """Export ``rows`` to a new folder of CSV files, keeping every cell's white space.
 
     A file whose cells may hold line breaks is read in one task, so none gets more than ``rows_per_file``.
+    The same holds for files compressed with ``gzip``, which :func:`read_csv` reads like any other.
     """
     writer = rows.write.options(**_CSV, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
+    writer.options(**(_GZIP if gzip else {}), maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: T.StructType, line_breaks: bool = True) -> DataFrame:

@@ -4,6 +4,8 @@ import json
 import logging
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
+from uuid import NAMESPACE_OID, uuid5
 
 import pytest
 
@@ -96,6 +98,19 @@ def test_a_reloaded_month_replaces_only_its_own_rows(spark, tmp_path, output):
     assert_rows(load_occupancy(spark, source, again, output), [*unchanged, (FEB, "no_location", 1, 5)])
 
 
+def test_a_load_groups_only_repeated_rows_and_stores_ids_compactly(spark, tmp_path, output):
+    source = write_warehouse(tmp_path / "source", dim_location=[("e", "East", False)])
+    ids = [f"{uuid5(NAMESPACE_OID, f'a{at}')},{uuid5(NAMESPACE_OID, f'r{at}')}" for at in range(40_000)]
+    lines = [f"{month},e,{pair},9,1,9,1,{side}" for month in (JAN, FEB) for pair in ids for side in ("bom", "eom")]
+    delivery = deliver(tmp_path, "all.csv", ",".join(SCHEMAS["bom_eom_occ_cap"].names), *lines, lines[0])
+    frames = type(spark.range(0))
+    with mock.patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoint:
+        outcomes = load_occupancy(spark, source, delivery, output)
+    assert_rows(outcomes, [(JAN, "loaded", 80_000, 80_000), (JAN, "repeat", 1, 1), (FEB, "loaded", 80_000, 80_000)])
+    assert [rows.count() for (rows,), _ in checkpoint.call_args_list if "copies" in rows.columns] == [1]
+    assert sum(Table(spark, f"{output}/bom_eom_occ_cap").write_sizes()) < Path(delivery).stat().st_size / 4
+
+
 def test_readers_of_the_loaded_fact_open_only_the_months_that_they_need(spark, tmp_path, output):
     source = write_warehouse(
         tmp_path / "source", dim_location=[("e", "East", False)], snapshot_desks=[(JAN, "e", "r", 9)]

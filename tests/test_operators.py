@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise, product
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tenantry.operators import graphs, joins, ranking, timelines
+from tenantry.operators import copies, graphs, joins, ranking, timelines
 from tenantry.operators.similarity import join_within_one_edit
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -17,6 +18,17 @@ def table(spark, **columns):
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
 
 
+@pytest.mark.parametrize("filter_words", [1, 16, 2**18])
+def test_copies_are_counted_exactly_however_full_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(copies, "_FILTER_WORDS", filter_words)
+    draw = random.Random(1)
+    rows = [(str(draw.randrange(40)), str(draw.randrange(40))) for _ in range(1500)]
+    # Spark's hashes skip nulls, so the first two rows differ but share a hash.
+    rows += [("a", None), (None, "a"), *[(None, None)] * 1000]
+    counted = copies.count_copies(table(spark, left=(row[0] for row in rows), right=(row[1] for row in rows)))
+    assert_rows(counted, [(*row, count) for row, count in Counter(rows).items()])
+
+
 def test_one_null_makes_not_in_match_everything(spark):
     rows = table(spark, key=[1, 2, None])
     assert_rows(joins.not_in(rows, "key", table(spark, key=[1, 1])), [(2,)])

@@ -198,6 +198,13 @@ def test_csv_round_trip_keeps_every_character(spark, output):
     assert_rows(deliveries.read_csv(spark, output, SCHEMAS["override_sheet"]), rows)
 
 
+def test_compressed_csv_is_read_like_any_other(spark, output):
+    rows = [(number, cell, cell, cell, cell) for number, cell in enumerate([' a, "b" ', "cr\r\nlf", "Kō 😀", None])]
+    deliveries.write_csv(frame(spark, "override_sheet", rows), output, gzip=True)
+    assert {path.suffix for path in Path(output).glob("part-*")} == {".gz"}
+    assert_rows(deliveries.read_csv(spark, output, SCHEMAS["override_sheet"]), rows)
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"note,real_capacity,location_uuid,month\r\nhello,3,,2019-01-01\r\n")
     assert_rows(deliveries.read_csv(spark, str(tmp_path), SCHEMAS["monthly_churn"]), [(JAN, None, 3)])
