@@ -9,12 +9,15 @@ from tenantry.sources.storage import materialize
 _FILTER_WORDS = 2**18
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
+def count_copies(rows: DataFrame, flag: str | None = None) -> DataFrame:
     """Each distinct row with its number of ``copies``, null being equal to null. ``rows`` is read three times.
 
     Only hashes are shuffled at first, and those that occur twice make up a Bloom filter. A row that
     the filter does not know is certainly single and stays where it is, beside the rows that it compresses
     well with. All others are grouped by their values, so equal hashes or a full filter change no count.
+
+    Rows with a value in the column ``flag`` are grouped in the same pass. Picking only flagged or repeated
+    rows from the result then does not read ``rows`` again.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
     word, bits = _filter_position(F.col("_hash"))
@@ -22,8 +25,11 @@ def count_copies(rows: DataFrame) -> DataFrame:
     bloom = materialize(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     probed = hashed.join(F.broadcast(bloom), word == F.col("_word"), "left")
     may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    counted = materialize(probed.where(may_repeat).groupBy(rows.columns).agg(F.count("*").alias("copies")))
-    return counted.unionByName(probed.where(~may_repeat).select(*rows.columns, F.lit(1).alias("copies")))
+    is_grouped = (may_repeat | F.col(flag).isNotNull()) if flag else may_repeat
+    counted = materialize(probed.where(is_grouped).groupBy(rows.columns).agg(F.count("*").alias("copies")))
+    singles = probed.where(~is_grouped).select(*rows.columns, F.lit(1).alias("copies"))
+    # No single row is flagged. Saying so with a constant lets Spark leave them all out without a scan.
+    return counted.unionByName(singles.withColumn(flag, F.lit(None)) if flag else singles)
 
 
 def _filter_position(digest: Column) -> tuple[Column, Column]:

@@ -1,6 +1,8 @@
 """Loading occupancy extracts into a validated fact table, a month at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.functions.measures import total
@@ -20,11 +22,12 @@ _DESK_COUNTS = ("capacity", "desk_occ", "non_hotdesk_capacity", "non_hotdesk_occ
 _COMPACT_IDS = {"spark.sql.parquet.compression.codec": "zstd", "parquet.dictionary.page.size": str(16 * 1024 * 1024)}
 
 
-def validate_extract(extract: DataFrame, locations: DataFrame) -> DataFrame:
+def validate_extract(extract: DataFrame, locations: DataFrame) -> tuple[DataFrame, list[date]]:
     """Each distinct row with its ``calendar_month``, its number of ``copies`` and its first ``flaw``, if any.
 
     Copies are counted rather than ranked, so a row repeated millions of times costs no more
-    than any other. The extract is read once, into Parquet files in the shared folder.
+    than any other. The extract is read once, into Parquet files in the shared folder. Its months are
+    noted on the way, and returned beside the rows.
     """
     flaw = (
         F.when(F.col("month").isNull(), "no_month")
@@ -33,8 +36,10 @@ def validate_extract(extract: DataFrame, locations: DataFrame) -> DataFrame:
         .when(F.least(*_DESK_COUNTS) < 0, "negative")
     )
     located = extract.join(locations.select("location_uuid", F.lit(True).alias("known")), "location_uuid", "left")
-    judged = materialize_as_files(located.select(*extract.columns, flaw.alias("flaw")))
-    return count_copies(judged).select(*extract.columns, month_start("month").alias("calendar_month"), "copies", "flaw")
+    judged, seen = located.select(*extract.columns, flaw.alias("flaw")), Observation()
+    staged = materialize_as_files(judged.observe(seen, F.collect_set(month_start("month")).alias("months")))
+    rows = count_copies(staged, flag="flaw").withColumn("calendar_month", month_start("month"))
+    return rows.select(*extract.columns, "calendar_month", "copies", "flaw"), seen.get["months"]
 
 
 def load_occupancy(
@@ -52,14 +57,15 @@ def load_occupancy(
     quarantine = Table(spark, f"{output}/bom_eom_occ_cap_quarantine", "calendar_month")
     extract = read_csv(spark, delivery, SCHEMAS["bom_eom_occ_cap"], line_breaks)
     with temporary_defaults(spark, _COMPACT_IDS):
-        rows = validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations)
+        rows, months = validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations)
         sound = F.col("flaw").isNull()
         surplus = {"outcome": F.coalesce("flaw", F.lit("repeat")), "copies": F.col("copies") - sound.cast("int")}
         rejected = rows.withColumns(surplus).where(F.col("copies") > 0).drop("flaw")
         if quarantine.exists():
-            both = rejected.unionByName(quarantine.read(partitions=[None]))
-            rejected = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
-        months = rows.agg(F.collect_set("calendar_month")).first()[0]
+            has_month = F.col("calendar_month").isNotNull()
+            both = rejected.where(~has_month).unionByName(quarantine.read(partitions=[None]))
+            undated = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
+            rejected = undated.unionByName(rejected.where(has_month))
         quarantine.replace_partitions(rejected, also=months)
         fact.replace_partitions(rows.where(sound).drop("copies", "flaw"), also=months, rebalance=len(months) > 1)
     return _outcomes(fact.read(), quarantine.read())

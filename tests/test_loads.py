@@ -22,6 +22,7 @@ from tenantry.quality.queries import growth_input_audit
 from tenantry.sources.schemas import SCHEMAS
 from tenantry.sources.tables import Table
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.plan_checks import run_with_plans
 from tests.stopping import stopped_at
 from tests.warehouses import answer, read_rows, write_warehouse
 
@@ -111,6 +112,37 @@ def test_a_load_groups_only_repeated_rows_and_stores_ids_compactly(spark, tmp_pa
     assert sum(Table(spark, f"{output}/bom_eom_occ_cap").write_sizes()) < Path(delivery).stat().st_size / 4
 
 
+def test_a_load_finds_its_months_and_rejects_without_reading_the_delivery_again(spark, tmp_path, output):
+    source = write_warehouse(tmp_path / "source", dim_location=[("e", "East", False)])
+    lines = ["2019-01-01,e,a,r,9,2,9,2,bom"] * 2 + ["2019-01-01,gone,a,r,9,3,9,3,bom", "2019-02-01,e,a,r,9,4,9,4,bom"]
+    delivery = deliver(tmp_path, "all.csv", ",".join(SCHEMAS["bom_eom_occ_cap"].names), *lines)
+    with mock.patch.object(type(spark.range(0)), "collect") as collect:
+        outcomes, plans = run_with_plans(lambda *given: load_occupancy(*given, delivery, output), spark, source)
+    assert_rows(
+        outcomes, [(JAN, "loaded", 1, 2), (JAN, "repeat", 1, 2), (JAN, "no_location", 1, 3), (FEB, "loaded", 1, 4)]
+    )
+    *_, quarantine, fact, _ = plans
+    assert (quarantine.count("FileScan"), fact.count("FileScan")) == (0, 1)
+    collect.assert_not_called()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_reloads_keep_count_of_repeated_undated_and_empty_deliveries(as_if_large, tmp_path, output, broadcast_bytes):
+    def load(name, *lines):
+        delivery = deliver(tmp_path, name, ",".join(SCHEMAS["bom_eom_occ_cap"].names), *lines)
+        with mock.patch("tenantry.sources.warehouse.BROADCAST_BYTES", broadcast_bytes):
+            return load_occupancy(as_if_large, source, delivery, output)
+
+    source = write_warehouse(tmp_path / "source", dim_location=[("e", "East", False)])
+    blank, nowhere, vacant = ",,,,,,,,", "2019-01-31,,a,r,9,3,9,3,bom", "2019-02-01,e,,,,,,,eom"
+    january = (JAN, "no_location", 2, 6)
+    assert_rows(load("none.csv"), [])
+    first = [(None, "no_month", 2, 0), january, (FEB, "loaded", 1, 0), (FEB, "repeat", 1, 0)]
+    assert_rows(load("first.csv", *[blank, nowhere, vacant] * 2), first)
+    assert_rows(load("none.csv"), first)
+    assert_rows(load("again.csv", *[blank] * 3, vacant), [(None, "no_month", 3, 0), january, (FEB, "loaded", 1, 0)])
+
+
 def test_readers_of_the_loaded_fact_open_only_the_months_that_they_need(spark, tmp_path, output):
     source = write_warehouse(
         tmp_path / "source", dim_location=[("e", "East", False)], snapshot_desks=[(JAN, "e", "r", 9)]
