Compute settled months once in growth_table_changes

Symptom: growth_table_changes worked out occupancy, churn and retention over the whole history twice, once for each run time.
Evidence: At sf0.1 it scanned the occupancy fact four times and ran every large shuffle twice, although later facts can change only the earlier run's last two months.
Fix: The earlier run takes its settled months and snapshot levels from the later run, and recomputes its last two months from one scan of the fact. Sales are still computed per run, and both tables are still stored and compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 715 s, shuffle 6.63 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 541 -> 541 MB; at 6 GB of input CPU 4198 -> 2837 s, shuffle 43.06 -> 24.00 GB, spill 0.00 -> 0.00 GB, read 28.84 -> 17.53 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 889 -> 739 s, shuffle 5.74 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.42 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 508 -> 508 MB.

@@ -5,11 +5,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.functions.months import in_utc
 from tenantry.growth.changes import changed_cells
 from tenantry.growth.editions import DAILY, EDITIONS, Edition
 from tenantry.growth.model import INPUTS, GrowthModel, growth_editions
 from tenantry.settings import EARLIER_GROWTH_RUN_AT, GROWTH_RUN_AT
-from tenantry.sources.storage import work_folder
+from tenantry.sources.storage import materialize, work_folder
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import PastWarehouse, Warehouse
 
@@ -64,14 +65,23 @@ def growth_table_changes(
     """List the cells of the growth table that differ between two run times.
 
     Each run sees the facts that had arrived by its time. Its table is stored, as ``growth_before`` or
-    ``growth_after``, and the stored tables are compared.
+    ``growth_after``, and the stored tables are compared. Desk measures that both runs have in common are
+    computed once.
     """
 
-    def table_at(moment: datetime, name: str) -> DataFrame:
+    def model_at(moment: datetime) -> GrowthModel:
         tables = PastWarehouse(spark, source, moment).verified(*INPUTS)
-        return _publish(GrowthModel(tables, moment).rows_by_kind(), output, name)
+        return GrowthModel(tables, moment)
 
-    return changed_cells(table_at(old_run_at, "growth_before"), table_at(run_at, "growth_after"), old_run_at)
+    old, new = model_at(old_run_at), model_at(run_at)
+    later = new if in_utc(run_at) >= in_utc(old_run_at) else old
+    shared = materialize(later.desk_measures())
+
+    def table_of(model: GrowthModel, name: str) -> DataFrame:
+        measures = shared if model is later else model.desk_measures_reusing(shared)
+        return _publish(model.rows_by_kind(measures), output, name)
+
+    return changed_cells(table_of(old, "growth_before"), table_of(new, "growth_after"), old_run_at)
 
 
 def _publish(rows: DataFrame, output: str | None, name: str, view: str | None = None) -> DataFrame:

@@ -15,11 +15,13 @@ from tenantry.sales import goals
 from tenantry.sales.queries import sales_vs_goal_global
 from tenantry.settings import GROWTH_RUN_AT
 from tenantry.sources.schemas import SchemaError
+from tenantry.sources.storage import materialize
 from tenantry.sources.tables import Table
-from tenantry.sources.warehouse import Warehouse
+from tenantry.sources.warehouse import PastWarehouse, Warehouse
 from tests.comparing import assert_rows
+from tests.plan_checks import run_with_plans
 from tests.stopping import stopped_at
-from tests.warehouses import as_arrow, frame, write_warehouse
+from tests.warehouses import as_arrow, frame, messy_tables, write_warehouse
 
 MAY, JUNE, JULY = date(2019, 5, 1), date(2019, 6, 1), date(2019, 7, 1)
 LOCATIONS = [
@@ -199,6 +201,40 @@ def test_equal_run_times_give_no_changes(spark, messy):
     assert growth_table_changes(spark, messy, old_run_at=GROWTH_RUN_AT).isEmpty()
 
 
+def test_two_runs_share_their_passes_over_the_facts(as_if_large, messy):
+    _, plans = run_with_plans(growth_table_changes, as_if_large, messy)
+    scans = "".join(plans)
+    assert [scans.count(f"/{name}.parquet") for name in ("bom_eom_occ_cap", "snapshot_occupied_desks")] == [3, 1]
+
+
+@pytest.mark.parametrize(
+    ("moment", "more_snapshots"),
+    [
+        (datetime(2019, 3, 28), []),
+        (datetime.fromisoformat("2019-06-01T08:00+09:00"), []),
+        (datetime(2019, 1, 1, tzinfo=UTC), [(None, "east1", "unit1", 4)]),
+    ],
+)
+def test_reused_desk_measures_equal_those_computed_alone(spark, tmp_path, moment, more_snapshots):
+    tables = messy_tables(seed=2)
+    tables["snapshot_desks"] += more_snapshots
+    repeated = {name: tables[name] * 2 for name in ("dim_location", "dim_account", "occupancy_targets")}
+    source = write_warehouse(tmp_path, **tables | repeated)
+    earlier, later = (GrowthModel(PastWarehouse(spark, source, at), at) for at in (moment, GROWTH_RUN_AT))
+    assert_rows(earlier.desk_measures_reusing(materialize(later.desk_measures())), earlier.desk_measures().collect())
+
+
+def test_the_old_run_may_be_the_later_one(spark, warehouse):
+    changes = growth_table_changes(spark, warehouse, old_run_at=GROWTH_RUN_AT, run_at=datetime(2019, 6, 30))
+    assert_rows(
+        changes.where("region = 'East' AND column_name IN ('desk_occ_bom', 'retention_perc')"),
+        [
+            (JUNE, "East", "region", "retention_perc", 0.25, None, "removed"),
+            (JULY, "East", "region", "desk_occ_bom", 3.0, None, "removed"),
+        ],
+    )
+
+
 def test_a_stopped_refresh_keeps_the_previous_table(spark, warehouse, empty, output, growth):
     previous = regional_growth_refresh(spark, empty, output, view="default.growth").collect()
     with stopped_at("regional_growth"):
