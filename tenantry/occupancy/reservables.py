Read the occupancy fact once to build tenancy_history

Symptom: The first build of tenancy_history scanned the whole occupancy fact three times.
Evidence: At sf0.1, all 405,151 rows were read to list the months, again to fold the earlier months, and again for the latest month's 7,654 holdings.
Fix: One pass folds all months into runs and keeps each run's last month apart. The earlier history and the latest month both come from those runs, and are stored and merged as before. advance_tenancies now takes the month's holdings instead of the fact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 410 -> 411 s, shuffle 2.49 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.53 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 241 -> 268 MB; at 6 GB of input CPU 1320 -> 1374 s, shuffle 16.28 -> 16.64 GB, spill 0.00 -> 0.00 GB, read 18.94 -> 9.91 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 426 -> 486 s, shuffle 2.51 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 1.65 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 419 -> 403 MB.

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.functions.measures import or_zero, total
-from tenantry.occupancy.facts import in_month, monthly_openings
+from tenantry.functions.months import months_apart
+from tenantry.occupancy.facts import monthly_openings
 from tenantry.operators.joins import not_null
 from tenantry.operators.regions import in_regions
-from tenantry.operators.timelines import with_run
+from tenantry.operators.timelines import next_month, with_run
 
 _TENANCY = ["reservable_uuid", "account_uuid"]
 
@@ -49,27 +50,51 @@ def held_months(occupancy: DataFrame) -> DataFrame:
     return rows.groupBy(*_TENANCY, "month").agg(F.max("desk_occ").alias("peak_desks"))
 
 
-def tenancies(occupancy: DataFrame, through: date | None) -> DataFrame:
-    """Fold :func:`held_months` up to ``through`` into runs; those that reach it have no ``valid_to``."""
-    last_month, through = F.max("month"), F.lit(through).cast("date")
+def tenancies(occupancy: DataFrame, through: date | None = date.max) -> DataFrame:
+    """Fold :func:`held_months` up to ``through`` into runs; those that reach it have no ``valid_to``.
+
+    A run also keeps its last ``month``, that month's ``last_desks`` and the ``earlier_peak`` of the others,
+    so that the month can be taken off again without going back to the fact.
+    """
+    first_month, last_month, through = F.min("month"), F.max("month"), F.lit(through).cast("date")
+    last_desks = F.max(F.when(F.col("is_last"), F.col("peak_desks")))
+    earlier_peak = F.max(F.when(~F.col("is_last"), F.col("peak_desks")))
     return (
         with_run(held_months(occupancy).where(F.col("month") <= through), _TENANCY)
+        .withColumn("is_last", next_month("month", _TENANCY).isNull())
         .groupBy(*_TENANCY, "run")
         .agg(
-            F.min("month").alias("valid_from"),
+            first_month.alias("valid_from"),
             F.when(last_month < through, F.add_months(last_month, 1)).alias("valid_to"),
-            F.count("*").cast("int").alias("months"),
-            F.max("peak_desks").alias("peak_desks"),
+            (months_apart(first_month, last_month) + 1).alias("months"),
+            F.greatest(earlier_peak, last_desks).alias("peak_desks"),
+            last_month.alias("month"),
+            last_desks.alias("last_desks"),
+            earlier_peak.alias("earlier_peak"),
         )
         .drop("run")
     )
 
 
-def advance_tenancies(open_runs: DataFrame, occupancy: DataFrame, month: date) -> DataFrame:
-    """Carry the open runs into the later ``month``: extend or close each, and open new ones."""
-    held_now = held_months(in_month(occupancy, month)).select(
-        *_TENANCY, F.col("month").alias("valid_from"), F.lit(1).alias("months"), "peak_desks"
+def rewind_tenancies(runs: DataFrame, through: date | None) -> DataFrame:
+    """The :func:`tenancies` as they stood before their latest month; ``through`` is the latest but one, if any."""
+    through = F.lit(through).cast("date")
+    is_cut = F.col("month") > through
+    return runs.where(F.col("valid_from") <= through).select(
+        *_TENANCY,
+        "valid_from",
+        F.when(F.col("month") < through, F.col("valid_to")).alias("valid_to"),
+        (F.col("months") - is_cut.cast("int")).alias("months"),
+        F.when(is_cut, F.col("earlier_peak")).otherwise(F.col("peak_desks")).alias("peak_desks"),
     )
+
+
+def advance_tenancies(open_runs: DataFrame, held: DataFrame, month: date) -> DataFrame:
+    """Carry the open runs into the later ``month``: extend or close each, and open new ones.
+
+    ``held`` has the :func:`held_months` of that month alone.
+    """
+    held_now = held.select(*_TENANCY, F.col("month").alias("valid_from"), F.lit(1).alias("months"), "peak_desks")
     # A run that ended before this month stays apart from a new one of the same pair.
     reaches_month = (F.add_months("valid_from", "months") >= month).alias("reaches_month")
     runs = (

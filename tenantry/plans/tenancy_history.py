@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantry.functions.months import shift_month
-from tenantry.occupancy.facts import since_month
-from tenantry.occupancy.reservables import advance_tenancies, held_months, tenancies
-from tenantry.sources.storage import work_folder
+from tenantry.occupancy.facts import in_month, since_month
+from tenantry.occupancy.reservables import advance_tenancies, held_months, rewind_tenancies, tenancies
+from tenantry.sources.storage import materialize_observing, work_folder
 from tenantry.sources.tables import Table
 from tenantry.sources.warehouse import Warehouse
 
@@ -15,8 +16,8 @@ from tenantry.sources.warehouse import Warehouse
 def tenancy_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge every month that the table ``tenancy_history`` lacks into it, and return the table.
 
-    The first call folds all months but the latest in one pass. The table is partitioned by
-    ``valid_to``, so merging a month rewrites only the open runs and adds those that it closes.
+    The first call reads the fact once, stores all months but the latest and merges that one. The table is
+    partitioned by ``valid_to``, so merging a month rewrites only the open runs and adds those that it closes.
     A month already merged is skipped.
     """
     history = Table(spark, f"{output or work_folder(spark, 'tenancies')}/tenancy_history", "valid_to")
@@ -24,11 +25,22 @@ def tenancy_history(spark: SparkSession, source: str, output: str | None = None)
     merged_through = history.mark
     if merged_through:
         occupancy = since_month(occupancy, shift_month(date.fromisoformat(merged_through), 1))
-    months = sorted(month for (month,) in held_months(occupancy).select("month").distinct().collect())
-    if not merged_through:
-        through, months = max(months[:-1], default=None), months[-1:]
-        history.replace(tenancies(occupancy, through), through.isoformat() if through else None)
-    for month in months:
-        advanced = advance_tenancies(history.read(partitions=[None]), occupancy, month)
+        months = sorted(month for (month,) in held_months(occupancy).select("month").distinct().collect())
+        pending = {month: held_months(in_month(occupancy, month)) for month in months}
+    else:
+        pending = _store_earlier_months(history, occupancy)
+    for month, held in pending.items():
+        advanced = advance_tenancies(history.read(partitions=[None]), held, month)
         history.replace_partitions(advanced, month.isoformat(), rebalance=False)
     return history.read()
+
+
+def _store_earlier_months(history: Table, occupancy: DataFrame) -> dict[date, DataFrame]:
+    """Store the history of all months but the latest. Returns that month, if any, with what was held in it."""
+    # The latest month but one either ends a run or comes right before the end of one.
+    before_end = F.max(F.when(F.col("months") > 1, F.add_months("month", -1)))
+    runs, found = materialize_observing(tenancies(occupancy), ends=F.collect_set("month"), before_end=before_end)
+    months = sorted({*found["ends"], found["before_end"]} - {None})
+    through = max(months[:-1], default=None)
+    history.replace(rewind_tenancies(runs, through), through.isoformat() if through else None)
+    return {month: in_month(runs, month).withColumn("peak_desks", F.col("last_desks")) for month in months[-1:]}

@@ -26,7 +26,7 @@ from tests.plan_checks import run_with_plans
 from tests.stopping import stopped_at
 from tests.warehouses import answer, read_rows, write_warehouse
 
-JAN, FEB = date(2019, 1, 1), date(2019, 2, 1)
+JAN, FEB, MAR, APR = (date(2019, month, 1) for month in range(1, 5))
 
 
 def deliver(folder, name, *lines):
@@ -191,6 +191,38 @@ def test_tenancies_merged_month_by_month_equal_those_built_at_once(spark, messy,
         assert_matches_sql(tenancy_history(spark, messy, output), load_sql("tenancy_history"), messy)
 
 
+def test_a_new_tenancy_history_reads_the_fact_once(as_if_large, messy):
+    frames = type(as_if_large.range(0))
+    with mock.patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collect:
+        _, plans = run_with_plans(tenancy_history, as_if_large, messy)
+    collect.assert_not_called()
+    assert "".join(plans).count("/bom_eom_occ_cap.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    ("desks", "earlier", "merged"),
+    [
+        ({JAN: 2}, [], [(JAN, None, 1, 2)]),
+        ({JAN: 3, FEB: 2, MAR: 7}, [(JAN, None, 2, 3)], [(JAN, None, 3, 7)]),
+        ({JAN: 3, FEB: 7, APR: 2}, [(JAN, None, 2, 7)], [(JAN, MAR, 2, 7), (APR, None, 1, 2)]),
+        ({JAN: 3, MAR: 7, APR: 2}, [(JAN, FEB, 1, 3), (MAR, None, 1, 7)], [(JAN, FEB, 1, 3), (MAR, None, 2, 7)]),
+    ],
+)
+def test_the_history_is_stored_without_its_latest_month_first(spark, tmp_path, desks, earlier, merged):
+    def opening(day, occupied, account="a", reservable="r"):
+        return day, "e", account, reservable, 9, occupied, 9, occupied, "bom"
+
+    held = [opening(month.replace(day=day), count - day + 1) for month, count in desks.items() for day in (1, 1, 2)]
+    unused = [opening(None, 9), opening(APR, 0), opening(APR, None), opening(APR, 9, None), opening(APR, 9, "a", None)]
+    source = write_warehouse(tmp_path / "source", bom_eom_occ_cap=held + unused)
+    with stopped_at("tenancy_history", after=1):
+        tenancy_history(spark, source, f"{tmp_path}/stopped")
+    stored = Table(spark, f"{tmp_path}/stopped/tenancy_history")
+    assert_rows(stored.read(), [("r", "a", *run) for run in earlier])
+    assert stored.mark == max((month.isoformat() for month in desks if month < max(desks)), default=None)
+    assert_rows(tenancy_history(spark, source), [("r", "a", *run) for run in merged])
+
+
 @pytest.mark.parametrize("month", [JAN, None])
 def test_the_audit_warns_of_a_snapshot_row_without_a_month(spark, tmp_path, caplog, month):
     with caplog.at_level(logging.WARNING, "tenantry"):
