@@ -21,13 +21,17 @@ _DESK_COUNTS = ("capacity", "desk_occ", "non_hotdesk_capacity", "non_hotdesk_occ
 # Most of a row is three long ids. They soon overflow Parquet's 1 MiB dictionaries, and Snappy hardly shrinks them.
 _COMPACT_IDS = {"spark.sql.parquet.compression.codec": "zstd", "parquet.dictionary.page.size": str(16 * 1024 * 1024)}
 
+# A task writes one file of sound rows and one of flawed rows. Below this many open files, Spark does not sort for that.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def validate_extract(extract: DataFrame, locations: DataFrame) -> tuple[DataFrame, list[date]]:
     """Each distinct row with its ``calendar_month``, its number of ``copies`` and its first ``flaw``, if any.
 
     Copies are counted rather than ranked, so a row repeated millions of times costs no more
     than any other. The extract is read once, into Parquet files in the shared folder. Its months are
-    noted on the way, and returned beside the rows.
+    noted on the way, and returned beside the rows. Rows without a flaw are marked ``is_sound`` and get files
+    of their own, so either kind can be read without the other.
     """
     flaw = (
         F.when(F.col("month").isNull(), "no_month")
@@ -36,10 +40,12 @@ def validate_extract(extract: DataFrame, locations: DataFrame) -> tuple[DataFram
         .when(F.least(*_DESK_COUNTS) < 0, "negative")
     )
     located = extract.join(locations.select("location_uuid", F.lit(True).alias("known")), "location_uuid", "left")
-    judged, seen = located.select(*extract.columns, flaw.alias("flaw")), Observation()
-    staged = materialize_as_files(judged.observe(seen, F.collect_set(month_start("month")).alias("months")))
-    rows = count_copies(staged, flag="flaw").withColumn("calendar_month", month_start("month"))
-    return rows.select(*extract.columns, "calendar_month", "copies", "flaw"), seen.get["months"]
+    judged = located.select(*extract.columns, flaw.alias("flaw"), flaw.isNull().alias("is_sound"))
+    seen, month = Observation(), month_start("month")
+    with temporary_defaults(extract.sparkSession, _WITHOUT_SORTING):
+        staged = materialize_as_files(judged.observe(seen, F.collect_set(month).alias("months")), "is_sound")
+    rows = count_copies(staged).select(*extract.columns, month.alias("calendar_month"), "copies", "flaw", "is_sound")
+    return rows, seen.get["months"]
 
 
 def load_occupancy(
@@ -58,16 +64,15 @@ def load_occupancy(
     extract = read_csv(spark, delivery, SCHEMAS["bom_eom_occ_cap"], line_breaks)
     with temporary_defaults(spark, _COMPACT_IDS):
         rows, months = validate_extract(extract, Warehouse(spark, source).verified("dim_location").locations)
-        sound = F.col("flaw").isNull()
+        sound = F.col("is_sound")
         surplus = {"outcome": F.coalesce("flaw", F.lit("repeat")), "copies": F.col("copies") - sound.cast("int")}
-        rejected = rows.withColumns(surplus).where(F.col("copies") > 0).drop("flaw")
+        rejected = rows.withColumns(surplus).where(F.col("copies") > 0).drop("flaw", "is_sound")
         if quarantine.exists():
-            has_month = F.col("calendar_month").isNotNull()
-            both = rejected.where(~has_month).unionByName(quarantine.read(partitions=[None]))
-            undated = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
-            rejected = undated.unionByName(rejected.where(has_month))
+            both = rejected.unionByName(quarantine.read(partitions=[None]))
+            rejected = both.groupBy(both.drop("copies").columns).agg(F.max("copies").alias("copies"))
         quarantine.replace_partitions(rejected, also=months)
-        fact.replace_partitions(rows.where(sound).drop("copies", "flaw"), also=months, rebalance=len(months) > 1)
+        loaded = rows.where(sound).drop("copies", "flaw", "is_sound")
+        fact.replace_partitions(loaded, also=months, rebalance=len(months) > 1)
     return _outcomes(fact.read(), quarantine.read())
 
 

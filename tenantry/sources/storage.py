@@ -92,15 +92,16 @@ def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def materialize_as_files(rows: DataFrame) -> DataFrame:
+def materialize_as_files(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """:func:`materialize` for loops, through Parquet files.
 
     A checkpoint keeps its plan's size estimate, which every join multiplies; after a dozen passes
-    Spark spends its time on that arithmetic. Files have their true size.
+    Spark spends its time on that arithmetic. Files have their true size, and a filter on the
+    column ``partition_by`` opens only those that it needs.
     """
     path = work_folder(rows.sparkSession, "pass")
     with temporary_defaults(rows.sparkSession, HOT_KEYS):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

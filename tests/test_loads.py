@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest import mock
@@ -112,17 +113,19 @@ def test_a_load_groups_only_repeated_rows_and_stores_ids_compactly(spark, tmp_pa
     assert sum(Table(spark, f"{output}/bom_eom_occ_cap").write_sizes()) < Path(delivery).stat().st_size / 4
 
 
-def test_a_load_finds_its_months_and_rejects_without_reading_the_delivery_again(spark, tmp_path, output):
+def test_a_load_finds_its_months_and_rejects_without_reading_the_delivery_again(as_if_large, tmp_path, output):
     source = write_warehouse(tmp_path / "source", dim_location=[("e", "East", False)])
     lines = ["2019-01-01,e,a,r,9,2,9,2,bom"] * 2 + ["2019-01-01,gone,a,r,9,3,9,3,bom", "2019-02-01,e,a,r,9,4,9,4,bom"]
     delivery = deliver(tmp_path, "all.csv", ",".join(SCHEMAS["bom_eom_occ_cap"].names), *lines)
-    with mock.patch.object(type(spark.range(0)), "collect") as collect:
-        outcomes, plans = run_with_plans(lambda *given: load_occupancy(*given, delivery, output), spark, source)
+    frames = type(as_if_large.range(0))
+    with mock.patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collect:
+        outcomes, plans = run_with_plans(lambda *given: load_occupancy(*given, delivery, output), as_if_large, source)
     assert_rows(
         outcomes, [(JAN, "loaded", 1, 2), (JAN, "repeat", 1, 2), (JAN, "no_location", 1, 3), (FEB, "loaded", 1, 4)]
     )
     *_, quarantine, fact, _ = plans
-    assert (quarantine.count("FileScan"), fact.count("FileScan")) == (0, 1)
+    for plan in (quarantine, fact):
+        assert re.search(r"PartitionFilters: \[[^\]]*is_sound", plan), plan
     collect.assert_not_called()
 
 
